@@ -1,7 +1,7 @@
 """Strict, never-failing conversions from text. Whatever is not readable becomes null.
 
 Spark's casts alone are too generous: they take ``NaN``, ``1149D`` and ``0x1p3`` as numbers, and ``2025``
-or ``2025-03-10 old`` as dates. So each cast stands behind a pattern.
+or ``2025-03-10 old`` as dates. So each cast stands behind a guard.
 """
 
 from pyspark.sql import Column
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from growthsieve.functions import ColumnOrName, as_column
 from growthsieve.functions.arithmetic import is_finite
 
-_DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _DIGITS = r"\A[0-9]+\z"
 
@@ -19,7 +18,10 @@ def readable_number(text: ColumnOrName) -> Column:
     """A finite ASCII decimal, with optional sign, point, exponent and outer spaces, as a double."""
     text = as_column(text)
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    # Beyond decimals, the cast takes only words, type suffixes, outer control characters and hexadecimal.
+    # Ruling those out costs a fraction of a regular expression, which would dominate every screen.
+    plain_ends = (F.ltrim(text) > " ") & F.substring(F.rtrim(text), -1, 1).between(".", "9")
+    return F.when(plain_ends & ~text.contains("x") & ~text.contains("X") & is_finite(number), number)
 
 
 def grouped_number(text: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from growthsieve.operators.quotes import current_quotes, dated_feed, has_quote_k
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.operators.trading_days import with_business_day_flag
 from growthsieve.schemas import AMOUNTS, COMPANY_FIELDS, QUOTE_KEY, QUOTE_VALUES
-from growthsieve.session import materialize
+from growthsieve.session import broadcast_if_small, materialize
 
 
 def quote_quality(daily_quotes: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -56,9 +56,8 @@ def dropped_feed_rows(feed: DataFrame, daily_quotes: DataFrame) -> DataFrame:
     ``missing_day`` (it would fill a gap), ``repeat`` and ``correction``.
     """
     rows = dated_feed(feed).select("feed_seq", *QUOTE_KEY, F.struct(*QUOTE_VALUES).alias("incoming"))
-    days = rows.where(has_quote_key()).select(*QUOTE_KEY).distinct()
-    # The bound lets the scan skip the stored history that the feed does not reach back to.
-    overlap = daily_quotes.where(F.col("quote_date") >= days.agg(F.min("quote_date")).scalar())
+    days = materialize(rows.where(has_quote_key()).select(*QUOTE_KEY).distinct())
+    overlap = daily_quotes.join(broadcast_if_small(days), list(QUOTE_KEY), "left_semi")
     stored = current_quotes(overlap).select(*QUOTE_KEY, F.struct(*QUOTE_VALUES).alias("stored"))
     known = days.join(last_quote_dates(daily_quotes), "code").join(stored, list(QUOTE_KEY), "left")
     reason = (

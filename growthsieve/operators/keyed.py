@@ -14,10 +14,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataF
     Rows of one key and version must be copies. This is an aggregate, not a ranking window, so the versions
     of a hot key collapse in the tasks that read them instead of meeting in one.
     """
-    quoted = ", ".join(f"`{name}`" for name in version)
-    order = quoted if len(version) == 1 else f"struct({quoted})"
     names = rows.columns
-    winners = [F.expr(f"max_by(`{name}`, {order}) AS `{name}`") for name in names if name not in keys]
+    rest = [name for name in names if name not in keys]
+    if len(version) > 1:
+        winner = F.max_by(F.struct(*rest), F.struct(*version)).alias("winner")
+        return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*names)
+    # One aggregate per column lets Spark prune the unused ones and hash-aggregate numbers and dates.
+    winners = [F.expr(f"max_by(`{name}`, `{version[0]}`) AS `{name}`") for name in rest]
     return rows.groupBy(*keys).agg(*winners).select(*names)
 
 

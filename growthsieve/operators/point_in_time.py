@@ -11,6 +11,7 @@ from growthsieve.operators.filings import FILING_KEY, filing_versions
 from growthsieve.operators.growth import metric_panel
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.screens import OTHER, Criteria, company_profiles, with_verdicts
+from growthsieve.session import spread_by
 
 
 def verdict_timeline(versions: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -29,8 +30,7 @@ def _filings_in_view(versions: DataFrame, depth: int) -> DataFrame:
     revisions = Window.partitionBy(*FILING_KEY).orderBy("known_on")
     series = Window.partitionBy("code", "series")
     effective = (
-        latest_per_key(versions, [*FILING_KEY, "known_on"], "disclosure_number")
-        .repartition("code")
+        spread_by(latest_per_key(versions, [*FILING_KEY, "known_on"], "disclosure_number"), "code")
         .withColumn("highest_so_far", F.max("disclosure_number").over(revisions))
         .where(F.col("disclosure_number") == F.col("highest_so_far"))
         .withColumns(

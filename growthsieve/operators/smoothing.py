@@ -1,12 +1,14 @@
 """Recursive indicators: exponential moving averages and Wilder's strength index.
 
 Each value depends on the one before, which no window function expresses. Spark partitions and sorts the
-prices; pandas then smooths a whole Arrow batch of codes in one call.
+prices; numpy then solves the recurrence for a whole Arrow batch of codes at once.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from growthsieve.operators.indicators import AVERAGE_SPANS
@@ -22,43 +24,57 @@ def smooth_prices(quotes: DataFrame, spans: Sequence[int] = AVERAGE_SPANS, rsi_s
     moves, is null before that, and is NaN while the price has never moved.
     """
 
-    def smooth(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for prices in _whole_histories(batches):
-            price, codes = prices["adj_close"], pd.Series(prices["code"].factorize()[0])
-            averages = {f"ema{span}": _exponential_mean(price, codes, 2 / (span + 1)) for span in spans}
-            yield prices.assign(**averages, wilder_rsi=_wilder_rsi(price, codes, rsi_span))
+    def smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_histories(batches):
+            price, place = batch["adj_close"].to_numpy(), _place_in_history(batch["code"])
+            for span in spans:
+                weight = np.where(place == 0, 1.0, 2 / (span + 1))
+                batch = batch.append_column(f"ema{span}", pa.array(_recurrence(1 - weight, weight * price)))
+            rsi = pa.array(_wilder_rsi(price, place, rsi_span), mask=place < rsi_span)
+            yield batch.append_column("wilder_rsi", rsi)
 
     added = columns_of_type([*(f"ema{span}" for span in spans), "wilder_rsi"], "double")
     prices = spread_by(priced(quotes).select(*QUOTE_KEY, "adj_close"), "code")
-    return prices.sortWithinPartitions(*QUOTE_KEY).mapInPandas(
+    return prices.sortWithinPartitions(*QUOTE_KEY).mapInArrow(
         smooth, f"code string, quote_date date, adj_close double, {added}"
     )
 
 
-def _whole_histories(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by code so that no code is split between two."""
-    unfinished = None
+    unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        batch = pd.concat([unfinished, batch], ignore_index=True)
-        of_last_code = batch["code"] == batch["code"].iat[-1]
-        unfinished = batch[of_last_code].reset_index(drop=True)
-        if not of_last_code.all():
-            yield batch[~of_last_code]
-    if unfinished is not None:
-        yield unfinished
+        rows = pa.concat_batches([*unfinished, batch])
+        last_code_start = pc.index(rows["code"], rows["code"][-1]).as_py()
+        unfinished = [rows[last_code_start:]]
+        if last_code_start > 0:
+            yield rows[:last_code_start]
+    yield from unfinished
 
 
-def _exponential_mean(values: pd.Series, codes: pd.Series, weight: float) -> pd.Series:
-    return values.groupby(codes).ewm(alpha=weight, adjust=False).mean().droplevel(0)
+def _place_in_history(codes: pa.Array) -> np.ndarray:
+    """For each row, how many rows of its code come before it."""
+    ends = pc.run_end_encode(codes).run_ends.to_numpy()
+    lengths = np.diff(ends, prepend=0)
+    return np.arange(len(codes)) - np.repeat(ends - lengths, lengths)
 
 
-def _wilder_rsi(price: pd.Series, codes: pd.Series, span: int) -> pd.arrays.FloatingArray:
-    move, moves_so_far = price.groupby(codes).diff(), price.groupby(codes).cumcount()
+def _recurrence(keep: np.ndarray, add: np.ndarray) -> np.ndarray:
+    """Solve ``y[i] = keep[i] * y[i - 1] + add[i]``. A ``keep`` of 0, as in the first row, starts afresh.
 
-    def average(amounts: pd.Series) -> pd.Series:
-        seed = (amounts.groupby(codes).cumsum() / span).where(moves_so_far == span)
-        return _exponential_mean(amounts.where(moves_so_far > span, seed), codes, 1 / span)
-
-    gain, loss = average(move.clip(lower=0)), average((-move).clip(lower=0))
-    # A masked array keeps NaN (no movement) apart from null (too early) on the way back to Spark.
-    return pd.arrays.FloatingArray((gain / (gain + loss) * 100).to_numpy(), (moves_so_far < span).to_numpy())
+    This is a prefix scan: each pass doubles the number of earlier rows that a value has absorbed.
+    """
+    keep, values, reach = keep.copy(), add.copy(), 1
+    while keep.any():
+        values[reach:] += keep[reach:] * values[:-reach]
+        keep[reach:] = keep[reach:] * keep[:-reach]
+        reach *= 2
+    return values
+
+
+def _wilder_rsi(price: np.ndarray, place: np.ndarray, span: int) -> np.ndarray:
+    move = np.where(place == 0, 0.0, np.diff(price, prepend=0.0))
+    keep = np.select([place == 0, place <= span], [0.0, 1.0], (span - 1) / span)
+    gain, loss = (_recurrence(keep, np.maximum(signed, 0.0) / span) for signed in (move, -move))
+    with np.errstate(invalid="ignore"):
+        return gain / (gain + loss) * 100

@@ -47,20 +47,21 @@ def announcement_returns(
         .groupBy("code", "period_end")
         .agg(F.min_by("disclosed_date", "disclosure_number").alias("disclosed_date"))
     )
-    price = F.struct(F.col("quote_date").alias("base_date"), F.col("adj_close").alias("base_price"))
-    surroundings = priced(quotes).select(
-        *QUOTE_KEY,
-        price.alias("price"),
-        F.lag(price).over(quote_series()).alias("price_before"),
-        *[F.lead("adj_close", n).over(quote_series()).alias(f"after_{n}") for n in horizons],
-    )
-    on_the_day = F.col("quote_date") == F.col("disclosed_date")
-    returns = [(F.col(f"after_{n}") / F.col("base.base_price") - 1).alias(f"return_{n}") for n in horizons]
+    events = priced(quotes).selectExpr("code", "quote_date AS day", "adj_close AS price")
+    events = events.unionByName(announcements.withColumnRenamed("disclosed_date", "day"), allowMissingColumns=True)
+    before = Window.partitionBy("code").orderBy(F.unix_date("day")).rangeBetween(Window.unboundedPreceding, -1)
+    # A price has no period end, so it sorts ahead of the announcements of its own day.
+    onward = Window.partitionBy("code").orderBy("day", "period_end")
+    surroundings = {
+        "base_date": F.max(F.when(F.col("price").isNotNull(), F.col("day"))).over(before),
+        "base_price": F.last("price", ignorenulls=True).over(before),
+        **{f"after_{n}": F.expr(f"lead(price, {n}) IGNORE NULLS").over(onward) for n in horizons},
+    }
+    returns = [f"after_{n} / base_price - 1 AS return_{n}" for n in horizons]
     return (
-        asof_join(announcements, surroundings, "code", "disclosed_date", "quote_date")
-        .withColumn("base", F.when(on_the_day, F.col("price_before")).otherwise(F.col("price")))
-        .where(F.col("base").isNotNull())
-        .select("code", "period_end", "disclosed_date", "base.*", *returns)
+        events.withColumns(surroundings)
+        .where(F.col("period_end").isNotNull() & F.col("base_date").isNotNull())
+        .selectExpr("code", "period_end", "day AS disclosed_date", "base_date", "base_price", *returns)
     )
 
 

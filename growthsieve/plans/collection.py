@@ -1,14 +1,16 @@
 """Data collection: loading the company master, quotes and statements from landed responses."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.operators.keyed import INSERTED, merge_rows
 from growthsieve.plans import quote_refresh
-from growthsieve.plans.quarantine import quarantine_calls
+from growthsieve.plans.quarantine import sift_calls
 from growthsieve.schemas import COMPANY_FIELDS, QUOTE_FIELDS, STATEMENT_FIELDS
 from growthsieve.session import materialize, run_together
 from growthsieve.sinks.csv_export import write_csv
@@ -16,14 +18,8 @@ from growthsieve.sinks.tables import Table, has_rows
 from growthsieve.sources import responses as landed
 from growthsieve.store import Store
 
-MODES = BULK_STOCK, INCREMENTAL_STOCK, BULK_FINANCE, ALL = "bulk-stock", "incremental-stock", "bulk-finance", "all"
-
-# Endpoint -> the name and the headers of the CSV export of its table.
-_EXPORTS = {
-    landed.LISTING: ("companies", COMPANY_FIELDS),
-    landed.QUOTES: ("quotes", QUOTE_FIELDS),
-    landed.STATEMENTS: ("statements", STATEMENT_FIELDS),
-}
+MODES = ("bulk-stock", "incremental-stock", "bulk-finance", "all")
+BULK_STOCK, INCREMENTAL_STOCK, BULK_FINANCE, ALL = MODES
 
 
 @dataclass(frozen=True)
@@ -49,38 +45,31 @@ def collect(store: Store, feeds: Feeds, mode: str = ALL, run_date: date | None =
         raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
     if mode == INCREMENTAL_STOCK:
         _collect_new_days(store, feeds, run_date)
-    elif feeds.responses is None:
+        return
+    if feeds.responses is None:
         raise ValueError(f"mode {mode} needs responses")
-    elif mode == BULK_STOCK:
-        load_quotes(store, feeds.responses)
-    elif mode == BULK_FINANCE:
-        load_statements(store, feeds.responses)
-    else:
-        listed = refresh_companies(store, feeds.responses)
-        run_together(
-            store.spark,
-            lambda: _replace_quotes(store, feeds.responses, listed),
-            lambda: _replace_statements(store, feeds.responses, store.companies.read()),
-        )
+    load = {BULK_STOCK: load_quotes, BULK_FINANCE: load_statements, ALL: load_everything}[mode]
+    load(store, feeds.responses)
 
 
 def _collect_new_days(store: Store, feeds: Feeds, run_date: date | None) -> None:
-    if run_date is None or feeds.holidays is None or (feeds.quote_feed is None and feeds.responses is None):
-        raise ValueError(f"mode {INCREMENTAL_STOCK} needs a run date, holidays, and a quote feed or responses")
+    if run_date is None or feeds.holidays is None:
+        raise ValueError(f"mode {INCREMENTAL_STOCK} needs a run date and holidays")
     if feeds.quote_feed is not None:
         quote_refresh.refresh_from_feed(store, feeds.quote_feed, feeds.holidays, run_date)
-    else:
+    elif feeds.responses is not None:
         quote_refresh.refresh_from_responses(store, feeds.responses, feeds.holidays, run_date)
+    else:
+        raise ValueError(f"mode {INCREMENTAL_STOCK} needs a quote feed or responses")
 
 
 def refresh_companies(store: Store, responses: DataFrame) -> DataFrame:
-    """Replace the master with the listing and return the listed companies; an empty listing changes nothing."""
-    records = materialize(landed.listing_records(responses))
+    """Replace the master with the listing, unless that is empty, and return the listed companies."""
+    records = materialize(landed.listing_records(sift_calls(store, responses, landed.LISTING)))
     nameless = records.where(~landed.has_code()).withColumn("reason", F.lit("no_code"))
-    master = landed.distinct_companies(records)
     listed, _ = run_together(
         store.spark,
-        lambda: _replace_table(store, store.companies, master, responses, landed.LISTING),
+        lambda: _load(store, store.companies, landed.distinct_companies(records), "companies", COMPANY_FIELDS),
         lambda: store.quarantine("company_records").replace(nameless),
     )
     return listed
@@ -88,42 +77,26 @@ def refresh_companies(store: Store, responses: DataFrame) -> DataFrame:
 
 def load_quotes(store: Store, responses: DataFrame) -> DataFrame:
     """Refresh the master, replace the quotes with those fetched for the listed codes, and return them."""
-    return _replace_quotes(store, responses, refresh_companies(store, responses))
+    listed, usable = _master_and_calls(store, responses, refresh_companies, landed.QUOTES)
+    return _replace_quotes(store, usable, listed)
 
 
 def load_statements(store: Store, responses: DataFrame) -> DataFrame:
     """Replace the statements with those fetched for the codes of the stored master, and return them."""
-    return _replace_statements(store, responses, _stored_master(store, responses))
-
-
-def _stored_master(store: Store, responses: DataFrame) -> DataFrame:
-    master = store.companies.read()
-    return refresh_companies(store, responses) if master.isEmpty() else master
+    master, usable = _master_and_calls(store, responses, _stored_master, landed.STATEMENTS)
+    return _replace_statements(store, usable, master)
 
 
-def _replace_quotes(store: Store, responses: DataFrame, codes: DataFrame) -> DataFrame:
-    quotes = quote_refresh.with_month(landed.fetched_quotes(responses, codes)).hint("rebalance", "quote_month")
-    return _replace_table(store, store.quotes, quotes, responses, landed.QUOTES)
-
-
-def _replace_statements(store: Store, responses: DataFrame, codes: DataFrame) -> DataFrame:
-    statements = landed.fetched_statements(responses, codes)
-    return _replace_table(store, store.statements, statements, responses, landed.STATEMENTS)
-
-
-def _replace_table(store: Store, table: Table, rows: DataFrame, responses: DataFrame, endpoint: str) -> DataFrame:
-    """Replace and export a table unless ``rows`` is empty, and return what was loaded as read back."""
-    name, headers = _EXPORTS[endpoint]
-
-    def load() -> DataFrame:
-        if not table.replace(rows, label=quote_refresh.AS_FETCHED, accept=has_rows):
-            return rows.select(*headers).limit(0)
-        loaded = table.read().select(*headers)
-        with store.export(name).writing() as path:
-            write_csv(loaded, path, headers)
-        return loaded
-
-    return run_together(store.spark, load, lambda: quarantine_calls(store, responses, endpoint))[0]
+def load_everything(store: Store, responses: DataFrame) -> None:
+    """Refresh the master, then replace the quotes and the statements side by side."""
+    listed, quote_calls, statement_calls = _master_and_calls(
+        store, responses, refresh_companies, landed.QUOTES, landed.STATEMENTS
+    )
+    run_together(
+        store.spark,
+        lambda: _replace_quotes(store, quote_calls, listed),
+        lambda: _replace_statements(store, statement_calls, store.companies.read()),
+    )
 
 
 def merge_statements(store: Store, responses: DataFrame) -> DataFrame:
@@ -132,20 +105,51 @@ def merge_statements(store: Store, responses: DataFrame) -> DataFrame:
     Returns the merged table, with ``is_new`` on the numbers that were not stored before.
     """
     key, *values = STATEMENT_FIELDS
-    fetched = materialize(landed.fetched_statements(responses, _stored_master(store, responses)))
+    master, usable = _master_and_calls(store, responses, _stored_master, landed.STATEMENTS)
+    fetched = materialize(landed.fetched_statements(usable, master))
     unidentified = fetched.where(~landed.is_identified()).withColumn("reason", F.lit("no_number_or_code"))
-    merged = merge_rows(
-        landed.distinct_disclosures(store.statements.read()), landed.distinct_disclosures(fetched), [key], values
-    )
+    stored, incoming = landed.distinct_disclosures(store.statements.read()), landed.distinct_disclosures(fetched)
     run_together(
         store.spark,
-        lambda: store.statements.replace(merged),
+        lambda: store.statements.replace(merge_rows(stored, incoming, [key], values)),
         lambda: store.quarantine("statement_records").replace(unidentified),
-        lambda: quarantine_calls(store, responses, landed.STATEMENTS),
     )
     return store.statements.read().select(key, *values, (F.col("merge_action") == INSERTED).alias("is_new"))
 
 
+def _stored_master(store: Store, responses: DataFrame) -> DataFrame:
+    master = store.companies.read()
+    return refresh_companies(store, responses) if master.isEmpty() else master
+
+
+def _master_and_calls(
+    store: Store, responses: DataFrame, get_master: Callable[[Store, DataFrame], DataFrame], *endpoints: str
+) -> list[DataFrame]:
+    """The master and each endpoint's usable responses, which do not depend on one another."""
+    sifts = [partial(sift_calls, store, responses, endpoint) for endpoint in endpoints]
+    return run_together(store.spark, partial(get_master, store, responses), *sifts)
+
+
+def _replace_quotes(store: Store, usable: DataFrame, codes: DataFrame) -> DataFrame:
+    quotes = quote_refresh.with_month(landed.fetched_quotes(usable, codes)).hint("rebalance", "quote_month")
+    return _load(store, store.quotes, quotes, "quotes", QUOTE_FIELDS)
+
+
+def _replace_statements(store: Store, usable: DataFrame, codes: DataFrame) -> DataFrame:
+    statements = landed.fetched_statements(usable, codes)
+    return _load(store, store.statements, statements, "statements", STATEMENT_FIELDS)
+
+
+def _load(store: Store, table: Table, rows: DataFrame, export: str, headers: Mapping[str, str]) -> DataFrame:
+    """Replace and export a table unless ``rows`` is empty, and return what was loaded as read back."""
+    if not table.replace(rows, label=quote_refresh.AS_FETCHED, accept=has_rows):
+        return rows.select(*headers).limit(0)
+    loaded = table.read().select(*headers)
+    with store.export(export).writing() as path:
+        write_csv(loaded, path, headers)
+    return loaded
+
+
 def stored_per_company(store: Store) -> DataFrame:
     """What the store holds for each company of its master."""
     quotes = store.quotes.read().groupBy("code")

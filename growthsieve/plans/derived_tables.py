@@ -13,7 +13,7 @@ from growthsieve.store import Store
 def build_indicator_table(store: Store, daily_quotes: DataFrame) -> DataFrame:
     """Replace the table ``indicators`` with the current quotes and their indicators, and return it."""
     rows = with_indicators(spread_by(current_quotes(daily_quotes), "code"))
-    table = store.table("indicators", rows.schema.toDDL())
+    table = store.table("indicators", rows.schema)
     table.replace(rows)
     return table.read()
 

@@ -1,5 +1,6 @@
 """Exports for people: per-watchlist reports, and Windows copies of the published reports."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,43 +13,71 @@ from growthsieve.operators.screens import company_profiles
 from growthsieve.operators.watchlists import for_each_list, watchlist_entries
 from growthsieve.plans.screening import HISTORY_HEADERS
 from growthsieve.schemas import REPORT_MEMBER_FIELDS, columns_of_type
-from growthsieve.session import materialize, run_together
-from growthsieve.sinks import csv_export
+from growthsieve.session import broadcast_if_small, materialize, run_together, shuffle_width
+from growthsieve.sinks.csv_export import (
+    SHIFT_JIS,
+    decoded_text,
+    japanese_encodings,
+    loses_characters,
+    read_csv,
+    write_csv,
+)
 from growthsieve.store import Store
 
 COMPACT_REPORT_FILE = "target_metrics"
+# File systems allow 255 bytes in a name, and a character takes up to four.
+_LONGEST_FOLDER_NAME = 60
 
 
-def export_watchlists(store: Store, watchlists: DataFrame, statements: DataFrame, companies: DataFrame) -> DataFrame:
-    """Export the compact report and the five histories of every list, and return the reports.
+def export_watchlists(
+    store: Store,
+    watchlists: DataFrame,
+    statements: DataFrame,
+    companies: DataFrame,
+    split_histories: bool = False,
+) -> DataFrame:
+    """Export every list's compact report and five histories to ``exports/watchlists``; return the reports.
 
-    Each of the six tables under ``exports/watchlists`` has one subfolder per list. Metrics are computed
-    once per watched code, however many lists follow it.
+    Each list's report gets a subfolder of its own. A history holds all lists, ordered by list, code and
+    period end, since five more files per list would swamp the file system once there are many lists;
+    ``split_histories`` asks for them anyway. Metrics are computed once per code, however many lists follow it.
     """
     entries = materialize(watchlist_entries(watchlists))
-    panel = materialize(metric_panel(current_filings(statements.join(entries, "code", "left_semi"))))
+    watched = broadcast_if_small(entries.select("code"))
+    panel = materialize(metric_panel(current_filings(statements.join(watched, "code", "left_semi"))))
     latest = compact_report(company_profiles(panel), companies)
     reports, histories = run_together(
         store.spark,
-        lambda: materialize(for_each_list(entries, latest).orderBy("list_name", "code")),
-        lambda: materialize(for_each_list(entries, panel).orderBy("list_name", "code", "period_end")),
+        lambda: materialize(_in_list_order(for_each_list(entries, latest))),
+        lambda: materialize(_in_list_order(for_each_list(entries, panel), "period_end")),
     )
-    write = partial(csv_export.write_csv, partition_by="list_name")
-
-    def write_history(name: str, path: str) -> None:
-        history = metric_history(histories, name, "list_name")
-        write(history.sortWithinPartitions("list_name", "code", "period_end"), f"{path}/{name}", HISTORY_HEADERS)
-
+    files = {name: metric_history(histories, name, "list_name") for name in HISTORIES}
+    write_history = _write_per_list if split_histories else write_csv
     with store.export("watchlists").writing() as path:
         run_together(
             store.spark,
-            partial(write, reports, f"{path}/{COMPACT_REPORT_FILE}", REPORT_HEADERS),
-            *[partial(write_history, name, path) for name in HISTORIES],
+            partial(_write_per_list, reports, f"{path}/{COMPACT_REPORT_FILE}", REPORT_HEADERS),
+            *[partial(write_history, rows, f"{path}/{name}", HISTORY_HEADERS) for name, rows in files.items()],
         )
     return reports
 
 
-def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = csv_export.SHIFT_JIS) -> DataFrame:
+def _write_per_list(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
+    """Write a subfolder ``list=<name>`` per list. A name too long for a folder ends in its hash instead."""
+    name = F.col("list_name")
+    shortened = F.concat_ws("~", F.substring(name, 1, _LONGEST_FOLDER_NAME // 2), F.sha1(name))
+    labelled = rows.withColumn("list", F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name).otherwise(shortened))
+    order = [column for column in ("list", "code", "period_end") if column in labelled.columns]
+    write_csv(labelled.sortWithinPartitions(*order), path, headers, partition_by="list")
+
+
+def _in_list_order(rows: DataFrame, *then: str) -> DataFrame:
+    """Ranges split a long list among tasks, and the full width spreads the creation of many small files."""
+    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), "list_name", "code")
+    return ranges.sortWithinPartitions("list_name", "code", *then)
+
+
+def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = SHIFT_JIS) -> DataFrame:
     """Copy every report folder to ``exports/windows_reports``, and return the rows as read back.
 
     Each character that the encoding lacks becomes a question mark, and the column ``lossy`` marks its row.
@@ -56,14 +85,14 @@ def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = csv
     """
     texts = list(REPORT_MEMBER_FIELDS)
     schema = f"{columns_of_type(texts, 'string')}, lossy boolean, folder_name string"
-    with store.export("windows_reports").writing() as path, csv_export.japanese_encodings(store.spark):
+    with store.export("windows_reports").writing() as path, japanese_encodings(store.spark):
         rows = report_rows.select("folder_name", *texts).distinct().hint("rebalance", "folder_name")
-        rows = rows.withColumn("lossy", csv_export.loses_characters(F.concat_ws("", *texts), encoding))
-        csv_export.write_csv(rows, path, REPORT_MEMBER_FIELDS, encoding, partition_by="folder_name")
-        read_back = csv_export.read_csv(store.spark, path, schema, encoding).select(
+        rows = rows.withColumn("lossy", loses_characters(F.concat_ws("", *texts), encoding))
+        write_csv(rows, path, REPORT_MEMBER_FIELDS, encoding, partition_by="folder_name")
+        read_back = read_csv(store.spark, path, schema, encoding).select(
             # Spark files an empty partition value under null.
             F.coalesce("folder_name", F.lit("")).alias("folder_name"),
-            *[csv_export.decoded_text(name, encoding).alias(name) for name in texts],
+            *[decoded_text(name, encoding).alias(name) for name in texts],
             "lossy",
         )
         # The files can be decoded only inside this block.

@@ -26,7 +26,7 @@ def import_report_archive(store: Store, files: DataFrame) -> DataFrame:
 
 
 def _keep(store: Store, name: str, rows: DataFrame, records: DataFrame, partition_by: str | None = None) -> DataFrame:
-    table = store.table(name, rows.schema.toDDL(), partition_by)
+    table = store.table(name, rows.schema, partition_by)
     run_together(
         store.spark, lambda: table.replace(rows), lambda: store.quarantine(name).replace(rejected_records(records))
     )

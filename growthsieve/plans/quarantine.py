@@ -7,9 +7,14 @@ from growthsieve.sources.responses import calls_to, unusable_responses, with_rec
 from growthsieve.store import Store
 
 
-def quarantine_calls(store: Store, responses: DataFrame, endpoint: str) -> None:
-    """Keep the unusable responses of one endpoint in the quarantine ``<endpoint>_responses``."""
-    store.quarantine(f"{endpoint}_responses").replace(unusable_responses(calls_to(responses, endpoint)))
+def sift_calls(store: Store, responses: DataFrame, endpoint: str) -> DataFrame:
+    """Keep one endpoint's unusable responses in the quarantine ``<endpoint>_responses``; return the rest.
+
+    The rest is found by id, so the bodies are not checked a second time.
+    """
+    calls = calls_to(responses, endpoint)
+    rejected = _keep(store, f"{endpoint}_responses", unusable_responses(calls))
+    return calls.join(rejected, "response_id", "left_anti")
 
 
 def quarantine_feed(store: Store, feed: DataFrame) -> None:
@@ -19,7 +24,12 @@ def quarantine_feed(store: Store, feed: DataFrame) -> None:
 
 def audit_responses(store: Store, responses: DataFrame) -> DataFrame:
     """Keep every unusable response, body and all, and say which of them a later call made up for."""
-    rejects = store.quarantine("responses")
-    rejects.replace(unusable_responses(responses))
-    summary = rejects.read().select("response_id", "endpoint", "requested_code", "http_status", "reason")
+    rejected = _keep(store, "responses", unusable_responses(responses))
+    summary = rejected.select("response_id", "endpoint", "requested_code", "http_status", "reason")
     return with_recovery(summary, responses)
+
+
+def _keep(store: Store, name: str, rejected: DataFrame) -> DataFrame:
+    table = store.quarantine(name, rejected.schema)
+    table.replace(rejected)
+    return table.read()

@@ -4,7 +4,9 @@ The merged table has one row per code and day, is ordered by date and code, and
 first merge brings the whole table into that shape; later ones rewrite only the months that receive rows.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from growthsieve.operators.keyed import KEPT, latest_per_key, merge_rows
 from growthsieve.operators.quotes import feed_quotes, has_quote_key, past_last_stored_day, unkeyed_quotes
 from growthsieve.operators.trading_days import latest_business_day
-from growthsieve.plans.quarantine import quarantine_calls, quarantine_feed
+from growthsieve.plans.quarantine import quarantine_feed, sift_calls
 from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
 from growthsieve.session import materialize, run_together
 from growthsieve.sources.responses import FETCH_ORDER, QUOTES, fetched_quotes
@@ -47,12 +49,9 @@ def refresh_from_feed(
     """
     if skip_if_current and is_current(store.quotes.read(), holidays, run_date):
         return _no_quotes(store)
-    added, _ = run_together(
-        store.spark,
-        lambda: _add_new_days(store, feed_quotes(feed), include_new_codes),
-        lambda: quarantine_feed(store, feed),
-    )
-    return added
+    # Quarantine first: once the new days are in, a rerun may find the table current and stop early.
+    quarantine_feed(store, feed)
+    return _add_new_days(store, feed_quotes(feed), include_new_codes)
 
 
 def refresh_from_responses(store: Store, responses: DataFrame, holidays: DataFrame, run_date: date) -> DataFrame:
@@ -60,20 +59,19 @@ def refresh_from_responses(store: Store, responses: DataFrame, holidays: DataFra
     stored = store.quotes.read()
     if is_current(stored, holidays, run_date):
         return _no_quotes(store)
-    fetched = materialize(fetched_quotes(responses, stored.select("code").distinct()))
-    added, *_ = run_together(
-        store.spark,
-        lambda: _add_new_days(store, _last_fetched(fetched).withColumn("delivery_date", F.lit(run_date))),
-        lambda: quarantine_calls(store, responses, QUOTES),
-        lambda: store.quarantine("quote_records").replace(unkeyed_quotes(fetched)),
-    )
-    return added
+    usable = sift_calls(store, responses, QUOTES)
+    fetched = materialize(fetched_quotes(usable, stored.select("code").distinct()))
+    store.quarantine("quote_records").replace(unkeyed_quotes(fetched))
+    return _add_new_days(store, _last_fetched(fetched).withColumn("delivery_date", F.lit(run_date)))
 
 
 def upsert_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Merge the whole feed into the stored quotes, and return the table with each row's ``merge_action``."""
+    upsert = partial(merge_rows, keys=QUOTE_KEY, values=QUOTE_VALUES)
     months, _ = run_together(
-        store.spark, lambda: _merge(store, materialize(feed_quotes(feed))), lambda: quarantine_feed(store, feed)
+        store.spark,
+        lambda: _rewrite(store, materialize(feed_quotes(feed)), upsert),
+        lambda: quarantine_feed(store, feed),
     )
     # Rows of untouched months still carry the action of the merge that last wrote them.
     action = F.when(F.col("quote_month").isin(months), F.col("merge_action")).otherwise(KEPT)
@@ -90,18 +88,20 @@ def _last_fetched(quotes: DataFrame) -> DataFrame:
 
 def _add_new_days(store: Store, incoming: DataFrame, include_new_codes: bool = False) -> DataFrame:
     added = materialize(past_last_stored_day(incoming, store.quotes.read(), include_new_codes))
-    _merge(store, added)
+    _rewrite(store, added, lambda stored, new: stored.unionByName(new))
     return added.select(*QUOTE_KEY, *QUOTE_VALUES)
 
 
-def _merge(store: Store, incoming: DataFrame) -> list[date]:
-    """Upsert ``incoming``, which has one row per code and day, and return the months it falls in."""
+def _rewrite(
+    store: Store, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> list[date]:
+    """Store ``combine(stored, incoming)``, and return the months that ``incoming`` falls in."""
     table, stored = store.quotes, store.quotes.read()
-    incoming = incoming.select(*QUOTE_KEY, *QUOTE_VALUES, "delivery_date")
+    columns = (*QUOTE_KEY, *QUOTE_VALUES, "delivery_date")
     months = [row.quote_month for row in with_month(incoming).select("quote_month").distinct().collect()]
 
     def merged_with(old: DataFrame) -> DataFrame:
-        rows = with_month(merge_rows(old, incoming, QUOTE_KEY, QUOTE_VALUES))
+        rows = with_month(combine(old.select(*columns), incoming.select(*columns)))
         return rows.orderBy("quote_month", "quote_date", "code")
 
     shape = next((version.label for version in table.live_versions()), None)

@@ -23,7 +23,7 @@ from growthsieve.operators.point_in_time import month_end_cohorts, month_ends
 from growthsieve.operators.reports import REPORT_HEADERS, full_report
 from growthsieve.operators.screens import Criteria, screen_companies
 from growthsieve.schemas import COMPANY_FIELDS, STATEMENT_FIELDS, require_columns
-from growthsieve.session import materialize, run_together
+from growthsieve.session import broadcast_if_small, materialize, run_together
 from growthsieve.sinks.csv_export import SHIFT_JIS, UTF_8, japanese_encodings, write_csv
 from growthsieve.store import Store
 
@@ -112,7 +112,7 @@ def _earnings_cohort(statements: DataFrame, criteria: Criteria) -> DataFrame:
 
 def _ordered_panel(statements: DataFrame, cohort: DataFrame, criteria: Criteria) -> DataFrame:
     """The cohort's panel, sorted once for all histories: filters and projections keep that order."""
-    filings = current_filings(statements.join(cohort, "code", "left_semi"))
+    filings = current_filings(statements.join(broadcast_if_small(cohort.select("code")), "code", "left_semi"))
     return materialize(metric_panel(filings, criteria.rules).orderBy("code", "period_end"))
 
 
@@ -131,7 +131,7 @@ def backfill(store: Store, statements: DataFrame, criteria: Criteria = Criteria(
     for one that was never screened.
     """
     cohorts = month_end_cohorts(statements, criteria)
-    snapshots = store.table("backfill", cohorts.schema.toNullable().toDDL(), "as_of_date")
+    snapshots = store.table("backfill", cohorts.schema, "as_of_date")
     snapshots.replace(cohorts.hint("rebalance", "as_of_date"))
     stored = snapshots.read()
     sizes = stored.groupBy("as_of_date").agg(F.count("*").alias("members"))

@@ -11,7 +11,7 @@ from growthsieve.plans import collection, imports, quote_refresh
 from growthsieve.plans.derived_tables import store_narrowed
 from growthsieve.plans.quarantine import audit_responses
 from growthsieve.sources.csv_files import COMPANY_CSV, QUOTE_CSV, STATEMENT_CSV, CsvLayout
-from growthsieve.sources.responses import distinct_companies, listing_records
+from growthsieve.sources.responses import distinct_companies, listing_records, usable_responses
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 
@@ -64,7 +64,8 @@ def upsert_filings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def company_master_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The companies that a master refresh would list, delist or change; none if the listing is empty."""
     stored = read_table(spark, sf_dir, "companies")
-    listed = distinct_companies(listing_records(read_table(spark, sf_dir, "api_responses")))
+    usable = usable_responses(read_table(spark, sf_dir, "api_responses"))
+    listed = distinct_companies(listing_records(usable))
     return master_changes(stored, listed).where(listed.exists())
 
 

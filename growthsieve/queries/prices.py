@@ -11,7 +11,6 @@ from growthsieve.operators.trading_days import last_business_days
 from growthsieve.operators.watchlists import watchlist_entries
 from growthsieve.plans.derived_tables import build_indicator_table
 from growthsieve.schemas import QUOTE_KEY
-from growthsieve.session import materialize
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 
@@ -112,8 +111,9 @@ def screen_forward_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cohort_technical_overlay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report's companies with their latest price, averages, strength index and bands."""
     screened = screen_companies(read_table(spark, sf_dir, "fin_statements"))
-    members = full_report(screened, read_table(spark, sf_dir, "companies")).select("code", "company_name", "category")
-    return indicators.technical_overlay(materialize(members), read_table(spark, sf_dir, "daily_quotes"))
+    report = full_report(screened, read_table(spark, sf_dir, "companies"))
+    members = report.select("code", "company_name", "category")
+    return indicators.technical_overlay(members, read_table(spark, sf_dir, "daily_quotes"))
 
 
 def watchlist_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_KEYS = 1_000_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,6 +55,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark materialized key columns for broadcast if counting shows them to be few.
+
+    Spark learns the size of a computed table only after it has begun to shuffle the other side of the join.
+    Checking first spares a large table that shuffle. Beyond the limit the join shuffles as usual.
+    """
+    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

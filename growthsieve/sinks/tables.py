@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.sinks.versions import APPEND, PARTITIONS, REPLACE, VERSION_COLUMN, Version, VersionedFolder
 
+Schema = StructType | str
+
 
 def has_rows(rows: DataFrame) -> bool:
     """An ``accept`` test for :meth:`Table.replace` that keeps the old table if the new one is empty."""
@@ -21,8 +23,8 @@ class Table:
     """A Parquet table in a :class:`VersionedFolder`.
 
     Args:
-        schema: Its columns as DDL. Without it they are taken from the files, and an unwritten table cannot
-            be read. Columns that a write leaves out read as null.
+        schema: Its columns. Without it they are taken from the files, and an unwritten table cannot be
+            read. Columns that a write leaves out read as null.
         partition_by: A column to split the files by.
         initial: Rows kept elsewhere that the table starts with, until it is first replaced.
     """
@@ -31,13 +33,13 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: str | None = None,
+        schema: Schema | None = None,
         partition_by: str | None = None,
         initial: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.schema = schema.toNullable().toDDL() if isinstance(schema, StructType) else schema
         self.partition_by = partition_by
         self.initial = initial
 
@@ -117,7 +119,7 @@ class KeyedTable(Table):
     # After this many upserts the table is rewritten as one version, which bounds the cost of a read.
     COMPACT_AFTER = 24
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str]) -> None:
         super().__init__(spark, path, schema)
         self.keys = keys
 

@@ -62,6 +62,11 @@ def calls_to(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where(F.col("endpoint") == endpoint)
 
 
+def usable_responses(responses: DataFrame) -> DataFrame:
+    """The responses that hold records."""
+    return responses.where(outcome() == USABLE)
+
+
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """The responses that gave no data, unchanged, with their :func:`outcome` as ``reason``."""
     return responses.withColumn("reason", outcome()).where(F.col("reason") != USABLE)
@@ -94,16 +99,15 @@ def _unpack(usable: DataFrame, endpoint: str, fields: Mapping[str, str]) -> Data
     )
 
 
-def _last_usable(responses: DataFrame, endpoint: str, codes: DataFrame) -> DataFrame:
+def _last_usable(usable: DataFrame, endpoint: str, codes: DataFrame) -> DataFrame:
     """For each of ``codes`` its last usable response, even if a later call failed."""
-    usable = calls_to(responses, endpoint).where(outcome() == USABLE)
-    calls = usable.selectExpr("requested_code AS code", "response_id", "body")
+    calls = calls_to(usable, endpoint).selectExpr("requested_code AS code", "response_id", "body")
     return latest_per_key(calls, ["code"], "response_id").join(codes, "code", "left_semi")
 
 
-def listing_records(responses: DataFrame) -> DataFrame:
-    """Every record on the usable pages of the company listing."""
-    return _unpack(calls_to(responses, LISTING).where(outcome() == USABLE), LISTING, COMPANY_FIELDS)
+def listing_records(usable: DataFrame) -> DataFrame:
+    """Every record on the pages of the company listing among the ``usable`` responses."""
+    return _unpack(calls_to(usable, LISTING), LISTING, COMPANY_FIELDS)
 
 
 def has_code() -> Column:
@@ -116,17 +120,17 @@ def distinct_companies(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where(has_code()), ["code"], *FETCH_ORDER).select(*COMPANY_FIELDS)
 
 
-def fetched_quotes(responses: DataFrame, codes: DataFrame) -> DataFrame:
-    """The typed quotes fetched for ``codes``, repeats included, with their :data:`FETCH_ORDER`."""
-    records = _unpack(_last_usable(responses, QUOTES, codes), QUOTES, QUOTE_FIELDS)
+def fetched_quotes(usable: DataFrame, codes: DataFrame) -> DataFrame:
+    """The typed quotes of ``codes`` in ``usable`` responses, repeats included, with :data:`FETCH_ORDER`."""
+    records = _unpack(_last_usable(usable, QUOTES, codes), QUOTES, QUOTE_FIELDS)
     return records.withColumns(
         {"quote_date": readable_date("quote_date"), **{name: readable_number(name) for name in QUOTE_VALUES}}
     )
 
 
-def fetched_statements(responses: DataFrame, codes: DataFrame) -> DataFrame:
-    """The disclosures fetched for ``codes``, with their :data:`FETCH_ORDER`. Amounts stay text."""
-    records = _unpack(_last_usable(responses, STATEMENTS, codes), STATEMENTS, STATEMENT_FIELDS)
+def fetched_statements(usable: DataFrame, codes: DataFrame) -> DataFrame:
+    """The disclosures of ``codes`` in ``usable`` responses, with :data:`FETCH_ORDER`. Amounts stay text."""
+    records = _unpack(_last_usable(usable, STATEMENTS, codes), STATEMENTS, STATEMENT_FIELDS)
     dates = {name: readable_date(name) for name in STATEMENT_DATES}
     return records.withColumns({"disclosure_number": readable_id("disclosure_number"), **dates})
 

@@ -18,7 +18,7 @@ from growthsieve import schemas
 from growthsieve.operators.digests import DIGEST_SCHEMA
 from growthsieve.operators.reports import REPORT_SCHEMA
 from growthsieve.session import new_work_folder
-from growthsieve.sinks.tables import KeyedTable, Table
+from growthsieve.sinks.tables import KeyedTable, Schema, Table
 from growthsieve.sinks.versions import VersionedFolder
 
 # Where a stored row came from, as far as that is known, and what the last merge did to it.
@@ -70,20 +70,20 @@ class Store:
     def table(
         self,
         name: str,
-        schema: str | None = None,
+        schema: Schema | None = None,
         partition_by: str | None = None,
         initial: DataFrame | None = None,
     ) -> Table:
         """The table of that name."""
         return Table(self.spark, f"{self.root}/tables/{name}", schema, partition_by, initial)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
         """The table of that name, for upserts."""
         return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
 
-    def quarantine(self, name: str) -> Table:
+    def quarantine(self, name: str, schema: Schema | None = None) -> Table:
         """The table of rejected input of that name."""
-        return Table(self.spark, f"{self.root}/quarantine/{name}")
+        return Table(self.spark, f"{self.root}/quarantine/{name}", schema)
 
     def export(self, name: str) -> VersionedFolder:
         """The folder of the CSV export of that name."""

@@ -59,8 +59,8 @@ def start_screen_alerts(
     current filings. A batch's timeline starts from them, which gives each company's old category.
     """
     versions = filing_versions(statements).select(*_SCREEN_INPUTS, F.col("disclosed_date").alias("known_on"))
-    state_schema = versions.drop("known_on").schema.toNullable().toDDL()
-    state, alerts = store.keyed_table("screened_filings", state_schema, FILING_KEY), screen_alerts_table(store)
+    state = store.keyed_table("screened_filings", versions.drop("known_on").schema, FILING_KEY)
+    alerts = screen_alerts_table(store)
     before_the_batch = F.lit("0001-01-01").cast("date")
 
     def rescreen(batch: DataFrame, label: str) -> None:
