@@ -1,7 +1,7 @@
 """Peer groups of companies with similar profitability, solvency and efficiency."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.models.linear import with_feature_vector
@@ -26,16 +26,22 @@ def fundamental_peer_groups(statements: DataFrame, groups: int = 6, seed: int =
     """
     ratios = materialize(with_ratios(newest_annual_filings(statements)).select("code", *FEATURES).dropna())
     points = materialize(with_percentiles(ratios, "code", FEATURES))
-    axes = [F.col(f"{name}_percentile") for name in FEATURES]
     if points.isEmpty():
         return ratios.withColumn("cluster_id", F.lit(0))
-
-    midpoints = [((F.floor(axis * _GRID_STEPS) + 0.5) / _GRID_STEPS).alias(name) for axis, name in zip(axes, FEATURES)]
-    cells = points.groupBy(*midpoints).count().repartition(_CELL_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES)
-    vectors = with_feature_vector(materialize(cells), FEATURES)
-    model = KMeans(k=groups, seed=seed, weightCol="count", tol=0.25 / _GRID_STEPS).fit(vectors)
-
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    distances = F.array(*[sum((axis - value) ** 2 for axis, value in zip(axes, centre)) for centre in centres])
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return points.withColumn("distances", distances).select("code", *FEATURES, nearest.cast("int").alias("cluster_id"))
+    axes = [F.col(f"{name}_percentile") for name in FEATURES]
+    distances = [
+        sum((axis - value) ** 2 for axis, value in zip(axes, centre))
+        for centre in _fit_centres(points, axes, groups, seed)
+    ]
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int").alias("cluster_id")
+    return points.withColumn("distances", F.array(*distances)).select("code", *FEATURES, nearest)
+
+
+def _fit_centres(points: DataFrame, axes: list[Column], groups: int, seed: int) -> list[list[float]]:
+    midpoints = [(F.floor(axis * _GRID_STEPS) + 0.5) / _GRID_STEPS for axis in axes]
+    cells = points.groupBy(*midpoints).count().toDF(*FEATURES, "companies")
+    cells = materialize(cells.repartition(_CELL_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES))
+    # Unlike the block solver, the row solver copes with fewer distinct points than groups.
+    learner = KMeans(k=groups, seed=seed, weightCol="companies", tol=0.25 / _GRID_STEPS, solver="row")
+    model = learner.fit(with_feature_vector(cells, FEATURES))
+    return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthsieve.functions import ColumnOrName, as_column
+from growthsieve.sources.csv_files import CSV_DIALECT
 
 UTF_8, SHIFT_JIS, WINDOWS_31J = "UTF-8", "Shift_JIS", "windows-31j"
 
-# RFC 4180 quoting, and no trimming of outer spaces.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Spark takes Japanese encodings, and "?" for what they lack, only under these settings.
 _ENCODING_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
 _ENCODING_LOCK = threading.RLock()
@@ -55,13 +54,13 @@ def write_csv(
     ]
     line_end = "\n" if encoding == UTF_8 else "\r\n"
     rows.select(*cells).write.save(
-        path, format="csv", partitionBy=partition_by, encoding=encoding, lineSep=line_end, **_DIALECT
+        path, format="csv", partitionBy=partition_by, encoding=encoding, lineSep=line_end, **CSV_DIALECT
     )
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, encoding: str = UTF_8) -> DataFrame:
     """Read back what :func:`write_csv` wrote, binding ``schema`` by position. Empty text becomes null."""
-    return spark.read.csv(path, schema=schema, encoding=encoding, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return spark.read.csv(path, schema=schema, encoding=encoding, multiLine=True, mode="FAILFAST", **CSV_DIALECT)
 
 
 def decoded_text(text: ColumnOrName, encoding: str) -> Column:

@@ -34,6 +34,15 @@ from growthsieve.schemas import (
 # The spellings of "no value" found in quote exports.
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NaN")
 
+# Spark's options for RFC 4180: a doubled quote is the only escape, and outer spaces are part of a cell.
+CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 _RECORDS_PER_BATCH = 10_000
 _CHARACTERS_PER_READ = 1 << 20
 _RECORDS = "file_id bigint, file_name string, record_number bigint, reason string, cells array<string>"
@@ -101,7 +110,7 @@ def read_uniform_csv(spark: SparkSession, path: str, layout: CsvLayout, multi_li
     Plain files are split among tasks unless ``multi_line`` allows line breaks inside quotes.
     """
     try:
-        cells = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+        cells = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -85,14 +85,28 @@ def _quotes(dice: random.Random) -> list[dict]:
     rows = []
     for code in CODES[1:]:
         theme, noise = dice.choice(themes), dice.choice([0, 0.01, 0.025, 0.05])
-        price, dirt, moves = dice.choice([0.1, 100, 3e5]), dice.choice([0, 0, 0.01, 0.1]), dice.choice([0, 60, 999, 999])
-        for index, day in enumerate(days[dice.choice([0, 0, 0, 70, 189]) :][: dice.choice([999, 999, 999, 150])]):
-            if dice.random() < (dirt * 2 if day.weekday() < 5 else 1 - dirt * 3):
-                continue
-            price *= 1 + (theme[day] + dice.gauss(0, noise)) * (index < moves)
-            for _ in range(dice.choice([1, 1, 1, 3])):
-                odd = {name: dice.choice([None, 0.0, -0.0, -4.0]) for name in QUOTE_VALUES if dice.random() < dirt}
-                rows.append(builders.quote(code, day, price, **odd))
+        moves = {day: theme[day] + dice.gauss(0, noise) for day in days}
+        if dice.random() < 0.4:
+            rows += _price_history(dice, code, moves, dirt=0)
+            continue
+        quoted = days[dice.choice([0, 0, 70, 189]) :][: dice.choice([999, 999, 150])]
+        frozen = quoted[dice.choice([0, 60, 999, 999]) :]
+        moves = {day: 0 if day in frozen else moves[day] for day in quoted}
+        rows += _price_history(dice, code, moves, dirt=dice.choice([0, 0.01, 0.1]))
+    return rows
+
+
+def _price_history(dice: random.Random, code: str, moves: dict[date, float], dirt: float) -> list[dict]:
+    """``dirt`` sets how often weekdays are missing, weekends are quoted and values are null or impossible."""
+    price, rows = dice.choice([0.1, 100, 3e5]), []
+    for day, move in moves.items():
+        if dice.random() < (dirt * 2 if day.weekday() < 5 else 1 - dirt * 3):
+            continue
+        price *= 1 + move
+        for _ in range(dice.choice([1, 1, 1, 3])):
+            spoiled = [name for name in QUOTE_VALUES if dice.random() < dirt]
+            odd_values = {name: dice.choice([None, 0.0, -0.0, -4.0]) for name in spoiled}
+            rows.append(builders.quote(code, day, price, **odd_values))
     return rows
 
 
