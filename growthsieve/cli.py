@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.operators.reports import shortlist
 from growthsieve.plans.change_check import ChangeCheck, check_changes
-from growthsieve.plans.collection import ALL, INCREMENTAL_STOCK, MODES, Feeds, collect
+from growthsieve.plans.collection import ALL, MODES, Feeds, collect
 from growthsieve.plans.daily import collect_and_screen, run_daily, screen_store
 from growthsieve.queries import changes, fundamentals, ingest, learning, prices, quality, screening, streams
 from growthsieve.schemas import COMPANY_FIELDS
@@ -94,11 +94,7 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
 
 
 def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
-    incremental = options.mode == INCREMENTAL_STOCK
-    holidays = read_checked_table(spark, options.tables, "market_holidays") if incremental else None
-    if incremental and options.from_feed:
-        return Feeds(quote_feed=read_checked_table(spark, options.tables, "quote_feed"), holidays=holidays)
-    return Feeds(responses=read_checked_table(spark, options.tables, "api_responses"), holidays=holidays)
+    return Feeds.read(spark, options.tables, options.mode, options.from_feed)
 
 
 def _show_shortlist(companies: DataFrame, options: argparse.Namespace) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.operators.skew import salted_lookup
-from growthsieve.session import materialize
+from growthsieve.session import work_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pointers = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     pointers = pointers.where(F.col("node") != F.col("parent"))
     while True:
-        pointers = materialize(_large_star(pointers))
+        pointers = work_table(_large_star(pointers))
         if _forms_stars(pointers):
             roots = pointers.selectExpr("parent AS node", "parent").distinct()
             return pointers.union(roots).withColumnRenamed("parent", "component")
-        pointers = materialize(_small_star(pointers))
+        pointers = work_table(_small_star(pointers))
 
 
 def _least_parents(pointers: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from growthsieve.operators.components import connected_components
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.operators.tiles import BLOCK_SIZE, compare_within_groups
-from growthsieve.operators.watchlists import for_each_list
 from growthsieve.session import materialize
 
 _PAIRS = "code_a string, code_b string, common_days bigint, correlation double"
@@ -48,9 +47,8 @@ def list_correlations(
             }
         )
 
-    members = materialize(for_each_list(entries, histories))
     return (
-        compare_within_groups(members, ["list_name"], correlate, _PAIRS, block_size)
+        compare_within_groups(entries, histories, correlate, _PAIRS, block_size)
         .groupBy("code_a", "code_b")
         .agg(
             F.count("*").alias("shared_lists"),

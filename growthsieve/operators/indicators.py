@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from growthsieve.functions.arithmetic import exceeds, ieee_divide
 from growthsieve.functions.rolling import rolling_mean, rolling_stddev
-from growthsieve.operators.keyed import latest_per_key
+from growthsieve.operators.keyed import latest_per_key, of_codes
 from growthsieve.operators.quotes import current_quotes, quote_series
 from growthsieve.schemas import QUOTE_KEY
-from growthsieve.session import broadcast_if_small, materialize, spread_by
+from growthsieve.session import materialize, spread_by
 
 AVERAGE_SPANS = (5, 25, 75)
 CHANGE_OFFSETS = (1, 5, 25)
@@ -115,8 +115,7 @@ def average_crossovers(quotes: DataFrame, fast: int = 25, slow: int = 75) -> Dat
 def technical_overlay(members: DataFrame, daily_quotes: DataFrame) -> DataFrame:
     """Put each member's latest price, averages, strength index and bands beside it, or nulls."""
     members = materialize(members)
-    codes = broadcast_if_small(members.select("code"))
-    prices = closing_prices(daily_quotes.join(codes, "code", "left_semi"))
+    prices = closing_prices(of_codes(daily_quotes, members))
     indicators = with_bollinger_bands(with_rsi(with_moving_averages(prices, (25, 75))))
     newest = latest_per_key(indicators.where(F.col("adj_close").isNotNull()), ["code"], "quote_date")
     return members.join(newest.drop("middle_band", "band_position"), "code", "left")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.session import broadcast_if_small
+
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
@@ -24,6 +26,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataF
     return rows.groupBy(*keys).agg(*winners).select(*names)
 
 
+def of_codes(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose ``code`` occurs in ``members``, which is counted first and should be materialized."""
+    return rows.join(broadcast_if_small(members.select("code")), "code", "left_semi")
+
+
 def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of two tables, with the rest of its rows in the structs ``old`` and ``new``.
 

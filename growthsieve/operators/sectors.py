@@ -1,6 +1,6 @@
 """Fundamentals compared within sectors. One sector may hold a third of the market, so none is gathered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.functions.arithmetic import is_finite
@@ -8,7 +8,7 @@ from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.market import approximate_quantiles, with_sector
 from growthsieve.operators.ordering import medians, value_ranks
 from growthsieve.operators.skew import join_null_safe, salted_lookup
-from growthsieve.session import materialize
+from growthsieve.session import materialize, work_table
 
 
 def roe_ranks(roe_history: DataFrame, companies: DataFrame) -> DataFrame:
@@ -55,19 +55,20 @@ def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0)
         F.max("value").alias("greatest"),
     ]
 
-    def is_outlier(name: str):
+    def is_outlier(name: str) -> Column:
         far = F.abs(F.col(name) - F.col("mean")) > F.col("stddev") * deviations
         # The mean of equal values can be off by a last digit while their deviation is exactly 0.
         return (F.col("least") < F.col("greatest")) & far
 
     unsettled = is_outlier("least") | is_outlier("greatest")
-    state = values.groupBy(group).agg(F.count("*").alias("total_values"), F.lit(0).alias("rounds"), *summary)
-    while not (state := materialize(state)).where(unsettled).isEmpty():
+    start = F.count("*").alias("total_values"), F.lit(0).alias("rounds")
+    state = work_table(values.groupBy(group).agg(*start, *summary))
+    while not state.where(unsettled).isEmpty():
         narrowed = (
             join_null_safe(values, state.where(unsettled), [group])
             .where(F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value"))
             .groupBy(group, "total_values", (F.col("rounds") + 1).alias("rounds"))
             .agg(*summary)
         )
-        state = state.where(~unsettled).unionByName(narrowed)
+        state = work_table(state.where(~unsettled).unionByName(narrowed))
     return state.select(group, "total_values", "kept_values", "rounds", "mean", "stddev")

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.functions import ColumnOrName
+
 ROWS_PER_SLICE = 500_000
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows
 # and is joined in one piece.
@@ -24,7 +26,7 @@ def salted_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    salt_by: str,
+    salt_by: ColumnOrName,
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:

@@ -5,7 +5,7 @@ each pair of blocks is one tile for one task. No task sees more than two blocks,
 and pairs are never shuffled: only the members are, once per tile they take part in.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,28 +16,33 @@ from growthsieve.operators.skew import salted_lookup
 from growthsieve.session import spread_by
 
 BLOCK_SIZE = 512
+# Rows multiply or grow bulky right after each lookup, so the slices of a hot key are kept short.
+_ROWS_PER_SLICE = 10_000
 
 # Takes two blocks and whether they are one and the same, and returns the tile's result rows.
 TileFunction = Callable[[pa.Table, pa.Table, bool], pa.Table]
 
 
 def compare_within_groups(
-    members: DataFrame, group: Sequence[str], compare: TileFunction, schema: str, block_size: int = BLOCK_SIZE
+    members: DataFrame, series: DataFrame, compare: TileFunction, schema: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Run ``compare`` on tiles that together cover each pair of a group's members exactly once.
 
-    ``members`` has one row per group and ``code``. It is read more than once, so it should be cheap or
-    materialized. Blocks arrive sorted by code and may be empty.
+    ``members`` has distinct rows of ``code`` and the columns that name a group. It is read more than once,
+    so it should be cheap or materialized. ``series`` has the bulky data, one row per code, and is attached
+    only after the tiles are laid out. Blocks arrive sorted by code and may be empty.
     """
+    group = [name for name in members.columns if name != "code"]
     sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    tile = [*group, "first_block", "second_block"]
-    tiled = (
-        salted_lookup(members, sizes, group, salt_by="code", rows_per_slice=16 * block_size)
+    places = (
+        salted_lookup(members, sizes, group, salt_by="code", rows_per_slice=_ROWS_PER_SLICE)
         .withColumn("block", F.pmod(F.hash("code"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")})
         .drop("blocks", "partner")
     )
+    tile = [*group, "first_block", "second_block"]
+    tiled = salted_lookup(places, series, ["code"], salt_by=F.struct(*tile), rows_per_slice=_ROWS_PER_SLICE)
 
     def run_tile(key: tuple, rows: pa.Table) -> pa.Table:
         *_, first, second = key

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthsieve.operators.keyed import INSERTED, merge_rows
@@ -16,6 +16,7 @@ from growthsieve.session import materialize, run_together
 from growthsieve.sinks.csv_export import write_csv
 from growthsieve.sinks.tables import Table, has_rows
 from growthsieve.sources import responses as landed
+from growthsieve.sources.tables import read_checked_table
 from growthsieve.store import Store
 
 MODES = ("bulk-stock", "incremental-stock", "bulk-finance", "all")
@@ -34,6 +35,16 @@ class Feeds:
     quote_feed: DataFrame | None = None
     holidays: DataFrame | None = None
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, mode: str = ALL, from_feed: bool = False) -> "Feeds":
+        """The input tables in ``folder`` that ``mode`` needs. ``from_feed`` takes new days from the quote feed."""
+        if mode != INCREMENTAL_STOCK:
+            return cls(responses=read_checked_table(spark, folder, "api_responses"))
+        holidays = read_checked_table(spark, folder, "market_holidays")
+        if from_feed:
+            return cls(quote_feed=read_checked_table(spark, folder, "quote_feed"), holidays=holidays)
+        return cls(responses=read_checked_table(spark, folder, "api_responses"), holidays=holidays)
+
 
 def collect(store: Store, feeds: Feeds, mode: str = ALL, run_date: date | None = None) -> None:
     """Run the collection in one of :data:`MODES`. Bad arguments are refused before anything is written.

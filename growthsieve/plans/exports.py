@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from growthsieve.operators.filings import current_filings
 from growthsieve.operators.growth import HISTORIES, metric_history, metric_panel
+from growthsieve.operators.keyed import of_codes
 from growthsieve.operators.reports import REPORT_HEADERS, compact_report
 from growthsieve.operators.screens import company_profiles
 from growthsieve.operators.watchlists import for_each_list, watchlist_entries
 from growthsieve.plans.screening import HISTORY_HEADERS
 from growthsieve.schemas import REPORT_MEMBER_FIELDS, columns_of_type
-from growthsieve.session import broadcast_if_small, materialize, run_together, shuffle_width
+from growthsieve.session import materialize, run_together, shuffle_width
 from growthsieve.sinks.csv_export import (
     SHIFT_JIS,
     decoded_text,
@@ -43,8 +44,7 @@ def export_watchlists(
     ``split_histories`` asks for them anyway. Metrics are computed once per code, however many lists follow it.
     """
     entries = materialize(watchlist_entries(watchlists))
-    watched = broadcast_if_small(entries.select("code"))
-    panel = materialize(metric_panel(current_filings(statements.join(watched, "code", "left_semi"))))
+    panel = materialize(metric_panel(current_filings(of_codes(statements, entries))))
     latest = compact_report(company_profiles(panel), companies)
     reports, histories = run_together(
         store.spark,

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from growthsieve.operators.filings import current_filings, disclosed_by
 from growthsieve.operators.growth import HISTORIES, metric_history, metric_panel
+from growthsieve.operators.keyed import of_codes
 from growthsieve.operators.point_in_time import month_end_cohorts, month_ends
 from growthsieve.operators.reports import REPORT_HEADERS, full_report
 from growthsieve.operators.screens import Criteria, screen_companies
 from growthsieve.schemas import COMPANY_FIELDS, STATEMENT_FIELDS, require_columns
-from growthsieve.session import broadcast_if_small, materialize, run_together
+from growthsieve.session import materialize, run_together
 from growthsieve.sinks.csv_export import SHIFT_JIS, UTF_8, japanese_encodings, write_csv
 from growthsieve.store import Store
 
@@ -112,7 +113,7 @@ def _earnings_cohort(statements: DataFrame, criteria: Criteria) -> DataFrame:
 
 def _ordered_panel(statements: DataFrame, cohort: DataFrame, criteria: Criteria) -> DataFrame:
     """The cohort's panel, sorted once for all histories: filters and projections keep that order."""
-    filings = current_filings(statements.join(broadcast_if_small(cohort.select("code")), "code", "left_semi"))
+    filings = current_filings(of_codes(statements, cohort))
     return materialize(metric_panel(filings, criteria.rules).orderBy("code", "period_end"))
 
 

@@ -12,7 +12,7 @@ from growthsieve.plans.collection import Feeds
 from growthsieve.plans.daily import run_daily
 from growthsieve.plans.exports import export_for_windows
 from growthsieve.queries.screening import COLLECTION_DATE, SCREENING_DATE
-from growthsieve.sources.tables import read_checked_table, read_table
+from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 
 _log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def cohort_change_check(spark: SparkSession, sf_dir: str, target_date: date = SC
 
 def daily_run(spark: SparkSession, sf_dir: str, run_date: date = COLLECTION_DATE) -> DataFrame:
     """Collect, screen, publish and queue the notice; return the changes against the day before."""
-    feeds = Feeds(responses=read_checked_table(spark, sf_dir, "api_responses"))
+    feeds = Feeds.read(spark, sf_dir)
     return _changes_found(run_daily(_store_with_reports(spark, sf_dir), feeds, run_date))
 
 

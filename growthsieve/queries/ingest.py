@@ -34,10 +34,10 @@ def ingest_bulk_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     return collection.load_statements(store, read_table(spark, sf_dir, "api_responses"))
 
 
-def collect_all_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+def collect_all_feeds(spark: SparkSession, sf_dir: str, mode: str = collection.ALL) -> DataFrame:
     """What an empty store holds for each company after collecting master, quotes and statements."""
     store = Store.fresh(spark)
-    collection.collect(store, collection.Feeds(responses=read_table(spark, sf_dir, "api_responses")))
+    collection.collect(store, collection.Feeds.read(spark, sf_dir, mode), mode)
     return collection.stored_per_company(store)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthsieve.operators import correlation, indicators, market, peers, quotes, valuation
+from growthsieve.operators.keyed import of_codes
 from growthsieve.operators.point_in_time import month_end_cohorts
 from growthsieve.operators.reports import full_report
 from growthsieve.operators.screens import screen_companies
@@ -11,6 +12,7 @@ from growthsieve.operators.trading_days import last_business_days
 from growthsieve.operators.watchlists import watchlist_entries
 from growthsieve.plans.derived_tables import build_indicator_table
 from growthsieve.schemas import QUOTE_KEY
+from growthsieve.session import materialize
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 
@@ -143,5 +145,6 @@ def _closes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _watched_returns(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    entries = watchlist_entries(read_table(spark, sf_dir, "watchlists"))
-    return entries, quotes.daily_returns(_quotes(spark, sf_dir))
+    entries = materialize(watchlist_entries(read_table(spark, sf_dir, "watchlists")))
+    watched = of_codes(read_table(spark, sf_dir, "daily_quotes"), entries)
+    return entries, quotes.daily_returns(quotes.current_quotes(watched))

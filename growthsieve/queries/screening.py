@@ -91,7 +91,7 @@ def refresh_and_screen(
     spark: SparkSession, sf_dir: str, run_date: date = COLLECTION_DATE, top: int = 50, mode: str = ALL
 ) -> DataFrame:
     """Collect into an empty store, publish a run on that data, and return its first companies."""
-    feeds = Feeds(responses=read_checked_table(spark, sf_dir, "api_responses"))
+    feeds = Feeds.read(spark, sf_dir, mode)
     return collect_and_screen(Store.fresh(spark), feeds, run_date, mode, top).selectExpr(
         *COMPANY_FIELDS, "annual_date AS latest_annual_date", "annual_eps AS latest_annual_eps"
     )

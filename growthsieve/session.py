@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Lets Spark drop the checkpoints of this session once nothing uses them, which long streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -50,11 +52,25 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result survives the loss of executors."""
+    """Compute ``rows`` once into the shared folder, where the result survives the loss of executors.
+
+    Partitions and the order of rows are kept.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def work_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, through Parquet, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate. Every join multiplies that, and within a dozen passes the
+    planner spends minutes on numbers with millions of digits. A written table has its true size.
+    """
+    path = new_work_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Mark materialized key columns for broadcast if counting shows them to be few.
 

@@ -13,6 +13,7 @@ from growthsieve.sinks.tables import KeyedTable, Table
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream
 
+_COPY_SLICES = 256
 _CURRENT_FILING = ("disclosure_number", "disclosed_date", "period_type", *AMOUNTS)
 _SCREEN_INPUTS = (*FILING_KEY, "disclosure_number", "opens_year", "net_sales", "profit", "eps", "equity")
 
@@ -37,6 +38,10 @@ def start_latest_filings(store: Store, statements: DataFrame, every: str | None
     periods = (
         filing_versions(statements, QUARTERLY)
         .select(*table.keys, *_CURRENT_FILING)
+        # Streaming deduplication has no map-side step. Without the first, salted one, a filing sent
+        # millions of times would fall to a single task.
+        .withColumn("salt", F.spark_partition_id() % _COPY_SLICES)
+        .dropDuplicates(["disclosure_number", "salt"])
         .dropDuplicates(["disclosure_number"])
         .groupBy(*table.keys)
         .agg(*winner, F.count("*").alias("versions"))
