@@ -1,5 +1,7 @@
 """Data-quality audits of quotes, filings and the company master."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,6 +136,21 @@ def sequence_breaks(quarterly_filings: DataFrame) -> DataFrame:
     )
 
 
+def overdue_results(screened: DataFrame, companies: DataFrame, run_date: date, deadline_days: int = 45) -> DataFrame:
+    """The listed companies whose next quarter ended more than ``deadline_days`` ago without a filing.
+
+    The screens take a company's newest filings however old they are, so these verdicts deserve doubt.
+    """
+    due = F.date_add(F.last_day(F.add_months("quarter_date", 3)), deadline_days)
+    return (
+        screened.withColumns({"due_date": due, "days_overdue": F.datediff(F.lit(run_date), due)})
+        .where(F.col("days_overdue") > 0)
+        .join(companies, "code")
+        .withColumnRenamed("quarter_date", "latest_period_end")
+        .select("code", "company_name", "category", "latest_period_end", "due_date", "days_overdue")
+    )
+
+
 def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The companies that are listed, delisted or changed between two masters, with both sides' values."""
     change = F.when(F.col("old").isNull(), "listed").when(F.col("new").isNull(), "delisted").otherwise("changed")

@@ -196,3 +196,32 @@ def year_on_year(quarterly_filings: DataFrame) -> DataFrame:
         growth("eps").alias("eps_yoy"),
         growth("netsales").alias("sales_yoy"),
     )
+
+
+def trailing_year(quarterly_filings: DataFrame) -> DataFrame:
+    """Sales, profit, earnings per share and return on equity over the twelve months up to each filing.
+
+    For an interim filing that is its year to date, plus the last full year, less the same part of that year.
+    So a missing quarter in between does no harm. A figure is null if one of its three parts is.
+    """
+    amounts = {"ttm_sales": "net_sales", "ttm_profit": "profit", "ttm_eps": "eps"}
+    month = F.year("period_end") * 12 + F.month("period_end")
+    months, is_full_year = Window.partitionBy("code").orderBy("month"), F.col("period_type") == "FY"
+    filing = F.struct("period_end", "period_type", *amounts.values())
+    earlier = {
+        "year_ago": F.max(filing).over(months.rangeBetween(-12, -12)),
+        "last_year": F.max(F.when(is_full_year, filing)).over(months.rangeBetween(-11, -1)),
+    }
+    comparable = F.col("year_ago.period_type") == F.col("period_type")
+    totals = {
+        name: F.when(is_full_year, F.col(amount)).when(
+            comparable, F.col(amount) + F.col("last_year")[amount] - F.col("year_ago")[amount]
+        )
+        for name, amount in amounts.items()
+    }
+    return (
+        quarterly_filings.withColumn("month", month)
+        .withColumns(earlier)
+        .withColumns(totals)
+        .select("code", "period_end", *totals, (F.col("ttm_profit") / positive_or_null("equity")).alias("ttm_roe"))
+    )

@@ -95,3 +95,22 @@ def weekly_bars(quotes: DataFrame) -> DataFrame:
             F.sum("adj_volume").alias("week_volume"),
         )
     )
+
+
+def splits(quotes: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """The days on which the factor between traded and adjusted close jumps by more than ``tolerance``.
+
+    ``split_ratio`` is the number of new shares per old one, so it is below 1 for a reverse split. Smaller
+    jumps are taken for the rounding of adjusted prices.
+    """
+    factor, ratio = F.col("close_price") / F.col("adj_close"), F.col("split_ratio")
+    return (
+        priced(quotes)
+        .where(F.col("close_price") > 0)
+        .select(
+            *QUOTE_KEY,
+            F.lag("quote_date").over(quote_series()).alias("previous_date"),
+            (F.lag(factor).over(quote_series()) / factor).alias("split_ratio"),
+        )
+        .where(F.greatest(ratio, 1 / ratio) > 1 + tolerance)
+    )

@@ -228,6 +228,26 @@ def sound_passes(screened: DataFrame) -> DataFrame:
     )
 
 
+def near_misses(screened: DataFrame, companies: DataFrame) -> DataFrame:
+    """The listed companies that fail exactly one screen, with the growth or return that this screen tests."""
+    tested = {
+        "annual_eps": "annual_eps_growth_min",
+        "quarterly_eps": "quarter_eps_growth_min",
+        "sales": "quarter_sales_growth",
+        "roe": "roe",
+    }
+    failures = [
+        F.when(~F.col(f"{screen}_pass"), F.struct(F.lit(screen).alias("failed_screen"), F.col(figure).alias("figure")))
+        for screen, figure in tested.items()
+    ]
+    return (
+        screened.withColumn("failures", F.array_compact(F.array(*failures)))
+        .where(F.size("failures") == 1)
+        .join(companies, "code")
+        .select("code", "company_name", "sector", F.inline("failures"))
+    )
+
+
 def funnel(screened: DataFrame, companies: DataFrame) -> DataFrame:
     """Per sector and market, how many listed companies are left after each successive screen."""
     stages = {

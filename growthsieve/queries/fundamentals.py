@@ -51,6 +51,11 @@ def quarterly_year_on_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     return growth.year_on_year(_filings(spark, sf_dir, QUARTERLY))
 
 
+def trailing_twelve_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Full-year figures as of every quarter, up to nine months fresher than the annual ones."""
+    return growth.trailing_year(_filings(spark, sf_dir, QUARTERLY))
+
+
 def trailing_growth_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The least, mean and greatest growth of each company's last three years and quarters."""
     return growth.trailing_growth(growth.metric_panel(_filings(spark, sf_dir)))

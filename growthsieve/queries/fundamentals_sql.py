@@ -80,6 +80,20 @@ TRAILING_GROWTH_STATS = f"""
 UNION ALL {_trailing("quarter_eps", QUARTERLY_EPS_GROWTH, "eps_growth_percent")}
 UNION ALL {_trailing("quarter_sales", QUARTERLY_SALES_GROWTH, "netsales_growth_percent")}"""
 
+_TWELVE_MONTHS = """CASE WHEN this.period_type = 'FY' THEN this.@
+    WHEN ago.period_type = this.period_type THEN this.@ + whole.@ - ago.@ END"""
+TRAILING_TWELVE_MONTHS = f"""
+WITH filings AS ({LATEST_QUARTERLY_FILINGS})
+SELECT this.code, this.period_end, {each(_TWELVE_MONTHS, ["net_sales"])} AS ttm_sales,
+    {each(_TWELVE_MONTHS + " AS ttm_@", ["profit", "eps"])},
+    if(this.equity > 0, ttm_profit / this.equity, NULL) AS ttm_roe
+FROM filings this
+LEFT JOIN filings ago ON ago.code = this.code AND date_diff('month', ago.period_end, this.period_end) = 12
+LEFT JOIN filings whole ON whole.code = this.code AND whole.period_type = 'FY'
+    AND date_diff('month', whole.period_end, this.period_end) BETWEEN 1 AND 11
+QUALIFY row_number() OVER (
+    PARTITION BY this.code, this.period_end ORDER BY ago.period_end DESC, whole.period_end DESC) = 1"""
+
 FINANCIAL_RATIOS = f"""
 SELECT disclosure_number, code, document_type, period_end,
     profit / nullif(equity, 0) * 100 AS roe_pct,

@@ -11,7 +11,7 @@ from growthsieve.plans import collection, imports, quote_refresh
 from growthsieve.plans.derived_tables import store_narrowed
 from growthsieve.plans.quarantine import audit_responses
 from growthsieve.sources.csv_files import COMPANY_CSV, QUOTE_CSV, STATEMENT_CSV, CsvLayout
-from growthsieve.sources.responses import distinct_companies, listing_records, usable_responses
+from growthsieve.sources.responses import distinct_companies, listing_records, unanswered_requests, usable_responses
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 
@@ -74,6 +74,11 @@ def rejected_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit_responses(Store.fresh(spark), read_table(spark, sf_dir, "api_responses"))
 
 
+def refetch_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The calls to make again: stored companies for which no quotes or no statements arrived."""
+    return unanswered_requests(read_table(spark, sf_dir, "api_responses"), read_table(spark, sf_dir, "companies"))
+
+
 def integer_width_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The narrowest type for each integer column of the feed, which is stored with those types."""
     return store_narrowed(Store.fresh(spark), "quote_feed", read_table(spark, sf_dir, "quote_feed"))

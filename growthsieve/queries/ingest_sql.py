@@ -131,6 +131,14 @@ SELECT response_id, endpoint, requested_code, http_status, outcome AS reason,
     ) AS recovered
 FROM calls WHERE outcome <> 'usable'"""
 
+REFETCH_QUEUE = f"""
+SELECT code, wanted.endpoint, count(response_id) AS attempts,
+    coalesce(last(outcome ORDER BY response_id), 'not_requested') AS last_reason,
+    last(http_status ORDER BY response_id) AS last_http_status
+FROM (SELECT code, unnest(['daily_quotes', 'statements']) AS endpoint FROM companies) wanted
+LEFT JOIN ({RESPONSE_OUTCOMES}) calls ON requested_code = code AND calls.endpoint = wanted.endpoint
+GROUP BY code, wanted.endpoint HAVING count(*) FILTER (outcome = 'usable') = 0"""
+
 _WIDE_COLUMNS = ("feed_seq", "limit_flag", "lot_size", "trade_count", "turnover_value", "halt_code")
 _RANGE = "SELECT '@' AS column_name, min(@) AS min_value, max(@) AS max_value FROM quote_feed"
 INTEGER_WIDTH_PROFILE = f"""

@@ -63,6 +63,11 @@ def weekly_price_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quotes.weekly_bars(_quotes(spark, sf_dir))
 
 
+def stock_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The splits that show in the quotes; they make earnings per share before and after incomparable."""
+    return quotes.splits(_quotes(spark, sf_dir))
+
+
 def market_breadth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many codes of each sector rose, fell, led their average or looked stretched, day by day."""
     return market.breadth(_closes(spark, sf_dir), read_table(spark, sf_dir, "companies"))

@@ -71,6 +71,11 @@ SELECT code, date_trunc('week', quote_date)::DATE AS week_start, count(*)::INT A
     last(adj_close ORDER BY quote_date) AS week_close, sum(adj_volume) AS week_volume
 FROM ({PRICES}) GROUP BY ALL"""
 
+STOCK_SPLITS = f"""
+SELECT code, quote_date, lag(quote_date) OVER series AS previous_date,
+    lag(close_price / adj_close) OVER series / (close_price / adj_close) AS split_ratio
+FROM ({PRICES}) WHERE close_price > 0 {_SERIES} QUALIFY split_ratio > 1.05 OR split_ratio < 1 / 1.05"""
+
 MARKET_BREADTH = f"""
 SELECT quote_date, sector, count(*) AS codes,
     count(*) FILTER (price_change_1d > 0 AND NOT isnan(price_change_1d)) AS advancers,

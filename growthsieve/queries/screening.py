@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from growthsieve.operators import reports, screens
+from growthsieve.operators.audits import overdue_results
+from growthsieve.operators.filings import disclosed_by
 from growthsieve.operators.growth import stacked_histories
 from growthsieve.plans.collection import ALL, Feeds
 from growthsieve.plans.daily import collect_and_screen
@@ -48,6 +50,17 @@ def strict_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     return screens.sound_passes(_screened(spark, sf_dir))
 
 
+def screen_near_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Companies that pass three of the four screens, which are the likeliest to enter next."""
+    return screens.near_misses(_screened(spark, sf_dir), read_table(spark, sf_dir, "companies"))
+
+
+def overdue_filers(spark: SparkSession, sf_dir: str, run_date: date = SCREENING_DATE) -> DataFrame:
+    """Listed companies that are late with their next results, so that their verdict rests on stale figures."""
+    screened = screens.screen_companies(disclosed_by(read_table(spark, sf_dir, "fin_statements"), run_date))
+    return overdue_results(screened, read_table(spark, sf_dir, "companies"), run_date)
+
+
 def screen_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many companies of each sector and market survive each successive screen."""
     return screens.funnel(_screened(spark, sf_dir), read_table(spark, sf_dir, "companies"))

@@ -58,6 +58,18 @@ JOIN ({_three_finite(base.QUARTERLY_EPS_GROWTH, "eps_growth_percent")}) USING (c
 JOIN ({_three_finite(base.QUARTERLY_SALES_GROWTH, "netsales_growth_percent")}) USING (code)
 WHERE equity > 0"""
 
+SCREEN_NEAR_MISSES = f"""
+WITH stats AS ({base.TRAILING_GROWTH_STATS})
+SELECT code, company_name, sector,
+    ['annual_eps', 'quarterly_eps', 'sales', 'roe'][failed] AS failed_screen,
+    [years.growth_min, quarters.growth_min, latest_quarter_netsales_growth, latest_roe][failed] AS figure
+FROM (
+    SELECT code, list_position([annual_eps_pass, quarterly_eps_pass, sales_pass, roe_pass], false) AS failed
+    FROM ({SCREEN_FLAGS}) WHERE annual_eps_pass::INT + quarterly_eps_pass::INT + sales_pass::INT + roe_pass::INT = 3)
+JOIN ({base.LATEST_COMPANY_METRICS}) USING (code)
+LEFT JOIN (FROM stats WHERE metric = 'annual_eps') years USING (code)
+LEFT JOIN (FROM stats WHERE metric = 'quarter_eps') quarters USING (code)"""
+
 SCREEN_FUNNEL = f"""
 SELECT sector, market_code, count(*) AS listed, count(flags.code) AS with_filings,
     count(*) FILTER (annual_eps_pass) AS after_annual_eps, count(*) FILTER (eps_cohort) AS after_quarterly_eps,
@@ -100,6 +112,12 @@ SELECT code, last_day(unnest((
 FROM (SELECT DISTINCT code FROM fin_statements)"""
 SCREEN_BACKFILL = f"SELECT * FROM ({categories_as_of(_MONTH_ENDS_PER_CODE)}) WHERE category <> 'その他'"
 
+_RUN_DATE_PER_CODE = "SELECT code, DATE '2025-05-14' AS as_of_date FROM companies"
+OVERDUE_FILERS = f"""
+SELECT code, company_name, category, latest_period_end,
+    last_day(latest_period_end + INTERVAL 3 MONTH) + 45 AS due_date, (as_of_date - due_date)::INT AS days_overdue
+FROM ({categories_as_of(_RUN_DATE_PER_CODE)}) JOIN companies USING (code) WHERE days_overdue > 0"""
+
 
 def _stacked(metric: str, history: str, value: str) -> str:
     return f"""SELECT '{metric}' AS metric, code, period_end, disclosed_date, {value} AS metric_value,

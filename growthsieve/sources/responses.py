@@ -90,6 +90,28 @@ def with_recovery(rejected: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def unanswered_requests(responses: DataFrame, companies: DataFrame) -> DataFrame:
+    """Each company and per-code endpoint without a usable response, with its attempts and how the last ended."""
+    tried = (
+        responses.where(F.col("endpoint").isin(QUOTES, STATEMENTS))
+        .withColumn("reason", outcome())
+        .groupBy(F.col("requested_code").alias("code"), "endpoint")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("reason", "response_id").alias("last_reason"),
+            F.max_by("http_status", "response_id").alias("last_http_status"),
+            F.bool_or(F.col("reason") == USABLE).alias("answered"),
+        )
+    )
+    return (
+        companies.select("code", F.explode(F.lit([QUOTES, STATEMENTS])).alias("endpoint"))
+        .join(tried, ["code", "endpoint"], "left")
+        .fillna({"attempts": 0, "last_reason": "not_requested", "answered": False})
+        .where(~F.col("answered"))
+        .drop("answered")
+    )
+
+
 def _unpack(usable: DataFrame, endpoint: str, fields: Mapping[str, str]) -> DataFrame:
     """One row per record. Every field is read as text, so a bad cell costs neither its row nor its call."""
     record = f"struct<{columns_of_type(fields.values(), 'string')}>"
