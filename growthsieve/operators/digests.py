@@ -46,11 +46,9 @@ def render_digests(pairs: DataFrame, changes: DataFrame) -> DataFrame:
     )
     too_long = F.length("text") > MAX_LENGTH
     cut = F.concat(F.substring("text", 1, KEPT_LENGTH), F.lit(CUT_NOTICE))
+    days = changes.groupBy("snapshot_date").agg(*change_counts()).join(entries, "snapshot_date")
     return (
-        changes.groupBy("snapshot_date")
-        .agg(*change_counts())
-        .join(entries, "snapshot_date")
-        .join(F.broadcast(pairs), "snapshot_date")
+        days.join(F.broadcast(pairs), "snapshot_date")
         .withColumn("text", text)
         .withColumns({"message": F.when(too_long, cut).otherwise(F.col("text")), "truncated": too_long})
         .select(*PAIR, ADDED, REMOVED, "message", "truncated")

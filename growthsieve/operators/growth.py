@@ -101,7 +101,8 @@ def metric_panel(
             "eps": _single_period("eps", history) if rules.single_quarter_eps else F.col("eps"),
         }
     )
-    return panel.withColumns(_growth("eps", history, rules) | _growth("netsales", history, rules))
+    panel = panel.withColumns(_growth("eps", history, rules) | _growth("netsales", history, rules))
+    return panel.drop("document_type", "disclosed_time", "net_sales", "operating_profit", "total_assets")
 
 
 def _step(amount: str, history: WindowSpec) -> Column:

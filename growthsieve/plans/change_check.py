@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from growthsieve.operators.digests import render_digests
 from growthsieve.operators.snapshots import Previous, membership_changes, published_runs, run_pairs
-from growthsieve.session import materialize
+from growthsieve.session import materialize, spread_by
 from growthsieve.store import Store
 
 
@@ -43,5 +43,6 @@ def changes_of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 def rebuild_outbox(store: Store, previous: Previous = "calendar") -> DataFrame:
     """Render the notices of the whole report history into the outbox, and return it."""
     pairs = materialize(run_pairs(published_runs(store.runs.read()), previous))
-    store.outbox.replace(render_digests(pairs, materialize(membership_changes(pairs, store.reports.read()))))
+    changes = materialize(membership_changes(pairs, store.reports.read()))
+    store.outbox.replace(spread_by(render_digests(pairs, changes), "snapshot_date"))
     return store.outbox.read()

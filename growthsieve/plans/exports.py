@@ -14,7 +14,7 @@ from growthsieve.operators.screens import company_profiles
 from growthsieve.operators.watchlists import for_each_list, watchlist_entries
 from growthsieve.plans.screening import HISTORY_HEADERS
 from growthsieve.schemas import REPORT_MEMBER_FIELDS, columns_of_type
-from growthsieve.session import materialize, run_together, shuffle_width
+from growthsieve.session import materialize, run_together, spread_in_ranges
 from growthsieve.sinks.csv_export import (
     SHIFT_JIS,
     decoded_text,
@@ -48,8 +48,8 @@ def export_watchlists(
     latest = compact_report(company_profiles(panel), companies)
     reports, histories = run_together(
         store.spark,
-        lambda: materialize(_in_list_order(for_each_list(entries, latest))),
-        lambda: materialize(_in_list_order(for_each_list(entries, panel), "period_end")),
+        lambda: materialize(spread_in_ranges(for_each_list(entries, latest), "list_name", "code")),
+        lambda: materialize(for_each_list(entries, panel).orderBy("list_name", "code", "period_end")),
     )
     files = {name: metric_history(histories, name, "list_name") for name in HISTORIES}
     write_history = _write_per_list if split_histories else write_csv
@@ -71,12 +71,6 @@ def _write_per_list(rows: DataFrame, path: str, headers: Mapping[str, str]) -> N
     write_csv(labelled.sortWithinPartitions(*order), path, headers, partition_by="list")
 
 
-def _in_list_order(rows: DataFrame, *then: str) -> DataFrame:
-    """Ranges split a long list among tasks, and the full width spreads the creation of many small files."""
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), "list_name", "code")
-    return ranges.sortWithinPartitions("list_name", "code", *then)
-
-
 def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = SHIFT_JIS) -> DataFrame:
     """Copy every report folder to ``exports/windows_reports``, and return the rows as read back.
 
@@ -86,7 +80,7 @@ def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = SHI
     texts = list(REPORT_MEMBER_FIELDS)
     schema = f"{columns_of_type(texts, 'string')}, lossy boolean, folder_name string"
     with store.export("windows_reports").writing() as path, japanese_encodings(store.spark):
-        rows = report_rows.select("folder_name", *texts).distinct().hint("rebalance", "folder_name")
+        rows = spread_in_ranges(report_rows.select("folder_name", *texts).distinct(), "folder_name", "code")
         rows = rows.withColumn("lossy", loses_characters(F.concat_ws("", *texts), encoding))
         write_csv(rows, path, REPORT_MEMBER_FIELDS, encoding, partition_by="folder_name")
         read_back = read_csv(store.spark, path, schema, encoding).select(

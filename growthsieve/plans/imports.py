@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.functions.parsing import readable_date
-from growthsieve.session import materialize, run_together
+from growthsieve.session import materialize, run_together, spread_in_ranges
 from growthsieve.sources.csv_files import REPORT_CSV, CsvLayout, accepted_rows, rejected_records, split_records
 from growthsieve.store import Store
 
@@ -22,7 +22,7 @@ def import_report_archive(store: Store, files: DataFrame) -> DataFrame:
     rows = accepted_rows(records, REPORT_CSV).select(
         "file_id", readable_date("file_name").alias("snapshot_date"), *REPORT_CSV.headers
     )
-    return _keep(store, "report_archive", rows.hint("rebalance", "snapshot_date"), records, "snapshot_date")
+    return _keep(store, "report_archive", spread_in_ranges(rows, "snapshot_date", "code"), records, "snapshot_date")
 
 
 def _keep(store: Store, name: str, rows: DataFrame, records: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from growthsieve.operators.point_in_time import month_end_cohorts, month_ends
 from growthsieve.operators.reports import REPORT_HEADERS, full_report
 from growthsieve.operators.screens import Criteria, screen_companies
 from growthsieve.schemas import COMPANY_FIELDS, STATEMENT_FIELDS, require_columns
-from growthsieve.session import materialize, run_together
+from growthsieve.session import materialize, run_together, spread_in_ranges
 from growthsieve.sinks.csv_export import SHIFT_JIS, UTF_8, japanese_encodings, write_csv
 from growthsieve.store import Store
 
@@ -131,9 +131,9 @@ def backfill(store: Store, statements: DataFrame, criteria: Criteria = Criteria(
     ``backfill_dates`` records every date with its number of members, so an empty month is not mistaken
     for one that was never screened.
     """
-    cohorts = month_end_cohorts(statements, criteria)
+    cohorts = materialize(month_end_cohorts(statements, criteria))
     snapshots = store.table("backfill", cohorts.schema, "as_of_date")
-    snapshots.replace(cohorts.hint("rebalance", "as_of_date"))
+    snapshots.replace(spread_in_ranges(cohorts, "as_of_date", "code"))
     stored = snapshots.read()
     sizes = stored.groupBy("as_of_date").agg(F.count("*").alias("members"))
     store.table("backfill_dates").replace(month_ends(statements).join(sizes, "as_of_date", "left").fillna(0))

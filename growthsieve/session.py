@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark drop the checkpoints of this session once nothing uses them, which long streams need.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job generates more than the default 100 classes, so every rerun or batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -95,6 +97,15 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
+def spread_in_ranges(rows: DataFrame, folder: str, key: str) -> DataFrame:
+    """Lay rows out for a write with one folder per value of the column ``folder``.
+
+    Each task gets a range of ``folder`` and ``key``: a large folder is split among tasks, and a small one gets a
+    single file. The ranges are found by sampling, so ``rows`` should be cheap or materialized.
+    """
+    return rows.repartitionByRange(shuffle_width(rows.sparkSession), folder, key)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

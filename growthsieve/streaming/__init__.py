@@ -3,5 +3,5 @@
 Each ``start_*`` function returns the running query. By default it works off what has arrived and stops, to
 be started again by a scheduler; with ``every="1 minute"`` it keeps running. Progress is kept in the store,
 so a restart resumes without losing or repeating rows. No job uses a watermark, since lateness is either
-judged per code or not limited at all, and no result depends on how the stream is cut into batches.
+decided per code or not limited at all, and no result depends on how the stream is cut into batches.
 """

@@ -8,7 +8,7 @@ from growthsieve.operators.digests import render_digests
 from growthsieve.operators.snapshots import CHANGES_SCHEMA, published_runs, run_pairs
 from growthsieve.plans.change_check import changes_of_pairs
 from growthsieve.schemas import REPORT_FOLDERS
-from growthsieve.session import materialize, run_together
+from growthsieve.session import materialize, run_together, spread_by, spread_in_ranges
 from growthsieve.sinks.tables import Table
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream
@@ -36,10 +36,12 @@ def start_cohort_changes(store: Store, folders: DataFrame, every: str | None = N
         if not dates:
             return
         changes = changes_of_pairs(pairs, store.reports.read())
+        by_date = spread_in_ranges(changes, "snapshot_date", "code")
+        notices = spread_by(render_digests(pairs, changes), "snapshot_date")
         run_together(
             store.spark,
-            lambda: cohort_changes_table(store).replace_dates(changes.hint("rebalance", "snapshot_date"), dates),
-            lambda: store.outbox.replace_dates(render_digests(pairs, changes), dates),
+            lambda: cohort_changes_table(store).replace_dates(by_date, dates),
+            lambda: store.outbox.replace_dates(notices, dates),
         )
 
     return start_stream(store, "cohort_changes", folders, compare_neighbours, every)

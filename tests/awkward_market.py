@@ -53,7 +53,8 @@ def _company(dice: random.Random, code: str) -> dict:
 def _statements(dice: random.Random) -> list[dict]:
     rows = []
     for code in CODES[:-1]:
-        growth, base, equity = dice.choice([2, 2, 2, 1.5, 1.25, 1]), dice.choice([1, 1, 1, 3, 0, -2]), dice.choice([4, 5, 9])
+        growth, base = dice.choice([2, 2, 2, 1.5, 1.25, 1]), dice.choice([1, 1, 1, 3, 0, -2])
+        equity = dice.choice([4, 5, 9])
         for index in range(dice.choice([0, 0, 0, 1, 15, 17]), dice.choice([20, 20, 20, 20, 19])):
             eps = base * growth ** (index // 4) * (10, 22, 37, 56)[index % 4]
             figures = (eps * 1e9 + dice.randint(0, 9), eps * 20, eps * 10, eps, abs(eps) * 200, eps * 10 * equity)
@@ -120,7 +121,12 @@ def _feed(dice: random.Random, quotes: list[dict]) -> list[dict]:
     for stored in dice.sample(quotes, 150):
         values = {name: stored[name] and stored[name] + 0.0 for name in QUOTE_VALUES}
         rows.append(builders.delivered(stored["code"], str(stored["quote_date"]), None) | values)
-    extremes = {"limit_flag": (-128, 127), "lot_size": (0, 128), "trade_count": (-32769, 0), "turnover_value": (0, 2**31)}
+    extremes = {
+        "limit_flag": (-128, 127),
+        "lot_size": (0, 128),
+        "trade_count": (-32769, 0),
+        "turnover_value": (0, 2**31),
+    }
     return [row | {name: dice.choice(ends) for name, ends in extremes.items()} for row in rows]
 
 

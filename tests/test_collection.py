@@ -42,8 +42,13 @@ def no_holidays(spark):
 @pytest.fixture
 def quote_store(spark, tmp_path):
     """A holds April 30 and a corrected May 14; B holds May 12."""
-    days = [("A", date(2025, 4, 30), 1), ("A", date(2025, 5, 14), 0), ("A", date(2025, 5, 14), 2), ("B", date(2025, 5, 12), 3)]
-    stored = current_quotes(table(spark, "daily_quotes", [quote(*day) for day in days]))
+    quotes = [
+        quote("A", date(2025, 4, 30), 1),
+        quote("A", date(2025, 5, 14), 0),
+        quote("A", date(2025, 5, 14), 2),
+        quote("B", date(2025, 5, 12), 3),
+    ]
+    stored = current_quotes(table(spark, "daily_quotes", quotes))
     return Store(spark, str(tmp_path / "store"), quotes=stored)
 
 

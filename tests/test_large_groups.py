@@ -62,7 +62,7 @@ def test_ranks_and_medians_are_exact(spark):
 def test_predecessors_carry_across_blocks(spark):
     numbers = {"hot": list(range(2**60, 2**60 + 9000, 7)), "thin": [5, 2**60 + 4000, 2**62]}
     rows = spark.createDataFrame([(key, n) for key, ns in numbers.items() for n in ns], "key string, n bigint")
-    linked = ordering.with_predecessor(rows, ["key"], "n", ["n"]).select("key", "n", F.col("previous.n").alias("before"))
+    linked = ordering.with_predecessor(rows, ["key"], "n", ["n"]).selectExpr("key", "n", "previous.n AS before")
     assert_rows(linked, [(key, n, before) for key, ns in numbers.items() for n, before in zip(ns, [None, *ns])])
 
 

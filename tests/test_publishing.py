@@ -98,7 +98,8 @@ def test_backfill_records_every_month_once_after_a_restart(store, statements, st
 def test_notice_is_worded_exactly_and_queued_once(spark, tmp_path):
     stays, leaves = member("", "B", category="EPS条件のみ"), member("", "A")
     enters = member("", "C", sector="機械", category="全条件")
-    store = store_with_reports(spark, tmp_path, {MONDAY: [leaves, stays], TUESDAY: [stays | {"category": "全条件"}, enters]})
+    promoted = stays | {"category": "全条件"}
+    store = store_with_reports(spark, tmp_path, {MONDAY: [leaves, stays], TUESDAY: [promoted, enters]})
     for _ in range(2):
         check = check_changes(store, TUESDAY)
     assert (check.failure, rows_of(check.changes, "code", "change_type")) == (None, [("A", "removed"), ("C", "added")])
@@ -141,7 +142,8 @@ def test_daily_job_repeats_nothing_after_stops_at_each_stage(spark, tmp_path, st
         run_daily(store, feeds, TUESDAY)
     changes = run_daily(store, feeds, TUESDAY).changes
     assert rows_of(changes, "code", "change_type") == [("gone", "removed"), ("new", "added")]
-    assert [kept.read().count() for kept in (store.statements, store.reports, store.runs, store.outbox)] == [16, 4, 2, 1]
+    tables = store.statements, store.reports, store.runs, store.outbox
+    assert [kept.read().count() for kept in tables] == [16, 4, 2, 1]
 
 
 @pytest.mark.parametrize("split_histories", [False, True])

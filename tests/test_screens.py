@@ -68,11 +68,12 @@ def test_sales_screen(spark):
         quarters("from mid-year", "net_sales", [200, 330, 500], first_quarter=2),
         quarters("lone", "net_sales", [100]),
     ]
-    assert passing(spark, screens.sales_growers, histories) == {"steady", "late jump", "zero over zero", "from mid-year"}
+    expected = {"steady", "late jump", "zero over zero", "from mid-year"}
+    assert passing(spark, screens.sales_growers, histories) == expected
 
 
 def test_return_on_equity_screen(spark):
-    cases = {"high": (16, 100), "exactly 15%": (15, 100), "no equity": (5, 0), "nothing": (0, 0), "insolvent": (-9, -10)}
+    cases = {"high": (16, 100), "exactly 15%": (15, 100), "no equity": (5, 0), "nothing": (0, 0), "insolvent": (-1, -2)}
     histories = [[filing(code, 2024, profit=profit, equity=equity)] for code, (profit, equity) in cases.items()]
     histories.append([filing("faded", 2023, profit=50, equity=100), filing("faded", 2024, profit=1, equity=100)])
     assert passing(spark, screens.high_roe_companies, histories) == {"high", "no equity", "nothing", "insolvent"}
