@@ -16,6 +16,7 @@ from growthsieve.operators.reports import shortlist
 from growthsieve.plans.change_check import ChangeCheck, check_changes
 from growthsieve.plans.collection import ALL, MODES, Feeds, collect
 from growthsieve.plans.daily import collect_and_screen, run_daily, screen_store
+from growthsieve.plans.imports import RESTORABLE, restore_table
 from growthsieve.queries import changes, fundamentals, ingest, learning, prices, quality, screening, streams
 from growthsieve.schemas import COMPANY_FIELDS
 from growthsieve.session import build_session
@@ -45,10 +46,16 @@ def _collect(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Replace a table of the store with a CSV export of it."""
+    restore_table(_store(spark, options), options.table, options.csv, options.splittable)
+    return 0
+
+
 def _screen(spark: SparkSession, options: argparse.Namespace) -> int:
     """Screen the store, publish the dated report and show the shortlist."""
     store = _store(spark, options)
-    cohort = screen_store(store, options.date).cohort
+    cohort = screen_store(store, options.date, as_of=options.as_of).cohort
     return _show_shortlist(shortlist(cohort, store.companies.read(), options.top), options)
 
 
@@ -111,33 +118,41 @@ def _show_check(check: ChangeCheck) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, tables, feeds, top, previous, query = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    store.add_argument("--store", required=True, help="root folder of the store")
-    store.add_argument("--base", help="folder of existing tables that the store starts from")
-    store.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date (default: today)")
-    tables.add_argument("--tables", required=True, help="folder of input tables")
-    feeds.add_argument("--mode", choices=MODES, default=ALL, help="what to collect (default: all)")
-    feeds.add_argument("--from-feed", action="store_true", help="take new days from quote_feed, not responses")
-    top.add_argument("--top", type=int, default=50, help="length of the shortlist (default: 50)")
-    previous.add_argument(
-        "--previous",
-        choices=("calendar", "available"),
-        default="calendar",
-        help="compare with the calendar day before (default), or with the latest earlier run",
-    )
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder for the result")
-
+    arguments = {
+        "--store": {"required": True, "help": "root folder of the store"},
+        "--base": {"help": "folder of existing tables that the store starts from; give it on every run"},
+        "--date": {"type": date.fromisoformat, "default": date.today(), "help": "run date (default: today)"},
+        "--as-of": {"type": date.fromisoformat, "help": "ignore filings disclosed after this date"},
+        "--tables": {"required": True, "help": "folder of input tables"},
+        "--mode": {"choices": MODES, "default": ALL, "help": "what to collect (default: all)"},
+        "--from-feed": {"action": "store_true", "help": "take new days from quote_feed, not from responses"},
+        "--top": {"type": int, "default": 50, "help": "length of the shortlist (default: 50)"},
+        "--previous": {
+            "choices": ("calendar", "available"),
+            "default": "calendar",
+            "help": "compare with the calendar day before (default), or with the latest earlier run",
+        },
+        "--splittable": {"action": "store_true", "help": "no cell holds a line break, so files may be split"},
+        "--output": {"help": "a new folder for the result"},
+        "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+        "table": {"choices": RESTORABLE},
+        "csv": {"help": "a CSV file, or a folder of files with the same header"},
+    }
+    store, feeds = ["--store", "--base"], ["--tables", "--mode", "--from-feed"]
+    commands = {
+        "collect": (_collect, [*store, "--date", *feeds]),
+        "restore": (_restore, [*store, "--splittable", "table", "csv"]),
+        "screen": (_screen, [*store, "--date", "--as-of", "--top"]),
+        "collect-and-screen": (_collect_and_screen, [*store, "--date", *feeds, "--top"]),
+        "check-changes": (_check_changes, [*store, "--date", "--previous"]),
+        "daily": (_daily, [*store, "--date", *feeds, "--previous"]),
+        "query": (_query, ["name", "--tables", "--output"]),
+    }
     parser = argparse.ArgumentParser(prog="growthsieve", description="Growth screening of listed companies.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command, parents in (
-        ("collect", _collect, [store, tables, feeds]),
-        ("screen", _screen, [store, top]),
-        ("collect-and-screen", _collect_and_screen, [store, tables, feeds, top]),
-        ("check-changes", _check_changes, [store, previous]),
-        ("daily", _daily, [store, tables, feeds, previous]),
-        ("query", _query, [query, tables]),
-    ):
-        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, (command, takes) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        for argument in takes:
+            subparser.add_argument(argument, **arguments[argument])
     return parser

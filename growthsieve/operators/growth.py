@@ -77,12 +77,13 @@ SCREENED_HISTORIES = {
 
 
 def metric_panel(
-    filings: DataFrame, rules: GrowthRules = GrowthRules(), keys: Sequence[str] = ("code",)
+    filings: DataFrame, rules: GrowthRules = GrowthRules(), keys: Sequence[str] = ("code",), recent_only: bool = False
 ) -> DataFrame:
     """Add all growth measures to current filings, each series of each key being one history.
 
     Missing amounts count as 0. A filing is compared with the one before it whatever the gap, and growth is
-    a fraction, so 0.25 means 25%. ``recency`` is 1 for the newest filing of a history.
+    a fraction, so 0.25 means 25%. ``recency`` is 1 for the newest filing of a history. ``recent_only`` drops
+    the filings that the look-back does not need.
 
     The panel is partitioned by code alone, so windows and aggregates per company need no further shuffle.
     """
@@ -101,6 +102,8 @@ def metric_panel(
             "eps": _single_period("eps", history) if rules.single_quarter_eps else F.col("eps"),
         }
     )
+    if recent_only:
+        panel = panel.where(F.col("recency") <= rules.depth)
     panel = panel.withColumns(_growth("eps", history, rules) | _growth("netsales", history, rules))
     return panel.drop("document_type", "disclosed_time", "net_sales", "operating_profit", "total_assets")
 

@@ -164,7 +164,7 @@ def profile_companies(
     statements: DataFrame, rules: GrowthRules = GrowthRules(), series: str | None = None
 ) -> DataFrame:
     """:func:`company_profiles` straight from raw disclosures, optionally reading one series only."""
-    return company_profiles(metric_panel(current_filings(statements, series), rules), rules)
+    return company_profiles(metric_panel(current_filings(statements, series), rules, recent_only=True), rules)
 
 
 def screen_companies(statements: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:

@@ -117,12 +117,13 @@ def merge_statements(store: Store, responses: DataFrame) -> DataFrame:
     """
     key, *values = STATEMENT_FIELDS
     master, usable = _master_and_calls(store, responses, _stored_master, landed.STATEMENTS)
-    fetched = materialize(landed.fetched_statements(usable, master))
-    unidentified = fetched.where(~landed.is_identified()).withColumn("reason", F.lit("no_number_or_code"))
-    stored, incoming = landed.distinct_disclosures(store.statements.read()), landed.distinct_disclosures(fetched)
+    stored, fetched = store.statements.read(), materialize(landed.fetched_statements(usable, master))
+    merged = merge_rows(landed.distinct_disclosures(stored), landed.distinct_disclosures(fetched), [key], values)
+    unidentified = fetched.unionByName(stored.select(*fetched.columns)).where(~landed.is_identified())
+    unidentified = unidentified.withColumn("reason", F.lit("no_number_or_code"))
     run_together(
         store.spark,
-        lambda: store.statements.replace(merge_rows(stored, incoming, [key], values)),
+        lambda: store.statements.replace(merged),
         lambda: store.quarantine("statement_records").replace(unidentified),
     )
     return store.statements.read().select(key, *values, (F.col("merge_action") == INSERTED).alias("is_new"))

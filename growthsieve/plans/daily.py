@@ -14,10 +14,12 @@ from growthsieve.sources.responses import distinct_disclosures
 from growthsieve.store import Store
 
 
-def screen_store(store: Store, run_date: date, criteria: Criteria = Criteria()) -> ScreeningRun:
-    """Screen and publish whatever the store holds at this moment."""
+def screen_store(
+    store: Store, run_date: date, criteria: Criteria = Criteria(), as_of: date | None = None
+) -> ScreeningRun:
+    """Screen and publish whatever the store holds at this moment, or the part of it disclosed by ``as_of``."""
     statements = distinct_disclosures(store.statements.read())
-    return run_screening(store, statements, store.companies.read(), run_date, criteria)
+    return run_screening(store, statements, store.companies.read(), run_date, criteria, as_of)
 
 
 def collect_and_screen(

@@ -1,13 +1,28 @@
-"""Importing archives of CSV files into typed tables."""
+"""Importing CSV files into typed tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.functions.parsing import readable_date
+from growthsieve.operators.keyed import latest_per_key
+from growthsieve.plans.quote_refresh import AS_FETCHED, with_month
 from growthsieve.session import materialize, run_together, spread_in_ranges
-from growthsieve.sources.csv_files import REPORT_CSV, CsvLayout, accepted_rows, rejected_records, split_records
+from growthsieve.sinks.tables import has_rows
+from growthsieve.sources.csv_files import (
+    COMPANY_CSV,
+    QUOTE_CSV,
+    REPORT_CSV,
+    STORED_STATEMENT_CSV,
+    CsvLayout,
+    accepted_rows,
+    read_uniform_csv,
+    rejected_records,
+    split_records,
+)
 from growthsieve.store import Store
 
+RESTORABLE = ("companies", "quotes", "statements")
+
 
 def import_csv_files(store: Store, name: str, files: DataFrame, layout: CsvLayout) -> DataFrame:
     """Load ``files`` into the table ``name`` and return it. Rejects go to the quarantine of that name."""
@@ -17,6 +32,7 @@ def import_csv_files(store: Store, name: str, files: DataFrame, layout: CsvLayou
 
 def import_report_archive(store: Store, files: DataFrame) -> DataFrame:
     """Load the files of the folders named by a date into the table ``report_archive``, split by date."""
+    # An archived file is known only by its id and folder, so the folder serves as its name.
     dated = files.where(readable_date("folder_name").isNotNull()).withColumn("file_name", F.col("folder_name"))
     records = materialize(split_records(dated, REPORT_CSV))
     rows = accepted_rows(records, REPORT_CSV).select(
@@ -25,6 +41,26 @@ def import_report_archive(store: Store, files: DataFrame) -> DataFrame:
     return _keep(store, "report_archive", spread_in_ranges(rows, "snapshot_date", "code"), records, "snapshot_date")
 
 
+def restore_table(store: Store, name: str, path: str, splittable: bool = False) -> None:
+    """Replace the store's ``companies``, ``quotes`` or ``statements`` with a CSV export of that table.
+
+    This is the way in for tables kept as CSV so far. ``splittable`` is that of :func:`read_uniform_csv`.
+    A path without rows is an error and changes nothing.
+    """
+    if name == "companies":
+        table, rows = store.companies, read_uniform_csv(store.spark, path, COMPANY_CSV, splittable)
+        rows = latest_per_key(rows.dropna(subset="code"), ["code"], "company_name", "sector", "market_code")
+    elif name == "quotes":
+        table, rows = store.quotes, with_month(read_uniform_csv(store.spark, path, QUOTE_CSV, splittable))
+        rows = rows.hint("rebalance", "quote_month")
+    elif name == "statements":
+        table, rows = store.statements, read_uniform_csv(store.spark, path, STORED_STATEMENT_CSV, splittable)
+    else:
+        raise ValueError(f"unknown table {name!r}; choose one of {', '.join(RESTORABLE)}")
+    if not table.replace(rows, label=AS_FETCHED, accept=has_rows):
+        raise ValueError(f"{path} holds no rows")
+
+
 def _keep(store: Store, name: str, rows: DataFrame, records: DataFrame, partition_by: str | None = None) -> DataFrame:
     table = store.table(name, rows.schema, partition_by)
     run_together(

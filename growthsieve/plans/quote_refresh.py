@@ -29,9 +29,17 @@ def with_month(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("quote_month", F.trunc("quote_date", "month"))
 
 
-def is_current(quotes: DataFrame, holidays: DataFrame, run_date: date) -> bool:
-    """Whether any code has a quote for the latest business day or later."""
-    return not quotes.where(F.col("quote_date") >= F.lit(latest_business_day(holidays, run_date))).isEmpty()
+def stored_since(store: Store, day: date | None) -> DataFrame:
+    """The stored quotes from ``day`` on, without opening the files of earlier months; none if it is None."""
+    first, month = F.lit(day).cast("date"), F.col("quote_month")
+    # The rows that a store starts from are not filed under a month.
+    in_reach = month.isNull() | (month >= F.trunc(first, "month"))
+    return store.quotes.read().where(in_reach & (F.col("quote_date") >= first))
+
+
+def is_current(store: Store, holidays: DataFrame, run_date: date) -> bool:
+    """Whether any code has a stored quote for the latest business day or later."""
+    return not stored_since(store, latest_business_day(holidays, run_date)).isEmpty()
 
 
 def refresh_from_feed(
@@ -47,7 +55,7 @@ def refresh_from_feed(
     Corrections and back-filled days are dropped; :func:`upsert_feed` takes them in. By default so are codes
     that are not stored yet, and nothing is done if the table :func:`is_current`.
     """
-    if skip_if_current and is_current(store.quotes.read(), holidays, run_date):
+    if skip_if_current and is_current(store, holidays, run_date):
         return _no_quotes(store)
     # Quarantine first: once the new days are in, a rerun may find the table current and stop early.
     quarantine_feed(store, feed)
@@ -56,11 +64,10 @@ def refresh_from_feed(
 
 def refresh_from_responses(store: Store, responses: DataFrame, holidays: DataFrame, run_date: date) -> DataFrame:
     """As :func:`refresh_from_feed`, with the quotes fetched anew for the stored codes as the feed."""
-    stored = store.quotes.read()
-    if is_current(stored, holidays, run_date):
+    if is_current(store, holidays, run_date):
         return _no_quotes(store)
     usable = sift_calls(store, responses, QUOTES)
-    fetched = materialize(fetched_quotes(usable, stored.select("code").distinct()))
+    fetched = materialize(fetched_quotes(usable, store.quotes.read().select("code").distinct()))
     store.quarantine("quote_records").replace(unkeyed_quotes(fetched))
     return _add_new_days(store, _last_fetched(fetched).withColumn("delivery_date", F.lit(run_date)))
 
@@ -83,7 +90,8 @@ def _no_quotes(store: Store) -> DataFrame:
 
 
 def _last_fetched(quotes: DataFrame) -> DataFrame:
-    return latest_per_key(quotes.where(has_quote_key()), QUOTE_KEY, *FETCH_ORDER)
+    """One row per code and day. The values break ties between rows that came from a file, not a response."""
+    return latest_per_key(quotes.where(has_quote_key()), QUOTE_KEY, *FETCH_ORDER, *QUOTE_VALUES)
 
 
 def _add_new_days(store: Store, incoming: DataFrame, include_new_codes: bool = False) -> DataFrame:

@@ -58,7 +58,7 @@ def trailing_twelve_months(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def trailing_growth_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The least, mean and greatest growth of each company's last three years and quarters."""
-    return growth.trailing_growth(growth.metric_panel(_filings(spark, sf_dir)))
+    return growth.trailing_growth(growth.metric_panel(_filings(spark, sf_dir), recent_only=True))
 
 
 def financial_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:

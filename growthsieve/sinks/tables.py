@@ -80,6 +80,12 @@ class Table:
             for day in dates:
                 self.folder.make_folder(f"{path}/{self.partition_by}={day}")
 
+    def compact(self) -> None:
+        """Rewrite the table as one version, so that reading it need not look through many small ones."""
+        versions = self.live_versions()
+        if len(versions) > 1:
+            self.replace(self.read(), versions[0].label)
+
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=self.partition_by)
 
@@ -136,4 +142,4 @@ class KeyedTable(Table):
         with self.folder.writing(APPEND) as path:
             self._write(rows, path)
         if len(self.live_versions()) > self.COMPACT_AFTER:
-            self.replace(self.read())
+            self.compact()

@@ -88,14 +88,16 @@ QUOTE_CSV = CsvLayout(
     parsers={"quote_date": readable_date, **dict.fromkeys(QUOTE_VALUES, grouped_number)},
     null_tokens=NULL_TOKENS,
 )
+# Statements as the store keeps them, with their amounts as text, and fully typed.
+STORED_STATEMENT_CSV = CsvLayout(
+    STATEMENT_FIELDS,
+    required=("code",),
+    parsers={"disclosure_number": readable_id, **dict.fromkeys(STATEMENT_DATES, readable_date)},
+)
 STATEMENT_CSV = CsvLayout(
     STATEMENT_FIELDS,
     required=("code",),
-    parsers={
-        "disclosure_number": readable_id,
-        **dict.fromkeys(STATEMENT_DATES, readable_date),
-        **dict.fromkeys(AMOUNTS, readable_number),
-    },
+    parsers={**STORED_STATEMENT_CSV.parsers, **dict.fromkeys(AMOUNTS, readable_number)},
 )
 REPORT_CSV = CsvLayout(
     REPORT_MEMBER_FIELDS,
@@ -104,13 +106,14 @@ REPORT_CSV = CsvLayout(
 )
 
 
-def read_uniform_csv(spark: SparkSession, path: str, layout: CsvLayout, multi_line: bool = False) -> DataFrame:
+def read_uniform_csv(spark: SparkSession, path: str, layout: CsvLayout, splittable: bool = False) -> DataFrame:
     """Read plain or gzip UTF-8 files that share one header. A missing path gives an empty table.
 
-    Plain files are split among tasks unless ``multi_line`` allows line breaks inside quotes.
+    Each file is read by one task. ``splittable`` vouches that no cell holds a line break, which lets many tasks
+    share one large plain file.
     """
     try:
-        cells = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **CSV_DIALECT)
+        cells = spark.read.csv(path, multiLine=not splittable, enforceSchema=False, **CSV_DIALECT)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from growthsieve.operators import quotes
 from growthsieve.operators.indicators import INDICATORS, LONGEST_SPAN, with_indicators
 from growthsieve.operators.keyed import latest_per_key
-from growthsieve.plans.quote_refresh import with_month
+from growthsieve.plans.quote_refresh import stored_since, with_month
 from growthsieve.schemas import QUOTE_KEY, columns_of_type
 from growthsieve.session import run_together, spread_by
 from growthsieve.sinks.tables import KeyedTable
@@ -26,8 +26,7 @@ def start_quote_refresh(store: Store, deliveries: DataFrame, every: str | None =
         incoming = quotes.past_earlier_deliveries(quotes.feed_quotes(batch, per_delivery=True))
         dated = quotes.dated_feed(batch)
         # Stored days before the batch's earliest cannot make any of it late, so the scan skips them.
-        earliest = dated.agg(F.min("quote_date")).first()[0]
-        recent = store.quotes.read().where(F.col("quote_date") >= F.lit(earliest))
+        recent = stored_since(store, dated.agg(F.min("quote_date")).first()[0])
         accepted = with_month(quotes.past_last_stored_day(incoming, recent, include_new_codes=True))
         run_together(
             store.spark,

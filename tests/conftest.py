@@ -20,6 +20,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Hundreds of tiny queries never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -40,6 +42,12 @@ def awkward_market(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["market", "awkward_market"])
+def any_market(request: pytest.FixtureRequest) -> str:
+    """Runs a test on both markets."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -10,7 +10,9 @@ from growthsieve.operators.quotes import current_quotes
 from growthsieve.plans import collection, quote_refresh
 from growthsieve.plans.collection import Feeds, collect
 from growthsieve.plans.derived_tables import build_indicator_table, store_narrowed
+from growthsieve.plans.imports import restore_table
 from growthsieve.plans.quarantine import audit_responses
+from growthsieve.schemas import COMPANY_FIELDS, QUOTE_FIELDS, STATEMENT_FIELDS
 from growthsieve.store import Store
 from tests.builders import as_record, csv_records, delivered, filing, prices, quote, response, table
 from tests.compare import assert_rows, rows_of
@@ -176,3 +178,16 @@ def test_rebuilding_the_indicator_table_replaces_it(spark, store):
     for code in "AB":
         stored = build_indicator_table(store, table(spark, "daily_quotes", prices(code, [2.0, 3.0])))
     assert_rows(stored.select("code", "price_change_1d"), [("B", None), ("B", 0.5)])
+
+
+def test_a_store_can_be_restored_from_its_csv_exports(spark, store, awkward_market, tmp_path):
+    collect(store, Feeds.read(spark, awkward_market))
+    restored = Store(spark, str(tmp_path / "restored"))
+    for name, columns in (("companies", COMPANY_FIELDS), ("quotes", QUOTE_FIELDS), ("statements", STATEMENT_FIELDS)):
+        restore_table(restored, name, store.export(name).current().path)
+        # CSV does not keep empty text apart from null.
+        before, after = (getattr(side, name).read().select(*columns).replace("", None) for side in (store, restored))
+        assert_rows(after, before.dropna(subset="code") if name == "companies" else before)
+    with pytest.raises(ValueError, match="no rows"):
+        restore_table(restored, "quotes", str(tmp_path / "absent"))
+    assert not restored.quotes.read().isEmpty()

@@ -17,7 +17,7 @@ from growthsieve.sources import csv_files
 from growthsieve.sources.csv_files import COMPANY_CSV, QUOTE_CSV, REPORT_CSV, STATEMENT_CSV
 from tests.builders import grower, read_rows, table
 from tests.compare import assert_rows, rows_of
-from tests.test_functions import plain_number
+from tests.plain import plain_date, plain_number
 
 
 def archive(spark, files: dict[str, bytes]):
@@ -74,7 +74,7 @@ def test_an_archive_on_disk_is_decoded_file_by_file(spark, store, tmp_path):
 
 def test_exported_statements_can_be_read_and_screened_again(spark, tmp_path):
     write_csv(table(spark, "fin_statements", grower("010000")), str(tmp_path / "out"), STATEMENT_FIELDS)
-    statements = csv_files.read_uniform_csv(spark, str(tmp_path / "out"), STATEMENT_CSV)
+    statements = csv_files.read_uniform_csv(spark, str(tmp_path / "out"), STATEMENT_CSV, splittable=True)
     assert rows_of(annual_eps_growers(statements), "code", "min_growth") == [("010000", 1.0)]
     with pytest.raises(MissingColumnsError, match="Code, Date"):
         csv_files.read_uniform_csv(spark, str(tmp_path / "out"), QUOTE_CSV)
@@ -86,14 +86,6 @@ def test_a_missing_path_reads_as_an_empty_typed_table(spark, tmp_path):
     assert quotes.dtypes[:3] == [("code", "string"), ("quote_date", "date"), ("open_price", "double")]
 
 
-def plain_date(text: str | None) -> date | None:
-    parts = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", text or "")
-    try:
-        return parts and date(*map(int, parts.groups()))
-    except ValueError:
-        return None
-
-
 def plain_records(content: bytes, layout: csv_files.CsvLayout, packed: bool = False) -> list[dict]:
     """One whole file in memory, the simplest way."""
     for encoding in layout.encodings:

@@ -30,55 +30,53 @@ def assert_quantiles(estimates: list[tuple], groups: list[tuple], quantiles: tup
             assert (values <= estimate).sum() >= (quantile - 0.01) * count - 1
 
 
-def test_return_on_equity_quantiles(spark, market):
+def test_return_on_equity_quantiles(spark, any_market):
     groups = f"""SELECT sector, year(period_end), list(roe)
         FROM ({fundamentals_sql.ANNUAL_ROE}) JOIN companies USING (code) WHERE equity > 0 GROUP BY ALL"""
-    estimates = rows_of(fundamentals.approx_ratio_quantiles(spark, market))
-    assert_quantiles(estimates, connect(market).sql(groups).fetchall(), (0.1, 0.5, 0.9))
+    estimates = rows_of(fundamentals.approx_ratio_quantiles(spark, any_market))
+    assert_quantiles(estimates, connect(any_market).sql(groups).fetchall(), (0.1, 0.5, 0.9))
 
 
-def test_daily_return_quantiles(spark, market):
+def test_daily_return_quantiles(spark, any_market):
     groups = f"""SELECT date_trunc('month', quote_date)::DATE, list(daily_return)
         FROM ({prices_sql.DAILY_RETURNS}) GROUP BY ALL"""
-    estimates = rows_of(prices.approx_return_quantiles(spark, market))
-    assert_quantiles(estimates, connect(market).sql(groups).fetchall(), (0.05, 0.5, 0.95))
+    estimates = rows_of(prices.approx_return_quantiles(spark, any_market))
+    assert_quantiles(estimates, connect(any_market).sql(groups).fetchall(), (0.05, 0.5, 0.95))
 
 
-def test_traded_code_counts(spark, market):
+def test_traded_code_counts(spark, any_market):
     months = """SELECT date_trunc('month', quote_date)::DATE, count(DISTINCT quote_date), list(DISTINCT code)
         FROM daily_quotes WHERE volume > 0 GROUP BY ALL ORDER BY 1"""
-    estimates, seen = sorted(rows_of(prices.approx_traded_codes(spark, market))), set()
-    for estimate, (month, days, codes) in zip(estimates, connect(market).sql(months).fetchall(), strict=True):
+    estimates, seen = sorted(rows_of(prices.approx_traded_codes(spark, any_market))), set()
+    for estimate, (month, days, codes) in zip(estimates, connect(any_market).sql(months).fetchall(), strict=True):
         seen.update(codes)
         assert estimate[:2] == (month, days)
         assert estimate[2:] == pytest.approx((len(codes), len(seen)), rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("tables", ["market", "awkward_market"])
-def test_return_peers(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_return_peers(spark, any_market):
     vectors = f"""
         WITH days AS (
             SELECT (SELECT max(quote_date) FROM daily_quotes) - back::INT AS quote_date FROM range(400) AS t(back)),
         recent AS (FROM days WHERE {is_business_day("quote_date")} ORDER BY quote_date DESC LIMIT 120)
         SELECT code, list(daily_return ORDER BY quote_date) FROM ({prices_sql.DAILY_RETURNS}) NATURAL JOIN recent
         GROUP BY code HAVING count(*) = 120 AND min(daily_return) < max(daily_return) ORDER BY code"""
-    exact = pd.DataFrame(dict(connect(folder).sql(vectors).fetchall())).corr().round(12)
+    exact = pd.DataFrame(dict(connect(any_market).sql(vectors).fetchall())).corr().round(12)
     best = {code: exact[code].drop(code).nlargest(5) for code in exact}
     wanted = {(code, peer) for code in exact for peer in best[code][best[code] >= 0.7].index}
-    found = rows_of(prices.similar_return_peers(spark, folder))
+    found = rows_of(prices.similar_return_peers(spark, any_market))
     assert_rows(found, [(code, peer, float(exact.loc[code, peer])) for code, peer, _ in found])
     assert wanted and len(wanted & {row[:2] for row in found}) >= 0.8 * len(wanted)
 
 
-def test_peer_groups_are_tight_and_independent_of_row_order(spark, market):
-    groups = learning.fundamental_clusters(spark, market)
+def test_peer_groups_are_tight_and_independent_of_row_order(spark, any_market):
+    groups = learning.fundamental_clusters(spark, any_market)
     companies = groups.toPandas()
     points = (companies[list(FEATURES)].rank(method="min") - 1) / len(companies)
     within = ((points - points.groupby(companies.cluster_id).transform("mean")) ** 2).to_numpy().sum()
     assert set(companies.cluster_id) == set(range(6))
     assert within <= 0.4 * ((points - points.mean()) ** 2).to_numpy().sum()
-    assert_rows(fundamental_peer_groups(read_table(spark, market, "fin_statements").repartition(5, "eps")), groups)
+    assert_rows(fundamental_peer_groups(read_table(spark, any_market, "fin_statements").repartition(5, "eps")), groups)
 
 
 def test_equal_companies_share_a_peer_group(spark):
@@ -128,6 +126,32 @@ def test_predictions_do_not_see_the_future(spark, market):
     assert_rows(chances, later_chances)
 
 
+def test_classifier_learns_that_growth_alternates(spark):
+    rows = years("junk", "eps", ["n/a", 0, -3, 2, None, 5, "1e999", 7])
+    for company in range(30):
+        steps = [1.6 if (year + company) % 2 else 0.9 for year in range(8)]
+        rows += years(str(company), "eps", np.cumprod(steps).tolist()) * 2
+    scored = growth_probabilities(table(spark, "fin_statements", rows), date(2020, 1, 1))
+    held_out = rows_of(scored.where("label IS NOT NULL AND code != 'junk'"), "label", "probability")
+    assert len(held_out) == 60 and all(abs(chance - label) < 0.2 for label, chance in held_out)
+
+
+def test_forecast_learns_to_discount_noise_in_spite_of_unit_slips(spark):
+    noise, rows = np.random.default_rng(2), quarters("junk", "net_sales", [None, "", 0, -5, "1,000"] * 4)
+    for company in range(80):
+        year_to_date = (np.array([1, 2, 4, 3]) * 1e6 * noise.lognormal(0, 0.04, (6, 4))).cumsum(axis=1).ravel()
+        year_to_date[company % 12] *= 1000 if company % 5 == 0 else 1
+        rows += quarters(str(company), "net_sales", year_to_date.tolist())
+    statements, cutoff = table(spark, "fin_statements", rows), date(2020, 1, 1)
+
+    def median_error(forecasts):
+        errors = forecasts.where(F.col("period_end") >= F.lit(cutoff)).selectExpr("predicted_sales / actual_sales - 1")
+        return np.median(np.abs(rows_of(errors)))
+
+    unlearned = forecast_sales(statements, date(2015, 1, 1))
+    assert median_error(forecast_sales(statements, cutoff)) < 0.95 * median_error(unlearned)
+
+
 def test_models_fall_back_to_plain_rules_without_history_to_learn_from(spark):
     earnings = table(spark, "fin_statements", years("A", "eps", [1, 2]))
     assert rows_of(growth_probabilities(earnings, date(2016, 1, 1)), "label", "probability") == [(None, 2 / 3)]

@@ -2,7 +2,6 @@
 
 import itertools
 import math
-import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -10,12 +9,7 @@ from pyspark.sql import functions as F
 from growthsieve.functions.arithmetic import clamp, ieee_divide, max_skipping_nan
 from growthsieve.functions.parsing import grouped_number, readable_date, readable_id, readable_number
 from tests.compare import assert_rows
-
-DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
-
-
-def plain_number(text: str | None) -> float | None:
-    return float(text) if text and DECIMAL.fullmatch(text) and math.isfinite(float(text)) else None
+from tests.plain import plain_number
 
 
 def check_parser(spark, parser, expected: dict) -> None:

@@ -13,12 +13,25 @@ from growthsieve.plans.collection import Feeds
 from growthsieve.plans.daily import run_daily
 from growthsieve.plans.exports import export_for_windows, export_watchlists
 from growthsieve.plans.screening import backfill, published_report, run_screening
+from growthsieve.queries.changes import shift_jis_export
 from growthsieve.queries.screening import screening_run
 from growthsieve.schemas import MissingColumnsError
 from growthsieve.sinks.csv_export import WINDOWS_31J
 from growthsieve.store import Store
-from tests.builders import as_record, csv_records, filing, folder, grower, member, response, table, write_tables
+from tests.builders import (
+    as_record,
+    csv_records,
+    filing,
+    folder,
+    grower,
+    member,
+    read_rows,
+    response,
+    table,
+    write_tables,
+)
 from tests.compare import assert_rows, rows_of
+from tests.plain import after_shift_jis
 
 FRIDAY, MONDAY, TUESDAY = date(2025, 5, 9), date(2025, 5, 12), date(2025, 5, 13)
 
@@ -162,19 +175,24 @@ def test_watchlist_export(spark, store, statements, companies, split_histories):
 
 
 def test_shift_jis_copies_lose_exactly_the_characters_that_it_lacks(spark, store):
-    def survivor(character: str) -> str:
-        return character if character.encode("shift_jis", "replace").decode("shift_jis") == character else "?"
-
     alphabet = "".join(chr(point) for point in [*range(0xD800), *range(0xE000, 0x10000), 0x20BB7])
     names = [alphabet[start : start + 64] for start in range(0, len(alphabet), 64)]
     names += [' a,"b" ', "lf\ncr\rcrlf\r\n", "\r", '"', '\\"\\', "#why?", "ｿ表\\", "\t", "", None]
     rows = [member("2025-3-7", str(index), company_name=name) for index, name in enumerate(names)]
     copies = export_for_windows(store, table(spark, "report_rows", rows * 2))
-    kept = ["".join(map(survivor, name or "")) for name in names]
-    expected = [(str(index), text or None, text != (names[index] or "")) for index, text in enumerate(kept)]
+    kept = [after_shift_jis(name) for name in names]
+    expected = [(str(index), text, text != (names[index] or None)) for index, text in enumerate(kept)]
     assert_rows(copies.select("code", "company_name", "lossy"), expected)
 
 
+def test_all_reports_survive_the_round_trip_through_shift_jis(spark, any_market):
+    expected = set()
+    for folder_name, *texts in (row.values() for row in read_rows(any_market, "report_rows")):
+        kept = [after_shift_jis(text) for text in texts]
+        expected.add((folder_name, *kept, kept != [text or None for text in texts]))
+    assert_rows(shift_jis_export(spark, any_market), expected)
+
+
 def test_windows_copies_keep_folder_names_and_can_keep_vendor_characters(spark, store):
     folders = ["2025-3-7", "2025-03-07", "007", "作業中", "a/b%20", "_x", ""]
     rows = [member(name, "A", company_name="髙①") for name in folders]

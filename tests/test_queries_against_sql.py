@@ -1,6 +1,8 @@
 """Every query that has a statement in SQL returns exactly that statement's columns and rows."""
 
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -15,8 +17,23 @@ def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[str, Future]]:
+    """The selected comparisons by test id. They run four at a time, since one tiny query leaves most cores idle."""
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+
+    cases = {test.nodeid: test.callspec.params for test in request.session.items if test.module is request.module}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        test_id: pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
+        for test_id, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["market", "awkward_market"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), statement_of(name), folder)
+def test_query_matches_its_sql(comparisons, request, name, tables):
+    comparisons[request.node.nodeid].result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from growthsieve.operators import reports, screens
 from growthsieve.operators.filings import ANNUAL, QUARTERLY, current_filings, disclosed_by
-from growthsieve.operators.growth import GrowthRules, metric_panel, trailing_growth
+from growthsieve.operators.growth import GrowthRules, metric_panel, trailing_growth, trailing_year
 from growthsieve.operators.point_in_time import month_end_cohorts
 from growthsieve.operators.screens import ALL_CONDITIONS, EPS_ONLY, OTHER, Criteria
 from growthsieve.sources.tables import read_table
@@ -95,6 +95,13 @@ def test_single_quarters_add_up_to_the_year(spark):
     assert_rows(panel.groupBy(F.year("period_end")).sum("netsales"), [(2015, 30.0), (2016, 50.0)])
 
 
+def test_the_trailing_year_bridges_a_missing_quarter(spark):
+    rows = quarters("A", "net_sales", [1, 3, 6, 10, 5, 11, 18])
+    del rows[5]
+    totals = trailing_year(current_filings(table(spark, "fin_statements", rows), QUARTERLY))
+    assert [total for _, total in sorted(rows_of(totals, "period_end", "ttm_sales"))] == [None, None, None, 10, 14, 22]
+
+
 def test_nan_spoils_the_trailing_mean_but_not_the_extremes(spark):
     statements = table(spark, "fin_statements", years("A", "eps", [4, 0, 0]))
     statistics = trailing_growth(metric_panel(current_filings(statements, ANNUAL)))
