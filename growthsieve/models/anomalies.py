@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize
 from growthsieve.operators.filings import QUARTERLY, current_filings
 from growthsieve.operators.market import approximate_quantiles, with_sector
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.schemas import AMOUNTS
-from growthsieve.session import materialize
 
 # A filing is compared with up to this many filings on either side, and needs this many in all.
 _NEIGHBOURS = 3

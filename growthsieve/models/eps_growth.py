@@ -6,11 +6,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize
 from growthsieve.functions.arithmetic import clamp, positive_or_null
 from growthsieve.models.linear import linear_score, with_feature_vector
 from growthsieve.operators.filings import ANNUAL, current_filings
 from growthsieve.operators.growth import metric_panel
-from growthsieve.session import materialize
 
 FEATURES = ("eps_growth", "grew_fast", "fast_year_share", "sales_growth", "return_on_equity", "no_growth_figure")
 _RIDGE_PENALTY = 0.03

@@ -4,11 +4,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize
 from growthsieve.models.linear import with_feature_vector
 from growthsieve.operators.filings import newest_annual_filings
 from growthsieve.operators.ordering import with_percentiles
 from growthsieve.operators.ratios import with_ratios
-from growthsieve.session import materialize
 
 FEATURES = ("roa_pct", "operating_margin_pct", "equity_ratio_pct", "asset_turnover")
 # Points are pooled in a grid with this many steps per feature, so at most 32**4 cells are iterated over.

@@ -6,11 +6,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize
 from growthsieve.functions.arithmetic import clamp
 from growthsieve.models.linear import linear_score, with_feature_vector
 from growthsieve.operators.filings import QUARTERLY, current_filings
 from growthsieve.operators.growth import metric_panel
-from growthsieve.session import materialize
 
 # Sales this many quarters back, each as a log ratio to the same quarter of the year before.
 FEATURES = {f"back_{lag}": lag for lag in (1, 2, 3, 5)}

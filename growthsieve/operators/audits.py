@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import broadcast_if_small, materialize
 from growthsieve.operators.filings import PERIOD_TYPES, QUARTERLY, filing_versions
 from growthsieve.operators.keyed import side_by_side
 from growthsieve.operators.ordering import with_predecessor
@@ -12,7 +13,6 @@ from growthsieve.operators.quotes import current_quotes, dated_feed, has_quote_k
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.operators.trading_days import with_business_day_flag
 from growthsieve.schemas import AMOUNTS, COMPANY_FIELDS, QUOTE_KEY, QUOTE_VALUES
-from growthsieve.session import broadcast_if_small, materialize
 
 
 def quote_quality(daily_quotes: DataFrame, holidays: DataFrame) -> DataFrame:

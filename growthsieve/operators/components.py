@@ -7,8 +7,8 @@ edges, and the number of steps grows with the logarithm of a component's size, n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import work_table
 from growthsieve.operators.skew import salted_lookup
-from growthsieve.session import work_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

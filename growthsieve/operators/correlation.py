@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize
 from growthsieve.operators.components import connected_components
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.operators.tiles import BLOCK_SIZE, compare_within_groups
-from growthsieve.session import materialize
 
 _PAIRS = "code_a string, code_b string, common_days bigint, correlation double"
 # A variance below this share of its sum of squares has lost too many digits to be trusted.

@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, spread_by
 from growthsieve.functions.arithmetic import exceeds, ieee_divide
 from growthsieve.functions.rolling import rolling_mean, rolling_stddev
 from growthsieve.operators.keyed import latest_per_key, of_codes
 from growthsieve.operators.quotes import current_quotes, quote_series
 from growthsieve.schemas import QUOTE_KEY
-from growthsieve.session import materialize, spread_by
 
 AVERAGE_SPANS = (5, 25, 75)
 CHANGE_OFFSETS = (1, 5, 25)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.session import broadcast_if_small
+from growthsieve.execution import broadcast_if_small
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 

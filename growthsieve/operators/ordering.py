@@ -12,8 +12,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, shuffle_width
 from growthsieve.operators.skew import join_null_safe, salted_lookup
-from growthsieve.session import materialize, shuffle_width
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

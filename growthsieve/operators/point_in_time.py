@@ -7,11 +7,11 @@ company is screened once per date on which it filed, from the few filings that m
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import spread_by
 from growthsieve.operators.filings import FILING_KEY, filing_versions
 from growthsieve.operators.growth import metric_panel
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.screens import OTHER, Criteria, company_profiles, with_verdicts
-from growthsieve.session import spread_by
 
 
 def verdict_timeline(versions: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize
 from growthsieve.functions.arithmetic import is_finite
 from growthsieve.operators.ordering import with_overall_rank, with_percentiles
 from growthsieve.schemas import COMPANY_FIELDS
-from growthsieve.session import materialize
 
 # The full report, in order: column, type, and the header under which it is exported.
 REPORT_COLUMNS = (

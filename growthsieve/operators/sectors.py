@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, work_table
 from growthsieve.functions.arithmetic import is_finite
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.market import approximate_quantiles, with_sector
 from growthsieve.operators.ordering import medians, value_ranks
 from growthsieve.operators.skew import join_null_safe, salted_lookup
-from growthsieve.session import materialize, work_table
 
 
 def roe_ranks(roe_history: DataFrame, companies: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from growthsieve.execution import spread_by
 from growthsieve.operators.indicators import AVERAGE_SPANS
 from growthsieve.operators.quotes import priced
 from growthsieve.schemas import QUOTE_KEY, columns_of_type
-from growthsieve.session import spread_by
 
 
 def smooth_prices(quotes: DataFrame, spans: Sequence[int] = AVERAGE_SPANS, rsi_span: int = 14) -> DataFrame:

@@ -37,10 +37,12 @@ def run_pairs(runs: DataFrame, previous: Previous = "calendar") -> DataFrame:
 
     That is the run of the ``calendar`` day before, or the latest earlier run that is ``available``.
     """
-    if previous not in ("calendar", "available"):
+    if previous == "available":
+        return _with_previous_run(runs).where(F.col("previous_date").isNotNull())
+    if previous != "calendar":
         raise ValueError(f"previous is 'calendar' or 'available', not {previous!r}")
-    gap = F.datediff("snapshot_date", "previous_date")
-    return _with_previous_run(runs).where(gap == 1 if previous == "calendar" else gap >= 1)
+    earlier = runs.selectExpr("snapshot_date AS previous_date", "folder_name AS previous_folder")
+    return runs.join(F.broadcast(earlier), F.date_sub("snapshot_date", 1) == F.col("previous_date"))
 
 
 def _with_previous_run(runs: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import spread_by
 from growthsieve.operators.skew import salted_lookup
-from growthsieve.session import spread_by
 
 BLOCK_SIZE = 512
 # Rows multiply or grow bulky right after each lookup, so the slices of a hot key are kept short.

@@ -9,9 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize
 from growthsieve.operators.quotes import last_quote_dates, quote_series
 from growthsieve.schemas import QUOTE_KEY
-from growthsieve.session import materialize
 
 # The latest business day is sought among this many days, ending with the date itself.
 SEARCH_DAYS = 30

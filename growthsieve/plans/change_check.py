@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, spread_by
 from growthsieve.operators.digests import render_digests
 from growthsieve.operators.snapshots import Previous, membership_changes, published_runs, run_pairs
-from growthsieve.session import materialize, spread_by
 from growthsieve.store import Store
 
 

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, run_together
 from growthsieve.operators.keyed import INSERTED, merge_rows
 from growthsieve.plans import quote_refresh
 from growthsieve.plans.quarantine import sift_calls
 from growthsieve.schemas import COMPANY_FIELDS, QUOTE_FIELDS, STATEMENT_FIELDS
-from growthsieve.session import materialize, run_together
 from growthsieve.sinks.csv_export import write_csv
 from growthsieve.sinks.tables import Table, has_rows
 from growthsieve.sources import responses as landed

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, spread_by
 from growthsieve.operators.indicators import with_indicators
 from growthsieve.operators.narrowing import integer_widths, narrow_integers
 from growthsieve.operators.quotes import current_quotes
-from growthsieve.session import materialize, spread_by
 from growthsieve.store import Store
 
 

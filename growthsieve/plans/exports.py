@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, run_together, spread_in_ranges
 from growthsieve.operators.filings import current_filings
 from growthsieve.operators.growth import HISTORIES, metric_history, metric_panel
 from growthsieve.operators.keyed import of_codes
@@ -14,7 +15,6 @@ from growthsieve.operators.screens import company_profiles
 from growthsieve.operators.watchlists import for_each_list, watchlist_entries
 from growthsieve.plans.screening import HISTORY_HEADERS
 from growthsieve.schemas import REPORT_MEMBER_FIELDS, columns_of_type
-from growthsieve.session import materialize, run_together, spread_in_ranges
 from growthsieve.sinks.csv_export import (
     SHIFT_JIS,
     decoded_text,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, run_together, spread_in_ranges
 from growthsieve.functions.parsing import readable_date
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.plans.quote_refresh import AS_FETCHED, with_month
-from growthsieve.session import materialize, run_together, spread_in_ranges
 from growthsieve.sinks.tables import has_rows
 from growthsieve.sources.csv_files import (
     COMPANY_CSV,

@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, run_together
 from growthsieve.operators.keyed import KEPT, latest_per_key, merge_rows
 from growthsieve.operators.quotes import feed_quotes, has_quote_key, past_last_stored_day, unkeyed_quotes
 from growthsieve.operators.trading_days import latest_business_day
 from growthsieve.plans.quarantine import quarantine_feed, sift_calls
 from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
-from growthsieve.session import materialize, run_together
 from growthsieve.sources.responses import FETCH_ORDER, QUOTES, fetched_quotes
 from growthsieve.store import Store
 

@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import materialize, run_together, spread_in_ranges
 from growthsieve.operators.filings import current_filings, disclosed_by
 from growthsieve.operators.growth import HISTORIES, metric_history, metric_panel
 from growthsieve.operators.keyed import of_codes
@@ -24,7 +25,6 @@ from growthsieve.operators.point_in_time import month_end_cohorts, month_ends
 from growthsieve.operators.reports import REPORT_HEADERS, full_report
 from growthsieve.operators.screens import Criteria, screen_companies
 from growthsieve.schemas import COMPANY_FIELDS, STATEMENT_FIELDS, require_columns
-from growthsieve.session import materialize, run_together, spread_in_ranges
 from growthsieve.sinks.csv_export import SHIFT_JIS, UTF_8, japanese_encodings, write_csv
 from growthsieve.store import Store
 

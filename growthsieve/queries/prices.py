@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthsieve.execution import materialize
 from growthsieve.operators import correlation, indicators, market, peers, quotes, valuation
 from growthsieve.operators.keyed import of_codes
 from growthsieve.operators.point_in_time import month_end_cohorts
@@ -12,7 +13,6 @@ from growthsieve.operators.trading_days import last_business_days
 from growthsieve.operators.watchlists import watchlist_entries
 from growthsieve.plans.derived_tables import build_indicator_table
 from growthsieve.schemas import QUOTE_KEY
-from growthsieve.session import materialize
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 

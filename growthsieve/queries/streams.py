@@ -1,5 +1,7 @@
 """The streaming jobs, each run until it has caught up with its input, returning the table it keeps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def stream_screen_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_cohort_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Entries and exits, written as report folders are finished in any order."""
-    store = Store.fresh(spark, reports=read_table(spark, sf_dir, "report_rows"))
-    reports.start_cohort_changes(store, stream_table(spark, sf_dir, "report_folders")).awaitTermination()
+    store, read_rows = Store.fresh(spark), partial(read_table, spark, sf_dir, "report_rows")
+    reports.start_cohort_changes(store, stream_table(spark, sf_dir, "report_folders"), read_rows).awaitTermination()
     return reports.cohort_changes_table(store).read()
 
 

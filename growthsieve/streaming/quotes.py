@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from growthsieve.execution import run_together, spread_by
 from growthsieve.operators import quotes
 from growthsieve.operators.indicators import INDICATORS, LONGEST_SPAN, with_indicators
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.plans.quote_refresh import stored_since, with_month
 from growthsieve.schemas import QUOTE_KEY, columns_of_type
-from growthsieve.session import run_together, spread_by
 from growthsieve.sinks.tables import KeyedTable
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream

@@ -1,14 +1,16 @@
 """The stream of finished report folders."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from growthsieve.execution import materialize, run_together, spread_by, spread_in_ranges
 from growthsieve.operators.digests import render_digests
 from growthsieve.operators.snapshots import CHANGES_SCHEMA, published_runs, run_pairs
 from growthsieve.plans.change_check import changes_of_pairs
 from growthsieve.schemas import REPORT_FOLDERS
-from growthsieve.session import materialize, run_together, spread_by, spread_in_ranges
 from growthsieve.sinks.tables import Table
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream
@@ -19,12 +21,16 @@ def cohort_changes_table(store: Store) -> Table:
     return store.table("cohort_changes", CHANGES_SCHEMA, "snapshot_date")
 
 
-def start_cohort_changes(store: Store, folders: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_cohort_changes(
+    store: Store, folders: DataFrame, read_rows: Callable[[], DataFrame] | None = None, every: str | None = None
+) -> StreamingQuery:
     """Write a pair of days to :func:`cohort_changes_table` and the outbox once both runs have arrived.
 
-    A folder's rows are looked up in the store's reports. Folders may arrive in any order, and a late one
-    may displace another spelling of its date, so each batch replaces the dates on either side of its own.
+    Folders may arrive in any order, and a late one may displace another spelling of its date, so each batch
+    replaces the pairs on either side of its own dates. The report rows come from the store, or from
+    ``read_rows``, which is called for each batch so that it sees the rows of the newest folders.
     """
+    read_rows = read_rows or store.reports.read
     arrived = store.keyed_table("arrived_folders", REPORT_FOLDERS, ["folder_name"])
 
     def compare_neighbours(batch: DataFrame, _label: str) -> None:
@@ -35,7 +41,7 @@ def start_cohort_changes(store: Store, folders: DataFrame, every: str | None = N
         dates = [pair.snapshot_date for pair in pairs.select("snapshot_date").collect()]
         if not dates:
             return
-        changes = changes_of_pairs(pairs, store.reports.read())
+        changes = changes_of_pairs(pairs, read_rows())
         by_date = spread_in_ranges(changes, "snapshot_date", "code")
         notices = spread_by(render_digests(pairs, changes), "snapshot_date")
         run_together(
