@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthsieve.session import new_work_folder, shared_folder
 
-MAX_BROADCAST_KEYS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,23 +22,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def work_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, through Parquet: for the state of a loop, or to read single columns.
+    """Like :func:`materialize`, through Parquet: to read single columns, or for a loop with self-joins.
 
-    A checkpoint inherits its plan's size estimate. Every join multiplies that, and within a dozen passes the
-    planner spends minutes on numbers with millions of digits. A written table has its true size.
+    A checkpoint inherits its plan's size estimate. Every self-join squares that, and within a dozen passes the
+    planner stalls on the huge numbers. A written table has its true size.
     """
     path = new_work_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark materialized key columns for broadcast if counting shows them to be few.
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow, materialized rows for broadcast if their ``count``, taken here unless given, is small.
 
     Spark learns the size of a computed table only after it has begun to shuffle the other side of the join.
     Checking first spares a large table that shuffle. Beyond the limit the join shuffles as usual.
     """
-    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_KEYS else keys
+    count = rows.count() if count is None else count
+    return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows
 
 
 def shuffle_width(spark: SparkSession) -> int:

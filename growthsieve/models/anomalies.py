@@ -40,11 +40,12 @@ def score_filings(statements: DataFrame, companies: DataFrame) -> DataFrame:
     ``times_expected`` gives its size. A filing with too few neighbours scores 0. ``unreadable_amounts``
     counts the amounts that are missing, which the screens would take as zero.
     """
-    unreadable = sum(F.col(name).isNull().cast("int") for name in AMOUNTS).alias("unreadable_amounts")
-    measures, filing = _measures(), ["disclosure_number", "code", "sector", "period_end", "unreadable_amounts"]
+    filing = ["disclosure_number", "code", "sector", "period_end", "unreadable_amounts"]
+    measures = _measures()
     sizes = (
         with_sector(current_filings(statements, QUARTERLY), companies, "left")
-        .select(*filing[:-1], unreadable, *measures.values())
+        .withColumn("unreadable_amounts", sum(F.col(name).isNull().cast("int") for name in AMOUNTS))
+        .select(*filing, *measures.values())
         .unpivot(filing, list(measures), "measure", "size")
     )
     deviations = materialize(_with_deviation(sizes))

@@ -28,6 +28,7 @@ def list_correlations(
     A pair needs ``min_days`` such days, and neither code may be flat on them. The result grows with the
     square of a list's length; ``min_correlation`` is applied inside the tiles to keep it sparse.
     """
+    # At most one point per date.
     histories = returns.groupBy("code").agg(
         F.collect_list(F.struct(F.unix_date("quote_date").alias("day"), "daily_return")).alias("history")
     )

@@ -1,6 +1,6 @@
 """Histories of earnings, sales and return on equity, and their growth from filing to filing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -50,6 +50,11 @@ class History:
     measure: str
     columns: tuple[str, ...]
 
+    @property
+    def growth(self) -> str:
+        """The panel column with the measure's growth."""
+        return f"{self.measure}_growth_percent"
+
 
 def _growth_columns(measure: str) -> tuple[str, ...]:
     return measure, f"{measure}_before", f"{measure}_growth_percent", f"{measure}_growth_value"
@@ -139,11 +144,13 @@ def stacked_histories(panel: DataFrame) -> DataFrame:
     """All five histories in one long table, with ``metric`` naming the history."""
 
     def values(history: History) -> list[Column]:
-        measure, _, *growth = _growth_columns(history.measure)
-        fraction, step = (F.lit(None).cast("double") if measure == "roe" else F.col(name) for name in growth)
-        return [F.col(measure).alias("metric_value"), fraction.alias("growth_percent"), step.alias("growth_value")]
+        fraction = step = F.lit(None).cast("double")
+        if history.growth in history.columns:
+            fraction, step = F.col(history.growth), F.col(f"{history.measure}_growth_value")
+        value = F.col(history.measure).alias("metric_value")
+        return [value, fraction.alias("growth_percent"), step.alias("growth_value")]
 
-    return _row_per_history(panel, {name: (h, values(h)) for name, h in HISTORIES.items()}).select(
+    return _row_per_history(panel, HISTORIES, values).select(
         "metric", "code", "period_end", "disclosed_date", "metric_value", "growth_percent", "growth_value"
     )
 
@@ -153,12 +160,9 @@ def trailing_growth(panel: DataFrame, rules: GrowthRules = GrowthRules()) -> Dat
 
     Minimum and maximum skip NaN unless nothing else is left, while a single NaN makes the mean NaN.
     """
-    metrics = {
-        name: (history, [F.col(f"{history.measure}_growth_percent").alias("growth")])
-        for name, history in SCREENED_HISTORIES.items()
-    }
+    recent = panel.where(F.col("recency") <= rules.lookback)
     return (
-        _row_per_history(panel.where(F.col("recency") <= rules.lookback), metrics)
+        _row_per_history(recent, SCREENED_HISTORIES, lambda history: [F.col(history.growth).alias("growth")])
         .groupBy("code", "metric")
         .agg(
             F.count("*").cast("int").alias("periods"),
@@ -170,10 +174,13 @@ def trailing_growth(panel: DataFrame, rules: GrowthRules = GrowthRules()) -> Dat
     )
 
 
-def _row_per_history(panel: DataFrame, metrics: dict[str, tuple[History, list[Column]]]) -> DataFrame:
+def _row_per_history(
+    panel: DataFrame, histories: Mapping[str, History], values: Callable[[History], list[Column]]
+) -> DataFrame:
+    """Repeat each filing for every history of its series, with that history's name and ``values``."""
     entries = [
-        F.struct(F.lit(name).alias("metric"), F.lit(history.series).alias("metric_series"), *values)
-        for name, (history, values) in metrics.items()
+        F.struct(F.lit(name).alias("metric"), F.lit(history.series).alias("metric_series"), *values(history))
+        for name, history in histories.items()
     ]
     return panel.select("*", F.inline(F.array(*entries))).where(F.col("series") == F.col("metric_series"))
 

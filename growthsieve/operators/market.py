@@ -77,6 +77,7 @@ def risk_profiles(quotes: DataFrame, min_returns: int = 20) -> DataFrame:
     )
     # A code's first price has no return, and its drawdown of 0 cannot be the deepest.
     returns = history.where(F.col("daily_return").isNotNull())
+    # One row per date, however large the market.
     market_by_day = returns.groupBy("quote_date").agg(F.avg("daily_return").alias("market_return"))
     return (
         returns.join(F.broadcast(market_by_day), "quote_date", "left")
@@ -103,7 +104,7 @@ def monthly_coverage(daily_quotes: DataFrame) -> DataFrame:
     """Trading days, and estimates of the codes traded in and up to each month, without a distinct shuffle.
 
     Each task sends one sketch of codes and one bit mask of days per month; the running total merges the
-    months' sketches.
+    months' sketches, twelve a year, in one window.
     """
     months = (
         daily_quotes.where(F.col("volume") > 0)

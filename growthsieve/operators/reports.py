@@ -93,6 +93,7 @@ def shortlist(
     """
     ordering = [*order, F.col("code")]
     first = screened.where("all_conditions").orderBy(*ordering).limit(size)
+    # The window sees only the rows that the limit has left.
     numbered = first.withColumn("list_position", F.row_number().over(Window.orderBy(*ordering)))
     return companies.join(numbered, "code")
 

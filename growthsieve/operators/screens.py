@@ -75,7 +75,9 @@ def company_profiles(
 ) -> DataFrame:
     """One row per key with its newest figures and the statistics of its look-back.
 
-    Nulls, NaN and infinities in the newest filing are kept; an older filing never stands in.
+    Nulls, NaN and infinities in the newest filing are kept; an older filing never stands in. Each screened
+    history gives the ``_min``, ``_avg``, ``_max`` and ``_count`` of its recent growth, and whether that is
+    ``_sound``: finite in every period of the look-back.
     """
     history = Window.partitionBy(*keys, "series").orderBy(F.desc("period_end"))
     recency, step = F.col("recency"), F.col("eps_growth_value")
@@ -90,7 +92,7 @@ def company_profiles(
         for name, (series, source) in _NEWEST_VALUES.items()
     }
     for name, screened in SCREENED_HISTORIES.items():
-        growth = F.when(rows_of[screened.series], F.col(f"{screened.measure}_growth_percent"))
+        growth = F.when(rows_of[screened.series], F.col(screened.growth))
         profile[f"{name}_growth_min"] = F.min(growth)
         profile[f"{name}_growth_avg"] = F.avg(growth)
         profile[f"{name}_growth_max"] = max_skipping_nan(growth)
@@ -152,7 +154,7 @@ def with_verdicts(profiles: DataFrame, criteria: Criteria = Criteria()) -> DataF
     all_conditions = eps_cohort & sales & roe
     return profiles.withColumns(
         {
-            **dict(zip(SCREEN_FLAGS, (annual, quarterly, sales, roe))),
+            **dict(zip(SCREEN_FLAGS, (annual, quarterly, sales, roe), strict=True)),
             "eps_cohort": eps_cohort,
             "all_conditions": all_conditions,
             "category": F.when(all_conditions, ALL_CONDITIONS).when(eps_cohort, EPS_ONLY).otherwise(OTHER),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.execution import materialize, work_table
+from growthsieve.execution import broadcast_if_small, materialize
 from growthsieve.functions.arithmetic import is_finite
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.market import approximate_quantiles, with_sector
@@ -62,13 +62,14 @@ def sigma_clip(rows: DataFrame, group: str, value: str, deviations: float = 3.0)
 
     unsettled = is_outlier("least") | is_outlier("greatest")
     start = F.count("*").alias("total_values"), F.lit(0).alias("rounds")
-    state = work_table(values.groupBy(group).agg(*start, *summary))
-    while not state.where(unsettled).isEmpty():
-        narrowed = (
-            join_null_safe(values, state.where(unsettled), [group])
+    state = materialize(values.groupBy(group).agg(*start, *summary))
+    settled = state.where(~unsettled)
+    while open_groups := state.where(unsettled).count():
+        state = materialize(
+            join_null_safe(values, broadcast_if_small(state.where(unsettled), open_groups), [group])
             .where(F.col("value").between(F.col("least"), F.col("greatest")) & ~is_outlier("value"))
             .groupBy(group, "total_values", (F.col("rounds") + 1).alias("rounds"))
             .agg(*summary)
         )
-        state = work_table(state.where(~unsettled).unionByName(narrowed))
-    return state.select(group, "total_values", "kept_values", "rounds", "mean", "stddev")
+        settled = settled.unionByName(state.where(~unsettled))
+    return settled.select(group, "total_values", "kept_values", "rounds", "mean", "stddev")

@@ -1,6 +1,6 @@
 """Hand-kept lists of codes, and what is routed to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.operators.skew import salted_lookup
@@ -21,13 +21,17 @@ def for_each_list(entries: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def route_changes(entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per list and date, how many and which of its codes entered and left the report."""
-    listings = [
-        F.array_join(F.sort_array(F.collect_list(F.when(F.col("change_type") == kind, F.col("code")))), ",")
-        for kind in (ADDED, REMOVED)
-    ]
+    """Per list and date, how many and which of its codes entered and left the report.
+
+    A row names all of those codes, so it is as long as that list's changes on that day.
+    """
+
+    def codes(kind: str) -> Column:
+        changed = F.collect_list(F.when(F.col("change_type") == kind, F.col("code")))
+        return F.array_join(F.sort_array(changed), ",").alias(f"{kind}_codes")
+
     return (
         for_each_list(entries, changes.select("code", "snapshot_date", "change_type"))
         .groupBy("list_name", "snapshot_date")
-        .agg(*change_counts(), listings[0].alias("added_codes"), listings[1].alias("removed_codes"))
+        .agg(*change_counts(), codes(ADDED), codes(REMOVED))
     )

@@ -35,7 +35,7 @@ def check_changes(store: Store, target_date: date, previous: Previous = "calenda
 
 
 def changes_of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The materialized changes of some pairs of runs, reading only the report folders they name."""
+    """The materialized changes of some pairs of runs, reading only their folders, two names per date."""
     folders = {name for pair in pairs.select("folder_name", "previous_folder").collect() for name in pair}
     return materialize(membership_changes(pairs, rows.where(F.col("folder_name").isin(folders))))
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from growthsieve.functions.parsing import grouped_number, readable_date, readable_id, readable_number
 from growthsieve.schemas import (
@@ -45,7 +46,6 @@ CSV_DIALECT = {
 
 _RECORDS_PER_BATCH = 10_000
 _CHARACTERS_PER_READ = 1 << 20
-_RECORDS = "file_id bigint, file_name string, record_number bigint, reason string, cells array<string>"
 _RECORD_TYPE = pa.struct(
     {
         "file_id": pa.int64(),
@@ -159,7 +159,7 @@ def split_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
         for chunk in itertools.batched(records, _RECORDS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, _RECORD_TYPE))
 
-    return files.select("file_id", "file_name", "file_bytes").mapInArrow(split, _RECORDS)
+    return files.select("file_id", "file_name", "file_bytes").mapInArrow(split, from_arrow_type(_RECORD_TYPE))
 
 
 def accepted_rows(records: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -85,6 +85,12 @@ def test_sigma_clipping_repeats_until_nothing_is_removed(spark):
     assert_rows(sigma_clip(rows, "name", "x"), expected)
 
 
+def test_sigma_clipping_has_no_limit_on_its_passes(spark):
+    values = [1.0, 2.0] * 10 + [100.0**power for power in range(1, 31)]
+    rows = spark.createDataFrame([("A", value) for value in values], "name string, x double").coalesce(1)
+    assert rows_of(sigma_clip(rows, "name", "x"), "kept_values", "rounds") == [(20, 30)]
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_a_loop(spark):
     chain = random.Random(5).sample(range(40), 40)
     edges = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 199)), (300, 301), (301, 300), (400, 400)]
