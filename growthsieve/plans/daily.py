@@ -10,7 +10,7 @@ from growthsieve.operators.snapshots import Previous
 from growthsieve.plans.change_check import ChangeCheck, check_changes
 from growthsieve.plans.collection import ALL, Feeds, collect
 from growthsieve.plans.screening import ScreeningRun, run_screening
-from growthsieve.sources.responses import distinct_disclosures
+from growthsieve.sources.responses import undisplaced_disclosures
 from growthsieve.store import Store
 
 
@@ -18,7 +18,7 @@ def screen_store(
     store: Store, run_date: date, criteria: Criteria = Criteria(), as_of: date | None = None
 ) -> ScreeningRun:
     """Screen and publish whatever the store holds at this moment, or the part of it disclosed by ``as_of``."""
-    statements = distinct_disclosures(store.statements.read())
+    statements = undisplaced_disclosures(store.statements.read())
     return run_screening(store, statements, store.companies.read(), run_date, criteria, as_of)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import broadcast_if_small, materialize
 from growthsieve.functions.parsing import readable_date, readable_id, readable_number
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.skew import salted_lookup
@@ -165,3 +166,15 @@ def is_identified() -> Column:
 def distinct_disclosures(fetched: DataFrame) -> DataFrame:
     """The identified disclosures, once each; of a repeated number the one fetched last."""
     return latest_per_key(fetched.where(is_identified()), ["disclosure_number"], *FETCH_ORDER)
+
+
+def undisplaced_disclosures(fetched: DataFrame) -> DataFrame:
+    """As :func:`distinct_disclosures`, for uses that do not mind exact copies.
+
+    Few numbers are repeated, so only the numbers are shuffled to find them, and the table is then filtered.
+    """
+    identified, order = fetched.where(is_identified()), F.struct(*FETCH_ORDER)
+    spans = identified.groupBy("disclosure_number").agg(F.min(order).alias("first"), F.max(order).alias("last"))
+    repeated = materialize(spans.where(F.col("first") != F.col("last")).drop("first"))
+    marked = identified.join(broadcast_if_small(repeated), "disclosure_number", "left")
+    return marked.where(F.col("last").isNull() | (order == F.col("last"))).drop("last")

@@ -125,6 +125,12 @@ def as_record(statement: dict) -> dict:
     return {STATEMENT_FIELDS[name]: None if value is None else str(value) for name, value in statement.items()}
 
 
+def collected(*codes: str) -> list[dict]:
+    """The responses of a collection run in which every one of ``codes`` is a :func:`grower`."""
+    calls = [response("statements", code, [as_record(row) for row in grower(code)]) for code in codes]
+    return [response("info", None, [{"Code": code} for code in codes]), *calls]
+
+
 def folder(name: str, written_at: datetime = datetime(2025, 3, 9, 2, 30)) -> dict:
     return {"folder_name": name, "written_at": written_at}
 

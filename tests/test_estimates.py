@@ -177,3 +177,10 @@ def test_unit_slips_get_the_highest_anomaly_scores(spark):
     assert all(row.looks_like_unit_slip for row in ranked[:3])
     assert ranked[2].anomaly_score > 10 * ranked[3].anomaly_score
     assert (len(ranked), ranked[-1].code, ranked[-1].anomaly_score, ranked[-1].unreadable_amounts) == (129, "new", 0, 6)
+
+
+def test_every_screened_filing_gets_one_finite_anomaly_score(spark, any_market):
+    scores = rows_of(learning.filing_anomaly_scores(spark, any_market), "disclosure_number", "anomaly_score")
+    numbers = connect(any_market).sql(f"SELECT disclosure_number FROM ({fundamentals_sql.LATEST_QUARTERLY_FILINGS})")
+    assert_rows([row[:1] for row in scores], numbers.fetchall())
+    assert all(0 <= score < np.inf for _, score in scores)

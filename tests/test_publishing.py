@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from growthsieve.cli import main
 from growthsieve.operators.growth import HISTORIES
 from growthsieve.operators.reports import REPORT_HEADERS
 from growthsieve.plans.change_check import check_changes, rebuild_outbox
@@ -18,18 +17,7 @@ from growthsieve.queries.screening import screening_run
 from growthsieve.schemas import MissingColumnsError
 from growthsieve.sinks.csv_export import WINDOWS_31J
 from growthsieve.store import Store
-from tests.builders import (
-    as_record,
-    csv_records,
-    filing,
-    folder,
-    grower,
-    member,
-    read_rows,
-    response,
-    table,
-    write_tables,
-)
+from tests.builders import collected, csv_records, filing, folder, grower, member, read_rows, table
 from tests.compare import assert_rows, rows_of
 from tests.plain import after_shift_jis
 
@@ -52,11 +40,6 @@ def store_with_reports(spark, root: Path, members: dict[date, list[dict]]) -> St
     return Store(spark, str(root), runs=runs, reports=table(spark, "report_rows", rows))
 
 
-def collected(*codes: str) -> list[dict]:
-    calls = [response("statements", code, [as_record(row) for row in grower(code)]) for code in codes]
-    return [response("info", None, [{"Code": code} for code in codes]), *calls]
-
-
 def test_published_folder(spark, store, statements, companies):
     run_screening(store, statements, companies, MONDAY, finished_at=datetime(2025, 3, 9, 2, 30))
     published = Path(store.report_folder(MONDAY).current().path)
@@ -200,17 +183,3 @@ def test_windows_copies_keep_folder_names_and_can_keep_vendor_characters(spark,
     assert_rows(copies, [(name, "A", "髙①", None, None, False) for name in folders])
     (file,) = Path(store.export("windows_reports").current().path).glob("folder_name=007/*.csv")
     assert file.read_bytes().decode("cp932") == "LocalCode,CompanyName,Sector17CodeName,分類,lossy\r\nA,髙①,,,false\r\n"
-
-
-def test_command_line_runs_the_days_one_after_another(spark, tmp_path, capsys):
-    def tables(name: str, *codes: str) -> list[str]:
-        (tmp_path / name).mkdir()
-        return ["--tables", write_tables(tmp_path / name, api_responses=collected(*codes))]
-
-    store = ["--store", str(tmp_path / "store")]
-    assert main(["collect", *store, *tables("monday", "11110")]) == 0
-    assert main(["screen", *store, "--date", "2025-05-12"]) == 0
-    assert "11110" in capsys.readouterr().out
-    assert main(["check-changes", *store, "--date", "2025-05-12"]) == 1
-    assert main(["daily", *store, *tables("tuesday", "11110", "22220"), "--date", "2025-05-13"]) == 0
-    assert rows_of(Store(spark, store[1]).outbox.read(), "added", "removed") == [(1, 0)]

@@ -2,7 +2,15 @@
 
 import json
 
-from growthsieve.sources.responses import distinct_companies, listing_records, outcome, usable_responses
+from growthsieve.sources.responses import (
+    distinct_companies,
+    distinct_disclosures,
+    fetched_statements,
+    listing_records,
+    outcome,
+    undisplaced_disclosures,
+    usable_responses,
+)
 from tests.builders import response, table
 from tests.compare import assert_rows, rows_of
 
@@ -44,3 +52,16 @@ def test_the_last_listed_record_of_a_code_wins_whole(spark):
     failed = response("info", None, [{"Code": "A", "CompanyName": "error page"}], status=500)
     usable = usable_responses(table(spark, "api_responses", [failed, second, first]))
     assert rows_of(distinct_companies(listing_records(usable))) == [("A", "new", None, None), ("B", None, None, "1")]
+
+
+def test_of_a_repeated_disclosure_number_the_last_identified_record_counts(spark):
+    def record(number: str, code: str | None, eps: str) -> dict:
+        return {"DisclosureNumber": number, "LocalCode": code, "EarningsPerShare": eps}
+
+    of_a = [record("2", "A", "first"), record("2", "A", "second"), record("1", "A", "old")]
+    earlier = response("statements", "A", of_a)
+    later = response("statements", "B", [record("01", "B", "moved"), record("2", None, "?"), record("3", "B", "only")])
+    codes = table(spark, "companies", [{"code": "A"}, {"code": "B"}])
+    fetched = fetched_statements(table(spark, "api_responses", [later, earlier]), codes)
+    for resolve in (distinct_disclosures, undisplaced_disclosures):
+        assert rows_of(resolve(fetched), "disclosure_number", "eps") == [(1, "moved"), (2, "second"), (3, "only")]

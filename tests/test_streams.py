@@ -14,15 +14,16 @@ from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
 from growthsieve.sources.tables import read_table, stream_table
 from growthsieve.store import Store
 from growthsieve.streaming import filings, quotes, reports, responses
-from tests.builders import arrow_table, folder, member, read_rows, table
+from tests.builders import arrow_table, delivered, folder, member, read_rows, table
 from tests.compare import assert_matches_sql, rows_of
 
 
 def arrivals(landing: Path, name: str, parts: list[list[dict]]) -> Iterator[int]:
-    """Land one more file of the table at each step."""
+    """Land one more file of the table at each step, complete by the time a stream can see it."""
     (landing / f"{name}.parquet").mkdir()
     for number, rows in enumerate(parts):
-        pq.write_table(arrow_table(name, rows), landing / f"{name}.parquet" / f"{number}.parquet")
+        pq.write_table(arrow_table(name, rows), landing / "incoming")
+        (landing / "incoming").rename(landing / f"{name}.parquet" / f"{number}.parquet")
         yield number
 
 
@@ -99,3 +100,21 @@ def test_a_late_folder_with_a_smaller_name_withdraws_changes_and_their_notice(sp
         reports.start_cohort_changes(store, stream_table(spark, str(tmp_path), "report_folders")).awaitTermination()
         seen.append((reports.cohort_changes_table(store).read().count(), rows_of(store.outbox.read(), "snapshot_date")))
     assert seen == [(0, []), (2, [(date(2025, 5, 2),)]), (0, [])]
+
+
+def test_a_running_stream_keeps_a_mark_per_code(spark, store, tmp_path):
+    first, second = date(2025, 5, 15), date(2025, 5, 16)
+    opening = [delivered("A", "2025-05-15", 0, first), delivered("A", "2025-5-15", 1, first)]
+    late_and_new = [delivered("A", "2025-05-15", 9, second), delivered("B", "2025-05-01", 2, second)]
+    landed = arrivals(tmp_path, "quote_feed", [opening, late_and_new, late_and_new, [delivered(None, None, 9)]])
+    next(landed)
+    stream = stream_table(spark, str(tmp_path), "quote_feed", files_per_batch=1)
+    running = quotes.start_quote_refresh(store, stream, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        for _ in landed:
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    store.quotes.compact()
+    assert rows_of(store.quotes.read(), "code", "delivery_date", "close_price") == [("A", first, 1), ("B", second, 2)]

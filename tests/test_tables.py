@@ -73,3 +73,12 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster)
+
+
+def test_only_a_local_session_gets_a_temporary_folder_and_only_if_none_is_set():
+    for settings in ({}, {CHECKPOINT_SETTING: "hdfs:///shared"}):
+        chosen = []
+        context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+        folder = shared_folder(SimpleNamespace(conf=settings, sparkContext=context))
+        assert chosen == [folder]
+        assert folder == "hdfs:///shared" if settings else Path(folder).is_dir()
