@@ -80,7 +80,8 @@ SCREEN_THRESHOLD_SWEEP = f"""
 WITH candidates AS (
     SELECT least(years.min_growth, quarters.min_growth) AS eps_growth, sales.min_growth, latest_growth, roe
     FROM ({_PROFITABLE_YEARS}) years JOIN ({_ACCELERATING_QUARTERS}) quarters USING (code)
-    JOIN ({_RECENT_SALES}) sales USING (code) JOIN ({_LATEST_ROE}) USING (code)),
+    JOIN ({_RECENT_SALES}) sales USING (code) JOIN ({_LATEST_ROE}) USING (code)
+    WHERE years.min_growth IS NOT NULL),
 grid AS (
     SELECT growth_pct, unnest([5, 10, 15, 20, 25]) AS roe_pct
     FROM (SELECT unnest([10, 20, 25, 30, 40, 50]) AS growth_pct))

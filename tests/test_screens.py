@@ -11,9 +11,11 @@ from growthsieve.operators.filings import ANNUAL, QUARTERLY, current_filings, di
 from growthsieve.operators.growth import GrowthRules, metric_panel, trailing_growth, trailing_year
 from growthsieve.operators.point_in_time import month_end_cohorts
 from growthsieve.operators.screens import ALL_CONDITIONS, EPS_ONLY, OTHER, Criteria
+from growthsieve.queries.screening import screen_threshold_sweep
+from growthsieve.queries.screening_sql import SCREEN_THRESHOLD_SWEEP
 from growthsieve.sources.tables import read_table
-from tests.builders import filing, grower, quarters, table, years
-from tests.compare import assert_rows, rows_of
+from tests.builders import filing, grower, quarters, table, write_tables, years
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 def passing(spark, screen, histories: list[list[dict]], criteria: Criteria = Criteria()) -> set[str]:
@@ -119,6 +121,13 @@ def test_categories_and_the_shortlist(spark):
     assert rows_of(best, "code", "list_position") == [("C", 1)]
 
 
+def test_sweep_counts_strictly_and_leaves_out_a_lone_annual_filing(spark, tmp_path):
+    folder = write_tables(tmp_path, fin_statements=[*grower("A", roe=0.2), *grower("one year")[:4]])
+    sweep = screen_threshold_sweep(spark, folder)
+    assert rows_of(sweep.where("growth_pct = 25 AND roe_pct IN (15, 20)")) == [(25, 15, 1, 1), (25, 20, 1, 0)]
+    assert_matches_sql(sweep, SCREEN_THRESHOLD_SWEEP, folder)
+
+
 def test_composite_score_rewards_strength_but_not_a_zero_divisor(spark):
     no_equity = [row | {"equity": "0"} for row in grower("no equity")]
     rows = [*grower("weak", 0.16), *grower("twin", 0.3), *grower("strong", 0.3), *no_equity]
