@@ -16,11 +16,12 @@ _DIGITS = r"\A[0-9]+\z"
 
 def readable_number(text: ColumnOrName) -> Column:
     """A finite ASCII decimal, with optional sign, point, exponent and outer spaces, as a double."""
-    text = as_column(text)
+    # Without null checks, the generated code for ten such columns stays small enough for the JVM to compile.
+    text = F.coalesce(text, F.lit(""))
     number = text.try_cast("double")
     # Beyond decimals, the cast takes only words, type suffixes, outer control characters and hexadecimal.
     # Ruling those out costs a fraction of a regular expression, which would dominate every screen.
-    plain_ends = (F.ltrim(text) > " ") & F.substring(F.rtrim(text), -1, 1).between(".", "9")
+    plain_ends = (F.ltrim(text) > " ") & F.lit("0123456789.").contains(F.substring(F.rtrim(text), -1, 1))
     return F.when(plain_ends & ~text.contains("x") & ~text.contains("X") & is_finite(number), number)
 
 

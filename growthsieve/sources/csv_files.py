@@ -64,8 +64,8 @@ class CsvLayout:
     Attributes:
         headers: Our column name -> its header.
         required: The columns without which a file is rejected. Other absent columns are null.
-        parsers: Conversions for the columns that are not text.
-        null_tokens: The cells that mean null.
+        parsers: Conversions for the columns that are not text; they give null for what they cannot read.
+        null_tokens: The cells that mean null in a text column.
         encodings: Python codecs to try; the first in which all of a file's bytes are valid is used.
     """
 
@@ -77,8 +77,9 @@ class CsvLayout:
 
     def typed(self, name: str, cell: Column) -> Column:
         """The column ``name`` from the text of its cell."""
-        text = F.when(~cell.isin(*self.null_tokens), cell)
-        return (self.parsers[name](text) if name in self.parsers else text).alias(name)
+        if name in self.parsers:
+            return self.parsers[name](cell).alias(name)
+        return F.when(~cell.isin(*self.null_tokens), cell).alias(name)
 
 
 COMPANY_CSV = CsvLayout(COMPANY_FIELDS, required=("code",))

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from growthsieve.cli import named_queries
+from growthsieve.sources.csv_files import QUOTE_CSV, accepted_rows, split_records
+from growthsieve.sources.tables import read_table
 
 QUERIES = named_queries()
 # Query -> the most shuffles it may take when nothing is small enough to broadcast.
@@ -60,3 +62,8 @@ def test_indicators_read_one_price_and_collapse_versions_before_shuffling(plan_o
 
 def test_sector_leaders_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("momentum_leaders"))
+
+
+def test_the_code_that_types_csv_quotes_is_small_enough_for_the_jvm_to_compile(spark, market, capsys):
+    accepted_rows(split_records(read_table(spark, market, "csv_files"), QUOTE_CSV), QUOTE_CSV).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
