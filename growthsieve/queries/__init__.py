@@ -4,5 +4,5 @@ A query that runs a job gives it a fresh store in the session's shared folder an
 To work on a lasting store or with other dates and thresholds, call ``plans``, ``streaming`` or ``operators``
 directly; these functions show how.
 
-Beside each module, ``<module>_sql`` states the same results in DuckDB SQL, for the tests to compare with.
+Where SQL can state a result, ``<module>_sql`` beside the module does so for DuckDB, and the tests compare the two.
 """
