@@ -7,12 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthsieve.execution import shuffle_width
 from growthsieve.functions import ColumnOrName
 
 ROWS_PER_SLICE = 500_000
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/10,000 of the rows
-# and is joined in one piece.
-MAX_HOT_KEYS = 10_000
+# Slices finer than this would not balance the partitions any better.
+_SLICES_PER_PARTITION = 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,6 +29,7 @@ def salted_lookup(
     salt_by: ColumnOrName,
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """:func:`join_null_safe` for ``rows`` with hot keys and a ``lookup`` with few rows per key.
 
@@ -36,14 +37,18 @@ def salted_lookup(
     is what a lookup table usually does. So the rows of each hot key are dealt into slices by the hash of
     ``salt_by``, and only the lookup rows of those keys are copied to every slice. The salt depends on the
     row alone, so a retried task deals the same way.
+
+    A slice has ``rows_per_slice`` rows, or a sixteenth of an average partition if that is more. Every larger key
+    is split, and there can be at most sixteen of them per partition, which bounds their broadcast list. If a
+    column of ``lookup`` already has each key's number of rows, name it in ``counted_in`` to spare counting them.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    if counted_in:
+        sizes = lookup.select(*keys, F.col(counted_in).alias("_rows"))
+    else:
+        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    finest = sizes.select(F.sum("_rows") / (shuffle_width(rows.sparkSession) * _SLICES_PER_PARTITION)).scalar()
+    needed = F.ceil(F.col("_rows") / F.greatest(F.lit(rows_per_slice), finest))
+    hot_keys = F.broadcast(sizes.select(*keys, needed.alias("_slices")).where(F.col("_slices") > 1))
     slices = F.coalesce("_slices", F.lit(1))
     dealt = join_null_safe(rows, hot_keys, keys, "left").withColumn(
         "_slice", F.pmod(F.xxhash64(salt_by), slices)
