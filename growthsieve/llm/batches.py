@@ -27,6 +27,12 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def row_identity() -> Column:
+    """``doc_id`` and a hash of the text as ``identity``: a join key that holds up when ids are null or repeat."""
+    doc_id, text_hash = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
+    return F.struct(doc_id, text_hash).alias("identity")
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices holding at most ``size`` bytes or list items of ``column``, plus one row. No row is cut."""
     for batch in batches:

@@ -18,11 +18,11 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.execution import broadcast_if_small, work_table
-from growthsieve.llm.batches import map_chunks, whole_row, whole_text
+from growthsieve.llm.batches import map_chunks, row_identity, whole_row, whole_text
 from growthsieve.llm.words import ALPHANUMERIC, bounds_of, distinct_runs, expand, mix, ranges, shingles, split_words
 
 # What an item's signature takes in the index, beside its shingles.
@@ -49,7 +49,7 @@ def find_leaks(
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must be in (0, 1] and miss_rate in (0, 1)")
-    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), whole_text())
+    docs = docs.select(row_identity(), whole_text()).select("identity.*", "text")
     items = items.select(F.col("item_id").cast("long"), whole_text())
     total = items.agg(F.sum(F.octet_length("text") + _SIGNATURE_BYTES)).first()[0] or 1
     blocks = math.ceil(total / block_bytes)
@@ -70,7 +70,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     found = leaks.distinct().groupBy(F.struct("doc_id", "text_hash").alias("identity"))
     found = found.agg(F.count("*").alias("n_items"), F.min(worst_first).alias("worst"))
     return (
-        docs.select("doc_id", _identity())
+        docs.select("doc_id", row_identity())
         .join(found, "identity", "left")
         .select(
             "doc_id",
@@ -85,7 +85,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not among their ``leaks``."""
     found = work_table(leaks.select(F.struct("doc_id", "text_hash").alias("identity")).distinct())
-    return docs.select(whole_row(), _identity()).join(broadcast_if_small(found), "identity", "anti").select("row.*")
+    return docs.select(whole_row(), row_identity()).join(broadcast_if_small(found), "identity", "anti").select("row.*")
 
 
 def hashes_needed(item_size: int, window_size: int, threshold: float, miss_rate: float) -> int:
@@ -94,11 +94,6 @@ def hashes_needed(item_size: int, window_size: int, threshold: float, miss_rate:
     return math.ceil(math.log(miss_rate) / math.log1p(-least_similarity))
 
 
-def _identity() -> Column:
-    text_hash = F.xxhash64(whole_text()).alias("text_hash")
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash).alias("identity")
-
-
 def _permuted(hashes: np.ndarray, number: int) -> np.ndarray:
     """Multiplying by an odd number permutes 64-bit values; they are well mixed already."""
     return hashes * (mix(np.array([number + 1], np.uint64)) | 1).view(np.int64)

@@ -4,13 +4,27 @@ Every function takes a session and a folder with ``documents.parquet``, ``benchm
 Files are written to a fresh place in the session's shared folder.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthsieve.execution import work_table
-from growthsieve.llm import bpe, decontamination, language_id, licenses, quality, sharding
+from growthsieve.llm import (
+    bpe,
+    decontamination,
+    jaccard,
+    language_id,
+    language_model,
+    licenses,
+    pii,
+    quality,
+    sharding,
+    warc,
+)
 from growthsieve.llm.batches import whole_text
 from growthsieve.llm.license_templates import BASE_TEMPLATES
+from growthsieve.llm.pii_examples import planted_examples
 from growthsieve.session import new_work_folder
 
 
@@ -19,6 +33,24 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the certain kinds."""
+    docs = read_corpus_table(spark, folder)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+    return pii.find_pii(docs, pii.fit_pii_model(planted_examples(docs))).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.CERTAIN_KINDS],
+        F.sha2(listed(of_kinds(*pii.CERTAIN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measurements and failed rules, whether it is short or repetitive, and whether it is kept."""
     ledger = work_table(quality.build_ledger(read_corpus_table(spark, folder)))
@@ -27,6 +59,18 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_bits", "failed_rules", "policy_version")
 
 
+def hmm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a hidden Markov and a unigram model of four fifths of the corpus."""
+    docs = read_corpus_table(spark, folder).select("doc_id", "text", _held_out(folds=5))
+    model = language_model.fit_language_model(docs, learn_from=~F.col("held_out"))
+    return language_model.score_documents(docs, model, keep=["doc_id", "held_out"])
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, and its number of links, at 80% of five-word shingles."""
+    return jaccard.jaccard_join(read_corpus_table(spark, folder))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its token ids and of the text that they decode to."""
     return bpe.round_trip(read_corpus_table(spark, folder), bpe.load_vocabulary()).select(
@@ -68,6 +112,21 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.contamination_report(docs, leaks)
 
 
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read the archives back, and describe each page's full payload as they give it."""
+    path = new_work_folder(spark)
+    warc.write_archives(read_corpus_table(spark, folder, "pages"), path, captured_at=datetime.now(UTC))
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    captures = warc.read_archives(spark, path).withColumns(measures)
+    captures = work_table(captures.select("page_id", *measures, "record_type", "record_id", "refers_to_record"))
+    return warc.resolve_revisits(captures, ["page_id", *measures]).select(
+        "page_id",
+        *[F.coalesce(name, f"original.{name}").alias(name) for name in measures],
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
 def balanced_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """Write the documents as shards of nearly equal bytes and read them back. ``slot`` is the place in the shard."""
     docs = read_corpus_table(spark, folder).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
