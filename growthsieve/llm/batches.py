@@ -33,7 +33,9 @@ def row_identity() -> Column:
     return F.struct(doc_id, text_hash).alias("identity")
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Slices holding at most ``size`` bytes or list items of ``column``, plus one row. No row is cut."""
     for batch in batches:
         values = batch[column]

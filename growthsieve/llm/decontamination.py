@@ -151,7 +151,9 @@ def _candidates(values: np.ndarray, bounds: np.ndarray, tables: dict) -> tuple[n
     return np.divmod(pairs, 1 << 32)
 
 
-def _containments(values: np.ndarray, bounds: np.ndarray, text: np.ndarray, item: np.ndarray, block: dict) -> np.ndarray:
+def _containments(
+    values: np.ndarray, bounds: np.ndarray, text: np.ndarray, item: np.ndarray, block: dict
+) -> np.ndarray:
     starts = block["bounds"][item]
     sizes = block["bounds"][item + 1] - starts
     found = np.zeros(len(item), np.int64)

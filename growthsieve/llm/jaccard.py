@@ -157,7 +157,9 @@ def _shared_columns(rows: DataFrame, percent: int) -> DataFrame:
     prefix = F.slice("shared", 1, prefix_length.cast("int"))
 
     def ticket(entry: Column) -> Column:
-        return F.struct(((entry["column"] / 2.0**64 + 0.5) / F.pow(entry["frequency"], 2)), entry["column"].alias("column"))
+        return F.struct(
+            ((entry["column"] / 2.0**64 + 0.5) / F.pow(entry["frequency"], 2)), entry["column"].alias("column")
+        )
 
     return (
         known.groupBy("row")
@@ -211,7 +213,9 @@ def _multiply(tiles: DataFrame, percent: int) -> DataFrame:
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in parts:
-            found = [_tile_links(left.values, right.values, percent) for left, right in zip(part["left"], part["right"])]
+            found = [
+                _tile_links(left.values, right.values, percent) for left, right in zip(part["left"], part["right"])
+            ]
             yield np.concatenate(found, axis=1)
 
     return map_chunks(tiles, run, "row long, root long, links long", column="left")

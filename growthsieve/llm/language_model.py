@@ -69,7 +69,9 @@ def fit_language_model(
     """
     if word_symbols > (1 << 16) - _BYTE_SYMBOLS:
         raise ValueError("symbols must fit 16 bits")
-    docs = docs.select(whole_text(), (F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)).alias("learn"))
+    docs = docs.select(
+        whole_text(), (F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)).alias("learn")
+    )
     partial = map_chunks(docs, _count_words, "word long, last_byte int, count long, seen long", size=_TEXT_CHUNK_BYTES)
     vocabulary = work_table(
         partial.groupBy("word").agg(
@@ -221,7 +223,9 @@ def _corpus_counts(sequences: DataFrame, parameters: Parameters) -> Parameters:
 def _maximise(counts: Parameters, masses: np.ndarray) -> Parameters:
     """The M-step. Each state's emissions are drawn towards the unigram model by one pseudo-token per symbol."""
     prior = len(masses) * masses[:, None] / masses.sum()
-    return _normalised(Parameters(counts.start + _PSEUDO_COUNT, counts.transition + _PSEUDO_COUNT, counts.emission + prior))
+    return _normalised(
+        Parameters(counts.start + _PSEUDO_COUNT, counts.transition + _PSEUDO_COUNT, counts.emission + prior)
+    )
 
 
 def _normalised(weights: Parameters) -> Parameters:

@@ -42,9 +42,13 @@ NOTICE_TEMPLATES = (
     Template("epl", "under the terms of the [Eclipse Public License]"),
     Template("gfdl", "under the terms of the GNU [Free Documentation License]"),
     Template("gpl-2.0", "[GNU General Public License], [version 2]"),
-    Template("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Template(
+        "gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"
+    ),
     Template("gpl-3.0", "[GNU General Public License], [version 3]"),
-    Template("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Template(
+        "gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"
+    ),
     Template(
         "isc",
         "[Permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee] "

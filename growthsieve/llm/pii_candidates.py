@@ -52,7 +52,9 @@ def is_valid(match: Column) -> Column:
     kind, value = match["span"]["kind"], match["value"]
     digits = F.regexp_replace(value, "[^0-9]", "")
     return (
-        F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True)))
+        F.when(
+            kind == "ip", F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+        )
         .when(kind == "card", F.length(digits).between(14, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(10, 15))
         .otherwise(True)

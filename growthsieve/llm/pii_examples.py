@@ -41,7 +41,11 @@ _FAMILIES = (
     (True, (*_DIGESTS, "*" * 24, "*" * 40), ('token = "', "API_KEY=", "secret: ", "Bearer ", "access key '")),
     (True, ("~~~_" + "*" * 36, "~~-" + "*" * 48), ("", "token ", 'key = "')),
     (True, (*_WORDS, "*" * 12), ("password: ", "pwd=", 'PASSWORD = "', "Passwort: ", "mot de passe : ")),
-    (True, ("~~~~~ [at] ~~~~~~ [dot] ~~~", "~.~~~~(at)~~~~~.~~", "~~~~## at ~~~~~ dot ~~~"), ("", "mail ", "contact: ")),
+    (
+        True,
+        ("~~~~~ [at] ~~~~~~ [dot] ~~~", "~.~~~~(at)~~~~~.~~", "~~~~## at ~~~~~ dot ~~~"),
+        ("", "mail ", "contact: "),
+    ),
     (False, (*_LONG_NUMBERS, "#" * 9, "#" * 10, "###-###-####"), ("order ", "tracking number: ", "Rechnung ", "ref #")),
     (False, ("978-#-###-#####-#", "978" + "#" * 10, "1" + "#" * 12, "^^##" + "#" * 8), ("", "ISBN ", "serial ")),
     (
@@ -57,7 +61,11 @@ _FAMILIES = (
     (False, ("#." + "#" * 15, "0." + "#" * 16, "1# 2# 3# 4# 5# 6# 7# 8#", "#.# #.# #.# #.#"), ("", "x = ")),
     (False, ("1#.##.####", "##.#.####.###", "#.#.## #.##.# #.#.#"), ("", "version ")),
     (False, (*_DIGESTS, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), ("", "commit ", "sha256: ", 'checksum = "', "id=")),
-    (False, ("~~~/20##/0#/~~~~~-~~~~~~~-~~~", "~~~~~~_~~~~~~~_~~~~_20##", "~~~/~~~~~~~~/^^^^^^^-#"), ("", "www.", "file: ")),
+    (
+        False,
+        ("~~~/20##/0#/~~~~~-~~~~~~~-~~~", "~~~~~~_~~~~~~~_~~~~_20##", "~~~/~~~~~~~~/^^^^^^^-#"),
+        ("", "www.", "file: "),
+    ),
     (False, (*_WORDS, "^^^^^^^", "~~~~~~~,", "~~~~~~~~."), ("Note: ", "name=", 'class="', "said: ", "Contact: ")),
     (False, ("~~~~ at ~~~~~~.~~~", "~~~~~~~ at ~~~.~~~~~.~~"), ("",)),
 )
@@ -75,7 +83,9 @@ def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
     passages = [row.passage for row in plain.orderBy(F.xxhash64("passage"), "passage").take(_PASSAGES)]
 
     families = [
-        F.struct(F.lit(personal).alias("personal"), F.lit(list(formats)).alias("formats"), F.lit(list(cues)).alias("cues"))
+        F.struct(
+            F.lit(personal).alias("personal"), F.lit(list(formats)).alias("formats"), F.lit(list(cues)).alias("cues")
+        )
         for personal, formats, cues in _FAMILIES
     ]
     surroundings = _pick(F.split(F.lit("|".join(passages)), r"\|"), "passage")
@@ -84,7 +94,9 @@ def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
         .withColumn("family", _pick(F.array(*families), "family"))
         .select(
             "family.personal",
-            F.concat_ws(" ", F.substring(surroundings, 1, CONTEXT_CHARS), _pick(F.col("family.cues"), "cue")).alias("before"),
+            F.concat_ws(
+                " ", F.substring(surroundings, 1, CONTEXT_CHARS), _pick(F.col("family.cues"), "cue")
+            ).alias("before"),
             _fill(_pick(F.col("family.formats"), "format")).alias("value"),
             F.substring(surroundings, CONTEXT_CHARS + 1, CONTEXT_CHARS).alias("after"),
         )

@@ -32,7 +32,9 @@ def find_spans(text: Column, generators: Sequence[Generator]) -> Column:
     def search(generator: Generator) -> Column:
         def with_gaps(values: Column) -> Column:
             gaps = F.split(text, generator.pattern).alias("gaps")
-            return F.when(F.size(values) > 0, F.struct(F.lit(generator.kind).alias("kind"), values.alias("values"), gaps))
+            return F.when(
+                F.size(values) > 0, F.struct(F.lit(generator.kind).alias("kind"), values.alias("values"), gaps)
+            )
 
         return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
 
@@ -65,7 +67,9 @@ def replace_spans(text: Column, spans: Column) -> Column:
     def splice(encoded: Column, ordered: Column, reached: Column) -> Column:
         def gap_and_marker(span: Column, at: Column) -> Column:
             gap = F.substr(encoded, reached[at] + 1, span["byte_start"] - reached[at]).cast("string")
-            return F.when(span["byte_start"] >= reached[at], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            return F.when(
+                span["byte_start"] >= reached[at], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            )
 
         rest = F.substr(encoded, F.element_at(reached, -1) + 1).cast("string")
         return F.concat_ws("", F.transform(ordered, gap_and_marker), rest)
@@ -83,7 +87,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each element combined with all before it, by doubling the distance looked back: ``n log n`` steps."""
 
     def double(done: Column, distance: Column) -> Column:
-        return F.transform(done, lambda own, at: F.when(at >= distance, combine(done[at - distance], own)).otherwise(own))
+        return F.transform(
+            done, lambda own, at: F.when(at >= distance, combine(done[at - distance], own)).otherwise(own)
+        )
 
     def scan(bound: Column) -> Column:
         exponents = F.sequence(F.lit(0), F.floor(F.log2(F.size(bound) + 1)))

@@ -77,7 +77,9 @@ def write_archives(
             "Page-ID": page["page_id"],
             "Content-Type": "application/http; msgtype=response",
         }
-        return warc_format.format_records(fields, warc_format.http_response(page["payload"], chunk_bytes), segment_bytes)
+        return warc_format.format_records(
+            fields, warc_format.http_response(page["payload"], chunk_bytes), segment_bytes
+        )
 
     def serialise(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in parts:
@@ -147,7 +149,9 @@ def reassemble(records: DataFrame) -> DataFrame:
             F.greatest(F.count_if(is_first), F.lit(1)).alias("copies"),
             F.max("total_length").alias("total"),
         )
-        .select("record_id", "header.*", problem.alias("problem"), F.when(problem.isNull(), block).alias("block"), "copies")
+        .select(
+            "record_id", "header.*", problem.alias("problem"), F.when(problem.isNull(), block).alias("block"), "copies"
+        )
         .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return records.where(F.col("segment").isNull()).drop(*_SEGMENT_COLUMNS).unionByName(joined.drop("copies"))

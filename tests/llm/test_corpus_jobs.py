@@ -73,13 +73,17 @@ def test_empty_tables_give_no_rows_under_the_usual_columns(spark, tmp_path, quer
 
 
 def test_span_digests_are_those_of_a_plain_search(spark, folder, given):
-    expected = [(doc_id, sha256(",".join("%s:%d:%d" % span for span in plain_spans(text)))) for doc_id, text, _ in given]
+    expected = [
+        (doc_id, sha256(",".join("%s:%d:%d" % span for span in plain_spans(text)))) for doc_id, text, _ in given
+    ]
     assert_rows(queries.personal_data(spark, folder).select("doc_id", "base_sha256"), expected)
 
 
 def test_token_digests_are_those_of_the_library(spark, folder, given, library):
     ids = {text: library.encode(text, add_special_tokens=False).ids for _, text, _ in given}
-    expected = [(doc_id, len(ids[text]), sha256(",".join(map(str, ids[text]))), sha256(text)) for doc_id, text, _ in given]
+    expected = [
+        (doc_id, len(ids[text]), sha256(",".join(map(str, ids[text]))), sha256(text)) for doc_id, text, _ in given
+    ]
     assert_rows(queries.bpe_round_trip(spark, folder), expected)
 
 

@@ -12,7 +12,12 @@ from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, shingle_s
 def all_pairs(rows, percent, width):
     sets = [shingle_set(lower_words(text), width) for _, text in rows]
     links = [
-        [j for j, b in enumerate(sets) if i != j and a and 100 * (both := len(a & b)) >= percent * (len(a) + len(b) - both)]
+        [
+            j
+            for j, b in enumerate(sets) if i != j and a and 100 * (both := len(a & b)) >= percent * (
+                len(a) + len(b) - both
+            )
+        ]
         for i, a in enumerate(sets)
     ]
     for start, (doc_id, _) in enumerate(rows):
@@ -57,6 +62,14 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
-    kept = [(1, first + " more"), (2, second), (4, "shares an id with a copy"), (None, third), (7, None), (7, None), (8, "")]
+    kept = [
+        (1, first + " more"),
+        (2, second),
+        (4, "shares an id with a copy"),
+        (None, third),
+        (7, None),
+        (7, None),
+        (8, ""),
+    ]
     dropped = [(4, first), (None, first), (2, second), (2, second), (None, third)]
     assert_rows(keep_one_per_group(documents(spark, dropped + kept)), documents(spark, kept))

@@ -27,10 +27,16 @@ def test_unseen_short_texts_get_their_language_whatever_their_label(spark, profi
 def test_proportions_are_recovered_and_a_stray_word_is_no_language(spark, profiles):
     three = " ".join([prose(1, 100, "en"), prose(2, 300, "es"), prose(3, 600, "de")])
     late_majority = prose(4, 20_000, "en") + " " + prose(5, 30_000, "es")
-    found = by_id(language_id.identify_languages(documents(spark, [three, late_majority, prose(6, 500) + " keit"]), profiles))
+    found = by_id(
+        language_id.identify_languages(documents(spark, [three, late_majority, prose(6, 500) + " keit"]), profiles)
+    )
     assert [row.lang_pred for row in found] == ["de", "es", "en"]
     assert [dict(row.mixture) for row in found] == [
-        pytest.approx(shares, abs=0.03) for shares in ({"en": 0.1, "es": 0.3, "de": 0.6}, {"en": 0.4, "es": 0.6}, {"en": 1})
+        pytest.approx(shares, abs=0.03) for shares in (
+            {"en": 0.1, "es": 0.3, "de": 0.6},
+            {"en": 0.4, "es": 0.6},
+            {"en": 1},
+        )
     ]
 
 

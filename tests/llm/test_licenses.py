@@ -29,7 +29,9 @@ def test_base_phrases_are_found_at_every_place_and_never_across_texts(spark):
         words = lower_words(text, WORD)
         return doc_id, len(words), [at for at in range(len(words)) for p in phrases if words[at : at + len(p)] == p]
 
-    assert_rows(scan(spark, rows, BASE_TEMPLATES).select("doc_id", "n_words", "notices.start"), [expected(*r) for r in rows])
+    assert_rows(
+        scan(spark, rows, BASE_TEMPLATES).select("doc_id", "n_words", "notices.start"), [expected(*r) for r in rows]
+    )
 
 
 def test_every_template_finds_its_own_notice(spark):

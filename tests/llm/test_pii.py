@@ -97,7 +97,9 @@ def test_odd_rows_and_endless_runs_come_back_whole(spark, model):
 
 
 def test_without_examples_only_certain_spans_are_found(spark):
-    model = pii.fit_pii_model(spark.createDataFrame([(None, None)], "text string, spans array<struct<start int, end int>>"))
+    model = pii.fit_pii_model(
+        spark.createDataFrame([(None, None)], "text string, spans array<struct<start int, end int>>")
+    )
     (row,) = pii.redact(documents(spark, ["a@b.c 123-45-6789"]), model).collect()
     assert row.text == "[EMAIL] 123-45-6789"
 

@@ -41,13 +41,20 @@ def measure(text):
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    return len(words), len("".join(words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measurements_equal_plain_counting(spark):
     dice = random.Random(2)
     texts = ["".join(dice.choices(["a ", "A ", "b\n", "😀", "#<", "\n", "\r", " "], k=size % 60)) for size in range(300)]
-    rows = [*enumerate([*texts, *ODD_TEXTS, prose(3, 50_000), "a " * 50_000]), (1, "a a a a"), (1, "a a a a"), (None, "b")]
+    rows = [
+        *enumerate([*texts, *ODD_TEXTS, prose(3, 50_000), "a " * 50_000]),
+        (1, "a a a a"),
+        (1, "a a a a"),
+        (None, "b"),
+    ]
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     expected = [(doc_id, *measure(text or "")) for doc_id, text in rows]
     assert_rows(quality.build_ledger(documents(spark, rows)).select(columns), expected)

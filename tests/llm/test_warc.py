@@ -31,14 +31,19 @@ def test_pages_come_back_exactly_from_segments_in_many_files(spark, tmp_path):
     responses = [*enumerate([*ODD_TEXTS, look_alike]), (20, long), (20, long), (21, limit), (22, small), (23, small)]
     responses += [(None, prose(2, 50))] * 2
     revisits = [(30, long, 20), (None, long, 20), (31, limit, 21), (31, limit, 21)]
-    rows = [(page_id, page_id and "http://example.com/ü\r\nX: y" or None, html) for page_id, html, *_ in responses + revisits]
+    rows = [
+        (page_id, page_id and "http://example.com/ü\r\nX: y" or None, html)
+        for page_id, html, *_ in responses + revisits
+    ]
     pages = documents(spark, rows, "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"), WHEN, segment_bytes=700, chunk_bytes=101, file_bytes=20_000)
     assert len(list(tmp_path.glob("w/part-*"))) > 4
 
     captures = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "w")), ["page_id", "payload"])
     assert_rows(
-        captures.selectExpr("page_id", "record_type", "payload", "original.payload AS full", "original.page_id AS first"),
+        captures.selectExpr(
+            "page_id", "record_type", "payload", "original.payload AS full", "original.page_id AS first"
+        ),
         [(page_id, "response", (html or "").encode(), None, None) for page_id, html in responses]
         + [(page_id, "revisit", None, html.encode(), first) for page_id, html, first in revisits],
     )
@@ -103,7 +108,9 @@ def test_parsing_goes_on_after_damage():
 
 def test_chunk_extensions_trailers_and_plain_bodies_are_understood():
     head = b"HTTP/1.1 404 Not Found\r\ntransfer-encoding: Chunked\r\nServer: x\r\n\r\n"
-    assert warc_format.http_payload(head + b"A;x=y\r\n0123\r\n6789\r\n1\r\n!\r\n0\r\nA: b\r\n\r\n") == (404, b"0123\r\n6789!")
+    assert warc_format.http_payload(
+        head + b"A;x=y\r\n0123\r\n6789\r\n1\r\n!\r\n0\r\nA: b\r\n\r\n"
+    ) == (404, b"0123\r\n6789!")
     assert warc_format.http_payload(b"HTTP/1.0 200 OK\r\n\r\n1\r\nplain") == (200, b"1\r\nplain")
     for block, problem in ((head + b"5\r\nab", "bad_chunks"), (b"hello", "bad_http_header")):
         with pytest.raises(ValueError, match=problem):
