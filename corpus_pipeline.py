@@ -36,7 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data with markers and bring ``n_chars`` up to date. All rows stay, and null stays null."""
-    return pii.redact(docs, pii.fit_pii_model(planted_examples(docs))).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = pii.redact(docs, pii.fit_pii_model(planted_examples(docs)))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
