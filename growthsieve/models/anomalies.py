@@ -20,10 +20,11 @@ _UNIT_SLIP_DECADES = 2
 
 
 def _measures() -> dict[str, Column]:
-    """Sizes that change slowly in sound data, in powers of ten. Year-to-date sales are taken per day."""
+    """Sizes that change slowly in sound data, in powers of ten. Year-to-date amounts are taken per day."""
     days = F.datediff("period_end", F.coalesce("period_start", "fiscal_year_start")) + 1
     sizes = {
         "net_sales": F.try_divide("net_sales", days),
+        "operating_profit": F.try_divide("operating_profit", days),
         "total_assets": F.col("total_assets"),
         "equity": F.col("equity"),
         "implied_shares": F.try_divide("profit", "eps"),
@@ -31,37 +32,52 @@ def _measures() -> dict[str, Column]:
     return {name: F.log10(F.abs(size)).alias(name) for name, size in sizes.items()}
 
 
+def _faults() -> Column:
+    """What is wrong whatever the company's history. A zero divisor passes a screen as infinite growth or return."""
+    tests = {
+        **{f"zero_{name}": F.col(name) == 0 for name in ("equity", "eps", "net_sales", "total_assets")},
+        **{f"negative_{name}": F.col(name) < 0 for name in ("net_sales", "total_assets")},
+        **{f"unreadable_{name}": F.col(name).isNull() for name in AMOUNTS},
+    }
+    return F.array_compact(F.array(*[F.when(test, fault) for fault, test in tests.items()]))
+
+
 def score_filings(statements: DataFrame, companies: DataFrame) -> DataFrame:
     """Score every consolidated filing that the screens would use; the higher, the more suspect.
 
     What is normal for a company is the median of its neighbouring filings, which follows its growth and
     ignores a single bad one. How far filings normally stray from that is learned per sector. The
-    ``anomaly_score`` is the largest deviation in those units, ``suspect_measure`` names it and
-    ``times_expected`` gives its size. A filing with too few neighbours scores 0. ``unreadable_amounts``
-    counts the amounts that are missing, which the screens would take as zero.
+    ``anomaly_score`` is the largest deviation in those units, 0 with too few neighbours; ``suspect_measure``
+    names it and ``times_expected`` gives its size. Each of the ``faults``, which are zeros, impossible signs
+    and unreadable amounts, adds as much as a unit slip can. ``suspect`` marks filings with either.
     """
-    filing = ["disclosure_number", "code", "sector", "period_end", "unreadable_amounts"]
+    filing = ["disclosure_number", "code", "sector", "period_end", "faults"]
     measures = _measures()
     sizes = (
         with_sector(current_filings(statements, QUARTERLY), companies, "left")
-        .withColumn("unreadable_amounts", sum(F.col(name).isNull().cast("int") for name in AMOUNTS))
+        .withColumn("faults", _faults())
         .select(*filing, *measures.values())
         .unpivot(filing, list(measures), "measure", "size")
     )
     deviations = materialize(_with_deviation(sizes))
     spreads = deviations.groupBy("sector", "measure").agg(*approximate_quantiles("distance", {"usual": 0.5}))
-    score = F.col("distance") / F.greatest(F.col("usual") * _MAD_TO_STDDEV, F.lit(_LEAST_SPREAD))
+    # Near break-even a profit shrinks by any factor, so only its jumps are evidence.
+    distance = F.when((F.col("measure") != "operating_profit") | (F.col("deviation") > 0), F.col("distance"))
+    score = distance / F.greatest(F.col("usual") * _MAD_TO_STDDEV, F.lit(_LEAST_SPREAD))
     finding = F.when(score.isNotNull(), F.struct(score.alias("score"), "measure", "deviation"))
+    is_slip, faults = (F.col("furthest") >= _UNIT_SLIP_DECADES).eqNullSafe(True), F.size("faults")
     return (
         salted_lookup(deviations, spreads, ["sector", "measure"], salt_by="disclosure_number")
         .groupBy(*filing)
-        .agg(F.max(finding).alias("worst"), F.max("distance").alias("furthest"))
+        .agg(F.max(finding).alias("worst"), F.max(distance).alias("furthest"))
         .select(
-            *filing,
-            F.coalesce("worst.score", F.lit(0.0)).alias("anomaly_score"),
+            *filing[:-1],
+            (F.zeroifnull("worst.score") + faults * _UNIT_SLIP_DECADES / _LEAST_SPREAD).alias("anomaly_score"),
+            F.array_join("faults", ",").alias("faults"),
             F.col("worst.measure").alias("suspect_measure"),
             F.pow(10.0, "worst.deviation").alias("times_expected"),
-            (F.col("furthest") >= _UNIT_SLIP_DECADES).eqNullSafe(True).alias("looks_like_unit_slip"),
+            is_slip.alias("looks_like_unit_slip"),
+            (is_slip | (faults > 0)).alias("suspect"),
         )
     )
 

@@ -1,47 +1,65 @@
 """Peer groups of companies with similar profitability, solvency and efficiency."""
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.execution import materialize
-from growthsieve.models.linear import with_feature_vector
 from growthsieve.operators.filings import newest_annual_filings
 from growthsieve.operators.ordering import with_percentiles
 from growthsieve.operators.ratios import with_ratios
 
 FEATURES = ("roa_pct", "operating_margin_pct", "equity_ratio_pct", "asset_turnover")
-# Points are pooled in a grid with this many steps per feature, so at most 32**4 cells are iterated over.
-_GRID_STEPS = 32
-# Fixed rather than taken from the cluster, because seeded sampling depends on the partitioning.
-_CELL_PARTITIONS = 4
+# The fit ends when a pass takes less than this share off every start's squared distance.
+_TOLERANCE = 1e-3
+# Unlike sums of doubles, sums of decimals do not depend on the order of the rows.
+_EXACT = "decimal(18, 12)"
 
 
-def fundamental_peer_groups(statements: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:
+def fundamental_peer_groups(statements: DataFrame, groups: int = 6, starts: int = 4, seed: int = 0) -> DataFrame:
     """The :data:`FEATURES` of each company's newest annual filing, and its ``cluster_id``.
 
-    Ratios have extreme tails, so k-means works on their percentiles. It is fitted on weighted grid cells in
-    a fixed order: the companies are passed over once, and neither row order nor cluster size changes the
-    groups. Groups are numbered by rising return on assets.
+    Ratios have extreme tails, so k-means works on their percentiles. It is fitted on all distinct points, each
+    weighted by its companies, from several ``starts`` chosen by hash. So neither row order nor cluster size changes
+    the groups. They are numbered by rising return on assets.
     """
     ratios = materialize(with_ratios(newest_annual_filings(statements)).select("code", *FEATURES).dropna())
-    points = materialize(with_percentiles(ratios, "code", FEATURES))
-    if points.isEmpty():
+    point = F.array(*[f"{name}_percentile" for name in FEATURES]).alias("point")
+    companies = materialize(with_percentiles(ratios, "code", FEATURES).select("code", *FEATURES, point))
+    points = materialize(companies.groupBy("point").agg(F.count("*").alias("weight")))
+    drawn = [row.point for row in points.orderBy(F.xxhash64("point", F.lit(seed)), "point").take(groups * starts)]
+    if not drawn:
         return ratios.withColumn("cluster_id", F.lit(0))
-    axes = [F.col(f"{name}_percentile") for name in FEATURES]
-    distances = [
-        sum((axis - value) ** 2 for axis, value in zip(axes, centre))
-        for centre in _fit_centres(points, axes, groups, seed)
-    ]
-    nearest = (F.array_position("distances", F.array_min("distances")) - 1).cast("int").alias("cluster_id")
-    return points.withColumn("distances", F.array(*distances)).select("code", *FEATURES, nearest)
-
-
-def _fit_centres(points: DataFrame, axes: list[Column], groups: int, seed: int) -> list[list[float]]:
-    midpoints = [(F.floor(axis * _GRID_STEPS) + 0.5) / _GRID_STEPS for axis in axes]
-    cells = points.groupBy(*midpoints).count().toDF(*FEATURES, "companies")
-    cells = materialize(cells.repartition(_CELL_PARTITIONS, *FEATURES).sortWithinPartitions(*FEATURES))
-    # Unlike the block solver, the row solver copes with fewer distinct points than groups.
-    learner = KMeans(k=groups, seed=seed, weightCol="companies", tol=0.25 / _GRID_STEPS, solver="row")
-    model = learner.fit(with_feature_vector(cells, FEATURES))
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    centres = _fit_centres(points, np.resize(drawn, (starts, groups, len(FEATURES))))
+    nearest = _nearest(_literal(np.unique(centres, axis=0)))
+    return companies.select("code", *FEATURES, nearest["centre"].alias("cluster_id"))
+
+
+def _fit_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iteration for all starts in the same passes; gives the centres of the start that ends best."""
+    weight = F.col("weight").cast("decimal(12, 0)")
+    terms = [F.col("nearest.distance"), *(F.col("point")[axis] for axis in range(len(FEATURES)))]
+    totals = [F.sum(term).cast("double") for term in (weight, *(term.cast(_EXACT) * weight for term in terms))]
+    before = np.full(len(centres), np.inf)
+    while True:
+        nearest = F.posexplode(F.transform(_literal(centres), _nearest)).alias("start", "nearest")
+        sums = points.select("*", nearest).groupBy("start", "nearest.centre").agg(*totals)
+        distances = np.zeros(len(centres))
+        for start, centre, members, distance, *coordinates in sorted(sums.collect()):
+            centres[start, centre] = np.divide(coordinates, members)
+            distances[start] += distance
+        if np.all(distances >= (1 - _TOLERANCE) * before):
+            return centres[distances.argmin()]
+        before = distances
+
+
+def _nearest(centres: Column) -> Column:
+    def measured(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda own, other: (own - other) ** 2)
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("distance"), number.alias("centre"))
+
+    return F.array_min(F.transform(centres, measured))
+
+
+def _literal(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(str(values.tolist())), "array<" * values.ndim + "double" + ">" * values.ndim)

@@ -14,8 +14,6 @@ from growthsieve.operators.growth import metric_panel
 
 # Sales this many quarters back, each as a log ratio to the same quarter of the year before.
 FEATURES = {f"back_{lag}": lag for lag in (1, 2, 3, 5)}
-# With fewer cases than this to learn from, the seasonal rule is used as it is.
-_MIN_CASES = 30
 # The log error at which a training case counts half, and the largest log change that is forecast.
 _TYPICAL_ERROR, _LARGEST_CHANGE = 0.1, 10.0
 _RIDGE_PENALTY = 1e-4
@@ -43,6 +41,7 @@ def forecast_sales(statements: DataFrame, cutoff: date) -> DataFrame:
     The starting point is the seasonal rule: the same quarter a year ago, grown as the previous quarter grew
     over its year. A linear regression learns the correction to that rule. Unit slips and missing quarters
     would dominate least squares, so cases are weighted down by how wild their error and features are.
+    It learns from however many cases there are; only without any is the rule left uncorrected.
     """
     cases = materialize(forecast_cases(statements))
     is_past = F.col("period_end") < F.lit(cutoff)
@@ -52,7 +51,7 @@ def forecast_sales(statements: DataFrame, cutoff: date) -> DataFrame:
     training = cases.where(is_past).withColumns(
         {"error": error, "weight": 1 / (1 + (error / _TYPICAL_ERROR) ** 2) / leverage**2}
     )
-    if training.count() >= _MIN_CASES:
+    if not training.isEmpty():
         learner = LinearRegression(labelCol="error", weightCol="weight", regParam=_RIDGE_PENALTY, solver="normal")
         change += linear_score(learner.fit(with_feature_vector(training, FEATURES)), FEATURES)
     forecast = F.col("naive_sales") * F.exp(clamp(change, -_LARGEST_CHANGE, _LARGEST_CHANGE))

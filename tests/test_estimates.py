@@ -159,24 +159,54 @@ def test_models_fall_back_to_plain_rules_without_history_to_learn_from(spark):
     assert_rows(forecast_sales(sales, date(2015, 1, 1)).drop("period_end"), [("A", 70.0, 30.0, 60.0)])
 
 
-def test_unit_slips_get_the_highest_anomaly_scores(spark):
+@pytest.mark.parametrize("companies", [1, 2])
+def test_the_forecast_learns_from_as_little_as_one_case(spark, companies):
+    rows = [row for n in range(companies) for row in quarters(str(n), "net_sales", [10, 20, 30, 40, 10, 21 + n / 100])]
+    later = quarters("later", "net_sales", [10, 20, 30, 40, 10, 20], first_quarter=5)
+    forecast = forecast_sales(table(spark, "fin_statements", rows + later), date(2017, 1, 1))
+    assert forecast.first().predicted_sales == pytest.approx(11, abs=0.01)
+
+
+def steady_filings() -> list[dict]:
     noise, rows = np.random.default_rng(1), []
     for code in "ABCDEFGH":
         for index in range(16):
             size, quarter = 1e9 * 1.08**index * noise.lognormal(0, 0.05), index % 4 + 1
             figures = {"net_sales": size * quarter, "total_assets": size * 5, "equity": size * 2, "eps": size / 1e7}
-            rows.append(filing(code, 2020 + index // 4, quarter, profit=size / 10, operating_profit=1, **figures))
-    slips = {5: ("net_sales", 1000), 31: ("total_assets", 0.001), 48: ("equity", 1000)}
-    for index, (name, factor) in slips.items():
+            figures |= {"profit": size / 10, "operating_profit": size * quarter / 8}
+            rows.append(filing(code, 2020 + index // 4, quarter, **figures))
+    return rows
+
+
+def ranked_with_errors(spark, errors: dict[int, tuple[str, float]]) -> tuple[list, list]:
+    """The scores of the filings whose amounts were multiplied as given, and of the others, highest first."""
+    rows = steady_filings()
+    for index, (name, factor) in errors.items():
         rows[index][name] = str(float(rows[index][name]) * factor)
     companies = table(spark, "companies", [{"code": code, "sector": "機械"} for code in "ABCD"])
-    scores = score_filings(table(spark, "fin_statements", [*rows, filing("new", 2024)]), companies)
-    ranked = scores.orderBy(F.desc("anomaly_score")).collect()
-    flagged = {row.disclosure_number: row.suspect_measure for row in ranked if row.looks_like_unit_slip}
-    assert flagged == {rows[index]["disclosure_number"]: name for index, (name, _) in slips.items()}
-    assert all(row.looks_like_unit_slip for row in ranked[:3])
-    assert ranked[2].anomaly_score > 10 * ranked[3].anomaly_score
-    assert (len(ranked), ranked[-1].code, ranked[-1].anomaly_score, ranked[-1].unreadable_amounts) == (129, "new", 0, 6)
+    scores = {
+        row.disclosure_number: row for row in score_filings(table(spark, "fin_statements", rows), companies).collect()
+    }
+    planted = [scores.pop(rows[index]["disclosure_number"]) for index in errors]
+    assert len(scores) == len(rows) - len(errors) and not any(row.suspect for row in scores.values())
+    return planted, sorted(scores.values(), key=lambda row: -row.anomaly_score)
+
+
+def test_unit_slips_get_the_highest_anomaly_scores(spark):
+    slips = {5: ("net_sales", 1000), 31: ("total_assets", 0.001), 48: ("equity", 1000), 70: ("operating_profit", 1000)}
+    planted, clean = ranked_with_errors(spark, slips)
+    assert [
+        (row.suspect_measure, row.looks_like_unit_slip) for row in planted
+    ] == [(n, True) for n, _ in slips.values()]
+    assert min(row.anomaly_score for row in planted) > 10 * clean[0].anomaly_score
+
+
+def test_zeros_impossible_signs_and_unreadable_amounts_outrank_every_clean_filing(spark):
+    errors = {3: ("equity", 0), 20: ("eps", 0), 40: ("net_sales", 0), 60: ("total_assets", -1), 90: ("profit", np.nan)}
+    planted, clean = ranked_with_errors(spark, errors)
+    faults = ["zero_equity", "zero_eps", "zero_net_sales", "negative_total_assets", "unreadable_profit"]
+    assert [(row.faults, row.suspect) for row in planted] == [(fault, True) for fault in faults]
+    assert min(row.anomaly_score for row in planted) > 10 * clean[0].anomaly_score
 
 
 def test_every_screened_filing_gets_one_finite_anomaly_score(spark, any_market):
