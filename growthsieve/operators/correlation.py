@@ -11,7 +11,7 @@ from growthsieve.operators.components import connected_components
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.operators.tiles import BLOCK_SIZE, compare_within_groups
 
-_PAIRS = "code_a string, code_b string, common_days bigint, correlation double"
+_PAIRS = "code_a string, code_b string, lists bigint, common_days bigint, correlation double"
 # A variance below this share of its sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
 
@@ -43,16 +43,17 @@ def list_correlations(
             {
                 "code_a": pc.min_element_wise(*codes),
                 "code_b": pc.max_element_wise(*codes),
+                "lists": left["lists"].take(i),
                 "common_days": days[i, j].astype("int64"),
                 "correlation": correlation[i, j],
             }
         )
 
     return (
-        compare_within_groups(entries, histories, correlate, _PAIRS, block_size)
+        compare_within_groups(materialize(_distinct_lists(entries)), histories, correlate, _PAIRS, block_size)
         .groupBy("code_a", "code_b")
         .agg(
-            F.count("*").alias("shared_lists"),
+            F.sum("lists").alias("shared_lists"),
             F.min("common_days").alias("common_days"),
             F.min("correlation").alias("correlation"),
         )
@@ -73,6 +74,14 @@ def comoving_groups(entries: DataFrame, returns: DataFrame, threshold: float = 0
     return salted_lookup(members, sizes, ["group_code"], salt_by="code").join(degrees, "code")
 
 
+def _distinct_lists(entries: DataFrame) -> DataFrame:
+    """The entries of one list for each set of codes, with the number of ``lists`` that hold just that set."""
+    checksums = [F.sum(F.xxhash64("code", F.lit(seed)).cast("decimal(20, 0)")) for seed in range(2)]
+    contents = entries.groupBy("list_name").agg(F.array(*checksums).alias("content"))
+    chosen = contents.groupBy("content").agg(F.min("list_name").alias("list_name"), F.count("*").alias("lists"))
+    return entries.join(chosen.drop("content"), "list_name")
+
+
 def _return_matrix(histories: pa.ChunkedArray) -> np.ndarray:
     """One row per history and one column per day that any of them has; NaN where there is no return."""
     points = pc.list_flatten(histories)

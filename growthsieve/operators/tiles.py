@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.execution import spread_by
+from growthsieve.execution import materialize, spread_by
 from growthsieve.operators.skew import salted_lookup
 
 BLOCK_SIZE = 512
@@ -34,7 +34,7 @@ def compare_within_groups(
     """
     group = [name for name in members.columns if name != "code"]
     sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    places = (
+    places = materialize(
         salted_lookup(members, sizes, group, salt_by="code", rows_per_slice=_ROWS_PER_SLICE)
         .withColumn("block", F.pmod(F.hash("code"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

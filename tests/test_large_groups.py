@@ -126,15 +126,23 @@ def test_hashing_finds_most_true_peers_and_reports_true_correlations(spark):
     matrix = np.repeat(generator.normal(size=(150, 120)), 8, axis=0) + generator.normal(0, 0.6, (1200, 120))
     exact = np.corrcoef(matrix) - 2 * np.eye(1200)
     wanted = {(i, j) for i in range(1200) for j in np.argsort(-exact[i])[:5] if exact[i, j] >= 0.7}
-    assert peers.hash_layout(1200, 0.7, 0.95, bucket_size=32)[1] == 6
-    found = rows_of(peers.nearest_peers(as_vectors(spark, matrix), 120, bucket_size=32))
+    assert [planes for _, planes in peers.hash_layout(1200, 0.7, 0.95, bucket_size=32, task_size=300)] == [2, 4]
+    found = rows_of(peers.nearest_peers(as_vectors(spark, matrix), 120, bucket_size=32, task_size=300))
     assert_rows(found, [(a, b, float(exact[int(a), int(b)])) for a, b, _ in found])
     assert min(correlation for *_, correlation in found) >= 0.7
     assert pd.Series([code for code, *_ in found]).value_counts().max() == 5
     assert len(wanted & {(int(a), int(b)) for a, b, _ in found}) >= 0.93 * len(wanted)
 
 
+def test_both_hashing_stages_run_at_every_size_and_vectors_move_few_times():
+    layouts = [peers.hash_layout(codes, 0.7, 0.95, 256, 1 << 16) for codes in (3, 140_000, 14_000_000)]
+    assert all(planes >= 1 for layout in layouts for _, planes in layout)
+    assert [coarse_tables for (coarse_tables, _), _ in layouts] == [3, 5, 37]
+
+
 def test_copies_of_one_series_get_the_smallest_other_copies_as_peers(spark):
     copies = np.tile(np.random.default_rng(6).normal(size=20), (300, 1))
-    found = rows_of(peers.nearest_peers(as_vectors(spark, copies), 20, bucket_size=16), "code", "peer_code")
+    found = rows_of(
+        peers.nearest_peers(as_vectors(spark, copies), 20, bucket_size=16, task_size=2), "code", "peer_code"
+    )
     assert found == [(f"{i:04}", f"{j:04}") for i in range(300) for j in [j for j in range(6) if j != i][:5]]
