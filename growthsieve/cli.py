@@ -136,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "a new folder for the result"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "table": {"choices": RESTORABLE},
-        "csv": {"help": "a CSV file, or a folder of files with the same header"},
+        "csv": {"nargs": "+", "help": "CSV files, or folders of them, with the same header"},
     }
     store, feeds = ["--store", "--base"], ["--tables", "--mode", "--from-feed"]
     commands = {

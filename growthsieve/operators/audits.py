@@ -2,17 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthsieve.execution import broadcast_if_small, materialize
-from growthsieve.operators.filings import PERIOD_TYPES, QUARTERLY, filing_versions
+from growthsieve.operators.filings import PERIOD_TYPES, QUARTERLY, disclosed_by, filing_versions, in_series
 from growthsieve.operators.keyed import side_by_side
 from growthsieve.operators.ordering import with_predecessor
 from growthsieve.operators.quotes import current_quotes, dated_feed, has_quote_key, last_quote_dates
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.operators.trading_days import with_business_day_flag
-from growthsieve.schemas import AMOUNTS, COMPANY_FIELDS, QUOTE_KEY, QUOTE_VALUES
+from growthsieve.schemas import AMOUNTS, COMPANY_FIELDS, EXTRA_FIELDS, QUOTE_KEY, QUOTE_VALUES
 
 
 def quote_quality(daily_quotes: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -136,18 +136,38 @@ def sequence_breaks(quarterly_filings: DataFrame) -> DataFrame:
     )
 
 
-def overdue_results(screened: DataFrame, companies: DataFrame, run_date: date, deadline_days: int = 45) -> DataFrame:
-    """The listed companies whose next quarter ended more than ``deadline_days`` ago without a filing.
+def overdue_results(statements: DataFrame, companies: DataFrame, run_date: date, deadline_days: int = 45) -> DataFrame:
+    """The listed companies for which the screens have no current figures on ``run_date``, with the ``reason``.
 
-    The screens take a company's newest filings however old they are, so these verdicts deserve doubt.
+    Results are due ``deadline_days`` after the quarter that follows the newest statement of any accounting standard.
+    A company is ``overdue`` after that day and ``never_filed`` without any statement. One that is up to date has
+    ``changed_standard`` if the series that the screens read, which ends at ``screened_period_end``, is not.
     """
-    due = F.date_add(F.last_day(F.add_months("quarter_date", 3)), deadline_days)
+
+    def due_after(period_end: str) -> Column:
+        return F.date_add(F.last_day(F.add_months(period_end, 3)), deadline_days)
+
+    newest = (
+        disclosed_by(statements, run_date)
+        .where(F.col("document_type").contains("FinancialStatements"))
+        .groupBy("code")
+        .agg(
+            F.max("period_end").alias("latest_period_end"),
+            F.max(F.when(in_series(QUARTERLY), F.col("period_end"))).alias("screened_period_end"),
+        )
+    )
+    due = due_after("latest_period_end")
+    reason = (
+        F.when(due.isNull(), "never_filed")
+        .when(due < run_date, "overdue")
+        .when(due_after("screened_period_end") < run_date, "changed_standard")
+    )
+    days_overdue = F.when(due < run_date, F.datediff(F.lit(run_date), due))
     return (
-        screened.withColumns({"due_date": due, "days_overdue": F.datediff(F.lit(run_date), due)})
-        .where(F.col("days_overdue") > 0)
-        .join(companies, "code")
-        .withColumnRenamed("quarter_date", "latest_period_end")
-        .select("code", "company_name", "category", "latest_period_end", "due_date", "days_overdue")
+        companies.select("code", "company_name")
+        .join(newest, "code", "left")
+        .withColumns({"reason": reason, "due_date": due, "days_overdue": days_overdue})
+        .where(F.col("reason").isNotNull())
     )
 
 
@@ -165,3 +185,13 @@ def master_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("code", change.alias("change_type"), *values)
     )
+
+
+def extra_field_rows(stored: DataFrame, table_name: str) -> DataFrame:
+    """One row per record of a stored table and entry of its ``extra_fields``, with whatever keys the table has."""
+    keys = {"file_id": "bigint", "code": "string", "quote_date": "date", "disclosure_number": "bigint"}
+    return stored.select(
+        F.lit(table_name).alias("table_name"),
+        *[name if name in stored.columns else F.lit(None).cast(kind).alias(name) for name, kind in keys.items()],
+        F.explode(EXTRA_FIELDS).alias("field_name", "field_value"),
+    )

@@ -55,6 +55,11 @@ def render_digests(pairs: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def without_time(message: str) -> Column:
+    """A message less its time stamp, which is all that differs when a run is repeated."""
+    return F.regexp_replace(message, FOOT % r"[0-9: -]*\z", "")
+
+
 def _sorted_entries(kind: str, entry: Column) -> Column:
     return F.sort_array(F.collect_list(F.when(F.col("change_type") == kind, entry)))
 

@@ -189,7 +189,7 @@ def year_on_year(quarterly_filings: DataFrame) -> DataFrame:
     """Single-quarter earnings and sales against the same quarter a year earlier.
 
     The base is the filing four places back, if its period ended exactly twelve months earlier. Growth
-    from a base of zero or less has no meaning and is null.
+    from a base of zero or less has no meaning and is null. ``eps_step`` is the gain in earnings over the base.
     """
     panel = metric_panel(quarterly_filings, GrowthRules(quarter_lag=4, single_quarter_eps=True))
     history = Window.partitionBy("code", "series").orderBy(F.desc("period_end"))
@@ -206,6 +206,8 @@ def year_on_year(quarterly_filings: DataFrame) -> DataFrame:
         F.col("netsales").alias("quarter_sales"),
         growth("eps").alias("eps_yoy"),
         growth("netsales").alias("sales_yoy"),
+        F.when(a_year_apart, F.col("eps_growth_value")).alias("eps_step"),
+        "recency",
     )
 
 

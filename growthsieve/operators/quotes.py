@@ -18,6 +18,11 @@ def current_quotes(daily_quotes: DataFrame) -> DataFrame:
     return latest_per_key(daily_quotes, QUOTE_KEY, "load_seq").select(*QUOTE_KEY, *QUOTE_VALUES)
 
 
+def with_month(quotes: DataFrame) -> DataFrame:
+    """Add ``quote_month``, the partition of the quote table that a row belongs to."""
+    return quotes.withColumn("quote_month", F.trunc("quote_date", "month"))
+
+
 def priced(quotes: DataFrame) -> DataFrame:
     """The current quotes that have a usable price, which is an adjusted close above zero."""
     return quotes.where(F.col("adj_close") > 0)
@@ -62,10 +67,10 @@ def feed_quotes(feed: DataFrame, per_delivery: bool = False) -> DataFrame:
     return newest.select(*QUOTE_KEY, "delivery_date", *QUOTE_VALUES)
 
 
-def past_last_stored_day(incoming: DataFrame, stored: DataFrame, include_new_codes: bool = False) -> DataFrame:
-    """The incoming quotes dated after their own code's last stored day."""
+def past_marks(incoming: DataFrame, marks: DataFrame, include_new_codes: bool = False, by: str = "code") -> DataFrame:
+    """The incoming quotes dated after the :func:`last_quote_dates` of the code in their column ``by``."""
     last = F.col("last_quote_date")
-    marked = incoming.join(last_quote_dates(stored), "code", "left" if include_new_codes else "inner")
+    marked = incoming.join(marks.withColumnRenamed("code", by), by, "left" if include_new_codes else "inner")
     return marked.where(last.isNull() | (F.col("quote_date") > last)).drop("last_quote_date")
 
 

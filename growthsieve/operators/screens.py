@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from growthsieve.functions.arithmetic import is_finite, max_skipping_nan
 from growthsieve.operators.filings import ANNUAL, QUARTERLY, current_filings
-from growthsieve.operators.growth import SCREENED_HISTORIES, GrowthRules, metric_panel
+from growthsieve.operators.growth import SCREENED_HISTORIES, GrowthRules, metric_panel, year_on_year
 
 # The category labels of published reports: all conditions, earnings conditions only, other.
 ALL_CONDITIONS, EPS_ONLY, OTHER = "全条件", "EPS条件のみ", "その他"
@@ -83,7 +83,8 @@ def company_profiles(
     recency, step = F.col("recency"), F.col("eps_growth_value")
     # The oldest step of the look-back only has to exist; each later one has to beat the one before.
     steps_up = F.when(recency == rules.lookback, step.isNotNull()).otherwise(step > F.lead(step).over(history))
-    recent = panel.withColumn("steps_up", steps_up).where(recency <= rules.lookback)
+    rise = F.when(recency < rules.lookback, step - F.lead(step).over(history))
+    recent = panel.withColumns({"steps_up": steps_up, "rise": rise}).where(recency <= rules.lookback)
 
     rows_of = {series: F.col("series") == series for series in (ANNUAL, QUARTERLY)}
     newest_of = {series: rows & (recency == 1) for series, rows in rows_of.items()}
@@ -102,6 +103,7 @@ def company_profiles(
         profile[f"{series}_periods"] = F.count_if(rows).cast("int")
         profile[f"{series}_eps_min"] = F.min(F.when(rows, F.col("eps")))
     profile["quarter_eps_accelerates"] = F.count_if(rows_of[QUARTERLY] & F.col("steps_up")) == rules.lookback
+    profile["quarter_eps_rise_min"] = F.min(F.when(rows_of[QUARTERLY], F.col("rise")))
     return recent.groupBy(*keys).agg(*[value.alias(name) for name, value in profile.items()])
 
 
@@ -149,7 +151,10 @@ def with_verdicts(profiles: DataFrame, criteria: Criteria = Criteria()) -> DataF
     No flag is null.
     """
     annual, quarterly = passes_annual_eps(criteria), passes_quarterly_eps(criteria)
-    sales, roe = passes_sales(criteria), passes_roe(criteria)
+    return _with_flags(profiles, annual, quarterly, passes_sales(criteria), passes_roe(criteria))
+
+
+def _with_flags(profiles: DataFrame, annual: Column, quarterly: Column, sales: Column, roe: Column) -> DataFrame:
     eps_cohort = annual & quarterly
     all_conditions = eps_cohort & sales & roe
     return profiles.withColumns(
@@ -230,24 +235,73 @@ def sound_passes(screened: DataFrame) -> DataFrame:
     )
 
 
-def near_misses(screened: DataFrame, companies: DataFrame) -> DataFrame:
-    """The listed companies that fail exactly one screen, with the growth or return that this screen tests."""
-    tested = {
-        "annual_eps": "annual_eps_growth_min",
-        "quarterly_eps": "quarter_eps_growth_min",
-        "sales": "quarter_sales_growth",
-        "roe": "roe",
-    }
-    failures = [
-        F.when(~F.col(f"{screen}_pass"), F.struct(F.lit(screen).alias("failed_screen"), F.col(figure).alias("figure")))
-        for screen, figure in tested.items()
-    ]
+def near_misses(
+    screened: DataFrame, companies: DataFrame, criteria: Criteria = Criteria(), reach: float = 0.25
+) -> DataFrame:
+    """The listed companies that a single figure, short by less than ``reach``, keeps from meeting all conditions.
+
+    ``failed_condition`` names it, and ``shortfall`` is its ``threshold`` less the ``figure``. All are fractions: the
+    acceleration is the least rise from one step in earnings to the next, over the latest earnings. Of the two routes
+    through the sales screen the nearer counts. A loss, or too short a history, is never a near miss.
+    """
+
+    def condition(name: str, figure: Column, threshold: float) -> Column:
+        fields = {"shortfall": threshold - figure, "failed_condition": name, "figure": figure, "threshold": threshold}
+        return F.struct(*[F.lit(value).alias(field) for field, value in fields.items()])
+
+    def unless_above(name: str, figure: Column, threshold: float) -> Column:
+        return F.when(~(figure > threshold).eqNullSafe(True), condition(name, figure, threshold))
+
+    sales_routes = (
+        condition("steady_sales_growth", F.col("quarter_sales_growth_min"), criteria.steady_sales_growth),
+        condition("latest_sales_growth", F.col("quarter_sales_growth"), criteria.latest_sales_growth),
+    )
+    failures = F.array(
+        unless_above("annual_eps_growth", F.col("annual_eps_growth_min"), criteria.annual_eps_growth),
+        unless_above("quarterly_eps_growth", F.col("quarter_eps_growth_min"), criteria.quarterly_eps_growth),
+        unless_above("quarterly_eps_acceleration", F.try_divide("quarter_eps_rise_min", "quarter_eps"), 0.0),
+        F.when(~passes_sales(criteria), F.least(*sales_routes)),
+        unless_above("roe", F.col("roe"), criteria.roe),
+    )
+    eligible = _above("annual_eps_min", 0) & _above("quarter_eps_min", 0)
+    eligible &= F.col("annual_eps_growth_count") >= criteria.min_annual_periods
+    eligible &= F.col("quarter_eps_growth_count") == criteria.rules.lookback
+    if criteria.require_positive_equity:
+        eligible &= _above("equity", 0)
     return (
-        screened.withColumn("failures", F.array_compact(F.array(*failures)))
-        .where(F.size("failures") == 1)
+        screened.withColumn("failures", F.array_compact(failures))
+        .where(eligible & (F.size("failures") == 1))
         .join(companies, "code")
         .select("code", "company_name", "sector", F.inline("failures"))
+        .where(F.col("shortfall") < reach)
+    )
+
+
+def year_on_year_verdicts(statements: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """The four screens with each single quarter compared with the same quarter a year earlier.
+
+    That removes seasonal and year-to-date effects. Quarterly earnings need a positive base in every quarter of the
+    look-back, and their gains over those bases must rise. The annual screens are the usual ones.
+    """
+    lookback, recency, step = criteria.rules.lookback, F.col("recency"), F.col("eps_step")
+    history = Window.partitionBy("code").orderBy(F.desc("period_end"))
+    grew = _above("quarter_eps", 0) & _above("eps_yoy", criteria.quarterly_eps_growth)
+    quarters = (
+        year_on_year(current_filings(statements, QUARTERLY))
+        .withColumn("holds_up", grew & ((recency == lookback) | (step > F.lead(step).over(history))))
+        .where(recency <= lookback)
+        .groupBy("code")
+        .agg(
+            F.max("period_end").alias("latest_period_end"),
+            *[F.min_by(name, recency).alias(name) for name in ("eps_yoy", "sales_yoy")],
+            (F.count_if("holds_up") == lookback).alias("quarterly_eps_pass"),
+            F.min("sales_yoy").alias("sales_yoy_min"),
+        )
     )
+    sales = _above("sales_yoy_min", criteria.steady_sales_growth) | _above("sales_yoy", criteria.latest_sales_growth)
+    both = quarters.join(profile_companies(statements, criteria.rules, ANNUAL), "code", "left")
+    judged = _with_flags(both, passes_annual_eps(criteria), F.col("quarterly_eps_pass"), sales, passes_roe(criteria))
+    return judged.select("code", "latest_period_end", "eps_yoy", "sales_yoy", *SCREEN_FLAGS, "category")
 
 
 def funnel(screened: DataFrame, companies: DataFrame) -> DataFrame:

@@ -94,12 +94,12 @@ def activity_calendar(quotes: DataFrame, statements: DataFrame, holidays: DataFr
 def freshness(quotes: DataFrame, companies: DataFrame, holidays: DataFrame, run_date: date) -> DataFrame:
     """How many business days each quoted or listed code lags behind on ``run_date``."""
     target, last = F.lit(latest_business_day(holidays, run_date)), F.col("last_quote_date")
-    marks = last_quote_dates(quotes)
+    marks = materialize(last_quote_dates(quotes))
     # Many codes stop on the same day, so the days are counted once per distinct date.
     stale = marks.select(last).where(last < target).distinct()
     days_since = stale.withColumn("day", F.explode(F.sequence(F.date_add(last, 1), target)))
     lags = on_business_days(days_since, "day", holidays).groupBy(last).agg(F.count("*").alias("lag"))
-    newest = quotes.agg(F.max("quote_date")).scalar()
+    newest = marks.agg(F.max(last)).scalar()
     return (
         marks.join(F.broadcast(lags), "last_quote_date", "left")
         .join(companies.select("code"), "code", "full")

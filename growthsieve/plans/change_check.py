@@ -3,6 +3,7 @@
 Delivering the messages is left to whatever reads the outbox.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.execution import materialize, spread_by
-from growthsieve.operators.digests import render_digests
+from growthsieve.operators.digests import render_digests, without_time
 from growthsieve.operators.snapshots import Previous, membership_changes, published_runs, run_pairs
 from growthsieve.store import Store
 
@@ -30,10 +31,25 @@ def check_changes(store: Store, target_date: date, previous: Previous = "calenda
     changes = changes_of_pairs(pair, store.reports.read())
     if pair.isEmpty():
         return ChangeCheck(changes, f"the run of {target_date}, or the run before it, is missing")
-    store.outbox.replace_dates(render_digests(pair, changes), [target_date])
+    queue_notices(store, render_digests(pair, changes), [target_date])
     return ChangeCheck(changes)
 
 
+def queue_notices(store: Store, notices: DataFrame, dates: Sequence[date] | None = None) -> None:
+    """Make ``notices`` the outbox's messages for these ``dates``, by default for all.
+
+    Only the dates whose news has changed are written, so a rerun leaves no second copy of a message on disk, even
+    though its run finished at another time.
+    """
+    notices, queued = materialize(spread_by(notices, "snapshot_date")), store.outbox.read()
+    if dates is not None:
+        queued = queued.where(F.col("snapshot_date").isin(dates))
+    copies = notices.unionByName(queued).groupBy("snapshot_date", "added", "removed", without_time("message")).count()
+    changed = sorted({row.snapshot_date for row in copies.where(F.col("count") == 1).select("snapshot_date").collect()})
+    if changed:
+        store.outbox.replace_dates(notices.where(F.col("snapshot_date").isin(changed)), changed)
+
+
 def changes_of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The materialized changes of some pairs of runs, reading only their folders, two names per date."""
     folders = {name for pair in pairs.select("folder_name", "previous_folder").collect() for name in pair}
@@ -44,5 +60,5 @@ def rebuild_outbox(store: Store, previous: Previous = "calendar") -> DataFrame:
     """Render the notices of the whole report history into the outbox, and return it."""
     pairs = materialize(run_pairs(published_runs(store.runs.read()), previous))
     changes = materialize(membership_changes(pairs, store.reports.read()))
-    store.outbox.replace(spread_by(render_digests(pairs, changes), "snapshot_date"))
+    queue_notices(store, render_digests(pairs, changes))
     return store.outbox.read()

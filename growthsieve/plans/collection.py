@@ -1,6 +1,6 @@
 """Data collection: loading the company master, quotes and statements from landed responses."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from growthsieve.execution import materialize, run_together
 from growthsieve.operators.keyed import INSERTED, merge_rows
+from growthsieve.operators.quotes import with_month
 from growthsieve.plans import quote_refresh
 from growthsieve.plans.quarantine import sift_calls
+from growthsieve.plans.table_exports import export_companies, export_quotes, export_statements
 from growthsieve.schemas import COMPANY_FIELDS, QUOTE_FIELDS, STATEMENT_FIELDS
-from growthsieve.sinks.csv_export import write_csv
 from growthsieve.sinks.tables import Table, has_rows
 from growthsieve.sources import responses as landed
 from growthsieve.sources.tables import read_checked_table
-from growthsieve.store import Store
+from growthsieve.store import AS_FETCHED, Store
 
 MODES = ("bulk-stock", "incremental-stock", "bulk-finance", "all")
 BULK_STOCK, INCREMENTAL_STOCK, BULK_FINANCE, ALL = MODES
@@ -51,6 +52,7 @@ def collect(store: Store, feeds: Feeds, mode: str = ALL, run_date: date | None =
 
     ``bulk-stock`` reloads the master and the quotes, ``bulk-finance`` the statements, and ``all`` both.
     ``incremental-stock`` adds only the new days to the stored quotes, and needs the ``run_date``.
+    Every mode leaves a CSV export of the tables that it loads.
     """
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}; choose one of {', '.join(MODES)}")
@@ -72,15 +74,17 @@ def _collect_new_days(store: Store, feeds: Feeds, run_date: date | None) -> None
         quote_refresh.refresh_from_responses(store, feeds.responses, feeds.holidays, run_date)
     else:
         raise ValueError(f"mode {INCREMENTAL_STOCK} needs a quote feed or responses")
+    export_quotes(store)
 
 
 def refresh_companies(store: Store, responses: DataFrame) -> DataFrame:
     """Replace the master with the listing, unless that is empty, and return the listed companies."""
     records = materialize(landed.listing_records(sift_calls(store, responses, landed.LISTING)))
     nameless = records.where(~landed.has_code()).withColumn("reason", F.lit("no_code"))
+    companies = landed.distinct_companies(records)
     listed, _ = run_together(
         store.spark,
-        lambda: _load(store, store.companies, landed.distinct_companies(records), "companies", COMPANY_FIELDS),
+        lambda: _load(store.companies, companies, COMPANY_FIELDS, partial(export_companies, store)),
         lambda: store.quarantine("company_records").replace(nameless),
     )
     return listed
@@ -88,14 +92,14 @@ def refresh_companies(store: Store, responses: DataFrame) -> DataFrame:
 
 def load_quotes(store: Store, responses: DataFrame) -> DataFrame:
     """Refresh the master, replace the quotes with those fetched for the listed codes, and return them."""
-    listed, usable = _master_and_calls(store, responses, refresh_companies, landed.QUOTES)
-    return _replace_quotes(store, usable, listed)
+    listed, calls = _master_and_calls(store, responses, refresh_companies, landed.QUOTES)
+    return _replace_quotes(store, calls, listed)
 
 
 def load_statements(store: Store, responses: DataFrame) -> DataFrame:
     """Replace the statements with those fetched for the codes of the stored master, and return them."""
-    master, usable = _master_and_calls(store, responses, _stored_master, landed.STATEMENTS)
-    return _replace_statements(store, usable, master)
+    master, calls = _master_and_calls(store, responses, _stored_master, landed.STATEMENTS)
+    return _replace_statements(store, calls, master)
 
 
 def load_everything(store: Store, responses: DataFrame) -> None:
@@ -116,8 +120,8 @@ def merge_statements(store: Store, responses: DataFrame) -> DataFrame:
     Returns the merged table, with ``is_new`` on the numbers that were not stored before.
     """
     key, *values = STATEMENT_FIELDS
-    master, usable = _master_and_calls(store, responses, _stored_master, landed.STATEMENTS)
-    stored, fetched = store.statements.read(), materialize(landed.fetched_statements(usable, master))
+    master, calls = _master_and_calls(store, responses, _stored_master, landed.STATEMENTS)
+    stored, fetched = store.statements.read(), materialize(landed.fetched_statements(calls, master))
     merged = merge_rows(landed.distinct_disclosures(stored), landed.distinct_disclosures(fetched), [key], values)
     unidentified = fetched.unionByName(stored.select(*fetched.columns)).where(~landed.is_identified())
     unidentified = unidentified.withColumn("reason", F.lit("no_number_or_code"))
@@ -126,6 +130,7 @@ def merge_statements(store: Store, responses: DataFrame) -> DataFrame:
         lambda: store.statements.replace(merged),
         lambda: store.quarantine("statement_records").replace(unidentified),
     )
+    export_statements(store)
     return store.statements.read().select(key, *values, (F.col("merge_action") == INSERTED).alias("is_new"))
 
 
@@ -136,30 +141,28 @@ def _stored_master(store: Store, responses: DataFrame) -> DataFrame:
 
 def _master_and_calls(
     store: Store, responses: DataFrame, get_master: Callable[[Store, DataFrame], DataFrame], *endpoints: str
-) -> list[DataFrame]:
-    """The master and each endpoint's usable responses, which do not depend on one another."""
+) -> list:
+    """The master and each endpoint's sifted calls, which do not depend on one another."""
     sifts = [partial(sift_calls, store, responses, endpoint) for endpoint in endpoints]
     return run_together(store.spark, partial(get_master, store, responses), *sifts)
 
 
-def _replace_quotes(store: Store, usable: DataFrame, codes: DataFrame) -> DataFrame:
-    quotes = quote_refresh.with_month(landed.fetched_quotes(usable, codes)).hint("rebalance", "quote_month")
-    return _load(store, store.quotes, quotes, "quotes", QUOTE_FIELDS)
+def _replace_quotes(store: Store, calls: landed.SiftedCalls, codes: DataFrame) -> DataFrame:
+    quotes = with_month(landed.fetched_quotes(calls, codes).drop("requested_code"))
+    return _load(store.quotes, quotes.hint("rebalance", "quote_month"), QUOTE_FIELDS, partial(export_quotes, store))
 
 
-def _replace_statements(store: Store, usable: DataFrame, codes: DataFrame) -> DataFrame:
-    statements = landed.fetched_statements(usable, codes)
-    return _load(store, store.statements, statements, "statements", STATEMENT_FIELDS)
+def _replace_statements(store: Store, calls: landed.SiftedCalls, codes: DataFrame) -> DataFrame:
+    statements = landed.fetched_statements(calls, codes)
+    return _load(store.statements, statements, STATEMENT_FIELDS, partial(export_statements, store))
 
 
-def _load(store: Store, table: Table, rows: DataFrame, export: str, headers: Mapping[str, str]) -> DataFrame:
-    """Replace and export a table unless ``rows`` is empty, and return what was loaded as read back."""
-    if not table.replace(rows, label=quote_refresh.AS_FETCHED, accept=has_rows):
-        return rows.select(*headers).limit(0)
-    loaded = table.read().select(*headers)
-    with store.export(export).writing() as path:
-        write_csv(loaded, path, headers)
-    return loaded
+def _load(table: Table, rows: DataFrame, columns: Iterable[str], export: Callable[[], None]) -> DataFrame:
+    """Replace and export a table unless ``rows`` is empty, and return these loaded ``columns`` as read back."""
+    if not table.replace(rows, label=AS_FETCHED, accept=has_rows):
+        return rows.select(*columns).limit(0)
+    export()
+    return table.read().select(*columns)
 
 
 def stored_per_company(store: Store) -> DataFrame:

@@ -1,9 +1,9 @@
 """Exports for people: per-watchlist reports, and Windows copies of the published reports."""
 
-from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.execution import materialize, run_together, spread_in_ranges
@@ -14,80 +14,74 @@ from growthsieve.operators.reports import REPORT_HEADERS, compact_report
 from growthsieve.operators.screens import company_profiles
 from growthsieve.operators.watchlists import for_each_list, watchlist_entries
 from growthsieve.plans.screening import HISTORY_HEADERS
-from growthsieve.schemas import REPORT_MEMBER_FIELDS, columns_of_type
-from growthsieve.sinks.csv_export import (
-    SHIFT_JIS,
-    decoded_text,
-    japanese_encodings,
-    loses_characters,
-    read_csv,
-    write_csv,
-)
+from growthsieve.schemas import REPORT_MEMBER_FIELDS
+from growthsieve.sinks.csv_export import PYTHON_CODECS, SHIFT_JIS, as_read_back, japanese_encodings, write_csv_folders
+from growthsieve.sources.csv_files import BINARY_FILE, REPORT_CSV, accepted_rows, split_records
 from growthsieve.store import Store
 
 COMPACT_REPORT_FILE = "target_metrics"
-# File systems allow 255 bytes in a name, and a character takes up to four.
-_LONGEST_FOLDER_NAME = 60
+# What file systems allow in a name, and the characters that Spark spells as three bytes in a folder's name.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
-def export_watchlists(
-    store: Store,
-    watchlists: DataFrame,
-    statements: DataFrame,
-    companies: DataFrame,
-    split_histories: bool = False,
-) -> DataFrame:
+def export_watchlists(store: Store, watchlists: DataFrame, statements: DataFrame, companies: DataFrame) -> DataFrame:
     """Export every list's compact report and five histories to ``exports/watchlists``; return the reports.
 
-    Each list's report gets a subfolder of its own. A history holds all lists, ordered by list, code and
-    period end, since five more files per list would swamp the file system once there are many lists;
-    ``split_histories`` asks for them anyway. Metrics are computed once per code, however many lists follow it.
+    Each of the six outputs has a subfolder ``list=<name>`` per list, with only a header if the list has no such
+    rows. Metrics are computed once per code, however many lists follow it.
     """
     entries = materialize(watchlist_entries(watchlists))
     panel = materialize(metric_panel(current_filings(of_codes(statements, entries))))
+    filed = entries.withColumn("list", _folder_name())
     latest = compact_report(company_profiles(panel), companies)
-    reports, histories = run_together(
+    reports, histories, lists = run_together(
         store.spark,
-        lambda: materialize(spread_in_ranges(for_each_list(entries, latest), "list_name", "code")),
-        lambda: materialize(for_each_list(entries, panel).orderBy("list_name", "code", "period_end")),
+        lambda: _in_order(for_each_list(filed, latest), "list", "code"),
+        lambda: _in_order(for_each_list(filed, panel), "list", "code", "period_end"),
+        lambda: materialize(watchlists.select(_folder_name().alias("list")).distinct()),
     )
-    files = {name: metric_history(histories, name, "list_name") for name in HISTORIES}
-    write_history = _write_per_list if split_histories else write_csv
+    outputs = {name: (metric_history(histories, name, "list", "list_name"), HISTORY_HEADERS) for name in HISTORIES}
+    outputs[COMPACT_REPORT_FILE] = (reports, REPORT_HEADERS)
     with store.export("watchlists").writing() as path:
-        run_together(
-            store.spark,
-            partial(_write_per_list, reports, f"{path}/{COMPACT_REPORT_FILE}", REPORT_HEADERS),
-            *[partial(write_history, rows, f"{path}/{name}", HISTORY_HEADERS) for name, rows in files.items()],
-        )
-    return reports
+        writes = [
+            partial(write_csv_folders, rows, f"{path}/{name}", "list", headers, all_folders=lists)
+            for name, (rows, headers) in outputs.items()
+        ]
+        run_together(store.spark, *writes)
+    return reports.drop("list")
 
 
-def _write_per_list(rows: DataFrame, path: str, headers: Mapping[str, str]) -> None:
-    """Write a subfolder ``list=<name>`` per list. A name too long for a folder ends in its hash instead."""
+def _folder_name() -> Column:
+    """A list's own name or, if no file system could hold that, its beginning and its hash."""
     name = F.col("list_name")
-    shortened = F.concat_ws("~", F.substring(name, 1, _LONGEST_FOLDER_NAME // 2), F.sha1(name))
-    labelled = rows.withColumn("list", F.when(F.length(name) <= _LONGEST_FOLDER_NAME, name).otherwise(shortened))
-    order = [column for column in ("list", "code", "period_end") if column in labelled.columns]
-    write_csv(labelled.sortWithinPartitions(*order), path, headers, partition_by="list")
+    fits = len("list=") + F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED)) <= _MAX_NAME_BYTES
+    return F.when(fits, name).otherwise(F.concat_ws("~", F.substring(name, 1, 50), F.sha1(name)))
+
+
+def _in_order(rows: DataFrame, folder: str, key: str, *more: str) -> DataFrame:
+    return materialize(spread_in_ranges(rows, folder, key).sortWithinPartitions(folder, key, *more))
 
 
 def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = SHIFT_JIS) -> DataFrame:
     """Copy every report folder to ``exports/windows_reports``, and return the rows as read back.
 
-    Each character that the encoding lacks becomes a question mark, and the column ``lossy`` marks its row.
+    Each character that the encoding lacks becomes a question mark, and the returned column ``lossy`` marks its row.
     Windows-31J keeps vendor characters such as circled digits.
     """
     texts = list(REPORT_MEMBER_FIELDS)
-    schema = f"{columns_of_type(texts, 'string')}, lossy boolean, folder_name string"
+    whole_text = F.concat_ws("", *texts)
+    rows = _in_order(report_rows.select("folder_name", *texts).distinct(), "folder_name", "code")
     with store.export("windows_reports").writing() as path, japanese_encodings(store.spark):
-        rows = spread_in_ranges(report_rows.select("folder_name", *texts).distinct(), "folder_name", "code")
-        rows = rows.withColumn("lossy", loses_characters(F.concat_ws("", *texts), encoding))
-        write_csv(rows, path, REPORT_MEMBER_FIELDS, encoding, partition_by="folder_name")
-        read_back = read_csv(store.spark, path, schema, encoding).select(
-            # Spark files an empty partition value under null.
-            F.coalesce("folder_name", F.lit("")).alias("folder_name"),
-            *[decoded_text(name, encoding).alias(name) for name in texts],
-            "lossy",
-        )
-        # The files can be decoded only inside this block.
-        return materialize(read_back)
+        write_csv_folders(rows, path, "folder_name", REPORT_MEMBER_FIELDS, encoding)
+        written = [F.nullif(as_read_back(name, encoding), F.lit("")).alias(name) for name in texts]
+        lossy = (as_read_back(whole_text, encoding) != whole_text).alias("lossy")
+        expected = materialize(rows.select(F.struct("folder_name", *written).alias("row"), lossy))
+
+    files = store.spark.read.load(path, "binaryFile", f"{BINARY_FILE}, folder_name string")
+    # Spark files an empty partition value under null.
+    files = files.selectExpr("0L AS file_id", "coalesce(folder_name, '') AS file_name", "content AS file_bytes")
+    layout = replace(REPORT_CSV, encodings=(PYTHON_CODECS[encoding],))
+    found = accepted_rows(split_records(files, layout), layout).withColumnRenamed("file_name", "folder_name")
+    found = found.select(F.struct("folder_name", *texts).alias("row")).distinct()
+    return found.join(expected, "row", "left").select("row.*", "lossy")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growthsieve.execution import materialize, run_together, spread_in_ranges
 from growthsieve.functions.parsing import readable_date
 from growthsieve.operators.keyed import latest_per_key
-from growthsieve.plans.quote_refresh import AS_FETCHED, with_month
+from growthsieve.operators.quotes import with_month
 from growthsieve.sinks.tables import has_rows
 from growthsieve.sources.csv_files import (
     COMPANY_CSV,
@@ -19,7 +19,7 @@ from growthsieve.sources.csv_files import (
     rejected_records,
     split_records,
 )
-from growthsieve.store import Store
+from growthsieve.store import AS_FETCHED, Store
 
 RESTORABLE = ("companies", "quotes", "statements")
 
@@ -41,7 +41,7 @@ def import_report_archive(store: Store, files: DataFrame) -> DataFrame:
     return _keep(store, "report_archive", spread_in_ranges(rows, "snapshot_date", "code"), records, "snapshot_date")
 
 
-def restore_table(store: Store, name: str, path: str, splittable: bool = False) -> None:
+def restore_table(store: Store, name: str, path: str | list[str], splittable: bool = False) -> None:
     """Replace the store's ``companies``, ``quotes`` or ``statements`` with a CSV export of that table.
 
     This is the way in for tables kept as CSV so far. ``splittable`` is that of :func:`read_uniform_csv`.

@@ -3,18 +3,15 @@
 from pyspark.sql import DataFrame
 
 from growthsieve.operators.quotes import dated_feed, unkeyed_quotes
-from growthsieve.sources.responses import calls_to, unusable_responses, with_recovery
+from growthsieve.sources.responses import SiftedCalls, sift, unusable_responses, with_recovery
 from growthsieve.store import Store
 
 
-def sift_calls(store: Store, responses: DataFrame, endpoint: str) -> DataFrame:
-    """Keep one endpoint's unusable responses in the quarantine ``<endpoint>_responses``; return the rest.
-
-    The rest is found by id, so the bodies are not checked a second time.
-    """
-    calls = calls_to(responses, endpoint)
-    rejected = _keep(store, f"{endpoint}_responses", unusable_responses(calls))
-    return calls.join(rejected, "response_id", "left_anti")
+def sift_calls(store: Store, responses: DataFrame, endpoint: str) -> SiftedCalls:
+    """Judge one endpoint's responses, and keep the unusable ones in the quarantine ``<endpoint>_responses``."""
+    calls = sift(responses, endpoint)
+    store.quarantine(f"{endpoint}_responses").replace(calls.rejected())
+    return calls
 
 
 def quarantine_feed(store: Store, feed: DataFrame) -> None:
@@ -24,12 +21,8 @@ def quarantine_feed(store: Store, feed: DataFrame) -> None:
 
 def audit_responses(store: Store, responses: DataFrame) -> DataFrame:
     """Keep every unusable response, body and all, and say which of them a later call made up for."""
-    rejected = _keep(store, "responses", unusable_responses(responses))
-    summary = rejected.select("response_id", "endpoint", "requested_code", "http_status", "reason")
+    rejected = unusable_responses(responses)
+    kept = store.quarantine("responses", rejected.schema)
+    kept.replace(rejected)
+    summary = kept.read().select("response_id", "endpoint", "requested_code", "http_status", "reason")
     return with_recovery(summary, responses)
-
-
-def _keep(store: Store, name: str, rejected: DataFrame) -> DataFrame:
-    table = store.quarantine(name, rejected.schema)
-    table.replace(rejected)
-    return table.read()

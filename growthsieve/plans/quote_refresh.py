@@ -1,7 +1,8 @@
-"""Keeping the stored quotes up to date.
+"""Keeping the stored quotes, and their CSV export, up to date.
 
 The merged table has one row per code and day, is ordered by date and code, and is split by month. The
 first merge brings the whole table into that shape; later ones rewrite only the months that receive rows.
+Each code's last stored day, its *mark*, is kept in a table of its own, so no refresh opens older months.
 """
 
 from collections.abc import Callable
@@ -13,28 +14,48 @@ from pyspark.sql import functions as F
 
 from growthsieve.execution import materialize, run_together
 from growthsieve.operators.keyed import KEPT, latest_per_key, merge_rows
-from growthsieve.operators.quotes import feed_quotes, has_quote_key, past_last_stored_day, unkeyed_quotes
+from growthsieve.operators.quotes import (
+    feed_quotes,
+    has_quote_key,
+    last_quote_dates,
+    past_marks,
+    unkeyed_quotes,
+    with_month,
+)
 from growthsieve.operators.trading_days import latest_business_day
 from growthsieve.plans.quarantine import quarantine_feed, sift_calls
-from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
+from growthsieve.plans.table_exports import export_quotes
+from growthsieve.schemas import EXTRA_FIELDS, QUOTE_KEY, QUOTE_VALUES
+from growthsieve.sinks.tables import Table
 from growthsieve.sources.responses import FETCH_ORDER, QUOTES, fetched_quotes
-from growthsieve.store import Store
+from growthsieve.store import AS_FETCHED, MERGED, Store
 
-# Labels of a table's last full write: a bulk load, which may hold repeats and undated rows, or a merge.
-AS_FETCHED, MERGED = "fetched", "merged"
 
+def quote_marks(store: Store) -> DataFrame:
+    """Each stored code's ``last_quote_date``.
 
-def with_month(quotes: DataFrame) -> DataFrame:
-    """Add ``quote_month``, the partition of the quote table that a row belongs to."""
-    return quotes.withColumn("quote_month", F.trunc("quote_date", "month"))
+    The saved marks are labelled with the version of the quotes that they describe. After a bulk load, or a stop
+    between the two writes, the label does not fit and the marks are found by one scan of the table.
+    """
+    saved = _marks_table(store)
+    current = saved.folder.current()
+    if current and current.label == str(store.quotes.version_number()):
+        return saved.read()
+    return materialize(last_quote_dates(store.quotes.read()))
+
+
+def advance_marks(store: Store, marks: DataFrame, added: DataFrame) -> None:
+    """Save the marks after a write, from the :func:`quote_marks` before it and the rows that it ``added``."""
+    days = marks.toDF(*QUOTE_KEY).union(added.select(*QUOTE_KEY))
+    _marks_table(store).replace(last_quote_dates(days), label=str(store.quotes.version_number()))
 
 
-def stored_since(store: Store, day: date | None) -> DataFrame:
-    """The stored quotes from ``day`` on, without opening the files of earlier months; none if it is None."""
-    first, month = F.lit(day).cast("date"), F.col("quote_month")
+def stored_since(store: Store, day: date) -> DataFrame:
+    """The stored quotes from ``day`` on, without opening the files of earlier months."""
+    month = F.col("quote_month")
     # The rows that a store starts from are not filed under a month.
-    in_reach = month.isNull() | (month >= F.trunc(first, "month"))
-    return store.quotes.read().where(in_reach & (F.col("quote_date") >= first))
+    in_reach = month.isNull() | (month >= day.replace(day=1))
+    return store.quotes.read().where(in_reach & (F.col("quote_date") >= day))
 
 
 def is_current(store: Store, holidays: DataFrame, run_date: date) -> bool:
@@ -53,23 +74,31 @@ def refresh_from_feed(
     """Add the feed's days after each code's last stored day, and return the rows added.
 
     Corrections and back-filled days are dropped; :func:`upsert_feed` takes them in. By default so are codes
-    that are not stored yet, and nothing is done if the table :func:`is_current`.
+    that are not stored yet, and nothing is added if the table :func:`is_current`.
     """
     if skip_if_current and is_current(store, holidays, run_date):
-        return _no_quotes(store)
+        return _add_nothing(store)
     # Quarantine first: once the new days are in, a rerun may find the table current and stop early.
-    quarantine_feed(store, feed)
-    return _add_new_days(store, feed_quotes(feed), include_new_codes)
+    marks, _ = run_together(store.spark, partial(quote_marks, store), partial(quarantine_feed, store, feed))
+    return _add_days(store, marks, past_marks(feed_quotes(feed), marks, include_new_codes))
 
 
 def refresh_from_responses(store: Store, responses: DataFrame, holidays: DataFrame, run_date: date) -> DataFrame:
-    """As :func:`refresh_from_feed`, with the quotes fetched anew for the stored codes as the feed."""
+    """As :func:`refresh_from_feed`, with the quotes fetched anew for the stored codes as the feed.
+
+    A record is judged by the mark of the code that was asked for. If it names another code, it is added under that
+    one, unless that day is stored already.
+    """
     if is_current(store, holidays, run_date):
-        return _no_quotes(store)
-    usable = sift_calls(store, responses, QUOTES)
-    fetched = materialize(fetched_quotes(usable, store.quotes.read().select("code").distinct()))
+        return _add_nothing(store)
+    marks, calls = run_together(store.spark, partial(quote_marks, store), partial(sift_calls, store, responses, QUOTES))
+    fetched = materialize(fetched_quotes(calls, marks).replace("", None, "code"))
     store.quarantine("quote_records").replace(unkeyed_quotes(fetched))
-    return _add_new_days(store, _last_fetched(fetched).withColumn("delivery_date", F.lit(run_date)))
+    new = materialize(_last_fetched(past_marks(fetched, marks, by="requested_code")))
+    first_stray = new.where(F.col("code") != F.col("requested_code")).agg(F.min("quote_date")).first()[0]
+    if first_stray is not None:
+        new = new.join(stored_since(store, first_stray), list(QUOTE_KEY), "left_anti")
+    return _add_days(store, marks, new.withColumn("delivery_date", F.lit(run_date)))
 
 
 def upsert_feed(store: Store, feed: DataFrame) -> DataFrame:
@@ -77,7 +106,7 @@ def upsert_feed(store: Store, feed: DataFrame) -> DataFrame:
     upsert = partial(merge_rows, keys=QUOTE_KEY, values=QUOTE_VALUES)
     months, _ = run_together(
         store.spark,
-        lambda: _rewrite(store, materialize(feed_quotes(feed)), upsert),
+        lambda: _rewrite(store, quote_marks(store), materialize(feed_quotes(feed)), upsert),
         lambda: quarantine_feed(store, feed),
     )
     # Rows of untouched months still carry the action of the merge that last wrote them.
@@ -85,8 +114,14 @@ def upsert_feed(store: Store, feed: DataFrame) -> DataFrame:
     return store.quotes.read().select(*QUOTE_KEY, *QUOTE_VALUES, action.alias("merge_action"))
 
 
-def _no_quotes(store: Store) -> DataFrame:
-    return store.quotes.read().select(*QUOTE_KEY, *QUOTE_VALUES).limit(0)
+def update_export(store: Store) -> None:
+    """Bring the quote export up to date if the store keeps one, which it does from its first collection run on."""
+    if store.export("quotes").current():
+        export_quotes(store)
+
+
+def _marks_table(store: Store) -> Table:
+    return store.table("quote_marks", "code string, last_quote_date date")
 
 
 def _last_fetched(quotes: DataFrame) -> DataFrame:
@@ -94,22 +129,28 @@ def _last_fetched(quotes: DataFrame) -> DataFrame:
     return latest_per_key(quotes.where(has_quote_key()), QUOTE_KEY, *FETCH_ORDER, *QUOTE_VALUES)
 
 
-def _add_new_days(store: Store, incoming: DataFrame, include_new_codes: bool = False) -> DataFrame:
-    added = materialize(past_last_stored_day(incoming, store.quotes.read(), include_new_codes))
-    _rewrite(store, added, lambda stored, new: stored.unionByName(new))
+def _add_nothing(store: Store) -> DataFrame:
+    """An earlier run may have stopped between the table and its export."""
+    update_export(store)
+    return store.quotes.read().select(*QUOTE_KEY, *QUOTE_VALUES).limit(0)
+
+
+def _add_days(store: Store, marks: DataFrame, new: DataFrame) -> DataFrame:
+    added = materialize(new)
+    _rewrite(store, marks, added, lambda stored, rows: stored.unionByName(rows))
     return added.select(*QUOTE_KEY, *QUOTE_VALUES)
 
 
 def _rewrite(
-    store: Store, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    store: Store, marks: DataFrame, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> list[date]:
-    """Store ``combine(stored, incoming)``, and return the months that ``incoming`` falls in."""
+    """Store ``combine(stored, incoming)``, follow with marks and export, and return the months of ``incoming``."""
     table, stored = store.quotes, store.quotes.read()
-    columns = (*QUOTE_KEY, *QUOTE_VALUES, "delivery_date")
+    columns = (*QUOTE_KEY, *QUOTE_VALUES, EXTRA_FIELDS, "delivery_date")
     months = [row.quote_month for row in with_month(incoming).select("quote_month").distinct().collect()]
 
     def merged_with(old: DataFrame) -> DataFrame:
-        rows = with_month(combine(old.select(*columns), incoming.select(*columns)))
+        rows = with_month(combine(old.select(*columns), incoming.to(stored.schema).select(*columns)))
         return rows.orderBy("quote_month", "quote_date", "code")
 
     shape = next((version.label for version in table.live_versions()), None)
@@ -120,4 +161,5 @@ def _rewrite(
         table.replace(merged_with(stored), label=MERGED)
     elif months:
         table.replace_dates(merged_with(stored.where(F.col("quote_month").isin(months))), months)
+    run_together(store.spark, partial(advance_marks, store, marks, incoming), partial(update_export, store))
     return months

@@ -24,7 +24,7 @@ from growthsieve.operators.keyed import of_codes
 from growthsieve.operators.point_in_time import month_end_cohorts, month_ends
 from growthsieve.operators.reports import REPORT_HEADERS, full_report
 from growthsieve.operators.screens import Criteria, screen_companies
-from growthsieve.schemas import COMPANY_FIELDS, STATEMENT_FIELDS, require_columns
+from growthsieve.schemas import COMPANY_FIELDS, EXTRA_HEADER, STATEMENT_FIELDS, require_columns
 from growthsieve.sinks.csv_export import SHIFT_JIS, UTF_8, japanese_encodings, write_csv
 from growthsieve.store import Store
 
@@ -80,7 +80,7 @@ def run_screening(
             store.spark,
             *_csv_writes(files, path, UTF_8),
             *_csv_writes(files, f"{path}/{WINDOWS_FOLDER}", SHIFT_JIS),
-            partial(write_csv, selected, f"{path}/{SELECTED_FILE}", COMPANY_FIELDS),
+            partial(write_csv, selected, f"{path}/{SELECTED_FILE}", COMPANY_FIELDS | EXTRA_HEADER),
         )
     store.reports.replace_dates(report.select(folder_name, "*"), [run_date])
     written_at = F.localtimestamp() if finished_at is None else F.lit(str(finished_at)).cast("timestamp_ntz")

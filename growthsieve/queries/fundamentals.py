@@ -48,7 +48,7 @@ def annual_roe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarterly_year_on_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Single-quarter earnings and sales against a year earlier, free of seasonal effects."""
-    return growth.year_on_year(_filings(spark, sf_dir, QUARTERLY))
+    return growth.year_on_year(_filings(spark, sf_dir, QUARTERLY)).drop("eps_step", "recency")
 
 
 def trailing_twelve_months(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,26 +1,32 @@
 """Loading responses, feeds and CSV archives."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthsieve.operators.audits import master_changes
+from growthsieve.execution import materialize, run_together
+from growthsieve.operators.audits import extra_field_rows, master_changes
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.plans import collection, imports, quote_refresh
 from growthsieve.plans.derived_tables import store_narrowed
 from growthsieve.plans.quarantine import audit_responses
-from growthsieve.sources.csv_files import COMPANY_CSV, QUOTE_CSV, STATEMENT_CSV, CsvLayout
-from growthsieve.sources.responses import distinct_companies, listing_records, unanswered_requests, usable_responses
+from growthsieve.queries.screening import COLLECTION_DATE
+from growthsieve.schemas import EXTRA_FIELDS
+from growthsieve.sources.csv_files import COMPANY_CSV, QUOTE_CSV, STATEMENT_CSV
+from growthsieve.sources.responses import LISTING, distinct_companies, listing_records, sift, unanswered_requests
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 
+_CSV_LAYOUTS = {"companies": COMPANY_CSV, "quotes": QUOTE_CSV, "statements": STATEMENT_CSV}
+
 
 def ingest_company_master(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The company master after a refresh from the listing; the old master if the listing is empty."""
     store = Store.fresh(spark, companies=read_table(spark, sf_dir, "companies"))
     collection.refresh_companies(store, read_table(spark, sf_dir, "api_responses"))
-    return store.companies.read()
+    return store.companies.read().drop(EXTRA_FIELDS)
 
 
 def ingest_bulk_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,10 +40,12 @@ def ingest_bulk_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
     return collection.load_statements(store, read_table(spark, sf_dir, "api_responses"))
 
 
-def collect_all_feeds(spark: SparkSession, sf_dir: str, mode: str = collection.ALL) -> DataFrame:
+def collect_all_feeds(
+    spark: SparkSession, sf_dir: str, mode: str = collection.ALL, run_date: date = COLLECTION_DATE
+) -> DataFrame:
     """What an empty store holds for each company after collecting master, quotes and statements."""
     store = Store.fresh(spark)
-    collection.collect(store, collection.Feeds.read(spark, sf_dir, mode), mode)
+    collection.collect(store, collection.Feeds.read(spark, sf_dir, mode), mode, run_date)
     return collection.stored_per_company(store)
 
 
@@ -64,8 +72,7 @@ def upsert_filings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def company_master_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The companies that a master refresh would list, delist or change; none if the listing is empty."""
     stored = read_table(spark, sf_dir, "companies")
-    usable = usable_responses(read_table(spark, sf_dir, "api_responses"))
-    listed = distinct_companies(listing_records(usable))
+    listed = materialize(distinct_companies(listing_records(sift(read_table(spark, sf_dir, "api_responses"), LISTING))))
     return master_changes(stored, listed).where(listed.exists())
 
 
@@ -86,17 +93,17 @@ def integer_width_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_quote_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed quotes from plain and gzip CSV files with mixed column orders and number formats."""
-    return _import_kind(spark, sf_dir, "quotes", QUOTE_CSV)
+    return _import_kind(Store.fresh(spark), sf_dir, "quotes").drop(EXTRA_FIELDS)
 
 
 def load_statement_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed statements from CSV files, with codes kept as text and bad cells as null."""
-    return _import_kind(spark, sf_dir, "statements", STATEMENT_CSV)
+    return _import_kind(Store.fresh(spark), sf_dir, "statements").drop(EXTRA_FIELDS)
 
 
 def load_company_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Company rows from CSV files, with codes and names exactly as written."""
-    return _import_kind(spark, sf_dir, "companies", COMPANY_CSV)
+    return _import_kind(Store.fresh(spark), sf_dir, "companies").drop(EXTRA_FIELDS)
 
 
 def load_report_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,6 +111,18 @@ def load_report_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return imports.import_report_archive(Store.fresh(spark), read_table(spark, sf_dir, "report_files"))
 
 
-def _import_kind(spark: SparkSession, sf_dir: str, kind: str, layout: CsvLayout) -> DataFrame:
-    files = read_table(spark, sf_dir, "csv_files").where(F.col("file_kind") == kind)
-    return imports.import_csv_files(Store.fresh(spark), f"imported_{kind}", files, layout)
+def carry_extra_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every field outside the known columns that a collection run and the CSV imports have kept in their tables."""
+    store = Store.fresh(spark)
+    _, *imported = run_together(
+        spark,
+        partial(collection.collect, store, collection.Feeds.read(spark, sf_dir)),
+        *[partial(_import_kind, store, sf_dir, kind) for kind in _CSV_LAYOUTS],
+    )
+    collected = [store.companies.read(), store.quotes.read(), store.statements.read()]
+    return reduce(DataFrame.union, map(extra_field_rows, collected + imported, [*_CSV_LAYOUTS] * 2))
+
+
+def _import_kind(store: Store, sf_dir: str, kind: str) -> DataFrame:
+    files = read_table(store.spark, sf_dir, "csv_files").where(F.col("file_kind") == kind)
+    return imports.import_csv_files(store, f"imported_{kind}", files, _CSV_LAYOUTS[kind])

@@ -32,8 +32,8 @@ def _field(name: str) -> str:
 
 
 def _records(responses: str) -> str:
-    return f"""SELECT response_id, generate_subscripts(records, 1) AS position, unnest(records) AS record
-        FROM ({responses})"""
+    return f"""SELECT response_id, requested_code, generate_subscripts(records, 1) AS position,
+        unnest(records) AS record FROM ({responses})"""
 
 
 def _usable(endpoint: str) -> str:
@@ -55,10 +55,18 @@ INGEST_COMPANY_MASTER = f"""
 WITH listed AS ({LISTED_COMPANIES})
 SELECT * FROM listed UNION ALL SELECT * FROM companies WHERE NOT EXISTS (FROM listed)"""
 
-INGEST_BULK_QUOTES = f"""
-SELECT {_field("Code")} AS code, {day(_field("Date"))} AS quote_date,
-    {", ".join(f"{number(_field(field))} AS {name}" for name, field in QUOTE_VALUE_FIELDS.items())}
-FROM ({_records(_last_usable("daily_quotes", LISTED_COMPANIES))})"""
+_QUOTE_COLUMNS = f"""{_field("Code")} AS code, {day(_field("Date"))} AS quote_date,
+    {", ".join(f"{number(_field(field))} AS {name}" for name, field in QUOTE_VALUE_FIELDS.items())}"""
+
+INGEST_BULK_QUOTES = f"SELECT {_QUOTE_COLUMNS} FROM ({_records(_last_usable('daily_quotes', LISTED_COMPANIES))})"
+
+FETCHED_NEW_DAYS = f"""
+SELECT code, quote_date, {TEN_VALUES}
+FROM (SELECT *, {_QUOTE_COLUMNS} FROM ({_records(_last_usable("daily_quotes", "FROM daily_quotes"))}))
+ANTI JOIN daily_quotes USING (code, quote_date)
+WHERE code <> '' AND quote_date > (SELECT max(quote_date) FROM daily_quotes held WHERE held.code = requested_code)
+    AND (SELECT max(quote_date) FROM daily_quotes) < {latest_business_day("DATE '2025-05-15'")}
+QUALIFY row_number() OVER (PARTITION BY code, quote_date ORDER BY response_id DESC, position DESC) = 1"""
 
 
 def _fetched_statements(codes: str) -> str:

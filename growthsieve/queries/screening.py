@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthsieve.operators import reports, screens
 from growthsieve.operators.audits import overdue_results
-from growthsieve.operators.filings import disclosed_by
 from growthsieve.operators.growth import stacked_histories
-from growthsieve.plans.collection import ALL, Feeds
+from growthsieve.operators.quotes import current_quotes
+from growthsieve.plans.collection import ALL, INCREMENTAL_STOCK, Feeds
 from growthsieve.plans.daily import collect_and_screen
 from growthsieve.plans.exports import export_watchlists
 from growthsieve.plans.screening import ScreeningRun, backfill, publish_histories, run_screening
-from growthsieve.schemas import COMPANY_FIELDS
+from growthsieve.plans.table_exports import exported_quotes
+from growthsieve.schemas import COMPANY_FIELDS, QUOTE_KEY
 from growthsieve.sources.tables import read_checked_table, read_table
 from growthsieve.store import Store
 
@@ -50,15 +51,20 @@ def strict_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
     return screens.sound_passes(_screened(spark, sf_dir))
 
 
+def year_on_year_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four screens on single quarters against a year earlier, so that no season passes for growth."""
+    return screens.year_on_year_verdicts(read_table(spark, sf_dir, "fin_statements"))
+
+
 def screen_near_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Companies that pass three of the four screens, which are the likeliest to enter next."""
+    """The likeliest next entries: companies that miss one condition by under 25 points, and by how much."""
     return screens.near_misses(_screened(spark, sf_dir), read_table(spark, sf_dir, "companies"))
 
 
 def overdue_filers(spark: SparkSession, sf_dir: str, run_date: date = SCREENING_DATE) -> DataFrame:
-    """Listed companies that are late with their next results, so that their verdict rests on stale figures."""
-    screened = screens.screen_companies(disclosed_by(read_table(spark, sf_dir, "fin_statements"), run_date))
-    return overdue_results(screened, read_table(spark, sf_dir, "companies"), run_date)
+    """Listed companies that are screened on stale figures or none: late, never filed, or on another standard."""
+    statements, companies = (read_table(spark, sf_dir, name) for name in ("fin_statements", "companies"))
+    return overdue_results(statements, companies, run_date)
 
 
 def screen_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,6 +116,23 @@ def refresh_and_screen(
     )
 
 
+def increment_and_screen(
+    spark: SparkSession, sf_dir: str, run_date: date = COLLECTION_DATE, top: int = 50
+) -> DataFrame:
+    """The usual run on a filled store: add the fetched days, update the quote export, screen and publish.
+
+    Returns the export as read back, marking the new rows and the place of each code on the shortlist.
+    """
+    companies, statements = (read_checked_table(spark, sf_dir, name) for name in ("companies", "fin_statements"))
+    quotes = current_quotes(read_checked_table(spark, sf_dir, "daily_quotes"))
+    store = Store.fresh(spark, companies=companies, statements=statements, quotes=quotes)
+    feeds = Feeds.read(spark, sf_dir, INCREMENTAL_STOCK)
+    shortlist = collect_and_screen(store, feeds, run_date, INCREMENTAL_STOCK, top)
+    added = store.quotes.read().where("delivery_date IS NOT NULL").selectExpr(*QUOTE_KEY, "true AS is_new")
+    marked = exported_quotes(store).join(added, list(QUOTE_KEY), "left").fillna({"is_new": False})
+    return marked.join(shortlist.select("code", "list_position"), "code", "left")
+
+
 def watchlist_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export each watchlist's compact report and five histories, and return the reports."""
     tables = (read_table(spark, sf_dir, name) for name in ("watchlists", "fin_statements", "companies"))

@@ -3,7 +3,12 @@
 from growthsieve.queries import fundamentals_sql as base
 from growthsieve.queries.common_sql import each
 from growthsieve.queries.fundamentals_sql import newest
-from growthsieve.queries.ingest_sql import LISTED_COMPANIES, distinct_fetched_statements
+from growthsieve.queries.ingest_sql import (
+    CURRENT_QUOTES,
+    FETCHED_NEW_DAYS,
+    LISTED_COMPANIES,
+    distinct_fetched_statements,
+)
 
 _PROFITABLE_YEARS = f"""
 SELECT code, count(*)::INT AS periods, max(period_end) AS latest_period_end, min(eps) AS min_eps,
@@ -59,16 +64,41 @@ JOIN ({_three_finite(base.QUARTERLY_SALES_GROWTH, "netsales_growth_percent")}) U
 WHERE equity > 0"""
 
 SCREEN_NEAR_MISSES = f"""
-WITH stats AS ({base.TRAILING_GROWTH_STATS})
-SELECT code, company_name, sector,
-    ['annual_eps', 'quarterly_eps', 'sales', 'roe'][failed] AS failed_screen,
-    [years.growth_min, quarters.growth_min, latest_quarter_netsales_growth, latest_roe][failed] AS figure
+WITH quarters AS (
+    SELECT code, min(eps_growth_percent) AS min_growth, list(eps_growth_value ORDER BY age) AS steps,
+        least(steps[1] - steps[2], steps[2] - steps[3]) / max(eps) FILTER (age = 1) AS acceleration
+    FROM {newest(base.QUARTERLY_EPS_GROWTH, 3)} GROUP BY code HAVING min(eps) > 0 AND count(eps_growth_percent) = 3),
+sales AS (SELECT *, min_growth > 0 OR -min_growth < 0.25 - latest_growth AND NOT isnan(latest_growth) AS steady
+    FROM ({_RECENT_SALES})),
+conditions AS (
+    SELECT code,
+        unnest(['annual_eps_growth', 'quarterly_eps_growth', 'quarterly_eps_acceleration',
+            if(steady, 'steady_sales_growth', 'latest_sales_growth'), 'roe']) AS failed_condition,
+        unnest([years.min_growth, quarters.min_growth, acceleration, if(steady, sales.min_growth, latest_growth), roe])
+            AS figure,
+        unnest([0.25, 0.25, 0, if(steady, 0, 0.25), 0.15]::DOUBLE[]) AS threshold
+    FROM ({_PROFITABLE_YEARS}) years JOIN quarters USING (code) JOIN sales USING (code)
+    JOIN ({_LATEST_ROE}) USING (code))
+SELECT code, company_name, sector, threshold - figure AS shortfall, failed_condition, figure, threshold
+FROM conditions JOIN companies USING (code) WHERE NOT coalesce(figure > threshold, false)
+QUALIFY count(*) OVER (PARTITION BY code) = 1 AND shortfall < 0.25"""
+
+YEAR_ON_YEAR_SCREEN = f"""
+WITH quarters AS (
+    SELECT *, quarter_eps - lag(quarter_eps, 4) OVER (PARTITION BY code ORDER BY period_end) AS step
+    FROM ({base.QUARTERLY_YEAR_ON_YEAR}))
+SELECT *, CASE WHEN NOT (annual_eps_pass AND quarterly_eps_pass) THEN 'その他'
+    WHEN sales_pass AND roe_pass THEN '全条件' ELSE 'EPS条件のみ' END AS category
 FROM (
-    SELECT code, list_position([annual_eps_pass, quarterly_eps_pass, sales_pass, roe_pass], false) AS failed
-    FROM ({SCREEN_FLAGS}) WHERE annual_eps_pass::INT + quarterly_eps_pass::INT + sales_pass::INT + roe_pass::INT = 3)
-JOIN ({base.LATEST_COMPANY_METRICS}) USING (code)
-LEFT JOIN (FROM stats WHERE metric = 'annual_eps') years USING (code)
-LEFT JOIN (FROM stats WHERE metric = 'quarter_eps') quarters USING (code)"""
+    SELECT code, max(period_end) AS latest_period_end,
+        max(eps_yoy) FILTER (age = 1) AS eps_yoy, max(sales_yoy) FILTER (age = 1) AS sales_yoy,
+        code IN (SELECT code FROM ({ANNUAL_EPS_SCREEN})) AS annual_eps_pass,
+        count(*) FILTER (quarter_eps > 0 AND eps_yoy > 0.25) = 3
+            AND max(step) FILTER (age = 1) > max(step) FILTER (age = 2)
+            AND max(step) FILTER (age = 2) > max(step) FILTER (age = 3) AS quarterly_eps_pass,
+        coalesce(min(sales_yoy) > 0 OR max(sales_yoy) FILTER (age = 1) > 0.25, false) AS sales_pass,
+        code IN (SELECT code FROM ({ROE_SCREEN})) AS roe_pass
+    FROM {newest("FROM quarters", 3)} GROUP BY code)"""
 
 SCREEN_FUNNEL = f"""
 SELECT sector, market_code, count(*) AS listed, count(flags.code) AS with_filings,
@@ -113,11 +143,18 @@ SELECT code, last_day(unnest((
 FROM (SELECT DISTINCT code FROM fin_statements)"""
 SCREEN_BACKFILL = f"SELECT * FROM ({categories_as_of(_MONTH_ENDS_PER_CODE)}) WHERE category <> 'その他'"
 
-_RUN_DATE_PER_CODE = "SELECT code, DATE '2025-05-14' AS as_of_date FROM companies"
 OVERDUE_FILERS = f"""
-SELECT code, company_name, category, latest_period_end,
-    last_day(latest_period_end + INTERVAL 3 MONTH) + 45 AS due_date, (as_of_date - due_date)::INT AS days_overdue
-FROM ({categories_as_of(_RUN_DATE_PER_CODE)}) JOIN companies USING (code) WHERE days_overdue > 0"""
+WITH newest AS (
+    SELECT code, max(period_end) AS latest_period_end,
+        max(period_end) FILTER ({base.IS_QUARTERLY}) AS screened_period_end,
+        last_day(latest_period_end + INTERVAL 3 MONTH) + 45 AS due_date
+    FROM fin_statements WHERE contains(document_type, 'FinancialStatements') AND disclosed_date <= '2025-05-14'
+    GROUP BY code)
+SELECT code, company_name, latest_period_end, screened_period_end,
+    CASE WHEN due_date IS NULL THEN 'never_filed' WHEN due_date < '2025-05-14' THEN 'overdue'
+        WHEN last_day(screened_period_end + INTERVAL 3 MONTH) + 45 < '2025-05-14' THEN 'changed_standard' END AS reason,
+    due_date, if(reason = 'overdue', DATE '2025-05-14' - due_date, NULL)::INT AS days_overdue
+FROM companies LEFT JOIN newest USING (code) WHERE reason IS NOT NULL"""
 
 
 def _stacked(metric: str, history: str, value: str) -> str:
@@ -184,5 +221,10 @@ REFRESH_AND_SCREEN = after_collection(f"""
 SELECT code, company_name, sector, market_code, period_end AS latest_annual_date, eps AS latest_annual_eps
 FROM ({TOP_SCREENED_COMPANIES}) JOIN {newest(base.ANNUAL_EPS_GROWTH)} USING (code)""")
 
+INCREMENT_AND_SCREEN = f"""
+SELECT quotes.*, list_position
+FROM (SELECT *, false AS is_new FROM ({CURRENT_QUOTES}) UNION ALL SELECT *, true FROM ({FETCHED_NEW_DAYS})) quotes
+LEFT JOIN ({TOP_SCREENED_COMPANIES}) USING (code)"""
+
 WATCHLIST_EXPORT = f"""
 SELECT * FROM (SELECT DISTINCT list_name, code FROM watchlists) JOIN ({base.LATEST_COMPANY_METRICS}) USING (code)"""

@@ -51,6 +51,10 @@ REPORT_MEMBER_FIELDS = {
     "category": "分類",
 }
 
+# Whatever else the provider sends is kept by name in one map column, and exported as JSON under this header.
+EXTRA_FIELDS = "extra_fields"
+EXTRA_HEADER = {EXTRA_FIELDS: "ExtraFields"}
+
 QUOTE_KEY = ("code", "quote_date")
 QUOTE_VALUES = tuple(QUOTE_VALUE_FIELDS)
 AMOUNTS = tuple(AMOUNT_FIELDS)

@@ -1,16 +1,23 @@
 """CSV exports in UTF-8 and, for spreadsheet users on Japanese Windows, in Shift_JIS."""
 
+import csv
+import io
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import shuffle_width
 from growthsieve.functions import ColumnOrName, as_column
+from growthsieve.sinks.files import Files
 from growthsieve.sources.csv_files import CSV_DIALECT
 
 UTF_8, SHIFT_JIS, WINDOWS_31J = "UTF-8", "Shift_JIS", "windows-31j"
+PYTHON_CODECS = {UTF_8: "utf-8", SHIFT_JIS: "shift_jis", WINDOWS_31J: "cp932"}
+# A task numbers its rows from a multiple of this.
+_ROW_IDS_PER_TASK = 1 << 33
 
 # Spark takes Japanese encodings, and "?" for what they lack, only under these settings.
 _ENCODING_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
@@ -40,38 +47,85 @@ def write_csv(
     path: str,
     headers: Mapping[str, str] | None = None,
     encoding: str = UTF_8,
-    partition_by: str | None = None,
 ) -> None:
-    """Write a new folder of CSV files, renaming columns by ``headers``. Row order is kept.
+    """Write a new folder of CSV files, renaming columns by ``headers``. Row order is kept, and a map becomes JSON.
 
-    An empty table gives a file with only the header. The Japanese encodings get CRLF line ends and must be
-    written inside :func:`japanese_encodings`.
+    An empty table gives a file with only the header. The Japanese encodings get CRLF after each record and must be
+    written inside :func:`japanese_encodings`. Spark's CSV writer would turn the line feeds inside cells into CRLF
+    too, so those records are put together here and written as text.
     """
-    headers = headers or {}
-    cells = [
-        F.col(name) if name == partition_by else _cell(name, sql_type, encoding).alias(headers.get(name, name))
-        for name, sql_type in rows.dtypes
-    ]
-    line_end = "\n" if encoding == UTF_8 else "\r\n"
-    rows.select(*cells).write.save(
-        path, format="csv", partitionBy=partition_by, encoding=encoding, lineSep=line_end, **CSV_DIALECT
-    )
+    if encoding == UTF_8:
+        as_cells(rows, headers).write.csv(path, **CSV_DIALECT)
+        return
+    header = _header(rows.columns, headers)
+    opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
+    lines = rows.select(F.when(opens_file, header).alias("header"), _record(rows.dtypes, encoding))
+    _write_lines(lines, path, header, encoding)
+
+
+def write_csv_folders(
+    rows: DataFrame,
+    path: str,
+    folder: str,
+    headers: Mapping[str, str] | None = None,
+    encoding: str = UTF_8,
+    all_folders: DataFrame | None = None,
+) -> None:
+    """As :func:`write_csv`, with a subfolder for each value of the column ``folder``.
+
+    ``rows`` must be materialized, in ranges of ``folder``; a large subfolder then gets several files, in order.
+    Each value in ``all_folders`` that has no rows gets a file with only the header.
+    """
+    cells = rows.drop(folder)
+    header = _header(cells.columns, headers)
+    task, order = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("order")
+    lines = rows.select(folder, task, order, _record(cells.dtypes, encoding))
+    if all_folders is not None:
+        empty = all_folders.subtract(rows.select(folder).distinct()).withColumn("task", F.lit(0))
+        lines = lines.unionByName(empty, allowMissingColumns=True)
+    opens_file = F.row_number().over(Window.partitionBy(folder, "task").orderBy("order")) == 1
+    lines = lines.repartitionById(shuffle_width(rows.sparkSession), "task")
+    _write_lines(lines.withColumn("header", F.when(opens_file, header)), path, header, encoding, folder)
+
+
+def as_cells(rows: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows as Spark's CSV writer should get them for UTF-8, under their ``headers``."""
+    return rows.select(*[_cell(name, kind, UTF_8).alias((headers or {}).get(name, name)) for name, kind in rows.dtypes])
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, encoding: str = UTF_8) -> DataFrame:
-    """Read back what :func:`write_csv` wrote, binding ``schema`` by position. Empty text becomes null."""
-    return spark.read.csv(path, schema=schema, encoding=encoding, multiLine=True, mode="FAILFAST", **CSV_DIALECT)
+def as_read_back(text: ColumnOrName, encoding: str) -> Column:
+    """The text as other software reads it from a file in that encoding. Needs :func:`japanese_encodings`."""
+    decoded = F.decode(F.encode(_encodable_text(text, encoding), encoding), encoding)
+    return F.translate(decoded, _EM_DASH, _HORIZONTAL_BAR) if encoding == SHIFT_JIS else decoded
 
 
-def decoded_text(text: ColumnOrName, encoding: str) -> Column:
-    """A text cell of :func:`read_csv` as other software would read it."""
-    return F.translate(text, _EM_DASH, _HORIZONTAL_BAR) if encoding == SHIFT_JIS else as_column(text)
+def _header(names: list[str], headers: Mapping[str, str] | None) -> str:
+    line = io.StringIO()
+    csv.writer(line).writerow((headers or {}).get(name, name) for name in names)
+    return line.getvalue().removesuffix("\r\n")
 
 
-def loses_characters(text: ColumnOrName, encoding: str) -> Column:
-    """Whether writing the text would replace any character. Needs :func:`japanese_encodings`."""
-    round_trip = F.decode(F.encode(_encodable_text(text, encoding), encoding), encoding)
-    return ~decoded_text(round_trip, encoding).eqNullSafe(as_column(text))
+def _record(columns: list[tuple[str, str]], encoding: str) -> Column:
+    def quoted(cell: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]|\A\z'), in_quotes).otherwise(cell)
+
+    cells = F.array(*[_cell(name, sql_type, encoding).cast("string") for name, sql_type in columns])
+    return F.array_join(F.transform(cells, quoted), ",", null_replacement="").alias("record")
+
+
+def _write_lines(lines: DataFrame, path: str, header: str, encoding: str, *folder: str) -> None:
+    """Write each ``record``, after its ``header`` if it has one, and give the new files the ending ``.csv``."""
+    line_end = "\n" if encoding == UTF_8 else "\r\n"
+    # The text writer takes only strings, but does not look at their bytes.
+    encoded = F.encode(F.concat_ws(line_end, "header", "record"), encoding).cast("string")
+    lines.select(*folder, encoded.alias("line")).write.partitionBy(*folder).text(path, "none", lineSep=line_end)
+    files = Files(lines.sparkSession, path)
+    for file, size in files.walk(path):
+        if file.endswith(".txt"):
+            if size == 0:
+                files.write(file, (header + line_end).encode(PYTHON_CODECS[encoding], errors="replace"))
+            files.rename(file, file.removesuffix(".txt") + ".csv")
 
 
 def _encodable_text(text: ColumnOrName, encoding: str) -> Column:
@@ -86,4 +140,4 @@ def _cell(name: str, sql_type: str, encoding: str) -> Column:
     if sql_type == "double":
         # Whole amounts are spelled out: 12345678901 rather than 1.2345678901E10.
         return F.expr(f"if(abs(`{name}`) < 1e18 AND `{name}` % 1 = 0, string(bigint(`{name}`)), string(`{name}`))")
-    return F.col(name)
+    return F.to_json(name) if sql_type.startswith("map") else F.col(name)

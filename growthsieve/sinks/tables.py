@@ -54,15 +54,20 @@ class Table:
         start = max((index for index, version in enumerate(versions) if version.mode == REPLACE), default=0)
         return versions[start:]
 
+    def version_number(self) -> int:
+        """The number of the last committed write, or 0. What is derived from the table can be labelled with it."""
+        current = self.folder.current()
+        return current.number if current else 0
+
     def read(self) -> DataFrame:
         """The table as committed at this moment; later writes do not change the returned frame."""
-        return self._read_live(self.live_versions()).drop(VERSION_COLUMN)
+        return self._read_live().drop(VERSION_COLUMN)
 
     def replace(self, rows: DataFrame, label: str = "", accept: Callable[[DataFrame], bool] | None = None) -> bool:
         """Replace the whole table, unless ``accept`` refuses the rows as read back. Says whether it did."""
         version = self.folder.begin(REPLACE, label)
         self._write(rows, version.path)
-        if accept is not None and not accept(self._read_live([version]).drop(VERSION_COLUMN)):
+        if accept is not None and not accept(self._read_paths([version.path]).drop(VERSION_COLUMN)):
             return False
         self.folder.commit(version)
         return True
@@ -78,7 +83,7 @@ class Table:
         with self.folder.writing(PARTITIONS) as path:
             self._write(rows, path)
             for day in dates:
-                self.folder.make_folder(f"{path}/{self.partition_by}={day}")
+                self.folder.files.make_folder(f"{path}/{self.partition_by}={day}")
 
     def compact(self) -> None:
         """Rewrite the table as one version, so that reading it need not look through many small ones."""
@@ -89,34 +94,23 @@ class Table:
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=self.partition_by)
 
-    def _read_live(self, versions: Sequence[Version]) -> DataFrame:
-        paths, replaced = self._live_paths(versions)
+    def _read_live(self) -> DataFrame:
+        manifest = self.folder.manifest()
+        written = self._read_paths([f"{self.path}/{folder}" for folder in manifest["live"]])
+        if self.initial is None or any(version.mode == REPLACE for version in self.folder.versions()):
+            return written
+        initial = self.initial.to(written.schema)
+        if manifest["replaced"]:
+            partition = F.concat(F.lit(f"{self.partition_by}="), F.col(self.partition_by).cast("string"))
+            initial = initial.where(partition.isNull() | ~partition.isin(manifest["replaced"]))
+        return initial.unionByName(written) if manifest["live"] else initial
+
+    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
             return reader.parquet(*paths)
         schema = StructType.fromDDL(f"{self.schema}, {VERSION_COLUMN} int")
-        written = reader.schema(schema).parquet(*paths).to(schema) if paths else None
-        if self.initial is None or (versions and versions[0].mode == REPLACE):
-            return self.spark.range(0).limit(0).to(schema) if written is None else written
-        initial = self.initial.to(schema)
-        if replaced:
-            partition = F.concat(F.lit(f"{self.partition_by}="), F.col(self.partition_by).cast("string"))
-            initial = initial.where(partition.isNull() | ~partition.isin(replaced))
-        return initial if written is None else initial.unionByName(written)
-
-    def _live_paths(self, versions: Sequence[Version]) -> tuple[list[str], set[str]]:
-        """The folders to read, and the names of the partitions that were replaced on their own."""
-        paths: list[str] = []
-        replaced: set[str] = set()
-        for version in reversed(versions):
-            if version.mode != PARTITIONS and not replaced:
-                paths.append(version.path)
-                continue
-            names = {name for name in self.folder.children(version.path) if "=" in name}
-            paths += [f"{version.path}/{name}" for name in sorted(names - replaced)]
-            if version.mode == PARTITIONS:
-                replaced |= names
-        return paths, replaced
+        return (reader.schema(schema).parquet(*paths) if paths else self.spark.range(0).limit(0)).to(schema)
 
 
 class KeyedTable(Table):
@@ -131,9 +125,8 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        versions = self.live_versions()
-        rows = self._read_live(versions)
-        if len(versions) > 1:
+        rows = self._read_live()
+        if len(self.live_versions()) > 1:
             rows = latest_per_key(rows, self.keys, VERSION_COLUMN)
         return rows.drop(VERSION_COLUMN)
 

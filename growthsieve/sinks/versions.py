@@ -1,16 +1,22 @@
 """All-or-nothing writes on any file system that Spark can use.
 
 Spark's overwrite mode deletes the old data first, so a job that stops half-way leaves nothing to read.
-Here each write gets a new subfolder ``version=<n>``, and an empty marker file in ``_commits`` makes it
-count. No rename is needed, so this also holds on object stores. A folder has one writer at a time.
+Here each write gets a new subfolder ``version=<n>``, and one small file ``_commits/<n>.*`` makes it count. No
+data is renamed, so this also holds on object stores. A folder has one writer at a time.
+
+The commit file with the highest number is JSON, and its list ``live`` names the subfolders that make up the
+content. Any tool can read those without this library, and a read costs the same however many versions there are.
 """
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from growthsieve.sinks.files import Files
+
 # What a version does to the earlier ones: supersedes all, adds to them, supersedes some partitions.
 REPLACE, APPEND, PARTITIONS = "replace", "append", "partitions"
 VERSION_COLUMN = "version"
@@ -31,12 +37,11 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.files = Files(spark, path)
 
     def versions(self) -> list[Version]:
         """The committed versions, oldest first."""
-        markers = (name.split(".", 2) for name in self.children(f"{self.path}/_commits"))
+        markers = (name.split(".", 2) for name in self.files.children(f"{self.path}/_commits"))
         return sorted(self._version(int(number), mode, "".join(label)) for number, mode, *label in markers)
 
     def current(self) -> Version | None:
@@ -46,13 +51,15 @@ class VersionedFolder:
     def begin(self, mode: str = REPLACE, label: str = "") -> Version:
         """The version to write next. It skips the numbers of unfinished attempts, which stay unread."""
         prefix = f"{VERSION_COLUMN}="
-        used = [int(name.removeprefix(prefix)) for name in self.children(self.path) if name.startswith(prefix)]
+        used = [int(name.removeprefix(prefix)) for name in self.files.children(self.path) if name.startswith(prefix)]
         return self._version(max(used, default=0) + 1, mode, label)
 
     def commit(self, version: Version) -> None:
         """Make a fully written version visible."""
-        marker = f"{version.number}.{version.mode}.{version.label}".rstrip(".")
-        self._files.create(self._hadoop_path(f"{self.path}/_commits/{marker}"), False).close()
+        draft = f"{version.path}/_commit"
+        self.files.write(draft, json.dumps(self._manifest_after(version), ensure_ascii=False).encode())
+        self.files.make_folder(f"{self.path}/_commits")
+        self.files.rename(draft, self._commit_file(version))
 
     @contextmanager
     def writing(self, mode: str = REPLACE, label: str = "") -> Iterator[str]:
@@ -61,16 +68,36 @@ class VersionedFolder:
         yield version.path
         self.commit(version)
 
-    def children(self, path: str) -> list[str]:
-        """The names directly under ``path``, which need not exist."""
-        folder = self._hadoop_path(path)
-        if not self._files.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(folder)]
-
-    def make_folder(self, path: str) -> None:
-        """Create ``path`` if it is not there."""
-        self._files.mkdirs(self._hadoop_path(path))
+    def manifest(self) -> dict[str, list[str]]:
+        """The ``live`` subfolders, and the partitions ``replaced`` on their own since the last full write."""
+        current = self.current()
+        return json.loads(self.files.read(self._commit_file(current))) if current else {"live": [], "replaced": []}
+
+    def live_paths(self) -> list[str]:
+        """The folders whose files make up the content now."""
+        return [f"{self.path}/{folder}" for folder in self.manifest()["live"]]
+
+    def partitions(self, path: str) -> list[str]:
+        """The names of the partition folders in a version's path."""
+        return sorted(name for name in self.files.children(path) if "=" in name)
+
+    def _manifest_after(self, version: Version) -> dict[str, list[str]]:
+        own = f"{VERSION_COLUMN}={version.number}"
+        if version.mode == REPLACE:
+            return {"live": [own], "replaced": []}
+        before = self.manifest()
+        if version.mode == APPEND:
+            return before | {"live": [*before["live"], own]}
+        written, live = set(self.partitions(version.path)), []
+        for folder in before["live"]:
+            parent, _, partition = folder.partition("/")
+            names = [partition] if partition else self.partitions(f"{self.path}/{parent}")
+            live += [f"{parent}/{name}" for name in names if name not in written]
+        live += [f"{own}/{name}" for name in sorted(written)]
+        return {"live": live, "replaced": sorted(written.union(before["replaced"]))}
+
+    def _commit_file(self, version: Version) -> str:
+        return f"{self.path}/_commits/{version.number}.{version.mode}.{version.label}".rstrip(".")
 
     def _version(self, number: int, mode: str, label: str) -> Version:
         return Version(number, f"{self.path}/{VERSION_COLUMN}={number}", mode, label)

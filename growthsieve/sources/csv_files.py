@@ -3,27 +3,33 @@
 There are two routes to the same typed rows. :func:`read_uniform_csv` is Spark's own reader, for files of
 any size that share one header. :func:`split_records` is for archives in which every file has its own
 column order, compression and encoding, which that reader cannot handle and would garble silently.
+On both, the filled cells under unknown headers are kept in the map ``extra_fields``.
 """
 
 import csv
 import gzip
 import io
-import itertools
 import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from growthsieve.functions.parsing import grouped_number, readable_date, readable_id, readable_number
 from growthsieve.schemas import (
     AMOUNTS,
     COMPANY_FIELDS,
+    EXTRA_FIELDS,
+    EXTRA_HEADER,
     QUOTE_FIELDS,
     QUOTE_VALUES,
     REPORT_MEMBER_FIELDS,
@@ -44,17 +50,12 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The columns of Spark's `binaryFile` source.
+BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 _RECORDS_PER_BATCH = 10_000
-_CHARACTERS_PER_READ = 1 << 20
-_RECORD_TYPE = pa.struct(
-    {
-        "file_id": pa.int64(),
-        "file_name": pa.string(),
-        "record_number": pa.int64(),
-        "reason": pa.string(),
-        "cells": pa.list_(pa.string()),
-    }
-)
+_TEXT_MAP = "map<string, string>"
+_REJECT = pa.schema({"record_number": pa.int64(), "reason": pa.string(), "record": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -67,6 +68,7 @@ class CsvLayout:
         parsers: Conversions for the columns that are not text; they give null for what they cannot read.
         null_tokens: The cells that mean null in a text column.
         encodings: Python codecs to try; the first in which all of a file's bytes are valid is used.
+        keeps_extras: Whether :func:`split_records` gathers the cells under other headers.
     """
 
     headers: Mapping[str, str]
@@ -74,6 +76,7 @@ class CsvLayout:
     parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
     null_tokens: tuple[str, ...] = ("",)
     encodings: tuple[str, ...] = ("utf-8-sig",)
+    keeps_extras: bool = True
 
     def typed(self, name: str, cell: Column) -> Column:
         """The column ``name`` from the text of its cell."""
@@ -104,17 +107,21 @@ REPORT_CSV = CsvLayout(
     REPORT_MEMBER_FIELDS,
     required=("code", "company_name"),
     encodings=("utf-8-sig", "shift_jis", "cp932", "latin-1"),
+    keeps_extras=False,
 )
 
 
-def read_uniform_csv(spark: SparkSession, path: str, layout: CsvLayout, splittable: bool = False) -> DataFrame:
+def read_uniform_csv(
+    spark: SparkSession, path: str | list[str], layout: CsvLayout, splittable: bool = False
+) -> DataFrame:
     """Read plain or gzip UTF-8 files that share one header. A missing path gives an empty table.
 
     Each file is read by one task. ``splittable`` vouches that no cell holds a line break, which lets many tasks
     share one large plain file.
     """
     try:
-        cells = spark.read.csv(path, multiLine=not splittable, enforceSchema=False, **CSV_DIALECT)
+        reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True)
+        cells = reader.csv(path, multiLine=not splittable, enforceSchema=False)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -125,10 +132,24 @@ def read_uniform_csv(spark: SparkSession, path: str, layout: CsvLayout, splittab
         *[
             layout.typed(name, cells[header] if header in present else absent)
             for name, header in layout.headers.items()
-        ]
+        ],
+        _unknown_cells(cells.columns, layout).alias(EXTRA_FIELDS),
     )
 
 
+def _unknown_cells(headers: list[str], layout: CsvLayout) -> Column:
+    """The filled cells outside the layout, with those that an export of ours holds as JSON."""
+    exported = EXTRA_HEADER[EXTRA_FIELDS]
+    unknown = [header for header in headers if header not in (exported, *layout.headers.values())]
+    values = [F.col("`" + header.replace("`", "``") + "`") for header in unknown]
+    found = F.map_from_arrays(F.lit(unknown), F.array(*values)).cast(_TEXT_MAP)
+    found = F.map_filter(found, lambda _, cell: cell != "")
+    if exported in headers:
+        earlier = F.from_json(F.coalesce(exported, F.lit("{}")), _TEXT_MAP)
+        found = F.map_concat(F.map_filter(earlier, lambda name, _: ~name.isin(unknown)), found)
+    return F.when(F.size(found) > 0, found)
+
+
 def read_files(spark: SparkSession, path: str, pattern: str = "*.{csv,csv.gz}") -> DataFrame:
     """The files under ``path`` as rows of ``file_id``, ``file_name``, ``folder_name`` and ``file_bytes``."""
     files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
@@ -141,75 +162,108 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*.{csv,csv.gz}")
 
 
 def split_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per record of ``files``, and one per rejected file.
+    """One row per record of ``files``, and one per rejected file. Blank lines are no records.
 
-    An accepted record has a null ``reason`` and its ``cells`` in the order of the layout. A rejected one
-    keeps the cells as they were. Python only unpacks, decodes and splits, as a stream and without a
-    shuffle; all typing is left to :func:`accepted_rows`.
+    An accepted record has a null ``reason`` and its cells as text, under the layout's names. A rejected one has its
+    text in ``record``. Arrow's CSV reader splits one unpacked file at a time, without a shuffle; all typing is left
+    to :func:`accepted_rows`.
     """
-    headers, encodings = list(layout.headers.values()), layout.encodings
-    required = {layout.headers[name] for name in layout.required}
+    cells = [*((name, pa.string()) for name in layout.headers), (EXTRA_FIELDS, pa.map_(pa.string(), pa.string()))]
+    schema = pa.schema([("file_id", pa.int64()), ("file_name", pa.string()), *_REJECT, *cells])
+
+    def as_batches(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+        filled_up = pa.concat_tables([schema.empty_table(), *tables], promote_options="default")
+        return filled_up.combine_chunks().to_batches(_RECORDS_PER_BATCH)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            (file["file_id"], file["file_name"], *record)
-            for batch in batches
-            for file in batch.to_pylist()
-            for record in _split_file(file["file_name"], file["file_bytes"], headers, required, encodings)
-        )
-        for chunk in itertools.batched(records, _RECORDS_PER_BATCH):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, _RECORD_TYPE))
+        waiting, records = [], 0
+        for file_id, name, content in (file for batch in batches for file in zip(*batch.columns)):
+            for part in _split_file(name.as_py(), content.as_py(), layout):
+                part = part.append_column("file_id", pa.repeat(file_id, len(part)))
+                waiting.append(part.append_column("file_name", pa.repeat(name, len(part))))
+                records += len(part)
+            if records >= _RECORDS_PER_BATCH:
+                yield from as_batches(waiting)
+                waiting, records = [], 0
+        yield from as_batches(waiting)
 
-    return files.select("file_id", "file_name", "file_bytes").mapInArrow(split, from_arrow_type(_RECORD_TYPE))
+    return files.select("file_id", "file_name", "file_bytes").mapInArrow(split, from_arrow_schema(schema))
 
 
 def accepted_rows(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """The typed rows of the accepted :func:`split_records`, after ``file_id`` and ``file_name``."""
-    columns = [layout.typed(name, F.get("cells", index)) for index, name in enumerate(layout.headers)]
-    return records.where(F.col("reason").isNull()).select("file_id", "file_name", *columns)
+    columns = [layout.typed(name, F.col(name)) for name in layout.headers]
+    return records.where(F.col("reason").isNull()).select("file_id", "file_name", *columns, EXTRA_FIELDS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rejected :func:`split_records`. A whole file has no ``record_number``."""
-    return records.where(F.col("reason").isNotNull())
+    return records.where(F.col("reason").isNotNull()).select("file_id", "file_name", *_REJECT.names)
 
 
-def _split_file(
-    name: str, content: bytes, headers: list[str], required: set[str], encodings: Iterable[str]
-) -> Iterator[tuple]:
-    """The record number, reason for rejection and cells of each record of one file."""
+def _split_file(name: str, content: bytes, layout: CsvLayout) -> list[pa.Table]:
+    """The rejects of one file and, unless it is rejected whole, its accepted records."""
     try:
-        encoding = next((codec for codec in encodings if _decodes(name, content, codec)), None)
+        text = _decode(gzip.decompress(content) if name.endswith(".gz") else content, layout.encodings)
     except (OSError, EOFError, zlib.error):
-        yield None, "broken_gzip", None
-        return
-    if encoding is None:
-        yield None, "wrong_encoding", None
-        return
+        return [_rejects([(None, "broken_gzip", None)])]
+    if text is None:
+        return [_rejects([(None, "wrong_encoding", None)])]
     csv.field_size_limit(sys.maxsize)
-    records = csv.reader(_open_text(name, content, encoding))
-    header = next(records, [])
-    if not required.issubset(header):
-        yield None, "missing_columns", header
-        return
-    places = [header.index(wanted) if wanted in header else None for wanted in headers]
-    for number, cells in enumerate(records, start=1):
-        if len(cells) == len(header):
-            yield number, None, [None if place is None else cells[place] for place in places]
-        else:
-            yield number, "wrong_field_count", cells
-
-
-def _open_text(name: str, content: bytes, encoding: str) -> io.TextIOWrapper:
-    raw = io.BytesIO(content)
-    return io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if name.endswith(".gz") else raw, encoding, newline="")
-
-
-def _decodes(name: str, content: bytes, encoding: str) -> bool:
-    text = _open_text(name, content, encoding)
-    try:
-        while text.read(_CHARACTERS_PER_READ):
-            pass
-    except UnicodeDecodeError:
-        return False
-    return True
+    header = next(csv.reader(io.TextIOWrapper(io.BytesIO(text), "utf-8", newline="")), [])
+    if any(layout.headers[column] not in header for column in layout.required):
+        return [_rejects([(None, "missing_columns", ",".join(header))])]
+
+    records, rejected = _parse(text, len(header))
+    by_header = dict(zip(header, (column.combine_chunks() for column in records.columns)))
+    known = {column: by_header.pop(source) for column, source in layout.headers.items() if source in by_header}
+    if by_header and layout.keeps_extras:
+        known[EXTRA_FIELDS] = _filled_cells(by_header)
+    return [_rejects(rejected), pa.table(known)]
+
+
+def _decode(content: bytes, encodings: Iterable[str]) -> bytes | None:
+    """The content in UTF-8, by the first of the encodings in which all of it is valid."""
+    for encoding in encodings:
+        with suppress(UnicodeDecodeError):
+            return content.decode(encoding).encode()
+    return None
+
+
+def _parse(text: bytes, width: int) -> tuple[pa.Table, list[tuple]]:
+    """The records after the header that have ``width`` cells, and the number, reason and text of the others."""
+    # One more line, with too many cells, is always rejected: on its own, or as the end of a quote left open.
+    probe = 'x"' + "," * width
+    rejected = []
+
+    def reject(row: arrow_csv.InvalidRow) -> str:
+        rejected.append((row.number - 1, "wrong_field_count", row.text))
+        return "skip"
+
+    text, names = text + b"\n" + probe.encode(), [str(number) for number in range(width)]
+    records = arrow_csv.read_csv(
+        pa.BufferReader(text),
+        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=min(len(text) + 1, 1 << 30)),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=reject),
+        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    number, _, last = rejected.pop()
+    if last != probe:
+        rejected.append((number, "unclosed_quote", last.removesuffix(f"\n{probe}")))
+    return records.slice(min(len(records), 1)), rejected
+
+
+def _filled_cells(columns: Mapping[str, pa.Array]) -> pa.MapArray:
+    """For each row, its cells that are not empty by column name, or null if there are none."""
+    cells = pa.concat_arrays(list(columns.values()))
+    filled = pc.not_equal(cells, "").to_numpy(zero_copy_only=False).reshape(len(columns), -1).T
+    row, column = np.nonzero(filled)
+    offsets = np.searchsorted(row, np.arange(len(filled) + 1)).astype(np.int32)
+    offsets = pa.array(offsets, mask=np.append(~filled.any(axis=1), False))
+    return pa.MapArray.from_arrays(
+        offsets, pa.array(list(columns)).take(column), cells.take(column * len(filled) + row)
+    )
+
+
+def _rejects(rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_REJECT)))

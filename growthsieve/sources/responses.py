@@ -1,6 +1,7 @@
 """Landed answers of the data provider: one row per call, with a body of ``{"<endpoint>": [records]}``."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.schemas import (
     COMPANY_FIELDS,
+    EXTRA_FIELDS,
     QUOTE_FIELDS,
     QUOTE_VALUES,
     STATEMENT_DATES,
     STATEMENT_FIELDS,
-    columns_of_type,
 )
 
 LISTING, QUOTES, STATEMENTS = "info", "daily_quotes", "statements"
@@ -58,14 +59,29 @@ def _records(body: Column, endpoint: str, array_type: str) -> Column:
     return F.from_json(body, f"`{endpoint}` {array_type}", _STRICT_JSON)[endpoint]
 
 
-def calls_to(responses: DataFrame, endpoint: str) -> DataFrame:
-    """The responses of one endpoint."""
-    return responses.where(F.col("endpoint") == endpoint)
+@dataclass(frozen=True)
+class SiftedCalls:
+    """One endpoint's ``responses``, and the same rows materialized as ``verdicts``.
 
+    A verdict has the :func:`outcome` as ``reason`` and keeps its body only if that is unusable. Calls are chosen on
+    these narrow rows, so a body is parsed where it is read and is never shuffled.
+    """
+
+    endpoint: str
+    responses: DataFrame
+    verdicts: DataFrame
+
+    def rejected(self) -> DataFrame:
+        """The responses that gave no data, unchanged, with their ``reason``."""
+        return self.verdicts.where(F.col("reason") != USABLE)
 
-def usable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that hold records."""
-    return responses.where(outcome() == USABLE)
+
+def sift(responses: DataFrame, endpoint: str) -> SiftedCalls:
+    """Judge every response of one endpoint, once."""
+    calls = responses.where(F.col("endpoint") == endpoint)
+    judged = calls.withColumn("reason", outcome())
+    verdicts = judged.withColumn("body", F.when(F.col("reason") != USABLE, F.col("body")))
+    return SiftedCalls(endpoint, calls, materialize(verdicts))
 
 
 def unusable_responses(responses: DataFrame) -> DataFrame:
@@ -113,24 +129,50 @@ def unanswered_requests(responses: DataFrame, companies: DataFrame) -> DataFrame
     )
 
 
-def _unpack(usable: DataFrame, endpoint: str, fields: Mapping[str, str]) -> DataFrame:
-    """One row per record. Every field is read as text, so a bad cell costs neither its row nor its call."""
-    record = f"struct<{columns_of_type(fields.values(), 'string')}>"
-    records = _records(F.col("body"), endpoint, f"array<{record}>")
-    return usable.select("response_id", F.posexplode(records).alias("position", "record")).selectExpr(
-        *[f"record.`{field}` AS {name}" for name, field in fields.items()], *FETCH_ORDER
+def _unpack(calls: SiftedCalls, passed_over: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """One row per record of the calls that are not among the materialized ``passed_over``, which are usually few.
+
+    Every field is read as text, so a bad cell costs neither its row nor its call. Fields outside ``fields`` that
+    are not null go to ``extra_fields``.
+    """
+    records = _records(F.col("body"), calls.endpoint, "array<map<string, string>>")
+    extras = F.map_filter("record", lambda name, value: ~name.isin(*fields.values()) & value.isNotNull())
+    marks = broadcast_if_small(passed_over.select("response_id", F.lit(True).alias("passed_over")))
+    return (
+        calls.responses.where(F.col("http_status") == 200)
+        .select("response_id", "requested_code", F.posexplode(records).alias("position", "record"))
+        .join(marks, "response_id", "left")
+        .where(F.col("passed_over").isNull())
+        .withColumn("record", _last_of_each_name(F.col("record")))
+        .withColumn(EXTRA_FIELDS, extras)
+        .selectExpr(
+            *[f"record['{field}'] AS {name}" for name, field in fields.items()],
+            f"if(size({EXTRA_FIELDS}) > 0, {EXTRA_FIELDS}, NULL) AS {EXTRA_FIELDS}",
+            "requested_code",
+            *FETCH_ORDER,
+        )
+    )
+
+
+def _last_of_each_name(record: Column) -> Column:
+    """Spark's JSON reader keeps a repeated name twice in a map, where a lookup would find the first."""
+    names, count = F.map_keys(record), F.size(record)
+    last = F.filter(
+        F.map_entries(record), lambda entry, at: F.array_position(F.reverse(names), entry.key) == count - at
     )
+    return F.when(F.size(F.array_distinct(names)) < count, F.map_from_entries(last)).otherwise(record)
 
 
-def _last_usable(usable: DataFrame, endpoint: str, codes: DataFrame) -> DataFrame:
-    """For each of ``codes`` its last usable response, even if a later call failed."""
-    calls = calls_to(usable, endpoint).selectExpr("requested_code AS code", "response_id", "body")
-    return latest_per_key(calls, ["code"], "response_id").join(codes, "code", "left_semi")
+def _all_but_last_usable(calls: SiftedCalls, codes: DataFrame) -> DataFrame:
+    """The ids of all calls but each of the ``codes``' last usable one, which counts even if a later call failed."""
+    usable = calls.verdicts.where(F.col("reason") == USABLE).groupBy(F.col("requested_code").alias("code"))
+    chosen = usable.agg(F.max("response_id").alias("response_id")).join(codes, "code", "left_semi")
+    return materialize(calls.verdicts.select("response_id").join(chosen, "response_id", "left_anti"))
 
 
-def listing_records(usable: DataFrame) -> DataFrame:
-    """Every record on the pages of the company listing among the ``usable`` responses."""
-    return _unpack(calls_to(usable, LISTING), LISTING, COMPANY_FIELDS)
+def listing_records(calls: SiftedCalls) -> DataFrame:
+    """Every record on the usable pages of the company listing."""
+    return _unpack(calls, calls.rejected(), COMPANY_FIELDS).drop("requested_code")
 
 
 def has_code() -> Column:
@@ -140,20 +182,20 @@ def has_code() -> Column:
 
 def distinct_companies(records: DataFrame) -> DataFrame:
     """One row per code in :func:`listing_records`. Of a repeated code the record fetched last wins whole."""
-    return latest_per_key(records.where(has_code()), ["code"], *FETCH_ORDER).select(*COMPANY_FIELDS)
+    return latest_per_key(records.where(has_code()), ["code"], *FETCH_ORDER).select(*COMPANY_FIELDS, EXTRA_FIELDS)
 
 
-def fetched_quotes(usable: DataFrame, codes: DataFrame) -> DataFrame:
-    """The typed quotes of ``codes`` in ``usable`` responses, repeats included, with :data:`FETCH_ORDER`."""
-    records = _unpack(_last_usable(usable, QUOTES, codes), QUOTES, QUOTE_FIELDS)
+def fetched_quotes(calls: SiftedCalls, codes: DataFrame) -> DataFrame:
+    """The typed quotes fetched for ``codes``, repeats included, with ``requested_code`` and :data:`FETCH_ORDER`."""
+    records = _unpack(calls, _all_but_last_usable(calls, codes), QUOTE_FIELDS)
     return records.withColumns(
         {"quote_date": readable_date("quote_date"), **{name: readable_number(name) for name in QUOTE_VALUES}}
     )
 
 
-def fetched_statements(usable: DataFrame, codes: DataFrame) -> DataFrame:
-    """The disclosures of ``codes`` in ``usable`` responses, with :data:`FETCH_ORDER`. Amounts stay text."""
-    records = _unpack(_last_usable(usable, STATEMENTS, codes), STATEMENTS, STATEMENT_FIELDS)
+def fetched_statements(calls: SiftedCalls, codes: DataFrame) -> DataFrame:
+    """The disclosures fetched for ``codes``, with :data:`FETCH_ORDER`. Amounts stay text."""
+    records = _unpack(calls, _all_but_last_usable(calls, codes), STATEMENT_FIELDS).drop("requested_code")
     dates = {name: readable_date(name) for name in STATEMENT_DATES}
     return records.withColumns({"disclosure_number": readable_id("disclosure_number"), **dates})
 

@@ -21,17 +21,22 @@ from growthsieve.session import new_work_folder
 from growthsieve.sinks.tables import KeyedTable, Schema, Table
 from growthsieve.sinks.versions import VersionedFolder
 
+# Labels of a table's last full write: a bulk load, which may hold repeats and undated rows, or a merge.
+AS_FETCHED, MERGED = "fetched", "merged"
+
 # Where a stored row came from, as far as that is known, and what the last merge did to it.
 _LINEAGE = "response_id bigint, position int, merge_action string"
-_STORED_QUOTES = f"{schemas.QUOTES}, {_LINEAGE}, delivery_date date, quote_month date"
-_STORED_STATEMENTS = f"{schemas.STATEMENTS}, {_LINEAGE}"
+_EXTRAS = f"{schemas.EXTRA_FIELDS} map<string, string>"
+_STORED_QUOTES = f"{schemas.QUOTES}, {_EXTRAS}, {_LINEAGE}, delivery_date date, quote_month date"
+_STORED_STATEMENTS = f"{schemas.STATEMENTS}, {_EXTRAS}, {_LINEAGE}"
 
 
 class Store:
     """The tables that the jobs share, and a place for each job's own output.
 
     The keyword arguments give tables that are kept elsewhere for the store to start from. They are read in
-    place and never changed. ``quotes`` must have one row per code and day.
+    place and never changed. ``quotes`` must have one row per code and day. The first three tables keep
+    the fields that they have no column for in the map ``extra_fields``, which is null if there were none.
 
     Attributes:
         companies: The company master.
@@ -55,7 +60,7 @@ class Store:
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.companies = self.table("companies", schemas.COMPANIES, initial=companies)
+        self.companies = self.table("companies", f"{schemas.COMPANIES}, {_EXTRAS}", initial=companies)
         self.quotes = self.table("quotes", _STORED_QUOTES, "quote_month", quotes)
         self.statements = self.table("statements", _STORED_STATEMENTS, initial=statements)
         self.runs = self.table("runs", schemas.REPORT_FOLDERS, "folder_name", runs)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from growthsieve.execution import broadcast_if_small, materialize, run_together
 from growthsieve.operators.filings import FILING_KEY, QUARTERLY, filing_versions
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.point_in_time import category_moves, verdict_timeline
@@ -13,7 +14,6 @@ from growthsieve.sinks.tables import KeyedTable, Table
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream
 
-_COPY_SLICES = 256
 _CURRENT_FILING = ("disclosure_number", "disclosed_date", "period_type", *AMOUNTS)
 _SCREEN_INPUTS = (*FILING_KEY, "disclosure_number", "opens_year", "net_sales", "profit", "eps", "equity")
 
@@ -30,23 +30,23 @@ def latest_filings_table(store: Store) -> KeyedTable:
 def start_latest_filings(store: Store, statements: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep :func:`latest_filings_table` current from disclosures that arrive in any order, or twice.
 
-    Spark's state store remembers the numbers seen and each period's winner, and hands on only the periods
-    that a batch touched.
+    The state is a table that holds each version once, so nothing grows in the executors' memory. A batch appends
+    the versions not seen before, and the periods that it touches are then worked out from that table alone,
+    which makes a replay harmless.
     """
     table = latest_filings_table(store)
+    versions = filing_versions(statements, QUARTERLY).select(*table.keys, *_CURRENT_FILING)
+    seen = store.table("seen_filings", versions.schema)
     winner = [F.max_by(name, "disclosure_number").alias(name) for name in _CURRENT_FILING]
-    periods = (
-        filing_versions(statements, QUARTERLY)
-        .select(*table.keys, *_CURRENT_FILING)
-        # Streaming deduplication has no map-side step. Without the first, salted one, a filing sent
-        # millions of times would fall to a single task.
-        .withColumn("salt", F.spark_partition_id() % _COPY_SLICES)
-        .dropDuplicates(["disclosure_number", "salt"])
-        .dropDuplicates(["disclosure_number"])
-        .groupBy(*table.keys)
-        .agg(*winner, F.count("*").alias("versions"))
-    )
-    return start_stream(store, "latest_filings", periods, lambda rows, _: table.upsert(rows), every, "update")
+
+    def update_periods(batch: DataFrame, label: str) -> None:
+        arrived = materialize(batch.distinct())
+        known = materialize(seen.read().join(broadcast_if_small(arrived.select(*table.keys)), table.keys, "left_semi"))
+        new = arrived.join(known, "disclosure_number", "left_anti")
+        periods = known.unionByName(new).groupBy(*table.keys).agg(*winner, F.count("*").alias("versions"))
+        run_together(store.spark, lambda: seen.append_once(new, label), lambda: table.upsert(periods))
+
+    return start_stream(store, "latest_filings", versions, update_periods, every)
 
 
 def screen_alerts_table(store: Store) -> Table:

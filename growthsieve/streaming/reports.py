@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthsieve.execution import materialize, run_together, spread_by, spread_in_ranges
+from growthsieve.execution import materialize, run_together, spread_in_ranges
 from growthsieve.operators.digests import render_digests
 from growthsieve.operators.snapshots import CHANGES_SCHEMA, published_runs, run_pairs
-from growthsieve.plans.change_check import changes_of_pairs
+from growthsieve.plans.change_check import changes_of_pairs, queue_notices
 from growthsieve.schemas import REPORT_FOLDERS
 from growthsieve.sinks.tables import Table
 from growthsieve.store import Store
@@ -43,11 +43,10 @@ def start_cohort_changes(
             return
         changes = changes_of_pairs(pairs, read_rows())
         by_date = spread_in_ranges(changes, "snapshot_date", "code")
-        notices = spread_by(render_digests(pairs, changes), "snapshot_date")
         run_together(
             store.spark,
             lambda: cohort_changes_table(store).replace_dates(by_date, dates),
-            lambda: store.outbox.replace_dates(notices, dates),
+            lambda: queue_notices(store, render_digests(pairs, changes), dates),
         )
 
     return start_stream(store, "cohort_changes", folders, compare_neighbours, every)

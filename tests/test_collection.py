@@ -9,12 +9,26 @@ import pytest
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.plans import collection, quote_refresh
 from growthsieve.plans.collection import Feeds, collect
+from growthsieve.plans.daily import screen_store
 from growthsieve.plans.derived_tables import build_indicator_table, store_narrowed
 from growthsieve.plans.imports import restore_table
 from growthsieve.plans.quarantine import audit_responses
+from growthsieve.plans.table_exports import exported_quotes
+from growthsieve.queries import ingest
 from growthsieve.schemas import COMPANY_FIELDS, QUOTE_FIELDS, STATEMENT_FIELDS
 from growthsieve.store import Store
-from tests.builders import as_record, csv_records, delivered, filing, prices, quote, response, table
+from tests.builders import (
+    as_record,
+    collected,
+    csv_records,
+    delivered,
+    filing,
+    prices,
+    quote,
+    response,
+    table,
+    write_tables,
+)
 from tests.compare import assert_rows, rows_of
 
 RUN_DATE = date(2025, 5, 20)
@@ -70,8 +84,8 @@ def test_master_is_replaced_exported_and_its_rejects_kept(spark, store):
     collection.refresh_companies(store, landed(spark, listing("007", "", None), cut_off))
     assert rows_of(store.companies.read(), "code") == [("007",)]
     assert csv_records(store.export("companies").current().path) == (
-        ["Code", "CompanyName", "Sector17CodeName", "MarketCode"],
-        [["007", ' "007",\n社', "", ""]],
+        ["Code", "CompanyName", "Sector17CodeName", "MarketCode", "ExtraFields"],
+        [["007", ' "007",\n社', "", "", ""]],
     )
     assert rows_of(store.quarantine("info_responses").read(), "body", "reason") == [(cut_off["body"], "malformed")]
     assert store.quarantine("company_records").read().count() == 2
@@ -85,7 +99,7 @@ def test_a_stopped_collection_completes_and_empty_feeds_change_nothing(spark, st
     collect(store, feeds)
     expected = [("A", 2, date(2025, 5, 14), date(2025, 5, 14), 1, 7)]
     assert_rows(collection.stored_per_company(store).drop("company_name"), expected)
-    assert len(csv_records(store.export("quotes").current().path)[1]) == 2
+    assert exported_quotes(store).count() == 2
 
     collect(store, Feeds(landed(spark, listing(), quotes_of("A", "2025-05-15"), response("statements", "A", []))))
     assert_rows(collection.stored_per_company(store).drop("company_name"), expected)
@@ -165,6 +179,68 @@ def test_incremental_mode_follows_a_bulk_load(spark, store, no_holidays):
     assert store.quarantine("stored_quotes").read().count() == 1
 
 
+def test_a_stray_record_is_judged_by_the_requested_code_and_displaces_nothing(spark, quote_store, no_holidays):
+    days = [("A", "2025-05-12"), ("A", "2025-05-13"), ("A", "2025-05-14"), ("new", "2025-05-13"), ("", "2025-05-13")]
+    call = response("daily_quotes", "B", [{"Code": code, "Date": day, "Close": 9} for code, day in days])
+    added = quote_refresh.refresh_from_responses(quote_store, landed(spark, call), no_holidays, RUN_DATE)
+    assert closes(added) == [("A", "2025-05-13", 9), ("new", "2025-05-13", 9)]
+    assert rows_of(quote_store.quarantine("quote_records").read(), "reason") == [("no_code",)]
+
+
+def test_marks_and_export_follow_the_table_month_by_month_through_stops(
+    spark, quote_store, no_holidays, stopped_before
+):
+    def refresh(day: int) -> None:
+        feed = table(spark, "quote_feed", [delivered("B", f"2025-05-{day}", day)])
+        collect(quote_store, Feeds(None, feed, no_holidays), collection.INCREMENTAL_STOCK, date(2025, 5, day))
+
+    refresh(15)
+    for day, folder in ((16, "tables/quote_marks"), (19, "exports/quotes")):
+        with stopped_before(folder):
+            refresh(day)
+        refresh(day)
+        assert closes(exported_quotes(quote_store)) == closes(quote_store.quotes.read())
+    marks = quote_refresh.quote_marks(quote_store)
+    assert rows_of(marks) == [("A", date(2025, 5, 14)), ("B", date(2025, 5, 19))]
+    assert {Path(file).parent.parent.name for file in marks.inputFiles()} == {"quote_marks"}
+    april, may = quote_store.export("quotes").live_paths()
+    assert april.endswith("version=1/quote_month=2025-04-01")
+    assert [
+        (code, day[-2:]) for code, day, *_ in csv_records(may)[1]
+    ] == [*zip("BABBB", ["12", "14", "15", "16", "19"])]
+
+
+def test_the_collection_query_runs_in_incremental_mode(spark, tmp_path):
+    assert ingest.collect_all_feeds(spark, write_tables(tmp_path), collection.INCREMENTAL_STOCK).isEmpty()
+
+
+def test_unknown_fields_of_responses_and_files_are_kept(spark, tmp_path):
+    record = '{"Code":"A","Date":"2025-05-14","Turnover":12,"code":" x\\u00e9",'
+    record += '"Gone":1,"Gone":null,"Limits":{"up":[true]}}'
+    calls = [listing("A"), response("daily_quotes", "A", f'{{"daily_quotes":[{record}]}}')]
+    content = b'Note,Code,Note,Blank\nfirst,B,"N/A",\n,C,,\nragged,D\n'
+    files = [{"file_id": 7, "file_name": "a.csv", "file_kind": "companies", "file_bytes": content}]
+    kept = [("Turnover", "12"), ("code", " xé"), ("Limits", '{"up":[true]}')]
+    assert_rows(
+        ingest.carry_extra_fields(spark, write_tables(tmp_path, api_responses=calls, csv_files=files)),
+        [("companies", 7, "B", None, None, "Note", "N/A")] + [
+            ("quotes", None, "A", date(2025, 5, 14), None, *f) for f in kept
+        ],
+    )
+
+
+def test_unknown_fields_reach_the_exports_and_come_back_from_them(spark, store, tmp_path):
+    collect(store, Feeds(landed(spark, *collected("A"), response("info", None, [{"Code": "A", "Scale": "大型"}]))))
+    screen_store(store, RUN_DATE)
+    exported = store.export("companies").current().path
+    for folder in (exported, f"{store.report_folder(RUN_DATE).current().path}/target_listed_info"):
+        assert csv_records(folder)[1] == [["A", "", "", "", '{"Scale":"大型"}']]
+    (tmp_path / "by_hand.csv").write_text("Code,Scale,Empty\nA,大型,\n", encoding="utf-8")
+    for path in (exported, str(tmp_path / "by_hand.csv")):
+        restore_table(store, "companies", path)
+        assert store.companies.read().first().extra_fields == {"Scale": "大型"}
+
+
 def test_narrowed_table_holds_the_same_values(spark, store):
     extremes = {"a": (-128, 127), "b": (0, 128), "c": (-32769, 0), "d": (0, 2**31), "e": (None, None)}
     rows = spark.createDataFrame(list(zip(*extremes.values())), ", ".join(f"{name} bigint" for name in extremes))

@@ -59,6 +59,19 @@ def test_bad_files_and_records_are_quarantined_with_a_reason(spark, store):
     ]
 
 
+def test_a_file_cut_inside_a_quoted_cell_keeps_its_whole_records(spark, store):
+    files = {
+        "open.csv": b'Code,CompanyName\n0,"a"\n1,"open\n2,two\n',
+        "first.csv": b'Code\n"3',
+        "closed.csv": b'Code\n"4"',
+    }
+    assert rows_of(import_csv_files(store, "c", archive(spark, files), COMPANY_CSV), "code") == [("0",), ("4",)]
+    assert rows_of(store.quarantine("c").read(), "file_name", "record_number", "reason", "record") == [
+        ("first.csv", 1, "unclosed_quote", '"3'),
+        ("open.csv", 2, "unclosed_quote", '1,"open\n2,two\n'),
+    ]
+
+
 def test_an_archive_on_disk_is_decoded_file_by_file(spark, store, tmp_path):
     names = {"utf-8": "𠮷野", "utf-8-sig": "é", "shift_jis": "表ソ", "cp932": "髙①", "latin-1": "Café, S.A."}
     for folder in ("2024-3-7", "backup"):

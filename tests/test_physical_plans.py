@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from growthsieve import execution
 from growthsieve.cli import named_queries
 from growthsieve.sources.csv_files import QUOTE_CSV, accepted_rows, split_records
+from growthsieve.sources.responses import QUOTES, fetched_quotes, sift
 from growthsieve.sources.tables import read_table
 
 QUERIES = named_queries()
@@ -64,6 +66,20 @@ def test_sector_leaders_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("momentum_leaders"))
 
 
+@pytest.mark.parametrize("broadcast_limit", [execution.MAX_BROADCAST_ROWS, -1])
+def test_response_bodies_are_never_shuffled_or_sorted(spark, market, plan_of, capsys, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", broadcast_limit)
+    calls = sift(read_table(spark, market, "api_responses"), QUOTES)
+    fetched_quotes(calls, read_table(spark, market, "companies")).explain("formatted")
+    moving = re.findall(r"^\(\d+\) \w*(?:Exchange|Sort)\b.*\nInput.*", capsys.readouterr().out, re.MULTILINE)
+    assert moving and not any("body" in step for step in moving)
+
+
+def test_correlations_lay_out_their_tiles_once(plan_of):
+    main_plan = plan_of("watchlist_correlations").partition("Subqueries")[0]
+    assert len(re.findall(r"^\(\d+\) Exchange", main_plan, re.MULTILINE)) <= 8
+
+
 def test_the_code_that_types_csv_quotes_is_small_enough_for_the_jvm_to_compile(spark, market, capsys):
     accepted_rows(split_records(read_table(spark, market, "csv_files"), QUOTE_CSV), QUOTE_CSV).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

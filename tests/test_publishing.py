@@ -1,5 +1,6 @@
 """Published folders, exports, change notices and the daily job."""
 
+import hashlib
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from growthsieve.plans.screening import backfill, published_report, run_screenin
 from growthsieve.queries.changes import shift_jis_export
 from growthsieve.queries.screening import screening_run
 from growthsieve.schemas import MissingColumnsError
-from growthsieve.sinks.csv_export import WINDOWS_31J
+from growthsieve.sinks.csv_export import SHIFT_JIS, WINDOWS_31J, japanese_encodings, write_csv
 from growthsieve.store import Store
 from tests.builders import collected, csv_records, filing, folder, grower, member, read_rows, table
 from tests.compare import assert_rows, rows_of
@@ -105,6 +106,15 @@ def test_notice_is_worded_exactly_and_queued_once(spark, tmp_path):
     assert rows_of(store.outbox.read()) == [(TUESDAY, MONDAY, 1, 1, "\n".join(lines), False)]
 
 
+def test_reruns_leave_one_message_for_readers_that_know_only_parquet(spark, store, statements, companies):
+    run_screening(store, statements.limit(0), companies, MONDAY)
+    for hour in (6, 7):
+        run_screening(store, statements, companies, TUESDAY, finished_at=datetime(2025, 5, 13, hour))
+        check_changes(store, TUESDAY)
+    rebuild_outbox(store)
+    assert spark.read.parquet(store.outbox.path).count() == 1
+
+
 def test_a_missing_run_is_a_failure_but_no_change_is_not(spark, tmp_path):
     store = store_with_reports(spark, tmp_path, {FRIDAY: [], MONDAY: [member("", "A")], TUESDAY: [member("", "A")]})
     after_weekend = check_changes(store, MONDAY)
@@ -142,21 +152,36 @@ def test_daily_job_repeats_nothing_after_stops_at_each_stage(spark, tmp_path, st
     assert [kept.read().count() for kept in tables] == [16, 4, 2, 1]
 
 
-@pytest.mark.parametrize("split_histories", [False, True])
-def test_watchlist_export(spark, store, statements, companies, split_histories):
-    entries = [("注目", "slow"), ("注目", "A"), ("注目", "A"), ("注目", None), ("../up", "B")]
+def test_watchlist_export(spark, store, statements, companies):
+    fits, too_long = "x" * 250, "/" * 84
+    entries = [("注目", "slow"), ("注目", "A"), ("注目", "A"), ("注目", None), ("../up", "B"), (fits, "?"), (too_long, None)]
     for rows in ([("old", "A")], entries):
         watchlists = table(spark, "watchlists", [{"list_name": name, "code": code} for name, code in rows])
-        export_watchlists(store, watchlists, statements, companies, split_histories)
+        export_watchlists(store, watchlists, statements, companies)
     exported = Path(store.export("watchlists").current().path)
-    assert sorted(path.name for path in exported.glob("target_metrics/list=*")) == ["list=..%2Fup", "list=注目"]
+    folders = ["%2F" * 50 + "~" + hashlib.sha1(too_long.encode()).hexdigest(), "..%2Fup", fits, "注目"]
+    for name in ("target_metrics", *HISTORIES):
+        assert sorted(path.name for path in exported.glob(f"{name}/list=*")) == [f"list={each}" for each in folders]
+        assert csv_records(exported / name / f"list={fits}") == (csv_records(exported / name / "list=注目")[0], [])
     assert [row[1] for row in csv_records(exported / "target_metrics" / "list=注目")[1]] == ["A", "slow"]
     for name in HISTORIES:
-        header, history = csv_records(exported / name / ("list=注目" if split_histories else ""))
-        keys = [(row[2], row[header.index("CurrentPeriodEndDate")]) for row in history if row[0] == "注目"]
+        header, history = csv_records(exported / name / "list=注目")
+        keys = [(row[2], row[header.index("CurrentPeriodEndDate")]) for row in history]
         assert keys == sorted(keys) and len(keys) == (3 if name.endswith("annual") else 9)
 
 
+def test_shift_jis_files_keep_the_line_breaks_inside_cells(spark, tmp_path):
+    rows = spark.createDataFrame([("lf\n", "cr\r"), ('表\r\n"', None), ("", " a,b ")], "a string, `名` string")
+    with japanese_encodings(spark):
+        write_csv(rows.coalesce(1), str(tmp_path / "one"), encoding=SHIFT_JIS)
+        write_csv(rows, str(tmp_path / "many"), encoding=SHIFT_JIS)
+        write_csv(rows.limit(0), str(tmp_path / "none"), encoding=SHIFT_JIS)
+    (one,), (none,) = ([file.read_bytes() for file in tmp_path.glob(f"{name}/*.csv")] for name in ("one", "none"))
+    assert one.decode("shift_jis") == 'a,名\r\n"lf\n","cr\r"\r\n"表\r\n""",\r\n""," a,b "\r\n'
+    assert none.decode("shift_jis") == "a,名\r\n"
+    assert csv_records(tmp_path / "many", "shift_jis") == csv_records(tmp_path / "one", "shift_jis")
+
+
 def test_shift_jis_copies_lose_exactly_the_characters_that_it_lacks(spark, store):
     alphabet = "".join(chr(point) for point in [*range(0xD800), *range(0xE000, 0x10000), 0x20BB7])
     names = [alphabet[start : start + 64] for start in range(0, len(alphabet), 64)]
@@ -182,4 +207,4 @@ def test_windows_copies_keep_folder_names_and_can_keep_vendor_characters(spark,
     copies = export_for_windows(store, table(spark, "report_rows", rows), WINDOWS_31J)
     assert_rows(copies, [(name, "A", "髙①", None, None, False) for name in folders])
     (file,) = Path(store.export("windows_reports").current().path).glob("folder_name=007/*.csv")
-    assert file.read_bytes().decode("cp932") == "LocalCode,CompanyName,Sector17CodeName,分類,lossy\r\nA,髙①,,,false\r\n"
+    assert file.read_bytes().decode("cp932") == "LocalCode,CompanyName,Sector17CodeName,分類\r\nA,髙①,,\r\n"

@@ -8,8 +8,8 @@ from growthsieve.sources.responses import (
     fetched_statements,
     listing_records,
     outcome,
+    sift,
     undisplaced_disclosures,
-    usable_responses,
 )
 from tests.builders import response, table
 from tests.compare import assert_rows, rows_of
@@ -41,8 +41,8 @@ def test_every_one_character_corruption_is_classified_like_a_strict_parser_would
 
 def test_other_keys_and_repeated_keys_do_not_spoil_a_response(spark):
     body = '{"statements":7,"info":[{"Code":"A","CompanyName":"x","CompanyName":"y","Deep":[[{}]]}],"next":"2"}'
-    usable = usable_responses(table(spark, "api_responses", [response("info", None, body)]))
-    assert rows_of(listing_records(usable), "code", "company_name") == [("A", "y")]
+    calls = sift(table(spark, "api_responses", [response("info", None, body)]), "info")
+    assert rows_of(listing_records(calls), "code", "company_name", "extra_fields") == [("A", "y", [("Deep", "[[{}]]")])]
 
 
 def test_the_last_listed_record_of_a_code_wins_whole(spark):
@@ -50,8 +50,8 @@ def test_the_last_listed_record_of_a_code_wins_whole(spark):
     page = [{"Code": "A", "CompanyName": "new"}, {"Code": "B"}, {"Code": "B", "MarketCode": "1"}]
     second = response("info", None, page)
     failed = response("info", None, [{"Code": "A", "CompanyName": "error page"}], status=500)
-    usable = usable_responses(table(spark, "api_responses", [failed, second, first]))
-    assert rows_of(distinct_companies(listing_records(usable))) == [("A", "new", None, None), ("B", None, None, "1")]
+    listed = distinct_companies(listing_records(sift(table(spark, "api_responses", [failed, second, first]), "info")))
+    assert rows_of(listed.drop("extra_fields")) == [("A", "new", None, None), ("B", None, None, "1")]
 
 
 def test_of_a_repeated_disclosure_number_the_last_identified_record_counts(spark):
@@ -62,6 +62,6 @@ def test_of_a_repeated_disclosure_number_the_last_identified_record_counts(spark
     earlier = response("statements", "A", of_a)
     later = response("statements", "B", [record("01", "B", "moved"), record("2", None, "?"), record("3", "B", "only")])
     codes = table(spark, "companies", [{"code": "A"}, {"code": "B"}])
-    fetched = fetched_statements(table(spark, "api_responses", [later, earlier]), codes)
+    fetched = fetched_statements(sift(table(spark, "api_responses", [later, earlier]), "statements"), codes)
     for resolve in (distinct_disclosures, undisplaced_disclosures):
         assert rows_of(resolve(fetched), "disclosure_number", "eps") == [(1, "moved"), (2, "second"), (3, "only")]

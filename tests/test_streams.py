@@ -54,7 +54,7 @@ def run_in_thirds(spark, awkward_market, tmp_path, stopped_before) -> Callable:
 def test_quote_refresh(spark, awkward_market, tmp_path, run_in_thirds):
     stored = current_quotes(read_table(spark, awkward_market, "daily_quotes"))
     store = Store(spark, str(tmp_path / "store"), quotes=stored)
-    run_in_thirds(quotes.start_quote_refresh, store, "quote_feed", ["quote_deliveries"], "delivery_date")
+    run_in_thirds(quotes.start_quote_refresh, store, "quote_feed", ["quote_deliveries", "quote_marks"], "delivery_date")
     appended = store.quotes.read().where("delivery_date IS NOT NULL").select(*QUOTE_KEY, "delivery_date", *QUOTE_VALUES)
     assert_matches_sql(appended, streams_sql.STREAM_QUOTE_REFRESH, awkward_market)
     without_code = [row for row in read_rows(awkward_market, "quote_feed") if row["code"] is None]
@@ -68,8 +68,10 @@ def test_latest_indicators(store, awkward_market, run_in_thirds):
 
 
 def test_latest_filings(store, awkward_market, run_in_thirds):
-    run_in_thirds(filings.start_latest_filings, store, "fin_statements", ["latest_filings"])
+    run_in_thirds(filings.start_latest_filings, store, "fin_statements", ["seen_filings", "latest_filings"])
     assert_matches_sql(filings.latest_filings_table(store).read(), streams_sql.STREAM_LATEST_FILINGS, awkward_market)
+    numbers = rows_of(store.table("seen_filings").read(), "disclosure_number")
+    assert len(numbers) == len(set(numbers))
 
 
 def test_screen_alerts(store, awkward_market, run_in_thirds):

@@ -1,5 +1,6 @@
 """Versioned tables: what readers see after each kind of write, finished or not."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -55,6 +56,15 @@ def test_replacing_dates_touches_only_them_and_can_empty_them(store, frame, writ
     assert rows_of(table.read()) == [(None, 4), (MONDAY, 1), (TUESDAY, 8), (TUESDAY, 9)]
 
 
+def test_the_newest_commit_file_names_the_live_folders(store, frame):
+    table = store.table("t", SCHEMA, "day")
+    table.replace(frame((MONDAY, 1), (TUESDAY, 2)))
+    for value in (3, 4):
+        table.replace_dates(frame((TUESDAY, value)), [TUESDAY])
+    newest = max(Path(table.path).glob("_commits/[0-9]*"), key=lambda file: int(file.name.split(".")[0]))
+    assert json.loads(newest.read_text())["live"] == ["version=1/day=2025-05-12", "version=3/day=2025-05-13"]
+
+
 def test_upserts_keep_the_newest_row_and_are_compacted_without_deleting(store, frame, monkeypatch):
     monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
     table = store.keyed_table("t", SCHEMA, ["day"])
