@@ -32,6 +32,8 @@ _BUCKET_BITS = 16
 _FEATURES = len(_ORDERS) << _BUCKET_BITS
 _RANDOM_LETTERS = 32
 _SMOOTHING = 0.01
+# Every language borrows names and words, so no single word is evidence enough of another one.
+_BORROWING = 0.01
 _BLANK_OTHERS = bytes(byte if is_letter else ord(" ") for byte, is_letter in enumerate(ALPHABETIC))
 
 
@@ -160,18 +162,22 @@ def _select_languages(bag: _Bag, shares: np.ndarray, penalty: float, iterations:
 
 
 def _bag_of_words(texts: pa.Array, log_ratios: np.ndarray) -> _Bag:
-    words = split_words(pc.utf8_lower(texts), ALPHABETIC)
+    words = _folded_words(texts)
     word_of_token, owners, features = _ngrams(words)
     distinct = word_of_token.max() + 1
     logs = np.array([*(np.bincount(owners, row[features], distinct) for row in log_ratios), np.zeros(distinct)])
     # Every order sees the same letters, so their evidence is averaged rather than added.
-    likelihoods = np.exp(np.maximum((logs - logs.max(axis=0)) / len(_ORDERS), -20)).astype(np.float32)
+    likelihoods = (np.exp((logs - logs.max(axis=0)) / len(_ORDERS)) + _BORROWING).astype(np.float32)
     text_of_token = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     pair_of_token, pairs = pd.factorize(text_of_token * distinct + word_of_token)
     text, word = np.divmod(pairs, distinct)
     return _Bag(likelihoods.take(word, axis=1), np.bincount(pair_of_token).astype(np.float32), np.bincount(text))
 
 
+def _folded_words(texts: pa.Array) -> Words:
+    return split_words(pa.array([text.casefold() for text in texts.to_pylist()]), ALPHABETIC)
+
+
 def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct words; give each token's number, and the number and feature of each of their n-grams.
 
@@ -197,8 +203,8 @@ def _count_ngrams(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
     counts = defaultdict(lambda: np.zeros(_FEATURES))
     for part in parts:
         for language in part["lang"].unique():
-            texts = pc.utf8_lower(part["text"].filter(pc.equal(part["lang"], language)))
-            word_of_token, owners, features = _ngrams(split_words(texts, ALPHABETIC))
+            texts = part["text"].filter(pc.equal(part["lang"], language))
+            word_of_token, owners, features = _ngrams(_folded_words(texts))
             counts[language.as_py()] += np.bincount(features, np.bincount(word_of_token)[owners], _FEATURES)
     for language, row in counts.items():
         seen = np.flatnonzero(row)

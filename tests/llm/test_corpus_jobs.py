@@ -22,7 +22,9 @@ DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
 # Query -> the columns that it begins with.
 COLUMNS = {
     queries.personal_data: "doc_id n_email n_ip n_card n_phone base_sha256:string spans:string",
-    queries.quality_ledger: "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed:boolean kept:boolean",
+    queries.quality_ledger: (
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed:boolean kept:boolean"
+    ),
     queries.hmm_scores: "doc_id held_out:boolean n_tokens n_known train_tokens base_score:double score:double",
     queries.jaccard_groups: "doc_id n_shingles component_id n_links",
     queries.bpe_round_trip: "doc_id n_tokens ids_sha256:string decoded_sha256:string",
