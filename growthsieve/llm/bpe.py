@@ -14,7 +14,6 @@ import os
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
@@ -34,7 +33,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-_CACHE_ENTRIES = 1 << 18
+_CACHE_ENTRIES = 1 << 20
 _NONE = -1
 
 
@@ -49,7 +48,7 @@ class Vocabulary:
     origins: list[tuple[int, int, int]]
     # The longest token that is a proper prefix of a token.
     shorter: list[int]
-    # Finds all tokens in bytes that were read as Latin-1.
+    # Finds all tokens, spelled backwards, in bytes that were read as Latin-1.
     automaton: ahocorasick.Automaton
 
 
@@ -81,7 +80,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
     shorter = [_NONE] * len(spellings)
     for spelling, token in tokens.items():
-        automaton.add_word(spelling.decode("latin-1"), token)
+        automaton.add_word(spelling[::-1].decode("latin-1"), token)
         prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
         shorter[token] = next((tokens[prefix] for prefix in prefixes if prefix in tokens), _NONE)
     automaton.make_automaton()
@@ -128,7 +127,7 @@ class Codec:
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._specials = regex.compile(b"(%s)" % (b"|".join(map(regex.escape, longest_first)) or b"(?!)"))
         self._stretches: dict[bytes, bytes] = {}
-        self._compatible = lru_cache(_CACHE_ENTRIES // 2)(lambda left, right: _compatible(vocabulary, left, right))
+        self._compatible = _PairTable(vocabulary)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of texts without nulls. Each distinct stretch between safe cuts is encoded once."""
@@ -136,8 +135,9 @@ class Codec:
         data, text_bounds = b"".join(encoded), bounds_of([len(text) for text in encoded])
         cuts = self._safe_cuts(data, text_bounds)
         stretches = _binary_array(cuts, data).dictionary_encode()
-        if len(self._stretches) > _CACHE_ENTRIES:
+        if len(self._stretches) + len(self._compatible) > _CACHE_ENTRIES:
             self._stretches.clear()
+            self._compatible.clear()
         known = self._stretches
         packed = [known.get(stretch) or self._encode_stretch(stretch) for stretch in stretches.dictionary.to_pylist()]
         offsets, ids = _buffers(pa.array(packed, pa.large_binary()).take(stretches.indices))
@@ -167,50 +167,60 @@ class Codec:
         return np.flatnonzero(cuts)
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
-        ids = array("i")
-        for number, part in enumerate(self._specials.split(stretch)):
-            if number % 2:
-                ids.append(self._vocabulary.specials[part])
-            else:
-                for piece in self._pieces.findall(part.decode(errors="replace")):
-                    ids.extend(self._backtrack(piece.encode().decode("latin-1")))
-        return self._stretches.setdefault(stretch, ids.tobytes())
-
-    def _backtrack(self, piece: str) -> list[int]:
+        if stretch.removeprefix(b" ").decode(errors="replace").isalpha():
+            ids = self._backtrack(stretch)
+        else:
+            ids = []
+            for number, part in enumerate(self._specials.split(stretch)):
+                if number % 2:
+                    ids.append(self._vocabulary.specials[part])
+                else:
+                    for piece in self._pieces.findall(part.decode(errors="replace")):
+                        ids += self._backtrack(piece.encode())
+        return self._stretches.setdefault(stretch, array("i", ids).tobytes())
+
+    def _backtrack(self, piece: bytes) -> list[int]:
         lengths, shorter, compatible = self._lengths, self._vocabulary.shorter, self._compatible
-        longest = [_NONE] * (len(piece) + 1)
-        for last, token in self._vocabulary.automaton.iter(piece):
-            longest[last + 1 - lengths[token]] = token
-        tokens, dead_ends = [], set()
-        place, token = 0, longest[0]
-        while place < len(piece):
+        # Read backwards, the tokens that start at one place end at one place, and the longest is reported first.
+        # So places count down from the first byte, and -1 is the end.
+        longest = dict(reversed([*self._vocabulary.automaton.iter(piece[::-1].decode("latin-1"))]))
+        place = len(piece) - 1
+        tokens, dead_ends, token = [], set(), longest[place]
+        while place >= 0:
             if token == _NONE:
                 dead_ends.add(place)
-                place -= lengths[tokens[-1]]
+                place += lengths[tokens[-1]]
                 token = shorter[tokens.pop()]
-            elif place + lengths[token] in dead_ends or (tokens and not compatible(tokens[-1], token)):
+            elif (tokens and not compatible[tokens[-1], token]) or place - lengths[token] in dead_ends:
                 token = shorter[token]
             else:
                 tokens.append(token)
-                place += lengths[token]
-                token = longest[place]
+                place -= lengths[token]
+                token = longest.get(place)
         return tokens
 
 
-def _compatible(vocabulary: Vocabulary, left: int, right: int) -> bool:
-    """Undo the merges at the seam, latest first; no merge across it may have been due before one of them."""
-    due_before = math.inf
-    while vocabulary.merge_ranks.get((left, right), math.inf) >= due_before:
-        left_rank, _, left_inner = vocabulary.origins[left]
-        right_rank, right_inner, _ = vocabulary.origins[right]
-        if left_rank > right_rank:
-            due_before, left = left_rank, left_inner
-        elif right_rank != _NONE:
-            # Of equal merges the leftmost goes first, so the one across the seam wins a tie.
-            due_before, right = right_rank + 1, right_inner
-        else:
-            return True
-    return False
+class _PairTable(dict):
+    """Whether two tokens are compatible, worked out when a pair is first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self._merge_ranks, self._origins = vocabulary.merge_ranks, vocabulary.origins
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        """Undo the merges at the seam, latest first; no merge across it may have been due before one of them."""
+        (left, right), due_before = pair, math.inf
+        while self._merge_ranks.get((left, right), math.inf) >= due_before:
+            left_rank, _, left_inner = self._origins[left]
+            right_rank, right_inner, _ = self._origins[right]
+            if left_rank > right_rank:
+                due_before, left = left_rank, left_inner
+            elif right_rank != _NONE:
+                # Of equal merges the leftmost goes first, so the one across the seam wins a tie.
+                due_before, right = right_rank + 1, right_inner
+            else:
+                return self.setdefault(pair, True)
+        return self.setdefault(pair, False)
 
 
 def _run(
