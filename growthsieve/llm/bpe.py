@@ -11,6 +11,7 @@ Both directions are narrow maps. The vocabulary, whose size is that of its file,
 import json
 import math
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -19,18 +20,16 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers.pre_tokenizers import ByteLevel
 
 from growthsieve.functions import ColumnOrName
 from growthsieve.llm.batches import map_chunks, whole_text
 from growthsieve.llm.words import bounds_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# How byte-level tokenizers split a text into pieces before merging.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _CACHE_ENTRIES = 1 << 20
@@ -123,9 +122,10 @@ class Codec:
         self._vocabulary = vocabulary
         self._lengths = [len(spelling) for spelling in vocabulary.spellings]
         self._offset_table = pa.array([*vocabulary.spellings, b""], pa.large_binary())
-        self._pieces = regex.compile(_PIECES)
+        # Which characters are letters depends on the Unicode version, so the file format's own splitter says it.
+        self._splitter = ByteLevel(add_prefix_space=False)
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
-        self._specials = regex.compile(b"(%s)" % (b"|".join(map(regex.escape, longest_first)) or b"(?!)"))
+        self._specials = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
         self._stretches: dict[bytes, bytes] = {}
         self._compatible = _PairTable(vocabulary)
 
@@ -175,8 +175,9 @@ class Codec:
                 if number % 2:
                     ids.append(self._vocabulary.specials[part])
                 else:
-                    for piece in self._pieces.findall(part.decode(errors="replace")):
-                        ids += self._backtrack(piece.encode())
+                    text = part.decode(errors="replace")
+                    for _, (start, end) in self._splitter.pre_tokenize_str(text):
+                        ids += self._backtrack(text[start:end].encode())
         return self._stretches.setdefault(stretch, array("i", ids).tobytes())
 
     def _backtrack(self, piece: bytes) -> list[int]:
