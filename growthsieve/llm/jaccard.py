@@ -10,27 +10,29 @@ With ``A`` the incidence matrix of documents by n-grams, ``A @ A.T`` holds the o
    meet in a *prefix* column: linked rows must share one of their ``n - ceil(t * n) + 1`` rarest.
 5. A task accumulates the overlaps of two blocks and reports link counts and a spanning forest, never the pairs.
 
-No step can lose a link. A passage that many documents share sorts last and so joins no blocks.
+No step can lose a link. A passage that many documents share sorts last and so joins no blocks. Hot keys, such as
+its shingles or a large group of copies, are pre-aggregated, and meet only in joins that adaptive execution can split.
 """
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthsieve.execution import broadcast_if_small, materialize, work_table
+from growthsieve.execution import broadcast_if_small, work_table
 from growthsieve.llm.batches import map_chunks, row_identity, whole_row, whole_text
-from growthsieve.llm.words import bounds_of, distinct_runs, ranges, shingles, split_words
+from growthsieve.llm.words import bounds_of, distinct_runs, expand, ranges, shingles, split_words
 from growthsieve.operators.components import connected_components
-from growthsieve.operators.skew import join_null_safe, salted_lookup
+from growthsieve.operators.skew import join_null_safe
 
 _BLOCK_ENTRIES = 1 << 18
 _STRIP_COLUMNS = 4096
-_ROWS_PER_SLICE = 100
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5, block_rows: int = 512) -> DataFrame:
@@ -67,23 +69,32 @@ def _join(docs: DataFrame, percent: int, width: int, block_rows: int) -> DataFra
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
     docs = docs.select(F.col("doc_id").cast("long"), whole_text())
-    sets = work_table(_shingle_sets(docs, work_table(_screen(docs, percent, width)), width))
-    suspects = sets.where(F.col("digest").isNotNull())
-    distinct_sets = suspects.groupBy("digest").agg(
-        F.min("identity.doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("columns").alias("columns")
-    )
-    # Writing the table fixes the row numbers, whatever happens to executors later.
-    rows = work_table(distinct_sets.withColumn("row", F.monotonically_increasing_id()))
-    blocks = materialize(_pack_blocks(work_table(_shared_columns(rows, percent)), block_rows))
-    groups = _groups(rows, work_table(_multiply(_tiles(blocks, percent), percent)))
-
-    grouped = _lookup(suspects.drop("columns"), groups, "digest", salt_by="identity").drop("digest", "first_id")
+    with _releasing_shuffles(docs.sparkSession):
+        sets = work_table(_shingle_sets(docs, work_table(_screen(docs, percent, width)), width))
+        suspects = sets.where(F.col("digest").isNotNull())
+        # Writing the table fixes the row numbers, whatever happens to executors later.
+        rows = work_table(_distinct_sets(suspects).withColumn("row", F.monotonically_increasing_id()))
+        blocks = work_table(_pack_blocks(_shared_columns(rows, percent), block_rows))
+        products = work_table(_multiply(_tiles(blocks, percent), percent))
+
+    grouped = suspects.drop("columns").join(_groups(rows, products), "digest").drop("digest")
     alone = sets.where(F.col("digest").isNull()).select(
         "identity", "n_shingles", F.col("identity.doc_id").alias("component_id"), F.lit(0).alias("n_links")
     )
     return grouped.unionByName(alone, allowMissingColumns=True)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a step's shuffle files once its table is written, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _screen(docs: DataFrame, percent: int, width: int) -> DataFrame:
     """The ids that may have a link.
 
@@ -110,17 +121,17 @@ def _screen(docs: DataFrame, percent: int, width: int) -> DataFrame:
             sole_owner = pa.array(owner, mask=np.bincount(probe) > 1)
             yield [distinct, part["doc_id"].take(sole_owner), (sent - margin(least(sizes)))[owner]]
 
-    ruled_out = (
+    unanswered = (
         map_chunks(docs, send_probes, "probe long, doc_id long, allowance int")
         .groupBy("probe")
         .agg(F.count("*").alias("senders"), F.max("doc_id").alias("doc_id"), F.max("allowance").alias("allowance"))
         .where((F.col("senders") == 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id")
-        .agg((F.count("*") > F.max("allowance")).alias("too_original"))
-        .where("too_original")
+        .select("doc_id", "allowance")
     )
-    votes = docs.select("doc_id", F.lit(1).alias("vote")).union(ruled_out.select("doc_id", F.lit(-1)))
-    return votes.groupBy("doc_id").agg((F.sum("vote") > 0).alias("suspect")).where("suspect")
+    # Each document adds one row without an allowance.
+    ruled_out = (F.count("allowance") > F.max("allowance")) & (F.count_if(F.isnull("allowance")) == 1)
+    by_id = unanswered.unionByName(docs.select("doc_id"), allowMissingColumns=True).groupBy("doc_id")
+    return by_id.agg((~ruled_out.eqNullSafe(True)).alias("suspect")).where("suspect")
 
 
 def _shingle_sets(docs: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
@@ -143,6 +154,15 @@ def _shingle_sets(docs: DataFrame, suspects: DataFrame, width: int) -> DataFrame
     return map_chunks(marked.select(row_identity(), "suspect", "text"), describe, schema)
 
 
+def _distinct_sets(suspects: DataFrame) -> DataFrame:
+    """Each set once, with its ``copies``. The least ``node`` of a group carries the group's smallest id."""
+    first_id = F.min("identity.doc_id")
+    node = F.struct(first_id.isNull().alias("lacks_id"), first_id.alias("first_id"), "digest")
+    return suspects.groupBy("digest").agg(
+        node.alias("node"), F.count("*").alias("copies"), F.first("columns").alias("columns")
+    )
+
+
 def _shared_columns(rows: DataFrame, percent: int) -> DataFrame:
     """The rows with enough columns that another row has too: those ``columns``, the ``prefix`` and an ``anchor``.
 
@@ -152,86 +172,98 @@ def _shared_columns(rows: DataFrame, percent: int) -> DataFrame:
     entries = rows.select("row", F.explode("columns").alias("column"))
     shared = work_table(entries.groupBy("column").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "column")))
-    known = _lookup(entries, shared, "column", salt_by="row", counted_in="frequency")
-    prefix_length = F.size("shared") - _least_overlap(F.col("size"), percent) + 1
+    prefix_length = F.size("shared") - F.ceil(F.col("size") * percent / 100) + 1
     prefix = F.slice("shared", 1, prefix_length.cast("int"))
 
     def ticket(entry: Column) -> Column:
-        return F.struct(
-            ((entry["column"] / 2.0**64 + 0.5) / F.pow(entry["frequency"], 2)), entry["column"].alias("column")
-        )
+        draw = (entry["column"] / 2.0**64 + 0.5) / F.pow(entry["frequency"], 2)
+        return F.struct(draw, entry["column"].alias("column"))
 
     return (
-        known.groupBy("row")
+        entries.join(shared, "column")
+        .groupBy("row")
         .agg(rarest_first.alias("shared"))
-        .join(rows.select("row", "copies", F.size("columns").cast("long").alias("size")), "row")
+        .join(rows.select("row", "node", "copies", F.size("columns").cast("long").alias("size")), "row")
         .where(prefix_length > 0)
-        .select(
-            "row",
-            "size",
-            "copies",
-            F.col("shared.column").alias("columns"),
-            prefix["column"].alias("prefix"),
-            F.array_min(F.transform(prefix, ticket))["column"].alias("anchor"),
+        .withColumns(
+            {
+                "columns": F.col("shared.column"),
+                "prefix": prefix["column"],
+                "anchor": F.array_min(F.transform(prefix, ticket))["column"],
+            }
         )
+        .drop("shared")
     )
 
 
 def _pack_blocks(matrix: DataFrame, block_rows: int) -> DataFrame:
-    """Deal the rows of each anchor into as many blocks as keep both rows and entries per block bounded."""
-    needed = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / _BLOCK_ENTRIES))
-    dealt = _lookup(matrix, matrix.groupBy("anchor").agg(needed.alias("blocks")), "anchor", salt_by="row")
-    block = F.struct("anchor", F.pmod(F.xxhash64("row"), F.col("blocks")).alias("number"))
-    return dealt.groupBy(block.alias("block")).agg(
-        F.collect_list(F.struct("row", "size", "copies", "columns")).alias("rows"),
-        F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefix"),
-        F.min("size").alias("smallest"),
-        F.max("size").alias("largest"),
-    )
+    """Sort the rows by anchor and size, and cut them into blocks of one anchor and of bounded rows and entries."""
+    member = ["node", "size", "copies", "columns"]
+
+    def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for part in parts:
+            _, place = expand(np.unique(part["anchor"].to_numpy(), return_counts=True)[1])
+            bounds = np.append(np.flatnonzero(place % block_rows == 0), part.num_rows)
+            prefix_bounds = bounds_of(part["prefix"].value_lengths().to_numpy())[bounds]
+            prefix, prefix_bounds = distinct_runs(part["prefix"].flatten().to_numpy(), prefix_bounds)
+            yield [
+                part["row"].take(bounds[:-1]),
+                part["size"].take(bounds[:-1]),
+                part["size"].take(bounds[1:] - 1),
+                pa.ListArray.from_arrays(prefix_bounds, prefix),
+                pa.ListArray.from_arrays(bounds, part.select(member).to_struct_array()),
+            ]
+
+    rows_type = matrix.select(member).schema.simpleString()
+    schema = f"block long, smallest long, largest long, prefix array<long>, rows array<{rows_type}>"
+    return map_chunks(matrix.orderBy("anchor", "size", "row"), pack, schema, "columns", _BLOCK_ENTRIES)
 
 
 def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks, ``left`` and ``right``, whose product can hold a link. On the diagonal, right is null."""
+    """The pairs of blocks, ``left`` and ``right``, whose product can hold a link. On the diagonal, right is empty."""
     pattern = blocks.select(F.explode("prefix").alias("column"), "block", "smallest", "largest")
     sizes_fit = F.expr(f"100 * a.largest >= {percent} * b.smallest AND 100 * b.largest >= {percent} * a.smallest")
-    pairs = (
+    off_diagonal = (
         pattern.alias("a")
         .join(pattern.alias("b"), "column")
         .where((F.col("a.block") < F.col("b.block")) & sizes_fit)
         .select(F.array("a.block", "b.block").alias("tile"))
         .distinct()
+        .withColumn("block", F.explode("tile"))
+        .join(blocks, "block")
+        .groupBy("tile")
+        .agg(F.collect_list("rows").alias("sides"))
+        .select(F.col("sides")[0].alias("left"), F.col("sides")[1].alias("right"))
     )
-    sides = materialize(pairs).withColumn("block", F.explode("tile"))
-    filled = _lookup(sides, blocks.select("block", "rows"), "block", salt_by="tile")
-    both = filled.groupBy("tile").agg(F.collect_list("rows").alias("sides"))
-    off_diagonal = both.select(F.col("sides")[0].alias("left"), F.col("sides")[1].alias("right"))
-    return off_diagonal.unionByName(blocks.select(F.col("rows").alias("left")), allowMissingColumns=True)
+    return off_diagonal.union(blocks.select("rows", F.array()))
 
 
 def _multiply(tiles: DataFrame, percent: int) -> DataFrame:
-    """For each tile and linked ``row``: its ``links`` in the tile, and the smallest row that it reaches there."""
+    """For each tile and linked ``node``: its ``links`` in the tile, and a ``root`` for all that it reaches there."""
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in parts:
-            found = [
-                _tile_links(left.values, right.values, percent) for left, right in zip(part["left"], part["right"])
-            ]
-            yield np.concatenate(found, axis=1)
+            sides = zip(part["left"], part["right"])
+            yield map(
+                pa.concat_arrays, zip(*(_tile_links(left.values, right.values, percent) for left, right in sides))
+            )
 
-    return map_chunks(tiles, run, "row long, root long, links long", column="left")
+    node_type = tiles.schema["left"].dataType.elementType["node"].dataType.simpleString()
+    return map_chunks(tiles, run, f"node {node_type}, root {node_type}, links long", column="left")
 
 
-def _tile_links(left: pa.StructArray, right: pa.StructArray | None, percent: int) -> np.ndarray:
-    sides = (left, left if right is None else right)
-    ids, sizes, copies = ([side.field(name).to_numpy() for side in sides] for name in ("row", "size", "copies"))
+def _tile_links(left: pa.StructArray, right: pa.StructArray, percent: int) -> tuple[pa.Array, ...]:
+    sides = (left, right if len(right) else left)
+    sizes, copies = ([side.field(name).to_numpy() for side in sides] for name in ("size", "copies"))
     overlaps = _overlaps(*(side.field("columns") for side in sides))
     linked = 100 * overlaps >= percent * (np.add.outer(*sizes) - overlaps)
-    if right is None:
-        np.fill_diagonal(linked, True)
-        found = np.array([ids[0], _roots(linked, *ids)[0], linked @ copies[0] - copies[0]])
+    if len(right):
+        roots, links = np.concatenate(_roots(linked)), np.concatenate([linked @ copies[1], copies[0] @ linked])
     else:
-        found = np.array([*map(np.concatenate, (ids, _roots(linked, *ids), (linked @ copies[1], copies[0] @ linked)))])
-    return found[:, found[2] > 0]
+        np.fill_diagonal(linked, True)
+        roots, links = _roots(linked)[0], linked @ copies[0] - copies[0]
+    nodes = pa.concat_arrays([left.field("node"), right.field("node")])
+    return nodes.filter(links > 0), nodes.take(roots[links > 0]), pa.array(links[links > 0])
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
@@ -250,8 +282,9 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return overlaps
 
 
-def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pass the smallest id back and forth over the links of a tile until nothing changes."""
+def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the rows of both sides in turn, and pass the smallest number over the links until nothing changes."""
+    left, right = np.split(np.arange(sum(linked.shape)), [len(linked)])
     while True:
         right = np.minimum(right, np.where(linked, left[:, None], right).min(axis=0))
         lowered = np.where(linked, right, left[:, None]).min(axis=1)
@@ -261,25 +294,9 @@ def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.
 
 
 def _groups(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """By ``digest``: a number for its ``group``, the group's ``component_id``, and ``n_links``."""
-    components = connected_components(products.select("row", "root")).withColumnRenamed("node", "row")
-    members = work_table(
-        rows.join(components, "row", "left")
-        .join(products.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
-        .select(
-            "digest",
-            "first_id",
-            F.coalesce("component", "row").alias("group"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
-    )
-    smallest = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return _lookup(members, smallest, "group", salt_by="digest")
-
-
-def _least_overlap(size: Column, percent: int) -> Column:
-    return F.ceil(size * percent / 100)
-
-
-def _lookup(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str, counted_in: str | None = None) -> DataFrame:
-    return salted_lookup(rows, lookup, [key], salt_by, rows_per_slice=_ROWS_PER_SLICE, counted_in=counted_in)
+    """By ``digest``: the least node of its ``group``, that node's id as ``component_id``, and ``n_links``."""
+    own = rows.select("node", F.col("node").alias("component"), (F.col("copies") - 1).alias("links"))
+    for facts in (connected_components(products.select("node", "root")), products.drop("root")):
+        own = own.unionByName(facts, allowMissingColumns=True)
+    groups = own.groupBy("node").agg(F.min("component").alias("group"), F.sum("links").alias("n_links"))
+    return groups.select("node.digest", "group", F.col("group.first_id").alias("component_id"), "n_links")
