@@ -77,6 +77,8 @@ def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = SHI
         written = [F.nullif(as_read_back(name, encoding), F.lit("")).alias(name) for name in texts]
         lossy = (as_read_back(whole_text, encoding) != whole_text).alias("lossy")
         expected = materialize(rows.select(F.struct("folder_name", *written).alias("row"), lossy))
+    if rows.isEmpty():
+        return expected.select("row.*", "lossy")
 
     files = store.spark.read.load(path, "binaryFile", f"{BINARY_FILE}, folder_name string")
     # Spark files an empty partition value under null.
