@@ -78,14 +78,19 @@ def write_csv_folders(
     """
     cells = rows.drop(folder)
     header = _header(cells.columns, headers)
-    task, order = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("order")
-    lines = rows.select(folder, task, order, _record(cells.dtypes, encoding))
+    numbered = rows.withColumns({"_task": F.spark_partition_id(), "_order": F.monotonically_increasing_id()})
+    if encoding == UTF_8:
+        in_order = numbered.sortWithinPartitions(folder, "_order").select(*rows.columns)
+        as_cells(in_order, headers).write.partitionBy(folder).csv(path, **CSV_DIALECT)
+    else:
+        opens_file = F.row_number().over(Window.partitionBy(folder, "_task").orderBy("_order")) == 1
+        by_task = numbered.repartitionById(shuffle_width(rows.sparkSession), "_task")
+        lines = by_task.select(folder, F.when(opens_file, header).alias("header"), _record(cells.dtypes, encoding))
+        _write_lines(lines, path, header, encoding, folder)
     if all_folders is not None:
-        empty = all_folders.subtract(rows.select(folder).distinct()).withColumn("task", F.lit(0))
-        lines = lines.unionByName(empty, allowMissingColumns=True)
-    opens_file = F.row_number().over(Window.partitionBy(folder, "task").orderBy("order")) == 1
-    lines = lines.repartitionById(shuffle_width(rows.sparkSession), "task")
-    _write_lines(lines.withColumn("header", F.when(opens_file, header)), path, header, encoding, folder)
+        empty = all_folders.subtract(rows.select(folder).distinct())
+        lines = empty.withColumns({"header": F.lit(header), "record": F.lit(None)})
+        _write_lines(lines, path, header, encoding, folder, mode="append")
 
 
 def as_cells(rows: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
@@ -114,18 +119,18 @@ def _record(columns: list[tuple[str, str]], encoding: str) -> Column:
     return F.array_join(F.transform(cells, quoted), ",", null_replacement="").alias("record")
 
 
-def _write_lines(lines: DataFrame, path: str, header: str, encoding: str, *folder: str) -> None:
+def _write_lines(lines: DataFrame, path: str, header: str, encoding: str, *folder: str, mode: str = "error") -> None:
     """Write each ``record``, after its ``header`` if it has one, and give the new files the ending ``.csv``."""
     line_end = "\n" if encoding == UTF_8 else "\r\n"
     # The text writer takes only strings, but does not look at their bytes.
     encoded = F.encode(F.concat_ws(line_end, "header", "record"), encoding).cast("string")
-    lines.select(*folder, encoded.alias("line")).write.partitionBy(*folder).text(path, "none", lineSep=line_end)
+    writer = lines.select(*folder, encoded.alias("line")).write.mode(mode).partitionBy(*folder)
+    writer.text(path, "none", lineSep=line_end)
     files = Files(lines.sparkSession, path)
-    for file, size in files.walk(path):
-        if file.endswith(".txt"):
-            if size == 0:
-                files.write(file, (header + line_end).encode(PYTHON_CODECS[encoding], errors="replace"))
-            files.rename(file, file.removesuffix(".txt") + ".csv")
+    for file, size in files.find(path, "*.txt"):
+        if size == 0:
+            files.write(file, (header + line_end).encode(PYTHON_CODECS[encoding], errors="replace"))
+        files.rename(file, file.removesuffix(".txt") + ".csv")
 
 
 def _encodable_text(text: ColumnOrName, encoding: str) -> Column:

@@ -1,6 +1,5 @@
 """Small file operations on any file system that Spark can use."""
 
-from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,6 +9,7 @@ class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,11 +20,12 @@ class Files:
             return []
         return [status.getPath().getName() for status in self._system.listStatus(path)]
 
-    def walk(self, folder: str) -> Iterator[tuple[str, int]]:
-        """The path and size of every file under a folder."""
-        for status in self._system.listStatus(self._path(folder)):
-            path = f"{folder}/{status.getPath().getName()}"
-            yield from self.walk(path) if status.isDirectory() else [(path, status.getLen())]
+    def find(self, folder: str, pattern: str) -> list[tuple[str, int]]:
+        """The path and size of the files named like ``pattern`` in a folder and its direct subfolders."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        children = hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        found = self._system.listStatus(children, hadoop.GlobFilter(pattern))
+        return [(status.getPath().toString(), status.getLen()) for status in found]
 
     def make_folder(self, folder: str) -> None:
         """Create a folder if it is not there."""
