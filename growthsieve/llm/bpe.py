@@ -92,8 +92,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[ColumnOrName]
     """The columns to ``keep`` and the ``token_ids`` of each whole text.
 
     A null or empty text has no tokens. None are added, but a special token spelled out in a text becomes its id.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no rows.
     """
-    return _run(docs, vocabulary, keep, whole_text(), "token_ids array<int>", lambda codec, texts: [codec.encode(texts)])
+    schema = "token_ids array<int>"
+    return _run(docs, vocabulary, keep, whole_text(), schema, lambda codec, texts: [codec.encode(texts)])
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[ColumnOrName] = ("doc_id",)) -> DataFrame:

@@ -65,6 +65,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """For each document row: whether it is ``contaminated`` by its ``leaks``, with ``n_items`` and the worst one.
 
     That is the ``item_id`` with the highest ``containment``, the smallest in a tie; null and 0 for a clean row.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no rows.
     """
     worst_first = F.struct((-F.col("containment")).alias("lack"), "item_id")
     found = leaks.distinct().groupBy(F.struct("doc_id", "text_hash").alias("identity"))

@@ -42,7 +42,7 @@ def jaccard_join(docs: DataFrame, percent: int = 80, width: int = 5, block_rows:
     lower-cased. A shorter text is one shingle, and a null or wordless text is the empty set, which links to
     nothing. Two rows link if their intersection is at least ``percent`` of their union, so repeated rows link.
     ``component_id`` is the smallest id reachable by links, null only if all those ids are. Rows that share an id
-    are not linked by that alone.
+    are not linked by that alone. Other columns are ignored, and an empty table gives no rows.
     """
     return _join(docs, percent, width, block_rows).select("identity.doc_id", "n_shingles", "component_id", "n_links")
 
@@ -243,10 +243,8 @@ def _multiply(tiles: DataFrame, percent: int) -> DataFrame:
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in parts:
-            sides = zip(part["left"], part["right"])
-            yield map(
-                pa.concat_arrays, zip(*(_tile_links(left.values, right.values, percent) for left, right in sides))
-            )
+            found = [_tile_links(left.values, right.values, percent) for left, right in zip(*part.columns)]
+            yield [pa.concat_arrays(column) for column in zip(*found)]
 
     node_type = tiles.schema["left"].dataType.elementType["node"].dataType.simpleString()
     return map_chunks(tiles, run, f"node {node_type}, root {node_type}, links long", column="left")

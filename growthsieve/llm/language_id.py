@@ -81,6 +81,7 @@ def identify_languages(
     ``penalty * ln(1 + words)`` to the log-likelihood. ``lang_pred`` is the learned language with the largest
     proportion, the first by name in a tie, and ``score`` that proportion before the selection. A text that is
     null or has no letter, and any text if nothing was learned, is ``und`` with score 0 and an empty mixture.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no rows.
     """
     names = np.array([*profiles.languages, UNDETERMINED], object)
     log_ratios = docs.sparkSession.sparkContext.broadcast(profiles.log_ratios)

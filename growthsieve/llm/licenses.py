@@ -80,6 +80,7 @@ def scan_licenses(
     has the number of its ``template``, its ``label``, the word at which it would ``start`` (from 0) and its
     ``coverage``: the IDF-weighted share of the template's words found within ``slack`` words of their place.
     Notices may overlap. A null or empty text has no words and no notices.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no rows.
     """
     labels = pa.array([posting.label for posting in index.postings])
     anchor_words = [posting.words[posting.anchor] for posting in index.postings]

@@ -69,6 +69,7 @@ def find_pii(docs: DataFrame, model: PiiModel, keep: Sequence[ColumnOrName] = ("
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. All valid matches of the certain kinds
     are there, even if they overlap; a selected span is left out if another covers it. A null or empty text has none.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     thresholds = F.map_from_arrays(F.lit(list(model.thresholds)), F.lit(list(model.thresholds.values())))

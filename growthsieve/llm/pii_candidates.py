@@ -51,10 +51,9 @@ def is_valid(match: Column) -> Column:
     """Whether a ``CERTAIN`` match holds up: parts up to 255, 14 to 19 digits passing Luhn, 10 to 15 digits."""
     kind, value = match["span"]["kind"], match["value"]
     digits = F.regexp_replace(value, "[^0-9]", "")
+    parts_fit = F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
     return (
-        F.when(
-            kind == "ip", F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
-        )
+        F.when(kind == "ip", parts_fit)
         .when(kind == "card", F.length(digits).between(14, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(10, 15))
         .otherwise(True)

@@ -82,21 +82,16 @@ def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
     plain = docs.select(passage.alias("passage")).where(F.col("passage").rlike(r"^[\p{L}\s.,!?]+$"))
     passages = [row.passage for row in plain.orderBy(F.xxhash64("passage"), "passage").take(_PASSAGES)]
 
-    families = [
-        F.struct(
-            F.lit(personal).alias("personal"), F.lit(list(formats)).alias("formats"), F.lit(list(cues)).alias("cues")
-        )
-        for personal, formats, cues in _FAMILIES
-    ]
+    families = [F.struct(*map(F.lit, (personal, list(formats), list(cues)))) for personal, formats, cues in _FAMILIES]
+    families = F.array(*families).cast("array<struct<personal: boolean, formats: array<string>, cues: array<string>>>")
+    cue = _pick(F.col("family.cues"), "cue")
     surroundings = _pick(F.split(F.lit("|".join(passages)), r"\|"), "passage")
     parts = (
         docs.sparkSession.range(count)
-        .withColumn("family", _pick(F.array(*families), "family"))
+        .withColumn("family", _pick(families, "family"))
         .select(
             "family.personal",
-            F.concat_ws(
-                " ", F.substring(surroundings, 1, CONTEXT_CHARS), _pick(F.col("family.cues"), "cue")
-            ).alias("before"),
+            F.concat_ws(" ", F.substring(surroundings, 1, CONTEXT_CHARS), cue).alias("before"),
             _fill(_pick(F.col("family.formats"), "format")).alias("value"),
             F.substring(surroundings, CONTEXT_CHARS + 1, CONTEXT_CHARS).alias("after"),
         )

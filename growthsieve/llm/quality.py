@@ -69,6 +69,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts the code points in words, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the
     lines equal to an earlier one, and ``n_repeat_words`` the words inside any three-word window that occurs twice
     or more. A null or empty text measures 0 throughout and fails only ``too_short``.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     parts = docs.select(

@@ -41,9 +41,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(
-            ",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        )
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", spelled)
 
     return pii.find_pii(docs, pii.fit_pii_model(planted_examples(docs))).select(
         "doc_id",

@@ -31,10 +31,8 @@ def find_spans(text: Column, generators: Sequence[Generator]) -> Column:
 
     def search(generator: Generator) -> Column:
         def with_gaps(values: Column) -> Column:
-            gaps = F.split(text, generator.pattern).alias("gaps")
-            return F.when(
-                F.size(values) > 0, F.struct(F.lit(generator.kind).alias("kind"), values.alias("values"), gaps)
-            )
+            kind, gaps = F.lit(generator.kind).alias("kind"), F.split(text, generator.pattern).alias("gaps")
+            return F.when(F.size(values) > 0, F.struct(kind, values.alias("values"), gaps))
 
         return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), with_gaps)
 
@@ -67,9 +65,8 @@ def replace_spans(text: Column, spans: Column) -> Column:
     def splice(encoded: Column, ordered: Column, reached: Column) -> Column:
         def gap_and_marker(span: Column, at: Column) -> Column:
             gap = F.substr(encoded, reached[at] + 1, span["byte_start"] - reached[at]).cast("string")
-            return F.when(
-                span["byte_start"] >= reached[at], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            )
+            marker = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["byte_start"] >= reached[at], F.concat(gap, marker))
 
         rest = F.substr(encoded, F.element_at(reached, -1) + 1).cast("string")
         return F.concat_ws("", F.transform(ordered, gap_and_marker), rest)

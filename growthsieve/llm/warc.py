@@ -56,7 +56,8 @@ def write_archives(
     The payload is the html in UTF-8, empty if null. Of equal payloads of at least ``min_revisit_bytes``, the rows
     with the smallest id are ``response`` records and the others ``revisit`` them; a null id is never the smallest
     unless all are null. Identical rows give identical records. A null url is written as ``about:blank``, and
-    characters that a URI may not hold are percent-encoded.
+    characters that a URI may not hold are percent-encoded. Other columns are ignored, and an empty table gives a
+    folder without records.
 
     Files hold at most about ``file_bytes`` before compression. Each record is a gzip member of its own, as is usual
     for ``.warc.gz``, although Spark names the files ``part-*.txt``.
@@ -77,9 +78,8 @@ def write_archives(
             "Page-ID": page["page_id"],
             "Content-Type": "application/http; msgtype=response",
         }
-        return warc_format.format_records(
-            fields, warc_format.http_response(page["payload"], chunk_bytes), segment_bytes
-        )
+        block = warc_format.http_response(page["payload"], chunk_bytes)
+        return warc_format.format_records(fields, block, segment_bytes)
 
     def serialise(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in parts:
