@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of input tables. All but the
 last return the columns that they were given. ``run`` stores every stage's result in the session's shared folder,
 so a lost executor costs at most part of one stage.
+
+Every stage reads whole texts, however long, takes rows with null or repeated ids as documents of their own, and
+gives no rows for an empty table. Further columns, whatever their names, are carried along and never read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
