@@ -124,13 +124,14 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, loads: SlotLoads, path: str
     thus never gathers a large shard in a task.
     """
     slots = len(slot_map.shards)
-    layout = docs.sparkSession.createDataFrame(_file_layout(slot_map, loads, file_bytes))
-    in_file = Window.partitionBy("shard", "file_start").orderBy("virtual_slot", "record_hash")
+    layout = _file_layout(slot_map, loads, file_bytes)
+    in_file = Window.partitionBy("file").orderBy("virtual_slot", "record_hash")
     position = F.col("file_start") + F.row_number().over(in_file) - 1
     own_columns = F.col("row").dropFields("shard", "virtual_slot", "position")
     (
         docs.select(whole_row(), virtual_slot(slots).alias("virtual_slot"), _record_hash().alias("record_hash"))
-        .join(F.broadcast(layout), "virtual_slot")
+        .join(F.broadcast(docs.sparkSession.createDataFrame(layout)), "virtual_slot")
+        .repartitionById(len(layout["file"].unique()), F.col("file"))
         .select(own_columns.alias("row"), "shard", "virtual_slot", position.alias("position"))
         .select("row.*", "virtual_slot", "position", "shard")
         .write.partitionBy("shard")
@@ -148,10 +149,12 @@ def _record_hash() -> Column:
 
 
 def _file_layout(slot_map: SlotMap, loads: SlotLoads, file_bytes: int) -> pa.Table:
-    """Each slot's shard, and the position in that shard at which the slot's file starts."""
-    bytes_before, rows_before, first_rows, file_starts = Counter(), Counter(), {}, []
+    """Each slot's ``shard`` and ``file``, and the position in the shard at which that file starts."""
+    bytes_before, rows_before, files, places = Counter(), Counter(), {}, []
     for shard, size, rows in zip(slot_map.shards, loads.sizes, loads.rows, strict=True):
-        file_starts.append(first_rows.setdefault((shard, bytes_before[shard] // file_bytes), rows_before[shard]))
+        places.append(files.setdefault((shard, bytes_before[shard] // file_bytes), (len(files), rows_before[shard])))
         bytes_before[shard] += size
         rows_before[shard] += rows
-    return pa.table({"virtual_slot": range(len(file_starts)), "shard": slot_map.shards, "file_start": file_starts})
+    numbers, starts = zip(*places)
+    columns = [range(len(places)), slot_map.shards, pa.array(numbers, pa.int32()), starts]
+    return pa.table(columns, ["virtual_slot", "shard", "file", "file_start"])
