@@ -52,7 +52,8 @@ def fit_pii_model(
     if sample.isEmpty():
         return PiiModel("0.0D", {})
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0)
-    fitted = booster.fit(sample.select(array_to_vector(F.col("f")).alias("features"), "label"))
+    # Each level of each tree is a job. In one partition the bounded sample fits fastest, and alike on any cluster.
+    fitted = booster.fit(sample.coalesce(1).select(array_to_vector(F.col("f")).alias("features"), "label"))
     margin = " + ".join(
         f"{weight!r}D * {_node_sql(iter(tree.toDebugString.splitlines()[1:]))}"
         for tree, weight in zip(fitted.trees, fitted.treeWeights)
