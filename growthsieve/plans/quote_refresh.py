@@ -1,7 +1,8 @@
 """Keeping the stored quotes, and their CSV export, up to date.
 
 The merged table has one row per code and day, is ordered by date and code, and is split by month. The
-first merge brings the whole table into that shape; later ones rewrite only the months that receive rows.
+first merge brings the whole table into that shape. After it, days later than all stored ones are appended, to the
+table and to its export; a month is rewritten only when rows have to go in between its stored ones.
 Each code's last stored day, its *mark*, is kept in a table of its own, so no refresh opens older months.
 """
 
@@ -28,7 +29,9 @@ from growthsieve.plans.table_exports import export_quotes
 from growthsieve.schemas import EXTRA_FIELDS, QUOTE_KEY, QUOTE_VALUES
 from growthsieve.sinks.tables import Table
 from growthsieve.sources.responses import FETCH_ORDER, QUOTES, fetched_quotes
-from growthsieve.store import AS_FETCHED, MERGED, Store
+from growthsieve.store import AS_FETCHED, LATER_DAYS, MERGED, Store
+
+_STORED_COLUMNS = (*QUOTE_KEY, *QUOTE_VALUES, EXTRA_FIELDS, "delivery_date")
 
 
 def quote_marks(store: Store) -> DataFrame:
@@ -137,23 +140,43 @@ def _add_nothing(store: Store) -> DataFrame:
 
 def _add_days(store: Store, marks: DataFrame, new: DataFrame) -> DataFrame:
     added = materialize(new)
-    _rewrite(store, marks, added, lambda stored, rows: stored.unionByName(rows))
+    if _shape(store) == MERGED and _follows(added, marks):
+        store.quotes.append(_in_order(added.to(store.quotes.read().schema).select(*_STORED_COLUMNS)), LATER_DAYS)
+        _follow_table(store, marks, added)
+    else:
+        _rewrite(store, marks, added, lambda stored, rows: stored.unionByName(rows))
     return added.select(*QUOTE_KEY, *QUOTE_VALUES)
 
 
+def _shape(store: Store) -> str | None:
+    return next((version.label for version in store.quotes.live_versions()), None)
+
+
+def _follows(added: DataFrame, marks: DataFrame) -> bool:
+    """Whether there are rows to add, and all are dated after every stored day."""
+    first_day = added.agg(F.min("quote_date")).first()[0]
+    return first_day is not None and marks.where(F.col("last_quote_date") >= first_day).isEmpty()
+
+
+def _in_order(quotes: DataFrame) -> DataFrame:
+    return with_month(quotes).orderBy("quote_month", "quote_date", "code")
+
+
+def _follow_table(store: Store, marks: DataFrame, written: DataFrame) -> None:
+    run_together(store.spark, partial(advance_marks, store, marks, written), partial(update_export, store))
+
+
 def _rewrite(
     store: Store, marks: DataFrame, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> list[date]:
     """Store ``combine(stored, incoming)``, follow with marks and export, and return the months of ``incoming``."""
     table, stored = store.quotes, store.quotes.read()
-    columns = (*QUOTE_KEY, *QUOTE_VALUES, EXTRA_FIELDS, "delivery_date")
     months = [row.quote_month for row in with_month(incoming).select("quote_month").distinct().collect()]
 
     def merged_with(old: DataFrame) -> DataFrame:
-        rows = with_month(combine(old.select(*columns), incoming.to(stored.schema).select(*columns)))
-        return rows.orderBy("quote_month", "quote_date", "code")
+        return _in_order(combine(old.select(*_STORED_COLUMNS), incoming.to(stored.schema).select(*_STORED_COLUMNS)))
 
-    shape = next((version.label for version in table.live_versions()), None)
+    shape = _shape(store)
     if shape == AS_FETCHED:
         store.quarantine("stored_quotes").replace(unkeyed_quotes(stored))
         table.replace(merged_with(_last_fetched(stored)), label=MERGED)
@@ -161,5 +184,5 @@ def _rewrite(
         table.replace(merged_with(stored), label=MERGED)
     elif months:
         table.replace_dates(merged_with(stored.where(F.col("quote_month").isin(months))), months)
-    run_together(store.spark, partial(advance_marks, store, marks, incoming), partial(update_export, store))
+    _follow_table(store, marks, incoming)
     return months

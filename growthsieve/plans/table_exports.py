@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from growthsieve.operators.quotes import with_month
 from growthsieve.schemas import COMPANY_FIELDS, EXTRA_HEADER, QUOTE_FIELDS, QUOTES, STATEMENT_FIELDS
 from growthsieve.sinks.csv_export import as_cells, write_csv
-from growthsieve.sinks.versions import PARTITIONS, REPLACE
+from growthsieve.sinks.versions import APPEND, PARTITIONS, REPLACE
 from growthsieve.sources.csv_files import CSV_DIALECT
-from growthsieve.store import AS_FETCHED, Store
+from growthsieve.store import AS_FETCHED, LATER_DAYS, Store
 
 
 def export_companies(store: Store) -> None:
@@ -26,9 +26,9 @@ def export_statements(store: Store) -> None:
 def export_quotes(store: Store) -> None:
     """Bring the quote export, a subfolder per month, up to date with the table.
 
-    The export is labelled with the table version that it shows, and only the months written since are exported
-    again. So it catches up after a stop, and does nothing if it is current. Rows are ordered by date and code,
-    except straight after a bulk load.
+    The export is labelled with the table version that it shows, so it catches up after a stop, and does nothing if
+    it is current. If the table has only gained later days since, those are appended; otherwise the months written
+    since are exported again. Rows are ordered by date and code, except straight after a bulk load.
     """
     table, export = store.quotes, store.export("quotes")
     shown, newest = export.current(), str(table.version_number())
@@ -37,7 +37,9 @@ def export_quotes(store: Store) -> None:
     headers, versions = QUOTE_FIELDS | EXTRA_HEADER, table.live_versions()
     later = [version for version in versions if shown and version.number > int(shown.label)]
     rows, mode = table.read(), REPLACE
-    if later and later[0].mode != REPLACE:
+    if {version.label for version in later} == {LATER_DAYS}:
+        rows, mode = table.read_written(later), APPEND
+    elif later and later[0].mode != REPLACE:
         months = [name.partition("=")[2] for version in later for name in table.folder.partitions(version.path)]
         in_months = F.col("quote_month").cast("string").isin(months)
         # The first test skips the files of other months. The rows that a store starts from are in no such files.

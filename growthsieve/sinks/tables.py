@@ -63,20 +63,28 @@ class Table:
         """The table as committed at this moment; later writes do not change the returned frame."""
         return self._read_live().drop(VERSION_COLUMN)
 
+    def read_written(self, versions: Sequence[Version]) -> DataFrame:
+        """Only the rows that these writes stored."""
+        return self._read_paths([version.path for version in versions]).drop(VERSION_COLUMN)
+
     def replace(self, rows: DataFrame, label: str = "", accept: Callable[[DataFrame], bool] | None = None) -> bool:
         """Replace the whole table, unless ``accept`` refuses the rows as read back. Says whether it did."""
         version = self.folder.begin(REPLACE, label)
         self._write(rows, version.path)
-        if accept is not None and not accept(self._read_paths([version.path]).drop(VERSION_COLUMN)):
+        if accept is not None and not accept(self.read_written([version])):
             return False
         self.folder.commit(version)
         return True
 
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows, leaving the stored files as they are."""
+        with self.folder.writing(APPEND, label) as path:
+            self._write(rows, path)
+
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this ``label`` has been committed before."""
         if all(version.label != label for version in self.folder.versions()):
-            with self.folder.writing(APPEND, label) as path:
-                self._write(rows, path)
+            self.append(rows, label)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Replace the partitions of ``dates`` with ``rows``. A date without rows becomes empty."""
@@ -132,7 +140,6 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. Repeating an upsert changes nothing."""
-        with self.folder.writing(APPEND) as path:
-            self._write(rows, path)
+        self.append(rows)
         if len(self.live_versions()) > self.COMPACT_AFTER:
             self.compact()

@@ -23,6 +23,8 @@ from growthsieve.sinks.versions import VersionedFolder
 
 # Labels of a table's last full write: a bulk load, which may hold repeats and undated rows, or a merge.
 AS_FETCHED, MERGED = "fetched", "merged"
+# The label of an append that keeps a merged table in order.
+LATER_DAYS = "later_days"
 
 # Where a stored row came from, as far as that is known, and what the last merge did to it.
 _LINEAGE = "response_id bigint, position int, merge_action string"

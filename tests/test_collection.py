@@ -187,13 +187,14 @@ def test_a_stray_record_is_judged_by_the_requested_code_and_displaces_nothing(sp
     assert rows_of(quote_store.quarantine("quote_records").read(), "reason") == [("no_code",)]
 
 
-def test_marks_and_export_follow_the_table_month_by_month_through_stops(
-    spark, quote_store, no_holidays, stopped_before
-):
-    def refresh(day: int) -> None:
-        feed = table(spark, "quote_feed", [delivered("B", f"2025-05-{day}", day)])
+def test_marks_and_export_follow_the_table_through_stops(spark, quote_store, no_holidays, stopped_before):
+    def refresh(day: int, *late: dict) -> None:
+        feed = table(spark, "quote_feed", [delivered("B", f"2025-05-{day}", day), *late])
         collect(quote_store, Feeds(None, feed, no_holidays), collection.INCREMENTAL_STOCK, date(2025, 5, day))
 
+    def exported_days(folder: str) -> list[str]:
+        return [code + day[-2:] for code, day, *_ in csv_records(folder)[1]]
+
     refresh(15)
     for day, folder in ((16, "tables/quote_marks"), (19, "exports/quotes")):
         with stopped_before(folder):
@@ -203,11 +204,19 @@ def test_marks_and_export_follow_the_table_month_by_month_through_stops(
     marks = quote_refresh.quote_marks(quote_store)
     assert rows_of(marks) == [("A", date(2025, 5, 14)), ("B", date(2025, 5, 19))]
     assert {Path(file).parent.parent.name for file in marks.inputFiles()} == {"quote_marks"}
+
+    _, *appended = quote_store.quotes.live_versions()
+    assert closes(quote_store.quotes.read_written(appended)) == [("B", "2025-05-16", 16), ("B", "2025-05-19", 19)]
+    parts = [exported_days(f"{path}/quote_month=2025-05-01") for path in quote_store.export("quotes").live_paths()]
+    assert parts == [["B12", "A14", "B15"], ["B16"], ["B19"]]
+
+    with stopped_before("exports/quotes"):
+        refresh(20, delivered("A", "2025-05-19", 7))
+    refresh(20)
     april, may = quote_store.export("quotes").live_paths()
     assert april.endswith("version=1/quote_month=2025-04-01")
-    assert [
-        (code, day[-2:]) for code, day, *_ in csv_records(may)[1]
-    ] == [*zip("BABBB", ["12", "14", "15", "16", "19"])]
+    assert exported_days(may) == ["B12", "A14", "B15", "B16", "A19", "B19", "B20"]
+    assert closes(exported_quotes(quote_store)) == closes(quote_store.quotes.read())
 
 
 def test_the_collection_query_runs_in_incremental_mode(spark, tmp_path):
@@ -221,11 +230,10 @@ def test_unknown_fields_of_responses_and_files_are_kept(spark, tmp_path):
     content = b'Note,Code,Note,Blank\nfirst,B,"N/A",\n,C,,\nragged,D\n'
     files = [{"file_id": 7, "file_name": "a.csv", "file_kind": "companies", "file_bytes": content}]
     kept = [("Turnover", "12"), ("code", " xé"), ("Limits", '{"up":[true]}')]
+    of_quote = [("quotes", None, "A", date(2025, 5, 14), None, *field) for field in kept]
     assert_rows(
         ingest.carry_extra_fields(spark, write_tables(tmp_path, api_responses=calls, csv_files=files)),
-        [("companies", 7, "B", None, None, "Note", "N/A")] + [
-            ("quotes", None, "A", date(2025, 5, 14), None, *f) for f in kept
-        ],
+        [("companies", 7, "B", None, None, "Note", "N/A"), *of_quote],
     )
 
 
