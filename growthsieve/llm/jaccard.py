@@ -11,7 +11,7 @@ With ``A`` the incidence matrix of documents by n-grams, ``A @ A.T`` holds the o
 5. A task accumulates the overlaps of two blocks and reports link counts and a spanning forest, never the pairs.
 
 No step can lose a link. A passage that many documents share sorts last and so joins no blocks. Hot keys, such as
-its shingles or a large group of copies, are pre-aggregated, and meet only in joins that adaptive execution can split.
+its shingles or a large group of copies, are pre-aggregated, and salted where they are joined back to their rows.
 """
 
 import hashlib
@@ -28,7 +28,7 @@ from growthsieve.execution import broadcast_if_small, work_table
 from growthsieve.llm.batches import map_chunks, row_identity, whole_row, whole_text
 from growthsieve.llm.words import bounds_of, distinct_runs, expand, ranges, shingles, split_words
 from growthsieve.operators.components import connected_components
-from growthsieve.operators.skew import join_null_safe
+from growthsieve.operators.skew import ROWS_PER_SLICE, join_null_safe, salted_lookup
 
 _BLOCK_ENTRIES = 1 << 18
 _STRIP_COLUMNS = 4096
@@ -77,11 +77,23 @@ def _join(docs: DataFrame, percent: int, width: int, block_rows: int) -> DataFra
         blocks = work_table(_pack_blocks(_shared_columns(rows, percent), block_rows))
         products = work_table(_multiply(_tiles(blocks, percent), percent))
 
-    grouped = suspects.drop("columns").join(_groups(rows, products), "digest").drop("digest")
+    grouped = _attach(suspects.drop("columns"), _groups(rows, products), "digest", "identity", rows.select("copies"))
     alone = sets.where(F.col("digest").isNull()).select(
         "identity", "n_shingles", F.col("identity.doc_id").alias("component_id"), F.lit(0).alias("n_links")
     )
-    return grouped.unionByName(alone, allowMissingColumns=True)
+    return grouped.drop("digest", "copies").unionByName(alone, allowMissingColumns=True)
+
+
+def _attach(rows: DataFrame, facts: DataFrame, key: str, salt_by: str, sizes: DataFrame) -> DataFrame:
+    """Join each row to the ``facts`` of its ``key``, splitting the hot keys among tasks.
+
+    ``sizes`` is a stored copy of the column of ``facts`` that counts each key's rows. If it shows no hot key, the
+    salt is left out, since it would only widen the shuffle.
+    """
+    (counted_in,) = sizes.columns
+    if sizes.where(F.col(counted_in) > ROWS_PER_SLICE).isEmpty():
+        return rows.join(facts, key)
+    return salted_lookup(rows, facts, [key], salt_by, rows_per_slice=ROWS_PER_SLICE, counted_in=counted_in)
 
 
 @contextmanager
@@ -180,7 +192,7 @@ def _shared_columns(rows: DataFrame, percent: int) -> DataFrame:
         return F.struct(draw, entry["column"].alias("column"))
 
     return (
-        entries.join(shared, "column")
+        _attach(entries, shared, "column", "row", shared.select("frequency"))
         .groupBy("row")
         .agg(rarest_first.alias("shared"))
         .join(rows.select("row", "node", "copies", F.size("columns").cast("long").alias("size")), "row")
@@ -292,9 +304,11 @@ def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _groups(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """By ``digest``: the least node of its ``group``, that node's id as ``component_id``, and ``n_links``."""
-    own = rows.select("node", F.col("node").alias("component"), (F.col("copies") - 1).alias("links"))
+    """By ``digest``: ``copies``, the least node of its ``group``, that node's id as ``component_id``, ``n_links``."""
+    own = rows.select("node", "copies", F.col("node").alias("component"), (F.col("copies") - 1).alias("links"))
     for facts in (connected_components(products.select("node", "root")), products.drop("root")):
         own = own.unionByName(facts, allowMissingColumns=True)
-    groups = own.groupBy("node").agg(F.min("component").alias("group"), F.sum("links").alias("n_links"))
-    return groups.select("node.digest", "group", F.col("group.first_id").alias("component_id"), "n_links")
+    groups = own.groupBy("node").agg(
+        F.max("copies").alias("copies"), F.min("component").alias("group"), F.sum("links").alias("n_links")
+    )
+    return groups.select("node.digest", "copies", "group", F.col("group.first_id").alias("component_id"), "n_links")

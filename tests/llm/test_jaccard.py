@@ -6,20 +6,17 @@ import pytest
 
 from growthsieve.llm.jaccard import jaccard_join, keep_one_per_group
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, shingle_set
+from tests.llm.corpus import ODD_TEXTS, documents, lower_words, plan_of, prose, shingle_set
 
 
 def all_pairs(rows, percent, width):
     sets = [shingle_set(lower_words(text), width) for _, text in rows]
-    links = [
-        [
-            j
-            for j, b in enumerate(sets) if i != j and a and 100 * (both := len(a & b)) >= percent * (
-                len(a) + len(b) - both
-            )
-        ]
-        for i, a in enumerate(sets)
-    ]
+
+    def similar(a, b):
+        both = len(a & b)
+        return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
+
+    links = [[j for j, b in enumerate(sets) if i != j and similar(a, b)] for i, a in enumerate(sets)]
     for start, (doc_id, _) in enumerate(rows):
         reached, frontier = {start}, {start}
         while frontier := {other for node in frontier for other in links[node]} - reached:
@@ -53,6 +50,15 @@ def test_groups_and_link_counts_equal_brute_force(spark, percent, width, block_r
     assert_rows(jaccard_join(documents(spark, rows), percent, width, block_rows), all_pairs(rows, percent, width))
 
 
+def test_hot_shingles_and_large_groups_of_copies_are_salted_and_lose_no_link(spark, monkeypatch, capsys):
+    monkeypatch.setattr("growthsieve.llm.jaccard.ROWS_PER_SLICE", 5)
+    passage = prose(2, 70)
+    rows = list(enumerate([*[passage] * 30, *(f"{prose(seed, seed % 30)} {passage}" for seed in range(100, 160))]))
+    joined = jaccard_join(documents(spark, rows))
+    assert "_slice" in plan_of(joined, capsys)
+    assert_rows(joined, all_pairs(rows, 80, 5))
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     sizes = [(4 * unit - short, 5 * unit) for unit in range(1, 30) for short in (0, 1)]
     texts = [" ".join(f"{pair}x{word}" for word in range(size + 4)) for pair, both in enumerate(sizes) for size in both]
