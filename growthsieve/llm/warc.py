@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthsieve.execution import broadcast_if_small, work_table
+from growthsieve.execution import MAX_BROADCAST_ROWS, work_table
 from growthsieve.llm import warc_format
 from growthsieve.llm.batches import CHUNK_BYTES, map_chunks, whole_text
 from growthsieve.operators.skew import salted_lookup
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_SEGMENT_BYTES = 8 << 20
+_PAGES_PER_SLICE = 10_000
 # Column -> the header field that it is read from.
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -177,7 +178,8 @@ def resolve_revisits(captures: DataFrame, columns: Sequence[str] = ("payload",))
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its ``record_id`` and either a ``payload`` or the id of its ``original``.
 
-    Only digests are grouped. The pages meet the repeated digests by broadcast as long as those are few enough.
+    Only digests are grouped. The pages meet the repeated digests by broadcast as long as those are few enough, and
+    otherwise in a join that deals the copies of a frequent payload among tasks.
     """
     payload = whole_text("html").cast("binary")
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
@@ -187,19 +189,16 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     pages = pages.withColumn(
         "record_id", F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     )
-    first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "record_id")))
-    repeated = (
-        pages.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .where((F.col("copies") > 1) & F.col("first").isNotNull())
-    )
+    may_be_revisited = F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes)
+    first = F.min(F.when(may_be_revisited, F.struct("page_id", "record_id"))).alias("first")
+    repeated = work_table(pages.groupBy("digest").agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1))
+    if repeated.count() <= MAX_BROADCAST_ROWS:
+        marked = pages.join(F.broadcast(repeated), "digest", "left")
+    else:
+        marked = salted_lookup(pages, repeated, ["digest"], "record_id", "left", _PAGES_PER_SLICE, counted_in="copies")
     original = F.when(~F.col("page_id").eqNullSafe(F.col("first.page_id")), F.col("first.record_id"))
-    return (
-        pages.join(broadcast_if_small(work_table(repeated.drop("copies"))), "digest", "left")
-        .withColumns({"original": original, "payload": F.when(original.isNull(), F.col("payload"))})
-        .drop("first")
-    )
+    own_payload = F.when(original.isNull(), F.col("payload"))
+    return marked.withColumns({"original": original, "payload": own_payload}).drop("first", "copies")
 
 
 def _open_gzip_member(record: bytes) -> bytes:

@@ -25,16 +25,18 @@ def segments(name, payload=b"0123456789" * 20):
     return list(warc_format.format_records(fields, warc_format.http_response(payload, 33), segment_bytes=90))
 
 
-def test_pages_come_back_exactly_from_segments_in_many_files(spark, tmp_path):
+@pytest.mark.parametrize("salted", [False, True])
+def test_pages_come_back_exactly_from_segments_in_many_files(spark, tmp_path, monkeypatch, salted):
+    if salted:
+        monkeypatch.setattr(warc, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(warc, "_PAGES_PER_SLICE", 1)
     look_alike = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n0\r\n\r\n" * 9
     long, limit, small = prose(1, 900), "é" * 50, "x" * 99
     responses = [*enumerate([*ODD_TEXTS, look_alike]), (20, long), (20, long), (21, limit), (22, small), (23, small)]
     responses += [(None, prose(2, 50))] * 2
     revisits = [(30, long, 20), (None, long, 20), (31, limit, 21), (31, limit, 21)]
-    rows = [
-        (page_id, page_id and "http://example.com/ü\r\nX: y" or None, html)
-        for page_id, html, *_ in responses + revisits
-    ]
+    url = "http://example.com/ü\r\nX: y"
+    rows = [(page_id, url if page_id else None, html) for page_id, html, *_ in responses + revisits]
     pages = documents(spark, rows, "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"), WHEN, segment_bytes=700, chunk_bytes=101, file_bytes=20_000)
     assert len(list(tmp_path.glob("w/part-*"))) > 4
