@@ -2,6 +2,9 @@
 
 See Rabiner, "A Tutorial on Hidden Markov Models" (1989). Sequences are laid out step by step, longest first, so
 that one matrix product advances all those that are still running.
+
+A very long sequence would run on alone, one symbol per step. It is cut into pieces that run side by side instead.
+Each piece is first reduced to a transfer matrix, and chaining those gives the exact messages at every cut.
 """
 
 from itertools import pairwise
@@ -9,7 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-from growthsieve.llm.words import bounds_of, expand
+from growthsieve.llm.words import bounds_of, expand, ranges
+
+# Transfer matrices cost several times as much per symbol, which pays from about this length. No result depends on it.
+CUT_ABOVE = 1 << 14
 
 
 class Parameters(NamedTuple):
@@ -29,46 +35,105 @@ class Parameters(NamedTuple):
         return cls(*np.split(matrix, [1, 1 + matrix.shape[1]]))
 
 
-def log10_likelihoods(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+class _Pieces(NamedTuple):
+    """The pieces' ``lengths`` and the state distribution ``entering`` each.
+
+    ``cuts`` are the positions at which a piece continues another, and ``ahead`` is, by state, the scaled likelihood
+    of the rest of the sequence from there.
+    """
+
+    lengths: np.ndarray
+    entering: np.ndarray
+    cuts: np.ndarray
+    ahead: np.ndarray
+
+
+def log10_likelihoods(
+    model: Parameters, symbols: np.ndarray, lengths: np.ndarray, cut_above: int = CUT_ABOVE
+) -> np.ndarray:
     """The exact likelihood of each sequence, summed over all state paths. No sequence may be empty."""
-    packed, places, steps = _pack(symbols, lengths)
-    _, scales = _forward(model, packed, steps)
+    pieces = _cut(model, symbols, lengths, cut_above)
+    packed, places, steps = _pack(symbols, pieces.lengths)
+    _, scales = _forward(model, pieces, packed, steps)
     return np.add.reduceat(np.log10(scales, dtype=np.float64)[places], bounds_of(lengths)[:-1])
 
 
-def expected_counts(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> Parameters:
+def expected_counts(
+    model: Parameters, symbols: np.ndarray, lengths: np.ndarray, cut_above: int = CUT_ABOVE
+) -> Parameters:
     """How often the sequences are expected to use each parameter: the E-step of Baum-Welch."""
-    packed, _, steps = _pack(symbols, lengths)
-    posterior, scales = _forward(model, packed, steps)
+    pieces = _cut(model, symbols, lengths, cut_above)
+    packed, places, steps = _pack(symbols, pieces.lengths)
+    posterior, scales = _forward(model, pieces, packed, steps)
     ahead = model.emission.take(packed, axis=0)
     ahead /= scales[:, None]
     moves = np.zeros(model.transition.shape)
-    for (start, end), (previous, _) in pairwise(reversed(steps)):
-        before = slice(previous, previous + end - start)
-        moves += posterior[before].T @ ahead[start:end]
-        backward = ahead[start:end] @ model.transition.T
+
+    def step_back(before: slice | np.ndarray, following: np.ndarray) -> None:
+        moves[:] += posterior[before].T @ following
+        backward = following @ model.transition.T
         ahead[before] *= backward
         posterior[before] *= backward
+
+    step_back(places[pieces.cuts - 1], pieces.ahead)
+    for (start, end), (previous, _) in pairwise(reversed(steps)):
+        step_back(slice(previous, previous + end - start), ahead[start:end])
+    started = posterior[places[bounds_of(lengths)[:-1]]].sum(axis=0, keepdims=True)
     emitted = np.column_stack([np.bincount(packed, state, len(model.emission)) for state in posterior.T])
-    return Parameters(posterior[: len(lengths)].sum(axis=0, keepdims=True), moves * model.transition, emitted)
+    return Parameters(started, moves * model.transition, emitted)
+
+
+def _cut(model: Parameters, symbols: np.ndarray, lengths: np.ndarray, cut_above: int) -> _Pieces:
+    """A sequence of ``n`` symbols stays whole up to ``cut_above``, and otherwise gives pieces of ``sqrt(n)``."""
+    strides = np.where(lengths > cut_above, np.sqrt(lengths).astype(np.int64), lengths)
+    sequence, number = expand(-(-lengths // strides))
+    sizes = np.minimum(lengths[sequence] - number * strides[sequence], strides[sequence])
+    starts, partial, later = bounds_of(sizes), np.flatnonzero(sizes < lengths[sequence]), np.flatnonzero(number)
+    transfers = dict(zip(partial, _transfers(model, symbols[ranges(starts[partial], sizes[partial])], sizes[partial])))
+
+    entering = np.repeat(model.start, len(sizes), axis=0)
+    for piece in later:
+        reached = entering[piece - 1] @ transfers[piece - 1]
+        entering[piece] = reached / reached.sum()
+    ahead = np.ones((len(sizes) + 1, len(model.transition)))
+    for piece in later[::-1]:
+        likelihood = transfers[piece] @ ahead[piece + 1]
+        ahead[piece] = likelihood / (entering[piece] @ likelihood)
+    return _Pieces(sizes, entering, starts[later], ahead[later])
+
+
+def _transfers(model: Parameters, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to a factor, each piece's probability by its first state and the state that follows it."""
+    packed, places, steps = _pack(symbols, lengths)
+    products = np.tile(np.eye(len(model.transition)), (len(lengths), 1, 1))
+    for start, end in steps:
+        current = (products[: end - start] * model.emission[packed[start:end], None]) @ model.transition
+        products[: end - start] = current / current.sum(axis=(1, 2), keepdims=True)
+    return products[places[bounds_of(lengths)[:-1]]]
+
+
+def _longest_first(lengths: np.ndarray) -> np.ndarray:
+    return np.argsort(-lengths, kind="stable")
 
 
 def _pack(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
     """The symbols in step order, where each one went, and the limits of each step."""
     sequence, step = expand(lengths)
     step_bounds = bounds_of(np.bincount(step))
-    places = step_bounds[step] + np.argsort(np.argsort(-lengths, kind="stable"))[sequence]
+    places = step_bounds[step] + np.argsort(_longest_first(lengths))[sequence]
     packed = np.empty(len(symbols), np.intp)
     packed[places] = symbols
     return packed, places, list(pairwise(step_bounds.tolist()))
 
 
-def _forward(model: Parameters, packed: np.ndarray, steps: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
+def _forward(
+    model: Parameters, pieces: _Pieces, packed: np.ndarray, steps: list[tuple[int, int]]
+) -> tuple[np.ndarray, np.ndarray]:
     """The state distribution after each symbol, and each symbol's probability given those before it."""
     filtered = model.emission.take(packed, axis=0)
     scales = np.empty((len(packed), 1), filtered.dtype)
     ones = np.ones((filtered.shape[1], 1), filtered.dtype)
-    predicted = model.start
+    predicted = pieces.entering[_longest_first(pieces.lengths)]
     for start, end in steps:
         current = filtered[start:end]
         current *= predicted[: end - start]

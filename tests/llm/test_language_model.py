@@ -32,9 +32,14 @@ def model(spark):
     return fit(spark, head_words=50)
 
 
-def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
+@pytest.fixture(scope="module")
+def chain():
     generator = np.random.default_rng(1)
-    chain = hmm.Parameters(*(generator.dirichlet([1] * 3, rows) for rows in (1, 3)), generator.dirichlet([1] * 4, 3).T)
+    return hmm.Parameters(*(generator.dirichlet([1] * 3, rows) for rows in (1, 3)), generator.dirichlet([1] * 4, 3).T)
+
+
+@pytest.mark.parametrize("cut_above", [1, 3, hmm.CUT_ABOVE])
+def test_likelihoods_and_expected_counts_equal_sums_over_all_paths(chain, cut_above):
     sequences = [[2], [0, 3, 3, 1, 0], [1, 2], [3, 0, 0, 2, 2], [0, 1, 2]]
     likelihoods, counts = [], hmm.Parameters(*map(np.zeros_like, chain))
     for symbols in sequences:
@@ -50,8 +55,16 @@ def test_likelihoods_and_expected_counts_equal_sums_over_all_paths():
                 for cell in cells:
                     table[cell] += weight / likelihoods[-1]
     flat, lengths = np.concatenate(sequences), np.array([*map(len, sequences)])
-    assert hmm.log10_likelihoods(chain, flat, lengths) == pytest.approx(np.log10(likelihoods))
-    assert hmm.expected_counts(chain, flat, lengths).stacked() == pytest.approx(counts.stacked())
+    assert hmm.log10_likelihoods(chain, flat, lengths, cut_above) == pytest.approx(np.log10(likelihoods))
+    assert hmm.expected_counts(chain, flat, lengths, cut_above).stacked() == pytest.approx(counts.stacked())
+
+
+def test_cutting_long_sequences_changes_no_result(chain):
+    lengths = np.array([3, 40_001, 1, 20_000, 700])
+    given = (chain, np.random.default_rng(2).integers(4, size=lengths.sum()), lengths)
+    assert hmm.log10_likelihoods(*given) == pytest.approx(hmm.log10_likelihoods(*given, cut_above=10**6), rel=1e-12)
+    whole = hmm.expected_counts(*given, cut_above=10**6)
+    assert hmm.expected_counts(*given).stacked() == pytest.approx(whole.stacked(), rel=1e-9)
 
 
 def test_counts_and_unigram_scores_equal_plain_counting(spark, model):
