@@ -31,6 +31,7 @@ _END_WORD, _END_BYTE = 0, ord(" ")
 _BYTE_SYMBOLS = 256
 _PSEUDO_COUNT = 0.5
 _MIN_SYMBOL_COUNT = 3
+_SPARE_TIES = 64
 # A step of the recursions costs about the same for one sequence as for many, so chunks are large.
 _TEXT_CHUNK_BYTES = 4 << 20
 
@@ -170,7 +171,20 @@ def _count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _most(vocabulary: DataFrame, column: str, limit: int) -> pd.DataFrame:
-    return vocabulary.orderBy(F.desc(column), "word").limit(limit).toArrow().to_pandas()
+    """The ``limit`` words with the highest ``column``; ties go to the smaller hash.
+
+    A plain top-k would send ``limit`` rows of every partition to one task. The cut is instead read off a histogram,
+    which for ``n`` tokens has at most ``sqrt(2 * n)`` rows. Hashes are uniform, so of the words tied at the cut a
+    range of hashes picks about twice as many as are needed.
+    """
+    histogram = vocabulary.groupBy(F.col(column).alias("value")).count().toArrow().sort_by([("value", "descending")])
+    values, words = (part.to_numpy() for part in histogram.columns)
+    cut = np.searchsorted(np.cumsum(words), limit)
+    if cut < len(words):
+        share = (2 * (limit - words[:cut].sum()) + _SPARE_TIES) / words[cut]
+        wins_tie = (F.col(column) == int(values[cut])) & (F.col("word") / 2.0**64 + 0.5 <= float(share))
+        vocabulary = vocabulary.where((F.col(column) > int(values[cut])) | wins_tie)
+    return vocabulary.toArrow().sort_by([(column, "descending"), ("word", "ascending")]).slice(0, limit).to_pandas()
 
 
 def _look_up(head: Broadcast, words: np.ndarray, last_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -83,6 +83,14 @@ def test_scores_do_not_depend_on_how_many_words_are_broadcast(spark, model):
     assert_rows(score_documents(docs, fit(spark, head_words=10**6)), score_documents(docs, model))
 
 
+@pytest.mark.parametrize("head_words", [1, 2, 40, 6000])
+def test_the_broadcast_words_are_the_most_frequent_with_ties_by_hash(spark, head_words):
+    texts = ["often " * 9, "twice twice", " ".join(f"once{number}" for number in range(5000))]
+    model = fit_language_model(documents(spark, texts), iterations=0, word_symbols=0, head_words=head_words)
+    ranked = sorted(model.vocabulary.collect(), key=lambda row: (-row.seen, row.word))
+    assert list(model.head.value[0]) == [row.word for row in ranked[:head_words]]
+
+
 def test_the_states_learn_what_a_unigram_model_cannot(spark, model):
     texts = [prose(99, 300, lang) for lang in SYLLABLES]
     interleaved = " ".join(word for words in zip(*map(str.split, texts)) for word in words)
