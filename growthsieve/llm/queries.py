@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from growthsieve.execution import work_table
 from growthsieve.llm import (
+    alignment,
     bpe,
     decontamination,
     jaccard,
     language_id,
     language_model,
     licenses,
+    packing,
     pii,
     quality,
     sharding,
+    tokenizing,
     warc,
 )
 from growthsieve.llm.batches import whole_text
@@ -148,6 +151,26 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens, and list each piece with a checksum of its ids there."""
+    sequences = packing.pack_documents(read_corpus_table(spark, folder), tokenizing.load_byte_level())
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    pieces = packing.unpack_pieces(sequences)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    pair = tokenizing.load_byte_level(leading_space=True, specials_as_text=True), tokenizing.load_sentence_piece()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align_texts(read_corpus_table(spark, folder), pair)
+    aligned = work_table(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    leading, trailing = ["doc_id", "n_a", "n_b", "n_groups"], ["groups_sha256", "n_group_links"]
+    counts = work_table(alignment.count_links(aligned, pair))
+    support = alignment.link_support(aligned, pair, counts, keep=leading + trailing)
+    return support.select(*leading, "n_links", "n_best", "count_sum", *trailing)
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the one fold that is not learned from. One without an id is not."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

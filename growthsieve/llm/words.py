@@ -97,6 +97,21 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(sizes)), sizes), ranges(0, sizes)
 
 
+def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of each run as one binary value, without a copy."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def flat_runs(runs: pa.Array, value_type: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of :func:`binary_runs` again."""
+    runs, width = runs.cast(pa.large_binary()), np.dtype(value_type).itemsize
+    _, offsets, data = runs.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(runs) + 1, 8 * runs.offset)
+    bounds = (offsets - offsets[0]) // width
+    return np.frombuffer(data or b"", value_type, bounds[-1], offsets[0]), bounds
+
+
 def read_bytes(data: bytes, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
     """Up to eight bytes from each start, as one number. ``data`` must end in eight bytes of padding."""
     octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -33,6 +33,8 @@ COLUMNS = {
     queries.benchmark_contamination: "doc_id contaminated:boolean n_items containment:double",
     queries.warc_round_trip: "page_id payload_bytes payload_digest:string record_type:string refers_to",
     queries.balanced_shards: "doc_id size text_crc32 law:string shard:int slot grown_shard:int",
+    queries.packed_sequences: "doc_id start length ids_crc32 doc_tokens sequence_id offset",
+    queries.tokenizer_alignment: "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256:string",
 }
 
 
