@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, dots and spaces included."""
+    return "`" + name.replace("`", "``") + "`"

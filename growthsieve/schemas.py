@@ -66,6 +66,11 @@ def columns_of_type(names: Iterable[str], sql_type: str) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name in names)
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in one of the schemas of this module."""
+    return [column.split()[0].strip("`") for column in schema.split(", ")]
+
+
 COMPANIES = columns_of_type(COMPANY_FIELDS, "string")
 QUOTES = f"code string, quote_date date, {columns_of_type(QUOTE_VALUES, 'double')}"
 STATEMENTS = (
@@ -73,16 +78,28 @@ STATEMENTS = (
     "document_type string, period_type string, period_start date, period_end date, "
     f"fiscal_year_start date, {columns_of_type(AMOUNTS, 'string')}"
 )
+# The columns that every quote feed has. It may bring any others.
+FEED = (
+    f"feed_seq bigint, delivery_date date, code string, date_text string, {columns_of_type(QUOTE_VALUES, 'double')}"
+)
 REPORT_FOLDERS = "folder_name string, written_at timestamp_ntz"
 
+# Where a record came from; of two records, the one that sorts higher was fetched later.
+FETCH_ORDER = ("response_id", "position")
+# The day or month under which a stored quote is filed.
+QUOTE_PERIOD = "quote_period"
+# Stored rows also say where they came from, as far as that is known, and what the last merge did to them.
+_EXTRAS, _LINEAGE = f"{EXTRA_FIELDS} map<string,string>", "response_id bigint, position int, merge_action string"
+STORED_COMPANIES = f"{COMPANIES}, {_EXTRAS}"
+STORED_QUOTES = f"{QUOTES}, {_EXTRAS}, {_LINEAGE}, delivery_date date, {QUOTE_PERIOD} string"
+STORED_STATEMENTS = f"{STATEMENTS}, {_EXTRAS}, {_LINEAGE}"
+
 INPUT_TABLES = {
     "companies": COMPANIES,
     "fin_statements": STATEMENTS,
     "daily_quotes": f"load_seq bigint, {QUOTES}",
     "quote_feed": (
-        "feed_seq bigint, delivery_date date, code string, date_text string, "
-        f"{columns_of_type(QUOTE_VALUES, 'double')}, limit_flag bigint, lot_size bigint, "
-        "trade_count bigint, turnover_value bigint, halt_code bigint"
+        f"{FEED}, limit_flag bigint, lot_size bigint, trade_count bigint, turnover_value bigint, halt_code bigint"
     ),
     "api_responses": (
         "response_id bigint, fetched_at timestamp_ntz, endpoint string, requested_code string, "

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.execution import broadcast_if_small, materialize
+from growthsieve.functions.json_numbers import may_lose_digits, restore_numbers, shield_numbers
 from growthsieve.functions.parsing import readable_date, readable_id, readable_number
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.skew import salted_lookup
 from growthsieve.schemas import (
     COMPANY_FIELDS,
     EXTRA_FIELDS,
+    FETCH_ORDER,
     QUOTE_FIELDS,
     QUOTE_VALUES,
     STATEMENT_DATES,
@@ -21,8 +23,6 @@ from growthsieve.schemas import (
 
 LISTING, QUOTES, STATEMENTS = "info", "daily_quotes", "statements"
 OUTCOMES = FAILED, MALFORMED, USABLE, EMPTY = "failed", "malformed", "usable", "empty"
-# Where a record came from; of two records, the one that sorts higher was fetched later.
-FETCH_ORDER = ("response_id", "position")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -132,18 +132,23 @@ def unanswered_requests(responses: DataFrame, companies: DataFrame) -> DataFrame
 def _unpack(calls: SiftedCalls, passed_over: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per record of the calls that are not among the materialized ``passed_over``, which are usually few.
 
-    Every field is read as text, so a bad cell costs neither its row nor its call. Fields outside ``fields`` that
-    are not null go to ``extra_fields``.
+    Every field is read as text, so a bad cell costs neither its row nor its call, and no number loses a digit.
+    Fields outside ``fields`` that are not null go to ``extra_fields``.
     """
-    records = _records(F.col("body"), calls.endpoint, "array<map<string, string>>")
+    body, record, shielded = F.col("body"), F.col("record"), F.col("shielded")
+    body = F.when(shielded, shield_numbers(body)).otherwise(body)
+    restored = F.when(shielded, F.transform_values(record, lambda _, value: restore_numbers(value))).otherwise(record)
+    records = _records(body, calls.endpoint, "array<map<string, string>>")
     extras = F.map_filter("record", lambda name, value: ~name.isin(*fields.values()) & value.isNotNull())
     marks = broadcast_if_small(passed_over.select("response_id", F.lit(True).alias("passed_over")))
     return (
         calls.responses.where(F.col("http_status") == 200)
-        .select("response_id", "requested_code", F.posexplode(records).alias("position", "record"))
+        .withColumn("shielded", may_lose_digits(F.col("body")))
+        .select("response_id", "requested_code", "shielded", F.posexplode(records).alias("position", "record"))
         .join(marks, "response_id", "left")
         .where(F.col("passed_over").isNull())
-        .withColumn("record", _last_of_each_name(F.col("record")))
+        .withColumn("record", restored)
+        .withColumn("record", _last_of_each_name(record))
         .withColumn(EXTRA_FIELDS, extras)
         .selectExpr(
             *[f"record['{field}'] AS {name}" for name, field in fields.items()],

@@ -45,6 +45,20 @@ def test_other_keys_and_repeated_keys_do_not_spoil_a_response(spark):
     assert rows_of(listing_records(calls), "code", "company_name", "extra_fields") == [("A", "y", [("Deep", "[[{}]]")])]
 
 
+def test_numbers_keep_every_digit_wherever_they_stand(spark):
+    numbers = ["1234567890123456.78", "1e400", "-1E-400", "0." + "1234567890" * 5, "9007199254740993.0", "2e23"]
+    texts = [r'"1234567890123456.78"', r'"a\" 1e400 \\"', r'"1e5\\\" :0.12345678901234567890"', '"' + "x" * 100_000 + '"']
+    fields = {f"n{place}": text for place, text in enumerate([*numbers, *texts, "12.5", "-7", "true", "1" * 30])}
+    fields |= {"1e5": '{"deep":[' + ",".join(numbers) + ',"1e400",false]}', "CompanyName": numbers[0]}
+    record = '{"Code":"A","n0":1e999,' + ",".join(f'"{name}" : {text}' for name, text in fields.items()) + "}"
+    bodies = [f'{{"info":[{record}]}}', '{"info":[{"Code":"B","n":1234567890123456.7.8}]}', '{"info":[{"n":1e}]}']
+    calls = sift(table(spark, "api_responses", [response("info", None, body) for body in bodies]), "info")
+    (row,) = listing_records(calls).collect()
+    expected = {name: json.loads(text) if text[0] == '"' else text for name, text in fields.items()}
+    assert row.extra_fields | {"CompanyName": row.company_name} == expected
+    assert rows_of(calls.rejected(), "reason") == [("malformed",)] * 2
+
+
 def test_the_last_listed_record_of_a_code_wins_whole(spark):
     first = response("info", None, [{"Code": "B"}, {"Code": "A", "CompanyName": "old", "MarketCode": "0111"}])
     page = [{"Code": "A", "CompanyName": "new"}, {"Code": "B"}, {"Code": "B", "MarketCode": "1"}]
