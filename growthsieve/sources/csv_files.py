@@ -6,24 +6,19 @@ column order, compression and encoding, which that reader cannot handle and woul
 On both, the filled cells under unknown headers are kept in the map ``extra_fields``.
 """
 
-import csv
-import gzip
-import io
-import sys
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import suppress
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv as arrow_csv
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from growthsieve.execution import broadcast_if_small, materialize
+from growthsieve.functions import quoted
 from growthsieve.functions.parsing import grouped_number, readable_date, readable_id, readable_number
 from growthsieve.schemas import (
     AMOUNTS,
@@ -37,6 +32,7 @@ from growthsieve.schemas import (
     STATEMENT_FIELDS,
     require_columns,
 )
+from growthsieve.sources.csv_blocks import UnreadableFile, read_blocks
 
 # The spellings of "no value" found in quote exports.
 NULL_TOKENS = ("", "NULL", "null", "N/A", "n/a", "NaN")
@@ -53,7 +49,7 @@ CSV_DIALECT = {
 # The columns of Spark's `binaryFile` source.
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-_RECORDS_PER_BATCH = 10_000
+_RECORDS_PER_BATCH, _BYTES_PER_BATCH = 10_000, 4 << 20
 _TEXT_MAP = "map<string, string>"
 _REJECT = pa.schema({"record_number": pa.int64(), "reason": pa.string(), "record": pa.string()})
 
@@ -141,7 +137,7 @@ def _unknown_cells(headers: list[str], layout: CsvLayout) -> Column:
     """The filled cells outside the layout, with those that an export of ours holds as JSON."""
     exported = EXTRA_HEADER[EXTRA_FIELDS]
     unknown = [header for header in headers if header not in (exported, *layout.headers.values())]
-    values = [F.col("`" + header.replace("`", "``") + "`") for header in unknown]
+    values = [F.col(quoted(header)) for header in unknown]
     found = F.map_from_arrays(F.lit(unknown), F.array(*values)).cast(_TEXT_MAP)
     found = F.map_filter(found, lambda _, cell: cell != "")
     if exported in headers:
@@ -150,11 +146,23 @@ def _unknown_cells(headers: list[str], layout: CsvLayout) -> Column:
     return F.when(F.size(found) > 0, found)
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """The cells of one of our UTF-8 exports, as text under their headers. A damaged record is an error."""
+    # No text equals this null token, so only an unquoted empty cell reads as null and "" stays empty text.
+    exact = {"multiLine": True, "lineSep": "\n", "nullValue": "\0null\0", "mode": "FAILFAST"}
+    return spark.read.options(**CSV_DIALECT, **exact).csv(path)
+
+
 def read_files(spark: SparkSession, path: str, pattern: str = "*.{csv,csv.gz}") -> DataFrame:
-    """The files under ``path`` as rows of ``file_id``, ``file_name``, ``folder_name`` and ``file_bytes``."""
+    """The files under ``path`` as rows of ``file_id``, ``file_name``, ``folder_name`` and ``file_bytes``.
+
+    Ids count from 1 in the order of the paths. Only the listing is sorted for that, not the contents.
+    """
     files = spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
+    place = F.row_number().over(Window.orderBy("path")).cast("long")
+    numbers = materialize(files.select("path", place.alias("file_id")))
+    return files.join(broadcast_if_small(numbers), "path").selectExpr(
+        "file_id",
         "split_part(path, '/', -1) AS file_name",
         "split_part(path, '/', -2) AS folder_name",
         "content AS file_bytes",
@@ -162,11 +170,11 @@ def read_files(spark: SparkSession, path: str, pattern: str = "*.{csv,csv.gz}")
 
 
 def split_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per record of ``files``, and one per rejected file. Blank lines are no records.
+    """One row per record of ``files``, with its ``record_number`` from 1, and one per rejected file.
 
-    An accepted record has a null ``reason`` and its cells as text, under the layout's names. A rejected one has its
-    text in ``record``. Arrow's CSV reader splits one unpacked file at a time, without a shuffle; all typing is left
-    to :func:`accepted_rows`.
+    An accepted record has a null ``reason`` and its cells as text, under the layout's names. A rejected one, such
+    as a blank line, has its text in ``record``. Files are split where they are read, a block at a time; all typing
+    is left to :func:`accepted_rows`.
     """
     cells = [*((name, pa.string()) for name in layout.headers), (EXTRA_FIELDS, pa.map_(pa.string(), pa.string()))]
     schema = pa.schema([("file_id", pa.int64()), ("file_name", pa.string()), *_REJECT, *cells])
@@ -176,24 +184,24 @@ def split_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
         return filled_up.combine_chunks().to_batches(_RECORDS_PER_BATCH)
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, records = [], 0
+        waiting, size = [], 0
         for file_id, name, content in (file for batch in batches for file in zip(*batch.columns)):
             for part in _split_file(name.as_py(), content.as_py(), layout):
                 part = part.append_column("file_id", pa.repeat(file_id, len(part)))
                 waiting.append(part.append_column("file_name", pa.repeat(name, len(part))))
-                records += len(part)
-            if records >= _RECORDS_PER_BATCH:
-                yield from as_batches(waiting)
-                waiting, records = [], 0
+                size += waiting[-1].get_total_buffer_size()
+                if size >= _BYTES_PER_BATCH:
+                    yield from as_batches(waiting)
+                    waiting, size = [], 0
         yield from as_batches(waiting)
 
     return files.select("file_id", "file_name", "file_bytes").mapInArrow(split, from_arrow_schema(schema))
 
 
-def accepted_rows(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The typed rows of the accepted :func:`split_records`, after ``file_id`` and ``file_name``."""
+def accepted_rows(records: DataFrame, layout: CsvLayout, *carried: str) -> DataFrame:
+    """The typed rows of the accepted :func:`split_records`, after ``file_id``, ``file_name`` and any ``carried``."""
     columns = [layout.typed(name, F.col(name)) for name in layout.headers]
-    return records.where(F.col("reason").isNull()).select("file_id", "file_name", *columns, EXTRA_FIELDS)
+    return records.where(F.col("reason").isNull()).select("file_id", "file_name", *carried, *columns, EXTRA_FIELDS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -201,56 +209,24 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("file_id", "file_name", *_REJECT.names)
 
 
-def _split_file(name: str, content: bytes, layout: CsvLayout) -> list[pa.Table]:
+def _split_file(name: str, content: bytes, layout: CsvLayout) -> Iterator[pa.Table]:
     """The rejects of one file and, unless it is rejected whole, its accepted records."""
     try:
-        text = _decode(gzip.decompress(content) if name.endswith(".gz") else content, layout.encodings)
-    except (OSError, EOFError, zlib.error):
-        return [_rejects([(None, "broken_gzip", None)])]
-    if text is None:
-        return [_rejects([(None, "wrong_encoding", None)])]
-    csv.field_size_limit(sys.maxsize)
-    header = next(csv.reader(io.TextIOWrapper(io.BytesIO(text), "utf-8", newline="")), [])
+        header, blocks = read_blocks(name, content, layout.encodings)
+    except UnreadableFile as damage:
+        yield _rejects([(None, str(damage), None)])
+        return
     if any(layout.headers[column] not in header for column in layout.required):
-        return [_rejects([(None, "missing_columns", ",".join(header))])]
-
-    records, rejected = _parse(text, len(header))
-    by_header = dict(zip(header, (column.combine_chunks() for column in records.columns)))
-    known = {column: by_header.pop(source) for column, source in layout.headers.items() if source in by_header}
-    if by_header and layout.keeps_extras:
-        known[EXTRA_FIELDS] = _filled_cells(by_header)
-    return [_rejects(rejected), pa.table(known)]
-
-
-def _decode(content: bytes, encodings: Iterable[str]) -> bytes | None:
-    """The content in UTF-8, by the first of the encodings in which all of it is valid."""
-    for encoding in encodings:
-        with suppress(UnicodeDecodeError):
-            return content.decode(encoding).encode()
-    return None
-
-
-def _parse(text: bytes, width: int) -> tuple[pa.Table, list[tuple]]:
-    """The records after the header that have ``width`` cells, and the number, reason and text of the others."""
-    # One more line, with too many cells, is always rejected: on its own, or as the end of a quote left open.
-    probe = 'x"' + "," * width
-    rejected = []
-
-    def reject(row: arrow_csv.InvalidRow) -> str:
-        rejected.append((row.number - 1, "wrong_field_count", row.text))
-        return "skip"
-
-    text, names = text + b"\n" + probe.encode(), [str(number) for number in range(width)]
-    records = arrow_csv.read_csv(
-        pa.BufferReader(text),
-        arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=min(len(text) + 1, 1 << 30)),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=reject),
-        arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
-    )
-    number, _, last = rejected.pop()
-    if last != probe:
-        rejected.append((number, "unclosed_quote", last.removesuffix(f"\n{probe}")))
-    return records.slice(min(len(records), 1)), rejected
+        yield _rejects([(None, "missing_columns", ",".join(header))])
+        return
+    for cells, numbers, rejects in blocks:
+        by_header = dict(zip(header, (column.combine_chunks() for column in cells.columns)))
+        known = {column: by_header.pop(source) for column, source in layout.headers.items() if source in by_header}
+        if by_header and layout.keeps_extras:
+            known[EXTRA_FIELDS] = _filled_cells(by_header)
+        yield pa.table({"record_number": numbers, **known})
+        if rejects:
+            yield _rejects(rejects)
 
 
 def _filled_cells(columns: Mapping[str, pa.Array]) -> pa.MapArray:
