@@ -38,8 +38,12 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     Spark learns the size of a computed table only after it has begun to shuffle the other side of the join.
     Checking first spares a large table that shuffle. Beyond the limit the join shuffles as usual.
     """
-    count = rows.count() if count is None else count
-    return rows.hint("broadcast") if count <= MAX_BROADCAST_ROWS else rows
+    return rows.hint("broadcast") if fits_broadcast(rows.count() if count is None else count) else rows
+
+
+def fits_broadcast(count: int) -> bool:
+    """Whether that many narrow rows may be broadcast."""
+    return count <= MAX_BROADCAST_ROWS
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.execution import broadcast_if_small
+from growthsieve.execution import broadcast_if_small, fits_broadcast
+from growthsieve.functions import quoted
+from growthsieve.operators.bloom import probably_among
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -16,19 +18,29 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: str) -> DataF
     Rows of one key and version must be copies. This is an aggregate, not a ranking window, so the versions
     of a hot key collapse in the tasks that read them instead of meeting in one.
     """
-    names = rows.columns
-    rest = [name for name in names if name not in keys]
+    names = [quoted(name) for name in rows.columns]
+    rest = [quoted(name) for name in rows.columns if name not in keys]
     if len(version) > 1:
         winner = F.max_by(F.struct(*rest), F.struct(*version)).alias("winner")
         return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(*names)
     # One aggregate per column lets Spark prune the unused ones and hash-aggregate numbers and dates.
-    winners = [F.expr(f"max_by(`{name}`, `{version[0]}`) AS `{name}`") for name in rest]
+    winners = [F.expr(f"max_by({name}, `{version[0]}`) AS {name}") for name in rest]
     return rows.groupBy(*keys).agg(*winners).select(*names)
 
 
 def of_codes(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose ``code`` occurs in ``members``, which is counted first and should be materialized."""
-    return rows.join(broadcast_if_small(members.select("code")), "code", "left_semi")
+    return of_keys(rows, members.select("code"))
+
+
+def of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in all its columns. ``keys`` is counted first and should be materialized.
+
+    Few keys are broadcast. For more, only the rows that pass their Bloom filter are shuffled to the exact join.
+    """
+    count = keys.count()
+    candidates = rows if fits_broadcast(count) else probably_among(rows, keys, count)
+    return candidates.join(broadcast_if_small(keys, count), keys.columns, "left_semi")
 
 
 def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +49,7 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     Both tables have the columns of ``new`` and one row per key. A struct is null where its side lacks
     the key.
     """
-    rest = F.struct(*[name for name in new.columns if name not in keys])
+    rest = F.struct(*[quoted(name) for name in new.columns if name not in keys])
     return old.select(*keys, rest.alias("old")).join(new.select(*keys, rest.alias("new")), list(keys), "full")
 
 
