@@ -6,21 +6,28 @@ The master and other Spark settings come from ``spark-submit`` or ``spark-defaul
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.operators.reports import shortlist
+from growthsieve.plans.adoption import KINDS, adopt_archive
 from growthsieve.plans.change_check import ChangeCheck, check_changes
 from growthsieve.plans.collection import ALL, MODES, Feeds, collect
 from growthsieve.plans.daily import collect_and_screen, run_daily, screen_store
 from growthsieve.plans.imports import RESTORABLE, restore_table
-from growthsieve.queries import changes, fundamentals, ingest, learning, prices, quality, screening, streams
+from growthsieve.plans.maintenance import clear_superseded, export_files, maintain_quotes
+from growthsieve.plans.price_series import stored_indicators
+from growthsieve.plans.quote_refresh import compact_quotes
+from growthsieve.plans.table_exports import PLACES, export_table
+from growthsieve.queries import changes, fundamentals, ingest, learning, prices, quality, screening, streams, upkeep
 from growthsieve.schemas import COMPANY_FIELDS
 from growthsieve.session import build_session
-from growthsieve.sources.tables import read_checked_table
+from growthsieve.sources.csv_files import read_files
+from growthsieve.sources.tables import read_checked_table, read_feed
 from growthsieve.store import Store
 
 
@@ -28,7 +35,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the ``queries`` package, by name."""
     return {
         name: function
-        for module in (ingest, fundamentals, screening, changes, prices, quality, streams, learning)
+        for module in (ingest, upkeep, fundamentals, screening, changes, prices, quality, streams, learning)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -52,6 +59,46 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Add to the store the history that a folder of CSV files has and it lacks. Later paths win."""
+    files = read_files(spark, options.archive).withColumn("file_kind", F.lit(options.kind))
+    adopt_archive(_store(spark, options), files).drop("file_id").groupBy("file_kind").sum().show()
+    return 0
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Apply the quote feed delivery by delivery and compact; print the superseded folders of earlier runs."""
+    return _print_all(maintain_quotes(_store(spark, options), read_feed(spark, options.tables), options.before))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Fold the quote table's days into months; print the superseded folders of earlier runs."""
+    store = _store(spark, options)
+    compact_quotes(store, options.before)
+    return _print_all(clear_superseded(store))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Bring the CSV copies of the master, the quotes and the statements up to date."""
+    store = _store(spark, options)
+    for name in PLACES:
+        export_table(store, name)
+    return 0
+
+
+def _files(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Print each CSV output's live files in reading order, then its superseded ones."""
+    files = export_files(_store(spark, options)).orderBy("output", "state", "position", "path")
+    return _print_all(map("\t".join, files.select("output", "state", "path").toLocalIterator()))
+
+
+def _indicators(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rebuild the table of technical indicators from the stored quotes."""
+    store = _store(spark, options)
+    store.table("indicators").replace(stored_indicators(store))
+    return 0
+
+
 def _screen(spark: SparkSession, options: argparse.Namespace) -> int:
     """Screen the store, publish the dated report and show the shortlist."""
     store = _store(spark, options)
@@ -104,6 +151,12 @@ def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
     return Feeds.read(spark, options.tables, options.mode, options.from_feed)
 
 
+def _print_all(lines: Iterable[str]) -> int:
+    for line in lines:
+        print(line)
+    return 0
+
+
 def _show_shortlist(companies: DataFrame, options: argparse.Namespace) -> int:
     companies.orderBy("list_position").select("list_position", *COMPANY_FIELDS).show(options.top)
     return 0
@@ -133,15 +186,24 @@ def _parser() -> argparse.ArgumentParser:
             "help": "compare with the calendar day before (default), or with the latest earlier run",
         },
         "--splittable": {"action": "store_true", "help": "no cell holds a line break, so files may be split"},
+        "--before": {"type": date.fromisoformat, "help": "compact only the months that ended before this date"},
         "--output": {"help": "a new folder for the result"},
         "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "table": {"choices": RESTORABLE},
+        "kind": {"choices": sorted(KINDS)},
+        "archive": {"help": "folder of plain or gzip CSV files, each with its own header"},
         "csv": {"nargs": "+", "help": "CSV files, or folders of them, with the same header"},
     }
     store, feeds = ["--store", "--base"], ["--tables", "--mode", "--from-feed"]
     commands = {
         "collect": (_collect, [*store, "--date", *feeds]),
         "restore": (_restore, [*store, "--splittable", "table", "csv"]),
+        "adopt": (_adopt, [*store, "kind", "archive"]),
+        "maintain": (_maintain, [*store, "--tables", "--before"]),
+        "compact": (_compact, [*store, "--before"]),
+        "export": (_export, store),
+        "files": (_files, store),
+        "indicators": (_indicators, store),
         "screen": (_screen, [*store, "--date", "--as-of", "--top"]),
         "collect-and-screen": (_collect_and_screen, [*store, "--date", *feeds, "--top"]),
         "check-changes": (_check_changes, [*store, "--date", "--previous"]),

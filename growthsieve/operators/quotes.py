@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from growthsieve.functions import quoted
 from growthsieve.functions.parsing import readable_date
+from growthsieve.operators.bloom import probably_among
 from growthsieve.operators.keyed import latest_per_key
-from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
+from growthsieve.schemas import EXTRA_HEADER, FEED, QUOTE_FIELDS, QUOTE_KEY, QUOTE_VALUES, STORED_QUOTES, column_names
+
+# The columns of the quote table, the headers of its export, and the columns that a refresh works with.
+_RESERVED_NAMES = {
+    *column_names(STORED_QUOTES),
+    *(header.lower() for header in (QUOTE_FIELDS | EXTRA_HEADER).values()),
+    *("version", "last_quote_date", "reached"),
+}
 
 
 def quote_series() -> WindowSpec:
@@ -18,11 +27,6 @@ def current_quotes(daily_quotes: DataFrame) -> DataFrame:
     return latest_per_key(daily_quotes, QUOTE_KEY, "load_seq").select(*QUOTE_KEY, *QUOTE_VALUES)
 
 
-def with_month(quotes: DataFrame) -> DataFrame:
-    """Add ``quote_month``, the partition of the quote table that a row belongs to."""
-    return quotes.withColumn("quote_month", F.trunc("quote_date", "month"))
-
-
 def priced(quotes: DataFrame) -> DataFrame:
     """The current quotes that have a usable price, which is an adjusted close above zero."""
     return quotes.where(F.col("adj_close") > 0)
@@ -61,10 +65,39 @@ def unkeyed_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def feed_quotes(feed: DataFrame, per_delivery: bool = False) -> DataFrame:
-    """The feed's newest version of each code and day, overall or within each delivery."""
+    """The feed's newest version of each code and day, overall or within each delivery, with its further columns.
+
+    Those keep their names, unless the quote table or its export uses the name itself; then ``feed_`` is put before.
+    """
+    basic, names = column_names(FEED), []
+    taken = {name.lower() for name in (*_RESERVED_NAMES, *feed.columns)}
+    for name in feed.columns:
+        clashes = name not in basic and name.lower() in _RESERVED_NAMES
+        while clashes and name.lower() in taken:
+            name = f"feed_{name}"
+        names.append(name)
     keys = (*QUOTE_KEY, "delivery_date") if per_delivery else QUOTE_KEY
-    newest = latest_per_key(dated_feed(feed).where(has_quote_key()), keys, "feed_seq")
-    return newest.select(*QUOTE_KEY, "delivery_date", *QUOTE_VALUES)
+    newest = latest_per_key(dated_feed(feed.toDF(*names)).where(has_quote_key()), keys, "feed_seq")
+    further = [quoted(name) for name in names if name not in basic]
+    return newest.select(*QUOTE_KEY, "delivery_date", *QUOTE_VALUES, *further)
+
+
+def corrections(daily_quotes: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each ``field`` of a stored quote that the materialized :func:`feed_quotes` contradict, with both values.
+
+    A feed touches a sliver of the history, so a Bloom filter of its keys thins the stored rows before any shuffle.
+    """
+    stored = current_quotes(probably_among(daily_quotes, incoming.select(*QUOTE_KEY), incoming.count()))
+    fields = ", ".join(
+        f"struct('{name}' AS field, stored.{name} AS stored_value, incoming.{name} AS feed_value)"
+        for name in QUOTE_VALUES
+    )
+    return (
+        stored.alias("stored")
+        .join(incoming.alias("incoming"), list(QUOTE_KEY))
+        .selectExpr(*QUOTE_KEY, "delivery_date", f"inline(array({fields}))")
+        .where(~F.col("stored_value").eqNullSafe(F.col("feed_value")))
+    )
 
 
 def past_marks(incoming: DataFrame, marks: DataFrame, include_new_codes: bool = False, by: str = "code") -> DataFrame:

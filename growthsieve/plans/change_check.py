@@ -28,8 +28,9 @@ def check_changes(store: Store, target_date: date, previous: Previous = "calenda
     """Compare one day's report with the one before, and queue a notice if membership changed."""
     pairs = run_pairs(published_runs(store.runs.read()), previous)
     pair = materialize(pairs.where(F.col("snapshot_date") == F.lit(target_date)))
-    changes = changes_of_pairs(pair, store.reports.read())
-    if pair.isEmpty():
+    folders = folders_of(pair)
+    changes = changes_of_pairs(pair, store.reports.read_partitions(folders.__contains__), folders)
+    if not folders:
         return ChangeCheck(changes, f"the run of {target_date}, or the run before it, is missing")
     queue_notices(store, render_digests(pair, changes), [target_date])
     return ChangeCheck(changes)
@@ -39,20 +40,30 @@ def queue_notices(store: Store, notices: DataFrame, dates: Sequence[date] | None
     """Make ``notices`` the outbox's messages for these ``dates``, by default for all.
 
     Only the dates whose news has changed are written, so a rerun leaves no second copy of a message on disk, even
-    though its run finished at another time.
+    though its run finished at another time. If none of the dates has a message yet, there is nothing to compare.
     """
-    notices, queued = materialize(spread_by(notices, "snapshot_date")), store.outbox.read()
+    known = set(store.outbox.partition_values())
     if dates is not None:
-        queued = queued.where(F.col("snapshot_date").isin(dates))
+        known &= {day.isoformat() for day in dates}
+    if dates is None or len(dates) > 1:
+        notices = spread_by(notices, "snapshot_date")
+    if not known:
+        store.outbox.write_partitions(notices, [])
+        return
+    notices, queued = materialize(notices), store.outbox.read_partitions(known.__contains__)
     copies = notices.unionByName(queued).groupBy("snapshot_date", "added", "removed", without_time("message")).count()
     changed = sorted({row.snapshot_date for row in copies.where(F.col("count") == 1).select("snapshot_date").collect()})
     if changed:
-        store.outbox.replace_dates(notices.where(F.col("snapshot_date").isin(changed)), changed)
+        store.outbox.write_partitions(notices.where(F.col("snapshot_date").isin(changed)), changed)
 
 
-def changes_of_pairs(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The materialized changes of some pairs of runs, reading only their folders, two names per date."""
-    folders = {name for pair in pairs.select("folder_name", "previous_folder").collect() for name in pair}
+def folders_of(pairs: DataFrame) -> set[str]:
+    """The report folders that some pairs of runs compare, two names per date."""
+    return {name for pair in pairs.select("folder_name", "previous_folder").collect() for name in pair}
+
+
+def changes_of_pairs(pairs: DataFrame, rows: DataFrame, folders: set[str]) -> DataFrame:
+    """The materialized changes of some pairs of runs, reading only the rows of the :func:`folders_of` them."""
     return materialize(membership_changes(pairs, rows.where(F.col("folder_name").isin(folders))))
 
 

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from growthsieve.execution import materialize, run_together
 from growthsieve.operators.keyed import INSERTED, merge_rows
-from growthsieve.operators.quotes import with_month
 from growthsieve.plans import quote_refresh
 from growthsieve.plans.quarantine import sift_calls
-from growthsieve.plans.table_exports import export_companies, export_quotes, export_statements
+from growthsieve.plans.table_exports import export_table, update_export
 from growthsieve.schemas import COMPANY_FIELDS, QUOTE_FIELDS, STATEMENT_FIELDS
-from growthsieve.sinks.tables import Table, has_rows
+from growthsieve.sinks.quote_table import AS_FETCHED, by_month
+from growthsieve.sinks.tables import has_rows
 from growthsieve.sources import responses as landed
-from growthsieve.sources.tables import read_checked_table
-from growthsieve.store import AS_FETCHED, Store
+from growthsieve.sources.tables import read_checked_table, read_feed
+from growthsieve.store import Store
 
 MODES = ("bulk-stock", "incremental-stock", "bulk-finance", "all")
 BULK_STOCK, INCREMENTAL_STOCK, BULK_FINANCE, ALL = MODES
@@ -43,7 +43,7 @@ class Feeds:
             return cls(responses=read_checked_table(spark, folder, "api_responses"))
         holidays = read_checked_table(spark, folder, "market_holidays")
         if from_feed:
-            return cls(quote_feed=read_checked_table(spark, folder, "quote_feed"), holidays=holidays)
+            return cls(quote_feed=read_feed(spark, folder), holidays=holidays)
         return cls(responses=read_checked_table(spark, folder, "api_responses"), holidays=holidays)
 
 
@@ -74,7 +74,7 @@ def _collect_new_days(store: Store, feeds: Feeds, run_date: date | None) -> None
         quote_refresh.refresh_from_responses(store, feeds.responses, feeds.holidays, run_date)
     else:
         raise ValueError(f"mode {INCREMENTAL_STOCK} needs a quote feed or responses")
-    export_quotes(store)
+    export_table(store, "quotes")
 
 
 def refresh_companies(store: Store, responses: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def refresh_companies(store: Store, responses: DataFrame) -> DataFrame:
     companies = landed.distinct_companies(records)
     listed, _ = run_together(
         store.spark,
-        lambda: _load(store.companies, companies, COMPANY_FIELDS, partial(export_companies, store)),
+        lambda: _load(store, "companies", companies, COMPANY_FIELDS),
         lambda: store.quarantine("company_records").replace(nameless),
     )
     return listed
@@ -130,7 +130,7 @@ def merge_statements(store: Store, responses: DataFrame) -> DataFrame:
         lambda: store.statements.replace(merged),
         lambda: store.quarantine("statement_records").replace(unidentified),
     )
-    export_statements(store)
+    export_table(store, "statements")
     return store.statements.read().select(key, *values, (F.col("merge_action") == INSERTED).alias("is_new"))
 
 
@@ -148,20 +148,20 @@ def _master_and_calls(
 
 
 def _replace_quotes(store: Store, calls: landed.SiftedCalls, codes: DataFrame) -> DataFrame:
-    quotes = with_month(landed.fetched_quotes(calls, codes).drop("requested_code"))
-    return _load(store.quotes, quotes.hint("rebalance", "quote_month"), QUOTE_FIELDS, partial(export_quotes, store))
+    return _load(store, "quotes", by_month(landed.fetched_quotes(calls, codes).drop("requested_code")), QUOTE_FIELDS)
 
 
 def _replace_statements(store: Store, calls: landed.SiftedCalls, codes: DataFrame) -> DataFrame:
-    statements = landed.fetched_statements(calls, codes)
-    return _load(store.statements, statements, STATEMENT_FIELDS, partial(export_statements, store))
+    return _load(store, "statements", landed.fetched_statements(calls, codes), STATEMENT_FIELDS)
 
 
-def _load(table: Table, rows: DataFrame, columns: Iterable[str], export: Callable[[], None]) -> DataFrame:
+def _load(store: Store, name: str, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace and export a table unless ``rows`` is empty, and return these loaded ``columns`` as read back."""
+    table = getattr(store, name)
     if not table.replace(rows, label=AS_FETCHED, accept=has_rows):
+        update_export(store, name)
         return rows.select(*columns).limit(0)
-    export()
+    export_table(store, name)
     return table.read().select(*columns)
 
 

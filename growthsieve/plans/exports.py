@@ -1,12 +1,11 @@
 """Exports for people: per-watchlist reports, and Windows copies of the published reports."""
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.execution import materialize, run_together, spread_in_ranges
+from growthsieve.execution import materialize, run_together
 from growthsieve.operators.filings import current_filings
 from growthsieve.operators.growth import HISTORIES, metric_history, metric_panel
 from growthsieve.operators.keyed import of_codes
@@ -15,54 +14,55 @@ from growthsieve.operators.screens import company_profiles
 from growthsieve.operators.watchlists import for_each_list, watchlist_entries
 from growthsieve.plans.screening import HISTORY_HEADERS
 from growthsieve.schemas import REPORT_MEMBER_FIELDS
-from growthsieve.sinks.csv_export import PYTHON_CODECS, SHIFT_JIS, as_read_back, japanese_encodings, write_csv_folders
+from growthsieve.sinks.csv_export import (
+    ESCAPED_IN_FOLDERS,
+    PYTHON_CODECS,
+    SHIFT_JIS,
+    CsvOutput,
+    as_read_back,
+    japanese_encodings,
+    write_csv_folders,
+)
 from growthsieve.sources.csv_files import BINARY_FILE, REPORT_CSV, accepted_rows, split_records
 from growthsieve.store import Store
 
-COMPACT_REPORT_FILE = "target_metrics"
-# What file systems allow in a name, and the characters that Spark spells as three bytes in a folder's name.
+COMPACT_REPORT_FILE, MEMBERS_FILE = "target_metrics", "members"
+# What file systems allow in a name.
 _MAX_NAME_BYTES = 255
-_ESCAPED = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 def export_watchlists(store: Store, watchlists: DataFrame, statements: DataFrame, companies: DataFrame) -> DataFrame:
     """Export every list's compact report and five histories to ``exports/watchlists``; return the reports.
 
     Each of the six outputs has a subfolder ``list=<name>`` per list, with only a header if the list has no such
-    rows. Metrics are computed once per code, however many lists follow it.
+    rows. Metrics are computed once per code, however many lists follow it, and one job writes all the files.
     """
     entries = materialize(watchlist_entries(watchlists))
     panel = materialize(metric_panel(current_filings(of_codes(statements, entries))))
     filed = entries.withColumn("list", _folder_name())
     latest = compact_report(company_profiles(panel), companies)
-    reports, histories, lists = run_together(
+    reports, histories = run_together(
         store.spark,
-        lambda: _in_order(for_each_list(filed, latest), "list", "code"),
-        lambda: _in_order(for_each_list(filed, panel), "list", "code", "period_end"),
-        lambda: materialize(watchlists.select(_folder_name().alias("list")).distinct()),
+        lambda: materialize(for_each_list(filed, latest)),
+        lambda: materialize(for_each_list(filed, panel)),
     )
-    outputs = {name: (metric_history(histories, name, "list", "list_name"), HISTORY_HEADERS) for name in HISTORIES}
-    outputs[COMPACT_REPORT_FILE] = (reports, REPORT_HEADERS)
+    outputs = [CsvOutput(COMPACT_REPORT_FILE, reports, REPORT_HEADERS)]
+    for name in HISTORIES:
+        outputs.append(CsvOutput(name, metric_history(histories, name, "list", "list_name"), HISTORY_HEADERS))
+    lists = watchlists.select(_folder_name().alias("list")).distinct()
     with store.export("watchlists").writing() as path:
-        writes = [
-            partial(write_csv_folders, rows, f"{path}/{name}", "list", headers, all_folders=lists)
-            for name, (rows, headers) in outputs.items()
-        ]
-        run_together(store.spark, *writes)
+        write_csv_folders(path, outputs, "list", ["code", "period_end"], all_folders=lists)
     return reports.drop("list")
 
 
 def _folder_name() -> Column:
     """A list's own name or, if no file system could hold that, its beginning and its hash."""
     name = F.col("list_name")
-    fits = len("list=") + F.octet_length(name) + 2 * F.regexp_count(name, F.lit(_ESCAPED)) <= _MAX_NAME_BYTES
+    spelled_bytes = F.octet_length(name) + 2 * F.regexp_count(name, F.lit(ESCAPED_IN_FOLDERS))
+    fits = len("list=") + spelled_bytes <= _MAX_NAME_BYTES
     return F.when(fits, name).otherwise(F.concat_ws("~", F.substring(name, 1, 50), F.sha1(name)))
 
 
-def _in_order(rows: DataFrame, folder: str, key: str, *more: str) -> DataFrame:
-    return materialize(spread_in_ranges(rows, folder, key).sortWithinPartitions(folder, key, *more))
-
-
 def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = SHIFT_JIS) -> DataFrame:
     """Copy every report folder to ``exports/windows_reports``, and return the rows as read back.
 
@@ -71,16 +71,17 @@ def export_for_windows(store: Store, report_rows: DataFrame, encoding: str = SHI
     """
     texts = list(REPORT_MEMBER_FIELDS)
     whole_text = F.concat_ws("", *texts)
-    rows = _in_order(report_rows.select("folder_name", *texts).distinct(), "folder_name", "code")
+    rows = materialize(report_rows.select("folder_name", *texts).distinct())
     with store.export("windows_reports").writing() as path, japanese_encodings(store.spark):
-        write_csv_folders(rows, path, "folder_name", REPORT_MEMBER_FIELDS, encoding)
-        written = [F.nullif(as_read_back(name, encoding), F.lit("")).alias(name) for name in texts]
+        output = CsvOutput(MEMBERS_FILE, rows, REPORT_MEMBER_FIELDS, encoding)
+        written = [F.nullif(as_read_back(F.col(name), encoding), F.lit("")).alias(name) for name in texts]
         lossy = (as_read_back(whole_text, encoding) != whole_text).alias("lossy")
+        write_csv_folders(path, [output], "folder_name", ["code"])
         expected = materialize(rows.select(F.struct("folder_name", *written).alias("row"), lossy))
     if rows.isEmpty():
         return expected.select("row.*", "lossy")
 
-    files = store.spark.read.load(path, "binaryFile", f"{BINARY_FILE}, folder_name string")
+    files = store.spark.read.load(f"{path}/{MEMBERS_FILE}", "binaryFile", f"{BINARY_FILE}, folder_name string")
     # Spark files an empty partition value under null.
     files = files.selectExpr("0L AS file_id", "coalesce(folder_name, '') AS file_name", "content AS file_bytes")
     layout = replace(REPORT_CSV, encodings=(PYTHON_CODECS[encoding],))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from growthsieve.execution import materialize, run_together, spread_in_ranges
 from growthsieve.functions.parsing import readable_date
 from growthsieve.operators.keyed import latest_per_key
-from growthsieve.operators.quotes import with_month
+from growthsieve.plans.table_exports import update_export
+from growthsieve.sinks.quote_table import AS_FETCHED, by_month
 from growthsieve.sinks.tables import has_rows
 from growthsieve.sources.csv_files import (
     COMPANY_CSV,
@@ -19,7 +20,7 @@ from growthsieve.sources.csv_files import (
     rejected_records,
     split_records,
 )
-from growthsieve.store import AS_FETCHED, Store
+from growthsieve.store import Store
 
 RESTORABLE = ("companies", "quotes", "statements")
 
@@ -45,20 +46,20 @@ def restore_table(store: Store, name: str, path: str | list[str], splittable: bo
     """Replace the store's ``companies``, ``quotes`` or ``statements`` with a CSV export of that table.
 
     This is the way in for tables kept as CSV so far. ``splittable`` is that of :func:`read_uniform_csv`.
-    A path without rows is an error and changes nothing.
+    A path without rows is an error and changes nothing. To add to a table instead, see :mod:`.adoption`.
     """
     if name == "companies":
         table, rows = store.companies, read_uniform_csv(store.spark, path, COMPANY_CSV, splittable)
         rows = latest_per_key(rows.dropna(subset="code"), ["code"], "company_name", "sector", "market_code")
     elif name == "quotes":
-        table, rows = store.quotes, with_month(read_uniform_csv(store.spark, path, QUOTE_CSV, splittable))
-        rows = rows.hint("rebalance", "quote_month")
+        table, rows = store.quotes, by_month(read_uniform_csv(store.spark, path, QUOTE_CSV, splittable))
     elif name == "statements":
         table, rows = store.statements, read_uniform_csv(store.spark, path, STORED_STATEMENT_CSV, splittable)
     else:
         raise ValueError(f"unknown table {name!r}; choose one of {', '.join(RESTORABLE)}")
     if not table.replace(rows, label=AS_FETCHED, accept=has_rows):
         raise ValueError(f"{path} holds no rows")
+    update_export(store, name)
 
 
 def _keep(store: Store, name: str, rows: DataFrame, records: DataFrame, partition_by: str | None = None) -> DataFrame:

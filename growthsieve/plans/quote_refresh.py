@@ -1,12 +1,10 @@
 """Keeping the stored quotes, and their CSV export, up to date.
 
-The merged table has one row per code and day, is ordered by date and code, and is split by month. The
-first merge brings the whole table into that shape. After it, days later than all stored ones are appended, to the
-table and to its export; a month is rewritten only when rows have to go in between its stored ones.
-Each code's last stored day, its *mark*, is kept in a table of its own, so no refresh opens older months.
+The first merge brings the whole table into shape: one row per code and day, in order. After it, a refresh writes
+only the days that gain quotes, in the table and in its export, however far some code lags behind the others.
+Each code's last stored day, its *mark*, is kept in a table of its own, so no refresh reads the history.
 """
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -14,24 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.execution import materialize, run_together
-from growthsieve.operators.keyed import KEPT, latest_per_key, merge_rows
+from growthsieve.operators.keyed import KEPT, merge_rows
 from growthsieve.operators.quotes import (
+    dated_feed,
     feed_quotes,
-    has_quote_key,
     last_quote_dates,
+    past_earlier_deliveries,
     past_marks,
     unkeyed_quotes,
-    with_month,
 )
 from growthsieve.operators.trading_days import latest_business_day
 from growthsieve.plans.quarantine import quarantine_feed, sift_calls
-from growthsieve.plans.table_exports import export_quotes
-from growthsieve.schemas import EXTRA_FIELDS, QUOTE_KEY, QUOTE_VALUES
+from growthsieve.plans.table_exports import update_export
+from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
+from growthsieve.sinks.quote_table import AS_FETCHED, MERGED, Combine, in_periods, last_fetched
 from growthsieve.sinks.tables import Table
-from growthsieve.sources.responses import FETCH_ORDER, QUOTES, fetched_quotes
-from growthsieve.store import AS_FETCHED, LATER_DAYS, MERGED, Store
-
-_STORED_COLUMNS = (*QUOTE_KEY, *QUOTE_VALUES, EXTRA_FIELDS, "delivery_date")
+from growthsieve.sources.responses import QUOTES, fetched_quotes
+from growthsieve.store import Store
 
 
 def quote_marks(store: Store) -> DataFrame:
@@ -40,30 +37,14 @@ def quote_marks(store: Store) -> DataFrame:
     The saved marks are labelled with the version of the quotes that they describe. After a bulk load, or a stop
     between the two writes, the label does not fit and the marks are found by one scan of the table.
     """
-    saved = _marks_table(store)
-    current = saved.folder.current()
-    if current and current.label == str(store.quotes.version_number()):
-        return saved.read()
+    if _marks_are_current(store):
+        return _marks_table(store).read()
     return materialize(last_quote_dates(store.quotes.read()))
 
 
-def advance_marks(store: Store, marks: DataFrame, added: DataFrame) -> None:
-    """Save the marks after a write, from the :func:`quote_marks` before it and the rows that it ``added``."""
-    days = marks.toDF(*QUOTE_KEY).union(added.select(*QUOTE_KEY))
-    _marks_table(store).replace(last_quote_dates(days), label=str(store.quotes.version_number()))
-
-
-def stored_since(store: Store, day: date) -> DataFrame:
-    """The stored quotes from ``day`` on, without opening the files of earlier months."""
-    month = F.col("quote_month")
-    # The rows that a store starts from are not filed under a month.
-    in_reach = month.isNull() | (month >= day.replace(day=1))
-    return store.quotes.read().where(in_reach & (F.col("quote_date") >= day))
-
-
 def is_current(store: Store, holidays: DataFrame, run_date: date) -> bool:
     """Whether any code has a stored quote for the latest business day or later."""
-    return not stored_since(store, latest_business_day(holidays, run_date)).isEmpty()
+    return not store.quotes.read_since(latest_business_day(holidays, run_date)).isEmpty()
 
 
 def refresh_from_feed(
@@ -74,7 +55,7 @@ def refresh_from_feed(
     include_new_codes: bool = False,
     skip_if_current: bool = True,
 ) -> DataFrame:
-    """Add the feed's days after each code's last stored day, and return the rows added.
+    """Add the feed's days after each code's last stored day, with its further columns, and return the rows added.
 
     Corrections and back-filled days are dropped; :func:`upsert_feed` takes them in. By default so are codes
     that are not stored yet, and nothing is added if the table :func:`is_current`.
@@ -97,92 +78,107 @@ def refresh_from_responses(store: Store, responses: DataFrame, holidays: DataFra
     marks, calls = run_together(store.spark, partial(quote_marks, store), partial(sift_calls, store, responses, QUOTES))
     fetched = materialize(fetched_quotes(calls, marks).replace("", None, "code"))
     store.quarantine("quote_records").replace(unkeyed_quotes(fetched))
-    new = materialize(_last_fetched(past_marks(fetched, marks, by="requested_code")))
+    new = materialize(last_fetched(past_marks(fetched, marks, by="requested_code")))
     first_stray = new.where(F.col("code") != F.col("requested_code")).agg(F.min("quote_date")).first()[0]
     if first_stray is not None:
-        new = new.join(stored_since(store, first_stray), list(QUOTE_KEY), "left_anti")
-    return _add_days(store, marks, new.withColumn("delivery_date", F.lit(run_date)))
+        new = new.join(store.quotes.read_since(first_stray), list(QUOTE_KEY), "left_anti")
+    return _add_days(store, marks, new.drop("requested_code").withColumn("delivery_date", F.lit(run_date)))
+
+
+def apply_deliveries(store: Store, deliveries: DataFrame, label: str) -> None:
+    """Add each day that is later than all its code had before that delivery. New codes are accepted.
+
+    Deliveries must be whole, and come after those applied before. Applying them again under the same ``label``
+    changes neither the table nor the quarantine ``quote_deliveries``.
+    """
+    incoming, marks = past_earlier_deliveries(feed_quotes(deliveries, per_delivery=True)), quote_marks(store)
+    accepted, _ = run_together(
+        store.spark,
+        lambda: materialize(past_marks(incoming, marks, include_new_codes=True)),
+        lambda: store.quarantine("quote_deliveries").append_once(unkeyed_quotes(dated_feed(deliveries)), label),
+    )
+    store.quotes.add(accepted)
+    _follow_table(store, marks, accepted)
 
 
 def upsert_feed(store: Store, feed: DataFrame) -> DataFrame:
     """Merge the whole feed into the stored quotes, and return the table with each row's ``merge_action``."""
     upsert = partial(merge_rows, keys=QUOTE_KEY, values=QUOTE_VALUES)
-    months, _ = run_together(
+    days, _ = run_together(
         store.spark,
-        lambda: _rewrite(store, quote_marks(store), materialize(feed_quotes(feed)), upsert),
+        lambda: merge_quotes(store, materialize(feed_quotes(feed)), upsert),
         lambda: quarantine_feed(store, feed),
     )
-    # Rows of untouched months still carry the action of the merge that last wrote them.
-    action = F.when(F.col("quote_month").isin(months), F.col("merge_action")).otherwise(KEPT)
+    # Rows of other days may still carry the action of the merge that last wrote them.
+    action = F.when(in_periods(days), F.col("merge_action")).otherwise(KEPT)
     return store.quotes.read().select(*QUOTE_KEY, *QUOTE_VALUES, action.alias("merge_action"))
 
 
-def update_export(store: Store) -> None:
-    """Bring the quote export up to date if the store keeps one, which it does from its first collection run on."""
-    if store.export("quotes").current():
-        export_quotes(store)
+def merge_quotes(
+    store: Store, incoming: DataFrame, combine: Combine = DataFrame.unionByName, marks: DataFrame | None = None
+) -> list[str]:
+    """Merge materialized quotes into the table, follow with marks and export, and return the incoming days.
+
+    By default they must all be new. Rows of a bulk load that have no code or date go to the quarantine.
+    """
+    marks = quote_marks(store) if marks is None else marks
+    if store.quotes.shape() == AS_FETCHED:
+        store.quarantine("stored_quotes").replace(unkeyed_quotes(store.quotes.read()))
+    days = store.quotes.merge(incoming, combine, marks.agg(F.max("last_quote_date")).first()[0])
+    _follow_table(store, marks, incoming)
+    return days
+
+
+def settle_quotes(store: Store, feed: DataFrame) -> None:
+    """Do the first merge now, if there has been none, adding the feed's further columns but none of its rows."""
+    if store.quotes.shape() != MERGED:
+        merge_quotes(store, feed_quotes(feed.limit(0)))
+
+
+def compact_quotes(store: Store, before: date | None = None) -> None:
+    """Fold the small files that deliveries leave into their months: all, or those that ended ``before`` a date."""
+    # A current export stays so without being written to, since no row changes.
+    update_export(store, "quotes")
+    marks = quote_marks(store)
+    store.quotes.compact(before)
+    _follow_table(store, marks, _no_quotes(store))
 
 
 def _marks_table(store: Store) -> Table:
     return store.table("quote_marks", "code string, last_quote_date date")
 
 
-def _last_fetched(quotes: DataFrame) -> DataFrame:
-    """One row per code and day. The values break ties between rows that came from a file, not a response."""
-    return latest_per_key(quotes.where(has_quote_key()), QUOTE_KEY, *FETCH_ORDER, *QUOTE_VALUES)
+def _marks_are_current(store: Store) -> bool:
+    saved = _marks_table(store).folder.current()
+    return saved is not None and saved.label == str(store.quotes.version_number())
+
+
+def _no_quotes(store: Store) -> DataFrame:
+    return store.quotes.read_periods([]).select(*QUOTE_KEY, *QUOTE_VALUES).limit(0)
 
 
 def _add_nothing(store: Store) -> DataFrame:
     """An earlier run may have stopped between the table and its export."""
-    update_export(store)
-    return store.quotes.read().select(*QUOTE_KEY, *QUOTE_VALUES).limit(0)
+    update_export(store, "quotes")
+    return _no_quotes(store)
 
 
 def _add_days(store: Store, marks: DataFrame, new: DataFrame) -> DataFrame:
     added = materialize(new)
-    if _shape(store) == MERGED and _follows(added, marks):
-        store.quotes.append(_in_order(added.to(store.quotes.read().schema).select(*_STORED_COLUMNS)), LATER_DAYS)
+    if store.quotes.shape() == MERGED:
+        store.quotes.add(added)
         _follow_table(store, marks, added)
     else:
-        _rewrite(store, marks, added, lambda stored, rows: stored.unionByName(rows))
+        merge_quotes(store, added, marks=marks)
     return added.select(*QUOTE_KEY, *QUOTE_VALUES)
 
 
-def _shape(store: Store) -> str | None:
-    return next((version.label for version in store.quotes.live_versions()), None)
-
-
-def _follows(added: DataFrame, marks: DataFrame) -> bool:
-    """Whether there are rows to add, and all are dated after every stored day."""
-    first_day = added.agg(F.min("quote_date")).first()[0]
-    return first_day is not None and marks.where(F.col("last_quote_date") >= first_day).isEmpty()
-
-
-def _in_order(quotes: DataFrame) -> DataFrame:
-    return with_month(quotes).orderBy("quote_month", "quote_date", "code")
+def _follow_table(store: Store, marks: DataFrame, written: DataFrame) -> None:
+    """Bring the marks and the export up to date, from the :func:`quote_marks` before a write and its rows."""
 
+    def advance_marks() -> None:
+        if not _marks_are_current(store):
+            days = marks.toDF(*QUOTE_KEY).union(written.select(*QUOTE_KEY))
+            _marks_table(store).replace(last_quote_dates(days), label=str(store.quotes.version_number()))
 
-def _follow_table(store: Store, marks: DataFrame, written: DataFrame) -> None:
-    run_together(store.spark, partial(advance_marks, store, marks, written), partial(update_export, store))
-
-
-def _rewrite(
-    store: Store, marks: DataFrame, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> list[date]:
-    """Store ``combine(stored, incoming)``, follow with marks and export, and return the months of ``incoming``."""
-    table, stored = store.quotes, store.quotes.read()
-    months = [row.quote_month for row in with_month(incoming).select("quote_month").distinct().collect()]
-
-    def merged_with(old: DataFrame) -> DataFrame:
-        return _in_order(combine(old.select(*_STORED_COLUMNS), incoming.to(stored.schema).select(*_STORED_COLUMNS)))
-
-    shape = _shape(store)
-    if shape == AS_FETCHED:
-        store.quarantine("stored_quotes").replace(unkeyed_quotes(stored))
-        table.replace(merged_with(_last_fetched(stored)), label=MERGED)
-    elif shape != MERGED:
-        table.replace(merged_with(stored), label=MERGED)
-    elif months:
-        table.replace_dates(merged_with(stored.where(F.col("quote_month").isin(months))), months)
-    _follow_table(store, marks, incoming)
-    return months
+    run_together(store.spark, advance_marks, partial(update_export, store, "quotes"))

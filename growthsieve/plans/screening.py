@@ -1,6 +1,6 @@
 """The screening run, and its replay over past month ends.
 
-A run publishes the folder ``reports/<run date>`` with these CSV tables:
+A run publishes the folder ``exports/agg_data/<run date>`` with these tables, each at the fixed place ``<name>.csv``:
 
 * ``consolidated_target_metrics``: the full report, ordered by category and code;
 * ``eps_annual``, ``eps_quarter``, ``netsales_annual``, ``netsales_quarter`` and ``roe_annual``: the whole
@@ -9,10 +9,8 @@ A run publishes the folder ``reports/<run date>`` with these CSV tables:
 * under ``windows/``, Shift_JIS copies of the report and the histories.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +23,10 @@ from growthsieve.operators.point_in_time import month_end_cohorts, month_ends
 from growthsieve.operators.reports import REPORT_HEADERS, full_report
 from growthsieve.operators.screens import Criteria, screen_companies
 from growthsieve.schemas import COMPANY_FIELDS, EXTRA_HEADER, STATEMENT_FIELDS, require_columns
-from growthsieve.sinks.csv_export import SHIFT_JIS, UTF_8, japanese_encodings, write_csv
+from growthsieve.sinks.csv_export import SHIFT_JIS, CsvOutput, write_csv
 from growthsieve.store import Store
 
-REPORT_FILE, SELECTED_FILE, WINDOWS_FOLDER = "consolidated_target_metrics", "target_listed_info", "windows"
+REPORT_FILE, SELECTED_FILE, WINDOWS_FOLDER = "consolidated_target_metrics.csv", "target_listed_info.csv", "windows"
 # Histories are exported under the provider's field names, except for the measures derived here.
 HISTORY_HEADERS = {name: header for name, header in STATEMENT_FIELDS.items() if name != "eps"}
 
@@ -72,20 +70,19 @@ def run_screening(
         lambda: _ordered_panel(statements, cohort, criteria),
     )
     selected = companies.join(cohort.where("all_conditions"), "code", "left_semi")
-    files = {REPORT_FILE: (report, REPORT_HEADERS), **_history_files(panel)}
+    outputs = [CsvOutput(REPORT_FILE, report, REPORT_HEADERS), *_histories(panel)]
+    outputs += [replace(each, place=f"{WINDOWS_FOLDER}/{each.place}", encoding=SHIFT_JIS) for each in outputs]
+    outputs.append(CsvOutput(SELECTED_FILE, selected, COMPANY_FIELDS | EXTRA_HEADER))
     folder_name = F.lit(run_date.isoformat()).alias("folder_name")
 
-    with store.report_folder(run_date).writing() as path, japanese_encodings(store.spark):
-        run_together(
-            store.spark,
-            *_csv_writes(files, path, UTF_8),
-            *_csv_writes(files, f"{path}/{WINDOWS_FOLDER}", SHIFT_JIS),
-            partial(write_csv, selected, f"{path}/{SELECTED_FILE}", COMPANY_FIELDS | EXTRA_HEADER),
-        )
-    store.reports.replace_dates(report.select(folder_name, "*"), [run_date])
+    run_together(
+        store.spark,
+        lambda: write_csv(store.report_folder(run_date), *outputs),
+        lambda: store.reports.write_partitions(report.select(folder_name, "*"), [run_date]),
+    )
     written_at = F.localtimestamp() if finished_at is None else F.lit(str(finished_at)).cast("timestamp_ntz")
     record = store.spark.range(1, numPartitions=1).select(folder_name, written_at.alias("written_at"))
-    store.runs.replace_dates(record, [run_date])
+    store.runs.write_partitions(record, [run_date])
     return ScreeningRun(cohort, panel, published_report(store, run_date))
 
 
@@ -102,8 +99,7 @@ def publish_histories(
     Returns the cohort's metric panel.
     """
     panel = _ordered_panel(statements, _earnings_cohort(statements, criteria), criteria)
-    with store.export(f"histories/{run_date}").writing() as path:
-        run_together(store.spark, *_csv_writes(_history_files(panel), path, UTF_8))
+    write_csv(f"{store.export_root}/histories/{run_date}", *_histories(panel))
     return panel
 
 
@@ -117,12 +113,8 @@ def _ordered_panel(statements: DataFrame, cohort: DataFrame, criteria: Criteria)
     return materialize(metric_panel(filings, criteria.rules).orderBy("code", "period_end"))
 
 
-def _history_files(panel: DataFrame) -> dict[str, tuple[DataFrame, Mapping[str, str]]]:
-    return {name: (metric_history(panel, name), HISTORY_HEADERS) for name in HISTORIES}
-
-
-def _csv_writes(files: Mapping[str, tuple[DataFrame, Mapping[str, str]]], path: str, encoding: str) -> list[partial]:
-    return [partial(write_csv, rows, f"{path}/{name}", headers, encoding) for name, (rows, headers) in files.items()]
+def _histories(panel: DataFrame) -> list[CsvOutput]:
+    return [CsvOutput(f"{name}.csv", metric_history(panel, name), HISTORY_HEADERS) for name in HISTORIES]
 
 
 def backfill(store: Store, statements: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:

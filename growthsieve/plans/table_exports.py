@@ -1,64 +1,74 @@
-"""The UTF-8 CSV copies of the store's three tables, under ``exports/<table>``."""
+"""The UTF-8 CSV copies of the store's three tables, each at a fixed place under ``exports``.
 
-from collections.abc import Mapping
+After an export, a note under ``exports/_shown`` records the table version that it shows. So exporting does nothing
+if the place is current, and catches up after a stop.
+"""
+
+import json
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from growthsieve.operators.quotes import with_month
-from growthsieve.schemas import COMPANY_FIELDS, EXTRA_HEADER, QUOTE_FIELDS, QUOTES, STATEMENT_FIELDS
-from growthsieve.sinks.csv_export import as_cells, write_csv
-from growthsieve.sinks.versions import APPEND, PARTITIONS, REPLACE
-from growthsieve.sources.csv_files import CSV_DIALECT
-from growthsieve.store import AS_FETCHED, LATER_DAYS, Store
+from growthsieve.functions import quoted
+from growthsieve.schemas import COMPANY_FIELDS, EXTRA_HEADER, QUOTE_FIELDS, QUOTE_VALUES, STATEMENT_FIELDS
+from growthsieve.sinks.csv_export import CsvOutput, write_csv, write_daily_csv
+from growthsieve.sources.csv_files import read_export
+from growthsieve.store import Store
 
+PLACES = {
+    "companies": "listed_companies.csv",
+    "quotes": "stock_price/stock_data.csv",
+    "statements": "finance/finance_data.csv",
+}
+_FIELDS = {"companies": COMPANY_FIELDS, "quotes": QUOTE_FIELDS, "statements": STATEMENT_FIELDS}
+_QUOTE_ORDER = ("quote_date", "code")
 
-def export_companies(store: Store) -> None:
-    """Export the company master."""
-    _export(store, "companies", store.companies.read(), COMPANY_FIELDS | EXTRA_HEADER)
 
+def export_table(store: Store, name: str) -> None:
+    """Bring the export of ``companies``, ``quotes`` or ``statements`` up to date with the table.
 
-def export_statements(store: Store) -> None:
-    """Export the statements."""
-    _export(store, "statements", store.statements.read(), STATEMENT_FIELDS | EXTRA_HEADER)
+    The quotes have files per day, ordered by code, and only the days written since the last export are written
+    again. All are when the table gains a column, so that the files always share one header.
+    """
+    table, headers, note = getattr(store, name), _FIELDS[name] | EXTRA_HEADER, _note_path(store, name)
+    columns = [*headers, *(table.gained_columns() if name == "quotes" else [])]
+    version, (shown_version, shown_columns) = table.version_number(), _shown(store, name)
+    if (shown_version, shown_columns) == (version, columns):
+        return
 
+    def output(rows: DataFrame) -> CsvOutput:
+        return CsvOutput(PLACES[name], rows.select(*map(quoted, columns)), headers)
 
-def export_quotes(store: Store) -> None:
-    """Bring the quote export, a subfolder per month, up to date with the table.
+    if name != "quotes":
+        write_csv(store.export_root, output(table.read()))
+    elif shown_columns != columns or (changes := table.changes_since(shown_version)) is None:
+        write_daily_csv(store.export_root, output(table.read()), _QUOTE_ORDER)
+    elif changes.periods:
+        write_daily_csv(store.export_root, output(table.read_periods(changes.periods)), _QUOTE_ORDER, changes.periods)
+    table.folder.files.write(note, json.dumps([version, columns]).encode())
 
-    The export is labelled with the table version that it shows, so it catches up after a stop, and does nothing if
-    it is current. If the table has only gained later days since, those are appended; otherwise the months written
-    since are exported again. Rows are ordered by date and code, except straight after a bulk load.
-    """
-    table, export = store.quotes, store.export("quotes")
-    shown, newest = export.current(), str(table.version_number())
-    if shown and shown.label == newest:
-        return
-    headers, versions = QUOTE_FIELDS | EXTRA_HEADER, table.live_versions()
-    later = [version for version in versions if shown and version.number > int(shown.label)]
-    rows, mode = table.read(), REPLACE
-    if {version.label for version in later} == {LATER_DAYS}:
-        rows, mode = table.read_written(later), APPEND
-    elif later and later[0].mode != REPLACE:
-        months = [name.partition("=")[2] for version in later for name in table.folder.partitions(version.path)]
-        in_months = F.col("quote_month").cast("string").isin(months)
-        # The first test skips the files of other months. The rows that a store starts from are in no such files.
-        rows, mode = with_month(rows.where(in_months | F.col("quote_month").isNull())).where(in_months), PARTITIONS
-    rows = with_month(rows.select(*headers))
-    if [version.label for version in versions] != [AS_FETCHED]:
-        rows = rows.orderBy("quote_month", "quote_date", "code")
-    with export.writing(mode, newest) as path:
-        as_cells(rows, headers).write.partitionBy("quote_month").csv(path, **CSV_DIALECT)
+
+def update_export(store: Store, name: str) -> None:
+    """:func:`export_table` if the store keeps that export, as it does from the table's first collection on."""
+    if store.quotes.folder.files.exists(f"{store.export_root}/{PLACES[name]}"):
+        export_table(store, name)
 
 
 def exported_quotes(store: Store) -> DataFrame:
     """The codes, dates and values in the quote export, which must exist."""
-    reader = store.spark.read.schema(f"{QUOTES}, extras string").options(**CSV_DIALECT, recursiveFileLookup=True)
-    # No text equals this null token, so only an unquoted empty cell reads as null and "" stays empty text.
-    exact = {"multiLine": True, "lineSep": "\n", "nullValue": "\0null\0", "mode": "FAILFAST"}
-    return reader.csv(store.export("quotes").live_paths(), **exact).drop("extras")
+    cells = read_export(store.spark, f"{store.export_root}/{PLACES['quotes']}")
+    types = {"code": "string", "quote_date": "date", **dict.fromkeys(QUOTE_VALUES, "double")}
+    return cells.select(*[cells[header].cast(types[name]).alias(name) for name, header in QUOTE_FIELDS.items()])
+
+
+def _note_path(store: Store, name: str) -> str:
+    return f"{store.export_root}/_shown/{name}.json"
 
 
-def _export(store: Store, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
-    with store.export(name).writing() as path:
-        write_csv(rows.select(*headers), path, headers)
+def _shown(store: Store, name: str) -> list:
+    """The table version and the columns that an export shows; None for both if its note is absent or cut off."""
+    files, note = store.quotes.folder.files, _note_path(store, name)
+    if files.exists(note) and files.exists(f"{store.export_root}/{PLACES[name]}"):
+        with suppress(ValueError):
+            return json.loads(files.read(note))
+    return [None, None]

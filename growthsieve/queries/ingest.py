@@ -16,7 +16,7 @@ from growthsieve.queries.screening import COLLECTION_DATE
 from growthsieve.schemas import EXTRA_FIELDS
 from growthsieve.sources.csv_files import COMPANY_CSV, QUOTE_CSV, STATEMENT_CSV
 from growthsieve.sources.responses import LISTING, distinct_companies, listing_records, sift, unanswered_requests
-from growthsieve.sources.tables import read_table
+from growthsieve.sources.tables import read_feed, read_table
 from growthsieve.store import Store
 
 _CSV_LAYOUTS = {"companies": COMPANY_CSV, "quotes": QUOTE_CSV, "statements": STATEMENT_CSV}
@@ -52,14 +52,14 @@ def collect_all_feeds(
 def incremental_quote_refresh(spark: SparkSession, sf_dir: str, run_date: date = date(2025, 6, 1)) -> DataFrame:
     """The days that the feed adds after each stored code's last day, unless the table is current."""
     store = Store.fresh(spark, quotes=current_quotes(read_table(spark, sf_dir, "daily_quotes")))
-    feed, holidays = read_table(spark, sf_dir, "quote_feed"), read_table(spark, sf_dir, "market_holidays")
+    feed, holidays = read_feed(spark, sf_dir), read_table(spark, sf_dir, "market_holidays")
     return quote_refresh.refresh_from_feed(store, feed, holidays, run_date)
 
 
 def upsert_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored quotes with the whole feed merged in: corrections, back-filled days and new codes too."""
     store = Store.fresh(spark, quotes=current_quotes(read_table(spark, sf_dir, "daily_quotes")))
-    return quote_refresh.upsert_feed(store, read_table(spark, sf_dir, "quote_feed"))
+    return quote_refresh.upsert_feed(store, read_feed(spark, sf_dir))
 
 
 def upsert_filings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,10 +11,12 @@ QUALIFY row_number() OVER (PARTITION BY code, quote_date ORDER BY load_seq DESC)
 
 DATED_FEED = f"SELECT DISTINCT *, {day('date_text')} AS quote_date FROM quote_feed"
 
-_FEED_QUOTES = f"""
-SELECT code, quote_date, {TEN_VALUES} FROM ({DATED_FEED}) WHERE code IS NOT NULL AND quote_date IS NOT NULL
+FEED_QUOTES = f"""
+SELECT * FROM ({DATED_FEED}) WHERE code IS NOT NULL AND quote_date IS NOT NULL
 QUALIFY feed_seq = max(feed_seq) OVER (PARTITION BY code, quote_date)"""
 
+_FEED_VALUES = f"SELECT code, quote_date, {TEN_VALUES} FROM ({FEED_QUOTES})"
+
 RESPONSE_OUTCOMES = """
 SELECT *, CASE
     WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
@@ -69,7 +71,8 @@ WHERE code <> '' AND quote_date > (SELECT max(quote_date) FROM daily_quotes held
 QUALIFY row_number() OVER (PARTITION BY code, quote_date ORDER BY response_id DESC, position DESC) = 1"""
 
 
-def _fetched_statements(codes: str) -> str:
+def fetched_statements(codes: str) -> str:
+    """All statements fetched for ``codes``, with where each came from."""
     columns = {name: _field(field) for name, field in STATEMENT_FIELDS.items()}
     columns |= {name: day(columns[name]) for name in STATEMENT_DATES}
     digits = columns["disclosure_number"]
@@ -81,7 +84,7 @@ def _fetched_statements(codes: str) -> str:
 def distinct_fetched_statements(codes: str) -> str:
     """The statements fetched for ``codes`` that have a number and a code, the last fetched of each."""
     return f"""
-SELECT * EXCLUDE (response_id, position) FROM ({_fetched_statements(codes)})
+SELECT * EXCLUDE (response_id, position) FROM ({fetched_statements(codes)})
 WHERE disclosure_number IS NOT NULL AND code IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY disclosure_number ORDER BY response_id DESC, position DESC) = 1"""
 
@@ -89,7 +92,7 @@ QUALIFY row_number() OVER (PARTITION BY disclosure_number ORDER BY response_id D
 _STORED_MASTER = f"""
 SELECT * FROM companies UNION ALL SELECT * FROM ({LISTED_COMPANIES}) WHERE NOT EXISTS (FROM companies)"""
 
-INGEST_BULK_STATEMENTS = f"SELECT * EXCLUDE (response_id, position) FROM ({_fetched_statements(_STORED_MASTER)})"
+INGEST_BULK_STATEMENTS = f"SELECT * EXCLUDE (response_id, position) FROM ({fetched_statements(_STORED_MASTER)})"
 
 COLLECT_ALL_FEEDS = f"""
 SELECT code, company_name, coalesce(quotes.total, 0) AS quote_rows, first_quote_date, last_quote_date,
@@ -100,15 +103,15 @@ LEFT JOIN (
     FROM ({INGEST_BULK_QUOTES}) GROUP BY code) quotes USING (code)
 LEFT JOIN (
     SELECT code, count(*) AS total, max(disclosure_number) AS last_disclosure_number
-    FROM ({_fetched_statements(LISTED_COMPANIES)}) GROUP BY code) statements USING (code)"""
+    FROM ({fetched_statements(LISTED_COMPANIES)}) GROUP BY code) statements USING (code)"""
 
 INCREMENTAL_QUOTE_REFRESH = f"""
-SELECT feed.* FROM ({_FEED_QUOTES}) feed
+SELECT feed.* FROM ({_FEED_VALUES}) feed
 WHERE quote_date > (SELECT max(quote_date) FROM daily_quotes WHERE daily_quotes.code = feed.code)
     AND (SELECT max(quote_date) FROM daily_quotes) < {latest_business_day("DATE '2025-06-01'")}"""
 
 UPSERT_QUOTES = f"""
-WITH held AS ({CURRENT_QUOTES}), feed AS ({_FEED_QUOTES})
+WITH held AS ({CURRENT_QUOTES}), feed AS ({_FEED_VALUES})
 SELECT feed.*, CASE
     WHEN held.code IS NULL THEN 'inserted'
     WHEN {each("(feed.@ IS DISTINCT FROM held.@)", QUOTE_VALUES, " OR ")} THEN 'updated'

@@ -10,15 +10,17 @@ from growthsieve.schemas import AMOUNTS
 
 STREAM_COHORT_CHANGES = COHORT_CHANGES
 
-STREAM_QUOTE_REFRESH = f"""
+ACCEPTED_FEED = f"""
 WITH feed AS (SELECT * FROM ({DATED_FEED}) WHERE code IS NOT NULL AND quote_date IS NOT NULL)
-SELECT code, quote_date, delivery_date, {TEN_VALUES} FROM feed
+SELECT * FROM feed
 WHERE NOT EXISTS (FROM daily_quotes held WHERE held.code = feed.code AND held.quote_date >= feed.quote_date)
     AND NOT EXISTS (
         FROM feed earlier WHERE earlier.code = feed.code AND earlier.delivery_date < feed.delivery_date
             AND earlier.quote_date >= feed.quote_date)
 QUALIFY feed_seq = max(feed_seq) OVER (PARTITION BY code, quote_date)"""
 
+STREAM_QUOTE_REFRESH = f"SELECT code, quote_date, delivery_date, {TEN_VALUES} FROM ({ACCEPTED_FEED})"
+
 STREAM_LATEST_INDICATORS = f"""
 SELECT * FROM ({TECHNICAL_INDICATOR_TABLE}) QUALIFY quote_date = max(quote_date) OVER (PARTITION BY code)"""
 

@@ -1,23 +1,34 @@
-"""CSV exports in UTF-8 and, for spreadsheet users on Japanese Windows, in Shift_JIS."""
+"""CSV exports in UTF-8 and, for spreadsheet users on Japanese Windows, in Shift_JIS.
+
+An output is a folder of files, each with the header, to be read in the order of their names. Records are put together
+and encoded by column expressions, and :mod:`~growthsieve.sinks.task_files` writes any number of outputs in one job.
+"""
 
 import csv
 import io
+import re
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, field
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthsieve.execution import shuffle_width
-from growthsieve.functions import ColumnOrName, as_column
+from growthsieve.execution import materialize, shuffle_width
+from growthsieve.functions import quoted
 from growthsieve.sinks.files import Files
-from growthsieve.sources.csv_files import CSV_DIALECT
+from growthsieve.sinks.task_files import FileSeries, write_files
 
 UTF_8, SHIFT_JIS, WINDOWS_31J = "UTF-8", "Shift_JIS", "windows-31j"
 PYTHON_CODECS = {UTF_8: "utf-8", SHIFT_JIS: "shift_jis", WINDOWS_31J: "cp932"}
-# A task numbers its rows from a multiple of this.
-_ROW_IDS_PER_TASK = 1 << 33
+# The characters that Spark spells as %XX in a partition folder's name, and its name for an empty value.
+ESCAPED_IN_FOLDERS, _NO_VALUE = r"""[\x00-\x1F\x7F"#%'*/:=?\\{\[\]^]""", "__HIVE_DEFAULT_PARTITION__"
+# The names that this module gives to files. No other file is ever written to.
+_OWN_FILE = re.compile(r"(part|undated|\+?[0-9]+-[0-9]{2}-[0-9]{2})-([0-9]{6})\.csv")
 
 # Spark takes Japanese encodings, and "?" for what they lack, only under these settings.
 _ENCODING_SETTINGS = ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction")
@@ -26,6 +37,39 @@ _ENCODING_LOCK = threading.RLock()
 # Java's Shift_JIS would quietly turn the yen sign and the overline into "\" and "~", and takes the em dash
 # for the character that Windows and most other software know as the horizontal bar.
 _YEN_SIGN, _OVERLINE, _EM_DASH, _HORIZONTAL_BAR = "¥", "‾", "—", "―"
+_BEFORE_SHIFT_JIS = (_YEN_SIGN + _OVERLINE + _EM_DASH + _HORIZONTAL_BAR, "???" + _EM_DASH)
+
+
+@dataclass(frozen=True)
+class CsvOutput:
+    """Rows to export. Nested values become JSON, and the Japanese encodings get CRLF after each record.
+
+    Attributes:
+        place: The output's folder, under the root of the write.
+        headers: The columns that get another name in the files.
+    """
+
+    place: str
+    rows: DataFrame
+    headers: Mapping[str, str] = field(default_factory=dict)
+    encoding: str = UTF_8
+
+    def header(self, without: str | None = None) -> bytes:
+        """The first line of each file, for all columns but one."""
+        line = io.StringIO()
+        csv.writer(line).writerow(self.headers.get(name, name) for name in self.rows.columns if name != without)
+        text = line.getvalue().removesuffix("\r\n") + self._line_end
+        return text.encode(PYTHON_CODECS[self.encoding], errors="replace")
+
+    def line(self, without: str | None = None) -> Column:
+        """A row's record as bytes. Line breaks inside its cells stay as they are."""
+        cells = ", ".join(_cell(name, kind, self.encoding) for name, kind in self.rows.dtypes if name != without)
+        record = F.concat(F.expr(f"concat_ws(',', {cells})"), F.lit(self._line_end))
+        return (record.cast("binary") if self.encoding == UTF_8 else F.encode(record, self.encoding)).alias("line")
+
+    @property
+    def _line_end(self) -> str:
+        return "\n" if self.encoding == UTF_8 else "\r\n"
 
 
 @contextmanager
@@ -42,107 +86,118 @@ def japanese_encodings(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(setting, value)
 
 
-def write_csv(
-    rows: DataFrame,
-    path: str,
-    headers: Mapping[str, str] | None = None,
-    encoding: str = UTF_8,
-) -> None:
-    """Write a new folder of CSV files, renaming columns by ``headers``. Row order is kept, and a map becomes JSON.
+def write_csv(root: str, *outputs: CsvOutput) -> None:
+    """Make each output's place hold exactly its rows, in their order, with one file per partition.
 
-    An empty table gives a file with only the header. The Japanese encodings get CRLF after each record and must be
-    written inside :func:`japanese_encodings`. Spark's CSV writer would turn the line feeds inside cells into CRLF
-    too, so those records are put together here and written as text.
+    A place may be written again and again. Once all new files are complete they replace the old ones, and those
+    that are no longer needed keep only the header. So does the one file of an output without rows. After a stop, the
+    same write completes the place.
     """
-    if encoding == UTF_8:
-        as_cells(rows, headers).write.csv(path, **CSV_DIALECT)
-        return
-    header = _header(rows.columns, headers)
-    opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
-    lines = rows.select(F.when(opens_file, header).alias("header"), _record(rows.dtypes, encoding))
-    _write_lines(lines, path, header, encoding)
+    with _encodings_of(outputs):
+        lines = [each.rows.select(_file(number, F.lit("part")), each.line()) for number, each in enumerate(outputs)]
+        _fill_places(root, outputs, reduce(DataFrame.union, lines), prefixes=("",))
 
 
-def write_csv_folders(
-    rows: DataFrame,
-    path: str,
-    folder: str,
-    headers: Mapping[str, str] | None = None,
-    encoding: str = UTF_8,
-    all_folders: DataFrame | None = None,
-) -> None:
-    """As :func:`write_csv`, with a subfolder for each value of the column ``folder``.
+def write_daily_csv(root: str, output: CsvOutput, order: Sequence[str], periods: Sequence[str] | None = None) -> None:
+    """As :func:`write_csv`, sorted by ``order``, whose first column is a date. Each day has files of its own.
 
-    ``rows`` must be materialized, in ranges of ``folder``; a large subfolder then gets several files, in order.
-    Each value in ``all_folders`` that has no rows gets a file with only the header.
+    With ``periods`` such as ``2025-05-14`` or ``2025-04``, the rows are all those of these days and months, and the
+    files of all others are left alone.
     """
-    cells = rows.drop(folder)
-    header = _header(cells.columns, headers)
-    numbered = rows.withColumns({"_task": F.spark_partition_id(), "_order": F.monotonically_increasing_id()})
-    if encoding == UTF_8:
-        in_order = numbered.sortWithinPartitions(folder, "_order").select(*rows.columns)
-        as_cells(in_order, headers).write.partitionBy(folder).csv(path, **CSV_DIALECT)
-    else:
-        opens_file = F.row_number().over(Window.partitionBy(folder, "_task").orderBy("_order")) == 1
-        by_task = numbered.repartitionById(shuffle_width(rows.sparkSession), "_task")
-        lines = by_task.select(folder, F.when(opens_file, header).alias("header"), _record(cells.dtypes, encoding))
-        _write_lines(lines, path, header, encoding, folder)
-    if all_folders is not None:
-        empty = all_folders.subtract(rows.select(folder).distinct())
-        lines = empty.withColumns({"header": F.lit(header), "record": F.lit(None)})
-        _write_lines(lines, path, header, encoding, folder, mode="append")
-
+    day = F.coalesce(F.col(order[0]).cast("string"), F.lit("undated"))
+    with _encodings_of([output]):
+        lines = output.rows.orderBy(*order).select(_file(0, day), output.line())
+        _fill_places(root, [output], lines, ("",) if periods is None else tuple(periods))
 
-def as_cells(rows: DataFrame, headers: Mapping[str, str] | None = None) -> DataFrame:
-    """The rows as Spark's CSV writer should get them for UTF-8, under their ``headers``."""
-    return rows.select(*[_cell(name, kind, UTF_8).alias((headers or {}).get(name, name)) for name, kind in rows.dtypes])
 
+def write_csv_folders(
+    root: str, outputs: Sequence[CsvOutput], folder: str, order: Sequence[str], all_folders: DataFrame | None = None
+) -> None:
+    """Write outputs under a new ``root``, each with a subfolder for every value of its column ``folder``.
 
-def as_read_back(text: ColumnOrName, encoding: str) -> Column:
+    Rows are ordered by those columns of ``order`` that they have, and a large subfolder is shared among tasks. Each
+    value in ``all_folders`` gets a subfolder in every output, if only for the header. All of it is one write.
+    """
+    spark = outputs[0].rows.sparkSession
+    with _encodings_of(outputs):
+        parts = []
+        for number, output in enumerate(outputs):
+            keys = [name for name in order if name in output.rows.columns]
+            parts.append(output.rows.select(folder, F.lit(number).alias("output"), *keys, output.line(without=folder)))
+        if all_folders is not None:
+            numbers = F.explode(F.lit(list(range(len(outputs))))).alias("output")
+            parts.append(all_folders.select(folder, numbers, F.lit(b"").alias("line")))
+        lines = materialize(reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts))
+        keys = [folder, "output", *order]
+        lines = lines.repartitionByRange(shuffle_width(spark), *keys).sortWithinPartitions(*keys)
+        file = F.struct("output", F.coalesce(folder, F.lit("")).alias("value"))
+        _write(root, outputs, lines.withColumn("file", file), folder)
+
+
+def as_read_back(text: Column, encoding: str) -> Column:
     """The text as other software reads it from a file in that encoding. Needs :func:`japanese_encodings`."""
-    decoded = F.decode(F.encode(_encodable_text(text, encoding), encoding), encoding)
-    return F.translate(decoded, _EM_DASH, _HORIZONTAL_BAR) if encoding == SHIFT_JIS else decoded
+    if encoding != SHIFT_JIS:
+        return F.decode(F.encode(text, encoding), encoding)
+    decoded = F.decode(F.encode(F.translate(text, *_BEFORE_SHIFT_JIS), encoding), encoding)
+    return F.translate(decoded, _EM_DASH, _HORIZONTAL_BAR)
 
 
-def _header(names: list[str], headers: Mapping[str, str] | None) -> str:
-    line = io.StringIO()
-    csv.writer(line).writerow((headers or {}).get(name, name) for name in names)
-    return line.getvalue().removesuffix("\r\n")
+def _fill_places(root: str, outputs: Sequence[CsvOutput], lines: DataFrame, prefixes: tuple[str, ...]) -> None:
+    """Write the lines. Then leave only the header in the places' other files whose names have these prefixes."""
+    spark, spare = lines.sparkSession, []
+    files = Files(spark, root)
+    earlier = [list(map(_OWN_FILE.fullmatch, files.children(f"{root}/{output.place}"))) for output in outputs]
+    written = Counter(path.rpartition("-")[0] for (path,) in _write(root, outputs, lines).collect())
+    filled = {series.rpartition("/")[0] for series in written}
+    for index, (output, names) in enumerate(zip(outputs, earlier)):
+        lengths = dict(sorted((name[1], int(name[2]) + 1) for name in names if name and name[1].startswith(prefixes)))
+        for stem, length in (lengths if any(names) or output.place in filled else {"part": 1}).items():
+            first = written[f"{output.place}/{stem}"]
+            spare += [(index, stem, first, str(number)) for number in range(first, length)]
+    if spare:
+        blanks = spark.createDataFrame(pa.table([*map(list, zip(*spare))], ["output", "stem", "first", "value"]))
+        _write(root, outputs, blanks.selectExpr("struct(*) AS file", "X'' AS line"))
 
 
-def _record(columns: list[tuple[str, str]], encoding: str) -> Column:
-    def quoted(cell: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[",\r\n]|\A\z'), in_quotes).otherwise(cell)
+def _write(root: str, outputs: Sequence[CsvOutput], lines: DataFrame, folder: str | None = None) -> DataFrame:
+    places, headers = [output.place for output in outputs], [output.header(without=folder) for output in outputs]
 
-    cells = F.array(*[_cell(name, sql_type, encoding).cast("string") for name, sql_type in columns])
-    return F.array_join(F.transform(cells, quoted), ",", null_replacement="").alias("record")
+    def describe(output: int, stem: str = "part", value: str = "", first: int = 0) -> FileSeries:
+        escaped = re.sub(ESCAPED_IN_FOLDERS, lambda found: f"%{ord(found[0]):02X}", value) or _NO_VALUE
+        subfolder = f"{folder}={escaped}/" if folder else ""
+        return FileSeries(f"{places[output]}/{subfolder}{stem}", headers[output], first)
 
+    return write_files(lines, root, describe, ".csv")
 
-def _write_lines(lines: DataFrame, path: str, header: str, encoding: str, *folder: str, mode: str = "error") -> None:
-    """Write each ``record``, after its ``header`` if it has one, and give the new files the ending ``.csv``."""
-    line_end = "\n" if encoding == UTF_8 else "\r\n"
-    # The text writer takes only strings, but does not look at their bytes.
-    encoded = F.encode(F.concat_ws(line_end, "header", "record"), encoding).cast("string")
-    writer = lines.select(*folder, encoded.alias("line")).write.mode(mode).partitionBy(*folder)
-    writer.text(path, "none", lineSep=line_end)
-    files = Files(lines.sparkSession, path)
-    for file, size in files.find(path, "*.txt"):
-        if size == 0:
-            files.write(file, (header + line_end).encode(PYTHON_CODECS[encoding], errors="replace"))
-        files.rename(file, file.removesuffix(".txt") + ".csv")
 
+def _encodings_of(outputs: Sequence[CsvOutput]) -> AbstractContextManager:
+    plain = all(output.encoding == UTF_8 for output in outputs)
+    return nullcontext() if plain else japanese_encodings(outputs[0].rows.sparkSession)
 
-def _encodable_text(text: ColumnOrName, encoding: str) -> Column:
-    if encoding != SHIFT_JIS:
-        return as_column(text)
-    return F.translate(text, _YEN_SIGN + _OVERLINE + _EM_DASH + _HORIZONTAL_BAR, "???" + _EM_DASH)
 
+def _file(output: int, stem: Column) -> Column:
+    return F.struct(F.lit(output).alias("output"), stem.alias("stem")).alias("file")
 
-def _cell(name: str, sql_type: str, encoding: str) -> Column:
-    if sql_type == "string":
-        return _encodable_text(name, encoding)
+
+def _cell(name: str, sql_type: str, encoding: str) -> str:
+    """A cell's text as SQL. It is quoted if it is empty or holds a comma, a quote or a line break; null is nothing."""
+    value = quoted(name)
     if sql_type == "double":
         # Whole amounts are spelled out: 12345678901 rather than 1.2345678901E10.
-        return F.expr(f"if(abs(`{name}`) < 1e18 AND `{name}` % 1 = 0, string(bigint(`{name}`)), string(`{name}`))")
-    return F.to_json(name) if sql_type.startswith("map") else F.col(name)
+        text = f"if(abs({value}) < 1e18 AND {value} = rint({value}), string(bigint({value})), string({value}))"
+    elif sql_type.startswith("string"):
+        needs_quotes = " OR ".join([f"{value} = ''", *(f"contains({value}, chr({ord(sign)}))" for sign in '",\r\n')])
+        text = _encodable(f"if({needs_quotes}, {_in_quotes(value)}, {value})", encoding)
+    elif sql_type.startswith(("map", "array", "struct", "variant")):
+        text = _encodable(_in_quotes(f"to_json({value})"), encoding)
+    else:
+        text = f"hex({value})" if sql_type == "binary" else f"string({value})"
+    return f"coalesce({text}, '')"
+
+
+def _in_quotes(text: str) -> str:
+    return f"""concat('"', replace({text}, '"', '""'), '"')"""
+
+
+def _encodable(text: str, encoding: str) -> str:
+    return "translate({}, '{}', '{}')".format(text, *_BEFORE_SHIFT_JIS) if encoding == SHIFT_JIS else text

@@ -13,19 +13,24 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """A path in full, with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
     def children(self, folder: str) -> list[str]:
-        """The names directly under a folder, which need not exist."""
-        path = self._path(folder)
-        if not self._system.exists(path):
+        """The names directly under a folder, which need not exist. They leave the JVM in one call."""
+        if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(path)]
-
-    def find(self, folder: str, pattern: str) -> list[tuple[str, int]]:
-        """The path and size of the files named like ``pattern`` in a folder and its direct subfolders."""
-        hadoop = self._jvm.org.apache.hadoop.fs
-        children = hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
-        found = self._system.listStatus(children, hadoop.GlobFilter(pattern))
-        return [(status.getPath().toString(), status.getLen()) for status in found]
+        listing = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        if not len(paths):
+            return []
+        joined = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{joined[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
     def make_folder(self, folder: str) -> None:
         """Create a folder if it is not there."""
@@ -45,3 +50,8 @@ class Files:
         """Give a file a new name in a folder that exists."""
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this run has made, with all that is in it."""
+        if not self._system.delete(self._path(folder), True) and self.exists(folder):
+            raise OSError(f"could not remove {folder}")

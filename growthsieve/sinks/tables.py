@@ -1,17 +1,23 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half-written."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthsieve.operators.keyed import latest_per_key
-from growthsieve.sinks.versions import APPEND, PARTITIONS, REPLACE, VERSION_COLUMN, Version, VersionedFolder
+from growthsieve.sinks.versions import APPEND, PARTITIONS, REPLACE, VERSION_COLUMN, Manifest, Version, VersionedFolder
 
 Schema = StructType | str
+# Judges the rows of a write as read back, before they count.
+Acceptance = Callable[[DataFrame], bool]
+
+# The property that names, in DDL, the columns that a table has beyond its declared schema.
+GAINED_COLUMNS = "gained_columns"
 
 
 def has_rows(rows: DataFrame) -> bool:
@@ -50,74 +56,94 @@ class Table:
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the table now, oldest first. Any earlier ones may be archived."""
-        versions = self.folder.versions()
-        start = max((index for index, version in enumerate(versions) if version.mode == REPLACE), default=0)
-        return versions[start:]
+        return self.folder.manifest().versions
 
     def version_number(self) -> int:
         """The number of the last committed write, or 0. What is derived from the table can be labelled with it."""
         current = self.folder.current()
         return current.number if current else 0
 
+    def partition_values(self, after_version: int = 0) -> Counter[str]:
+        """How many live folders each partition has, by its value as text. Only later versions count."""
+        folders = self.folder.partitions(self.folder.manifest().live)
+        return Counter(_value(name) for name, number in folders if number > after_version)
+
     def read(self) -> DataFrame:
         """The table as committed at this moment; later writes do not change the returned frame."""
-        return self._read_live().drop(VERSION_COLUMN)
+        manifest = self.folder.manifest()
+        return self._read(manifest, manifest.live).drop(VERSION_COLUMN)
+
+    def read_partitions(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """As :meth:`read`, without listing or opening the partitions whose value as text is not ``wanted``.
 
-    def read_written(self, versions: Sequence[Version]) -> DataFrame:
-        """Only the rows that these writes stored."""
-        return self._read_paths([version.path for version in versions]).drop(VERSION_COLUMN)
+        The rows that the table starts from are in no partition, and are all there.
+        """
+        manifest = self.folder.manifest()
+        folders = self.folder.partitions(manifest.live)
+        chosen = [f"{VERSION_COLUMN}={number}/{name}" for name, number in folders if wanted(_value(name))]
+        return self._read(manifest, chosen).drop(VERSION_COLUMN)
 
-    def replace(self, rows: DataFrame, label: str = "", accept: Callable[[DataFrame], bool] | None = None) -> bool:
+    def replace(
+        self, rows: DataFrame, label: str = "", accept: Acceptance | None = None, properties: Mapping | None = None
+    ) -> bool:
         """Replace the whole table, unless ``accept`` refuses the rows as read back. Says whether it did."""
-        version = self.folder.begin(REPLACE, label)
-        self._write(rows, version.path)
-        if accept is not None and not accept(self.read_written([version])):
-            return False
-        self.folder.commit(version)
-        return True
+        return self._store(rows, self.folder.begin(REPLACE, label), accept, (), properties)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows, leaving the stored files as they are."""
-        with self.folder.writing(APPEND, label) as path:
-            self._write(rows, path)
+    def append(self, rows: DataFrame, label: str = "", accept: Acceptance | None = None) -> bool:
+        """Add rows, leaving the stored files as they are. ``accept`` is that of :meth:`replace`."""
+        return self._store(rows, self.folder.begin(APPEND, label), accept, (), None)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this ``label`` has been committed before."""
         if all(version.label != label for version in self.folder.versions()):
             self.append(rows, label)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
-        """Replace the partitions of ``dates`` with ``rows``. A date without rows becomes empty."""
-        with self.folder.writing(PARTITIONS) as path:
-            self._write(rows, path)
-            for day in dates:
-                self.folder.files.make_folder(f"{path}/{self.partition_by}={day}")
+    def write_partitions(
+        self, rows: DataFrame, replacing: Iterable[date | str], label: str = "", properties: Mapping | None = None
+    ) -> None:
+        """Empty the partitions of the values ``replacing``, and add ``rows``, in one step."""
+        replaced = {f"{self.partition_by}={value}" for value in replacing}
+        self._store(rows, self.folder.begin(PARTITIONS, label), None, replaced, properties)
 
     def compact(self) -> None:
         """Rewrite the table as one version, so that reading it need not look through many small ones."""
-        versions = self.live_versions()
-        if len(versions) > 1:
-            self.replace(self.read(), versions[0].label)
+        manifest = self.folder.manifest()
+        if len(manifest.versions) > 1:
+            self.replace(self.read(), manifest.versions[0].label, properties=manifest.properties)
+
+    def _store(
+        self,
+        rows: DataFrame,
+        version: Version,
+        accept: Acceptance | None,
+        replaced: Collection[str],
+        properties: Mapping | None,
+    ) -> bool:
+        self._write(rows, version.path)
+        if accept is not None and not accept(self._read_paths([version.path], properties or {})):
+            return False
+        self.folder.commit(version, replaced, properties)
+        return True
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path, partitionBy=self.partition_by)
 
-    def _read_live(self) -> DataFrame:
-        manifest = self.folder.manifest()
-        written = self._read_paths([f"{self.path}/{folder}" for folder in manifest["live"]])
-        if self.initial is None or any(version.mode == REPLACE for version in self.folder.versions()):
+    def _read(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        written = self._read_paths([f"{self.path}/{folder}" for folder in folders], manifest.properties)
+        if self.initial is None or manifest.base:
             return written
         initial = self.initial.to(written.schema)
-        if manifest["replaced"]:
-            partition = F.concat(F.lit(f"{self.partition_by}="), F.col(self.partition_by).cast("string"))
-            initial = initial.where(partition.isNull() | ~partition.isin(manifest["replaced"]))
-        return initial.unionByName(written) if manifest["live"] else initial
+        if manifest.replaced:
+            partition = F.col(self.partition_by).cast("string")
+            initial = initial.where(partition.isNull() | ~partition.isin([*map(_value, manifest.replaced)]))
+        return initial.unionByName(written) if folders else initial
 
-    def _read_paths(self, paths: Sequence[str]) -> DataFrame:
+    def _read_paths(self, paths: Sequence[str], properties: Mapping) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self.schema is None:
             return reader.parquet(*paths)
-        schema = StructType.fromDDL(f"{self.schema}, {VERSION_COLUMN} int")
+        columns = filter(None, [self.schema, properties.get(GAINED_COLUMNS), f"{VERSION_COLUMN} int"])
+        schema = StructType.fromDDL(", ".join(columns))
         return (reader.schema(schema).parquet(*paths) if paths else self.spark.range(0).limit(0)).to(schema)
 
 
@@ -133,8 +159,9 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        rows = self._read_live()
-        if len(self.live_versions()) > 1:
+        manifest = self.folder.manifest()
+        rows = self._read(manifest, manifest.live)
+        if len(manifest.versions) > 1:
             rows = latest_per_key(rows, self.keys, VERSION_COLUMN)
         return rows.drop(VERSION_COLUMN)
 
@@ -143,3 +170,43 @@ class KeyedTable(Table):
         self.append(rows)
         if len(self.live_versions()) > self.COMPACT_AFTER:
             self.compact()
+
+
+class SlottedState:
+    """The state of a stream, whose key is a code and a date, split so that a batch opens only the *slots* it touches.
+
+    A slot is one hash bucket of the codes within one year. The hash keeps slots even, and the year keeps a large
+    batch, which would touch every bucket, away from the history. The number of ``buckets`` is fixed by the first
+    write and read from the table from then on.
+    """
+
+    # A slot that has gathered this many folders is rewritten as one, the next time it gains rows.
+    COMPACT_AFTER = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, str], buckets: int) -> None:
+        self.table = Table(spark, path, f"{schema.toNullable().toDDL()}, slot string", "slot")
+        self.key = key
+        self.buckets = self.table.folder.manifest().properties.get("buckets", buckets)
+
+    def slots_of(self, rows: DataFrame) -> set[str]:
+        """The slots in which these rows belong: at most the buckets times the years."""
+        return {slot for (slot,) in rows.select(self._slot()).distinct().collect()}
+
+    def read(self, slots: Collection[str]) -> DataFrame:
+        """The stored rows of some slots."""
+        return self.table.read_partitions(slots.__contains__).drop("slot")
+
+    def add(self, rows: DataFrame, slots: Collection[str]) -> None:
+        """Store new rows of these ``slots``. Crowded ones are compacted in the same step."""
+        folders = self.table.partition_values()
+        crowded = {slot for slot in slots if folders[slot] >= self.COMPACT_AFTER}
+        slotted = rows.unionByName(self.read(crowded)).withColumn("slot", self._slot())
+        self.table.write_partitions(slotted.hint("rebalance", "slot"), crowded, properties={"buckets": self.buckets})
+
+    def _slot(self) -> Column:
+        code, day = self.key
+        return F.concat_ws("_", F.year(day), F.pmod(F.xxhash64(code), F.lit(self.buckets)))
+
+
+def _value(partition: str) -> str:
+    return partition.partition("=")[2]

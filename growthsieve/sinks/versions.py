@@ -5,13 +5,13 @@ Here each write gets a new subfolder ``version=<n>``, and one small file ``_comm
 data is renamed, so this also holds on object stores. A folder has one writer at a time.
 
 The commit file with the highest number is JSON, and its list ``live`` names the subfolders that make up the
-content. Any tool can read those without this library, and a read costs the same however many versions there are.
+content. Any tool can read those without this library. A read lists the commit files once and opens only that one.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,9 @@ from growthsieve.sinks.files import Files
 REPLACE, APPEND, PARTITIONS = "replace", "append", "partitions"
 VERSION_COLUMN = "version"
 
+# The folders of the versions that this process has begun. Nothing outside them is ever removed.
+_OWN_VERSIONS: set[str] = set()
+
 
 @dataclass(frozen=True, order=True)
 class Version:
@@ -32,6 +35,28 @@ class Version:
     label: str
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """What a folder holds at one moment.
+
+    Attributes:
+        versions: The committed versions from the last full write on, oldest first.
+        live: The subfolders that make up the content.
+        replaced: The partitions replaced on their own, as long as there has been no full write.
+        properties: What the writers have noted about the content since the last full write.
+    """
+
+    versions: list[Version]
+    live: list[str] = field(default_factory=list)
+    replaced: list[str] = field(default_factory=list)
+    properties: dict = field(default_factory=dict)
+
+    @property
+    def base(self) -> Version | None:
+        """The last full write."""
+        return self.versions[0] if self.versions and self.versions[0].mode == REPLACE else None
+
+
 class VersionedFolder:
     """A folder of numbered versions."""
 
@@ -50,14 +75,24 @@ class VersionedFolder:
 
     def begin(self, mode: str = REPLACE, label: str = "") -> Version:
         """The version to write next. It skips the numbers of unfinished attempts, which stay unread."""
-        prefix = f"{VERSION_COLUMN}="
-        used = [int(name.removeprefix(prefix)) for name in self.files.children(self.path) if name.startswith(prefix)]
-        return self._version(max(used, default=0) + 1, mode, label)
-
-    def commit(self, version: Version) -> None:
-        """Make a fully written version visible."""
+        version = self._version(max(self._used_numbers(), default=0) + 1, mode, label)
+        _OWN_VERSIONS.add(version.path)
+        return version
+
+    def commit(self, version: Version, replaced: Collection[str] = (), properties: Mapping | None = None) -> None:
+        """Make a fully written version visible. A write of some partitions supersedes only those ``replaced``."""
+        before, own = Manifest([version]) if version.mode == REPLACE else self.manifest(), _name(version.number)
+        live = [*before.live, own]
+        if version.mode == PARTITIONS:
+            kept = [(name, number) for name, number in self.partitions(before.live) if name not in replaced]
+            live = [f"{_name(number)}/{name}" for name, number in sorted(kept + self.partitions([own]))]
+        content = {
+            "live": live,
+            "replaced": [] if before.base else sorted({*before.replaced, *replaced}),
+            "properties": {**before.properties, **(properties or {})},
+        }
         draft = f"{version.path}/_commit"
-        self.files.write(draft, json.dumps(self._manifest_after(version), ensure_ascii=False).encode())
+        self.files.write(draft, json.dumps(content, ensure_ascii=False).encode())
         self.files.make_folder(f"{self.path}/_commits")
         self.files.rename(draft, self._commit_file(version))
 
@@ -68,36 +103,68 @@ class VersionedFolder:
         yield version.path
         self.commit(version)
 
-    def manifest(self) -> dict[str, list[str]]:
-        """The ``live`` subfolders, and the partitions ``replaced`` on their own since the last full write."""
-        current = self.current()
-        return json.loads(self.files.read(self._commit_file(current))) if current else {"live": [], "replaced": []}
+    def manifest(self) -> Manifest:
+        """The folder's content now."""
+        versions = self.versions()
+        start = max((index for index, version in enumerate(versions) if version.mode == REPLACE), default=0)
+        stored = json.loads(self.files.read(self._commit_file(versions[-1]))) if versions else {}
+        return Manifest(versions[start:], **stored)
 
     def live_paths(self) -> list[str]:
         """The folders whose files make up the content now."""
-        return [f"{self.path}/{folder}" for folder in self.manifest()["live"]]
-
-    def partitions(self, path: str) -> list[str]:
-        """The names of the partition folders in a version's path."""
-        return sorted(name for name in self.files.children(path) if "=" in name)
-
-    def _manifest_after(self, version: Version) -> dict[str, list[str]]:
-        own = f"{VERSION_COLUMN}={version.number}"
-        if version.mode == REPLACE:
-            return {"live": [own], "replaced": []}
-        before = self.manifest()
-        if version.mode == APPEND:
-            return before | {"live": [*before["live"], own]}
-        written, live = set(self.partitions(version.path)), []
-        for folder in before["live"]:
-            parent, _, partition = folder.partition("/")
-            names = [partition] if partition else self.partitions(f"{self.path}/{parent}")
-            live += [f"{parent}/{name}" for name in names if name not in written]
-        live += [f"{own}/{name}" for name in sorted(written)]
-        return {"live": live, "replaced": sorted(written.union(before["replaced"]))}
+        return [f"{self.path}/{folder}" for folder in self.manifest().live]
+
+    def partitions(self, subfolders: Collection[str]) -> list[tuple[str, int]]:
+        """The name and the version of each partition folder that is among these subfolders or in one."""
+        found = []
+        for subfolder in subfolders:
+            parent, _, partition = subfolder.partition("/")
+            names = [partition] if partition else self.files.children(f"{self.path}/{parent}")
+            found += [(name, _number(parent)) for name in names if "=" in name]
+        return sorted(found)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that nothing reads any more: replaced versions and partitions, and abandoned attempts."""
+        return [path for _, path in self._superseded()]
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the :meth:`superseded_paths` that this process wrote, and return the others.
+
+        Frames that were read before those were superseded stop working.
+        """
+        left = []
+        for version, path in self._superseded():
+            if version in _OWN_VERSIONS:
+                self.files.remove(path)
+            else:
+                left.append(path)
+        return left
+
+    def _superseded(self) -> list[tuple[str, str]]:
+        """Each with the folder of its version. Versions from the current one on may be in use or being written."""
+        manifest, found = self.manifest(), []
+        current = manifest.versions[-1].number if manifest.versions else 0
+        live, partly_live = set(manifest.live), {folder.partition("/")[0] for folder in manifest.live}
+        for name in (_name(number) for number in sorted(self._used_numbers()) if number < current):
+            folders = [name]
+            if name in partly_live and name not in live:
+                folders = [f"{name}/{partition}" for partition, _ in self.partitions([name])]
+            found += [(f"{self.path}/{name}", f"{self.path}/{folder}") for folder in folders if folder not in live]
+        return found
+
+    def _used_numbers(self) -> list[int]:
+        return [_number(name) for name in self.files.children(self.path) if name.startswith(f"{VERSION_COLUMN}=")]
 
     def _commit_file(self, version: Version) -> str:
         return f"{self.path}/_commits/{version.number}.{version.mode}.{version.label}".rstrip(".")
 
     def _version(self, number: int, mode: str, label: str) -> Version:
-        return Version(number, f"{self.path}/{VERSION_COLUMN}={number}", mode, label)
+        return Version(number, f"{self.path}/{_name(number)}", mode, label)
+
+
+def _name(number: int) -> str:
+    return f"{VERSION_COLUMN}={number}"
+
+
+def _number(name: str) -> int:
+    return int(name.partition("=")[2])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from growthsieve.schemas import INPUT_TABLES, require_columns
+from growthsieve.schemas import FEED, INPUT_TABLES, column_names, require_columns
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,13 +17,27 @@ def read_checked_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     Under a declared schema a missing column reads as nulls. Jobs that publish read this way instead, so
     that a broken input stops them rather than producing an empty report.
     """
-    declared = StructType.fromDDL(INPUT_TABLES[name]).fieldNames()
-    return require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), declared, name)
+    return require_columns(spark.read.parquet(f"{folder}/{name}.parquet"), column_names(INPUT_TABLES[name]), name)
+
+
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The quote feed with every further column that any of its files has, failing if a basic one is not there.
+
+    Files that have a column must agree on its type.
+    """
+    feed = spark.read.parquet(f"{folder}/quote_feed.parquet", mergeSchema=True)
+    return require_columns(feed, column_names(FEED), "quote_feed")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table as a stream of its files, oldest first, under its declared schema."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    """The table as a stream of its files, oldest first, under its declared schema.
+
+    The quote feed also has the further columns of the files that are there now, so a restart picks up new ones.
+    """
+    path, schema = f"{folder}/{name}.parquet", INPUT_TABLES[name]
+    if name == "quote_feed" and spark.read.schema(FEED).parquet(path).inputFiles():
+        schema = StructType([*StructType.fromDDL(FEED), *read_feed(spark, folder).drop(*column_names(FEED)).schema])
+    reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.

@@ -3,8 +3,7 @@
 =========================  ================================================================
 ``tables/<name>``          Parquet tables
 ``quarantine/<name>``      input that a job could not use, with the reason
-``exports/<name>``         CSV exports
-``reports/<run date>``     the published folder of a screening run
+``exports/``               CSV exports, and under ``agg_data/<run date>`` each screening run
 ``streams/<name>``         the progress and state of a streaming job
 =========================  ================================================================
 """
@@ -18,20 +17,10 @@ from growthsieve import schemas
 from growthsieve.operators.digests import DIGEST_SCHEMA
 from growthsieve.operators.reports import REPORT_SCHEMA
 from growthsieve.session import new_work_folder
+from growthsieve.sinks.quote_table import QuoteTable
 from growthsieve.sinks.tables import KeyedTable, Schema, Table
 from growthsieve.sinks.versions import VersionedFolder
 
-# Labels of a table's last full write: a bulk load, which may hold repeats and undated rows, or a merge.
-AS_FETCHED, MERGED = "fetched", "merged"
-# The label of an append that keeps a merged table in order.
-LATER_DAYS = "later_days"
-
-# Where a stored row came from, as far as that is known, and what the last merge did to it.
-_LINEAGE = "response_id bigint, position int, merge_action string"
-_EXTRAS = f"{schemas.EXTRA_FIELDS} map<string, string>"
-_STORED_QUOTES = f"{schemas.QUOTES}, {_EXTRAS}, {_LINEAGE}, delivery_date date, quote_month date"
-_STORED_STATEMENTS = f"{schemas.STATEMENTS}, {_EXTRAS}, {_LINEAGE}"
-
 
 class Store:
     """The tables that the jobs share, and a place for each job's own output.
@@ -42,7 +31,7 @@ class Store:
 
     Attributes:
         companies: The company master.
-        quotes: Daily quotes, split by month, with where each row came from.
+        quotes: Daily quotes, split by month and day, with where each row came from and the feed's further columns.
         statements: Disclosures of all types, with amounts as text.
         runs: One row per finished screening run. Its ``folder_name`` is the run date.
         reports: The rows of each run's report.
@@ -62,9 +51,10 @@ class Store:
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.companies = self.table("companies", f"{schemas.COMPANIES}, {_EXTRAS}", initial=companies)
-        self.quotes = self.table("quotes", _STORED_QUOTES, "quote_month", quotes)
-        self.statements = self.table("statements", _STORED_STATEMENTS, initial=statements)
+        self.export_root = f"{self.root}/exports"
+        self.companies = self.table("companies", schemas.STORED_COMPANIES, initial=companies)
+        self.quotes = QuoteTable(spark, self.table_path("quotes"), quotes)
+        self.statements = self.table("statements", schemas.STORED_STATEMENTS, initial=statements)
         self.runs = self.table("runs", schemas.REPORT_FOLDERS, "folder_name", runs)
         self.reports = self.table("reports", f"folder_name string, {REPORT_SCHEMA}", "folder_name", reports)
         self.outbox = self.table("outbox", DIGEST_SCHEMA, "snapshot_date")
@@ -74,6 +64,10 @@ class Store:
         """A new store inside the session's shared folder."""
         return cls(spark, new_work_folder(spark), **initial)
 
+    def table_path(self, name: str) -> str:
+        """The folder of the table of that name."""
+        return f"{self.root}/tables/{name}"
+
     def table(
         self,
         name: str,
@@ -82,23 +76,30 @@ class Store:
         initial: DataFrame | None = None,
     ) -> Table:
         """The table of that name."""
-        return Table(self.spark, f"{self.root}/tables/{name}", schema, partition_by, initial)
+        return Table(self.spark, self.table_path(name), schema, partition_by, initial)
 
     def keyed_table(self, name: str, schema: Schema, keys: Sequence[str]) -> KeyedTable:
         """The table of that name, for upserts."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", schema, keys)
+        return KeyedTable(self.spark, self.table_path(name), schema, keys)
 
     def quarantine(self, name: str, schema: Schema | None = None) -> Table:
         """The table of rejected input of that name."""
         return Table(self.spark, f"{self.root}/quarantine/{name}", schema)
 
     def export(self, name: str) -> VersionedFolder:
-        """The folder of the CSV export of that name."""
-        return VersionedFolder(self.spark, f"{self.root}/exports/{name}")
+        """The folder of an export whose subfolders come and go with the data, so that it is replaced as a whole."""
+        return VersionedFolder(self.spark, f"{self.export_root}/{name}")
 
-    def report_folder(self, run_date: date) -> VersionedFolder:
+    def report_folder(self, run_date: date) -> str:
         """The published folder of one run date."""
-        return VersionedFolder(self.spark, f"{self.root}/reports/{run_date}")
+        return f"{self.export_root}/agg_data/{run_date}"
+
+    def versioned_folders(self) -> list[VersionedFolder]:
+        """The folders of all tables, quarantines and versioned exports that have been written."""
+        files = self.quotes.folder.files
+        areas = (f"{self.root}/{area}" for area in ("tables", "quarantine", "exports"))
+        paths = (f"{area}/{name}" for area in areas for name in sorted(files.children(area)))
+        return [VersionedFolder(self.spark, path) for path in paths if files.exists(f"{path}/_commits")]
 
     def stream_progress(self, name: str) -> str:
         """The checkpoint location of the streaming job of that name."""

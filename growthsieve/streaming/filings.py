@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthsieve.execution import broadcast_if_small, materialize, run_together
+from growthsieve.execution import materialize, run_together, shuffle_width
 from growthsieve.operators.filings import FILING_KEY, QUARTERLY, filing_versions
-from growthsieve.operators.keyed import latest_per_key
+from growthsieve.operators.keyed import latest_per_key, of_keys
 from growthsieve.operators.point_in_time import category_moves, verdict_timeline
 from growthsieve.operators.screens import Criteria
 from growthsieve.schemas import AMOUNTS, columns_of_type
-from growthsieve.sinks.tables import KeyedTable, Table
+from growthsieve.sinks.tables import KeyedTable, SlottedState, Table
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream
 
@@ -27,24 +27,30 @@ def latest_filings_table(store: Store) -> KeyedTable:
     return store.keyed_table("latest_filings", schema, ["code", "period_end"])
 
 
-def start_latest_filings(store: Store, statements: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_latest_filings(
+    store: Store, statements: DataFrame, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep :func:`latest_filings_table` current from disclosures that arrive in any order, or twice.
 
-    The state is a table that holds each version once, so nothing grows in the executors' memory. A batch appends
-    the versions not seen before, and the periods that it touches are then worked out from that table alone,
-    which makes a replay harmless.
+    The state is a table that holds each version once, so nothing grows in the executors' memory. It is split by year
+    into hash ``buckets`` of codes, at first as many as the session's shuffle width. A batch opens only the slots of
+    its own keys, adds the versions not seen before, and works its periods out from those alone, which makes a replay
+    harmless.
     """
     table = latest_filings_table(store)
     versions = filing_versions(statements, QUARTERLY).select(*table.keys, *_CURRENT_FILING)
-    seen = store.table("seen_filings", versions.schema)
+    buckets = buckets or shuffle_width(store.spark)
+    seen = SlottedState(store.spark, store.table_path("seen_filings"), versions.schema, tuple(table.keys), buckets)
     winner = [F.max_by(name, "disclosure_number").alias(name) for name in _CURRENT_FILING]
 
-    def update_periods(batch: DataFrame, label: str) -> None:
+    def update_periods(batch: DataFrame, _label: str) -> None:
         arrived = materialize(batch.distinct())
-        known = materialize(seen.read().join(broadcast_if_small(arrived.select(*table.keys)), table.keys, "left_semi"))
+        if not (slots := seen.slots_of(arrived)):
+            return
+        known = materialize(of_keys(seen.read(slots), arrived.select(*table.keys)))
         new = arrived.join(known, "disclosure_number", "left_anti")
         periods = known.unionByName(new).groupBy(*table.keys).agg(*winner, F.count("*").alias("versions"))
-        run_together(store.spark, lambda: seen.append_once(new, label), lambda: table.upsert(periods))
+        run_together(store.spark, lambda: seen.add(new, slots), lambda: table.upsert(periods))
 
     return start_stream(store, "latest_filings", versions, update_periods, every)
 

@@ -1,14 +1,15 @@
 """Streams of quotes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthsieve.execution import materialize, run_together, spread_by
-from growthsieve.operators import quotes
+from growthsieve.execution import spread_by
 from growthsieve.operators.indicators import INDICATORS, LONGEST_SPAN, with_indicators
 from growthsieve.operators.keyed import latest_per_key
-from growthsieve.plans.quote_refresh import advance_marks, quote_marks, update_export
+from growthsieve.plans.quote_refresh import apply_deliveries
 from growthsieve.schemas import QUOTE_KEY, columns_of_type
 from growthsieve.sinks.tables import KeyedTable
 from growthsieve.store import Store
@@ -19,21 +20,10 @@ def start_quote_refresh(store: Store, deliveries: DataFrame, every: str | None =
     """Append to the stored quotes each day that is later than all its code had before that delivery.
 
     Deliveries must arrive whole and in order; a batch may hold several. New codes are accepted. The table
-    and its marks are the state, so the stream and the batch refresh can take turns on it.
+    and its marks are the state, so the stream and the batch refresh can take turns on it. A batch writes only the
+    days that gain quotes, with the feed's further columns, to the table and to its export.
     """
-
-    def append_new_days(batch: DataFrame, label: str) -> None:
-        incoming = quotes.past_earlier_deliveries(quotes.feed_quotes(batch, per_delivery=True))
-        marks, unkeyed = quote_marks(store), quotes.unkeyed_quotes(quotes.dated_feed(batch))
-        accepted = materialize(quotes.with_month(quotes.past_marks(incoming, marks, include_new_codes=True)))
-        run_together(
-            store.spark,
-            lambda: store.quotes.append_once(accepted, label),
-            lambda: store.quarantine("quote_deliveries").append_once(unkeyed, label),
-        )
-        run_together(store.spark, lambda: advance_marks(store, marks, accepted), lambda: update_export(store))
-
-    return start_stream(store, "quote_refresh", deliveries, append_new_days, every)
+    return start_stream(store, "quote_refresh", deliveries, partial(apply_deliveries, store), every)
 
 
 def latest_indicators_table(store: Store) -> KeyedTable:

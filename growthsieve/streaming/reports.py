@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from growthsieve.execution import materialize, run_together, spread_in_ranges
 from growthsieve.operators.digests import render_digests
 from growthsieve.operators.snapshots import CHANGES_SCHEMA, published_runs, run_pairs
-from growthsieve.plans.change_check import changes_of_pairs, queue_notices
+from growthsieve.plans.change_check import changes_of_pairs, folders_of, queue_notices
 from growthsieve.schemas import REPORT_FOLDERS
 from growthsieve.sinks.tables import Table
 from growthsieve.store import Store
@@ -41,11 +41,11 @@ def start_cohort_changes(
         dates = [pair.snapshot_date for pair in pairs.select("snapshot_date").collect()]
         if not dates:
             return
-        changes = changes_of_pairs(pairs, read_rows())
+        changes = changes_of_pairs(pairs, read_rows(), folders_of(pairs))
         by_date = spread_in_ranges(changes, "snapshot_date", "code")
         run_together(
             store.spark,
-            lambda: cohort_changes_table(store).replace_dates(by_date, dates),
+            lambda: cohort_changes_table(store).write_partitions(by_date, dates),
             lambda: queue_notices(store, render_digests(pairs, changes), dates),
         )
 

@@ -55,6 +55,12 @@ def csv_records(folder: str | Path, encoding: str = "utf-8") -> tuple[list[str],
     return files[0][0], [record for records in files for record in records[1:]]
 
 
+def file_stamps(folder: str | Path, pattern: str = "*.csv") -> dict[str, tuple[int, int]]:
+    """For each such file below a folder, by its relative path, something that changes when it is written again."""
+    stats = {str(path.relative_to(folder)): path.stat() for path in Path(folder).rglob(pattern) if path.is_file()}
+    return {name: (stat.st_ino, stat.st_mtime_ns) for name, stat in stats.items()}
+
+
 def filing(code: str, year: int, quarter: int = 4, **values) -> dict:
     """A consolidated statement for a calendar fiscal year, disclosed 40 days after its period."""
     period_type = "FY" if quarter == 4 else f"{quarter}Q"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from growthsieve.session import build_session
+from growthsieve.sinks import csv_export
 from growthsieve.sinks.versions import VersionedFolder
 from growthsieve.store import Store
 from tests.awkward_market import write_awkward_market
@@ -53,18 +54,25 @@ def store(spark: SparkSession, tmp_path) -> Store:
 
 @pytest.fixture
 def stopped_before(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
-    """Expect the block to die after writing to the folder with this ending, just before committing."""
-    commit = VersionedFolder.commit
+    """Expect the block to die at the folder with this ending: just before a commit, or part-way through a CSV write."""
+    commit, write_lines = VersionedFolder.commit, csv_export._write
 
     @contextmanager
     def stop(folder_ending: str) -> Iterator[None]:
-        def failing_commit(folder, version):
+        def failing_commit(folder, *details, **more):
             if folder.path.endswith(folder_ending):
                 raise RuntimeError("stopped by the test")
-            commit(folder, version)
+            commit(folder, *details, **more)
+
+        def failing_write(root, outputs, lines, *more):
+            if any(f"{root}/{output.place}".endswith(folder_ending) for output in outputs):
+                write_lines(root, outputs, lines.limit(1), *more)
+                raise RuntimeError("stopped by the test")
+            return write_lines(root, outputs, lines, *more)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
             patch.setattr(VersionedFolder, "commit", failing_commit)
+            patch.setattr(csv_export, "_write", failing_write)
             yield
 
     return stop

@@ -44,6 +44,23 @@ def test_a_store_that_starts_from_existing_tables(store, run, folder_of, tmp_pat
     assert "Restored Ltd." in capsys.readouterr().out
 
 
+def test_the_upkeep_of_a_store(store, run, folder_of, tmp_path, capsys):
+    (tmp_path / "archive").mkdir()
+    for name, close in (("a.csv", 1), ("b.csv", 2)):
+        (tmp_path / "archive" / name).write_text(f"Date,Code,AdjustmentClose\n2025-04-30,A,{close}\n")
+    assert run("adopt", "quotes", str(tmp_path / "archive")) == 0
+    feed = folder_of(quote_feed=[delivered("A", "2025-05-15", 3.0)])
+    assert run("maintain", "--tables", feed, "--before", "2025-05-15") == 0
+    assert sorted(store.quotes.partition_values()) == ["2025-04", "2025-05-15"]
+    assert run("compact") == run("export") == run("indicators") == 0
+    assert rows_of(store.table("indicators").read(), "adj_close", "price_change_1d") == [(3.0, 0.5), (2.0, None)]
+    capsys.readouterr()
+    assert run("files") == 0
+    listed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    days = [path.rpartition("/")[2] for output, _, path in listed if output == "stock_price/stock_data.csv"]
+    assert days == ["2025-04-30-000000.csv", "2025-05-15-000000.csv"] and len(listed) == 4
+
+
 def test_a_named_query_is_shown_or_written(spark, folder_of, tmp_path, capsys):
     query = ["query", "roe_screen", "--tables", folder_of(fin_statements=grower("11110"))]
     assert main(query) == 0

@@ -13,7 +13,7 @@ from growthsieve.plans.daily import screen_store
 from growthsieve.plans.derived_tables import build_indicator_table, store_narrowed
 from growthsieve.plans.imports import restore_table
 from growthsieve.plans.quarantine import audit_responses
-from growthsieve.plans.table_exports import exported_quotes
+from growthsieve.plans.table_exports import PLACES, exported_quotes
 from growthsieve.queries import ingest
 from growthsieve.schemas import COMPANY_FIELDS, QUOTE_FIELDS, STATEMENT_FIELDS
 from growthsieve.store import Store
@@ -83,7 +83,7 @@ def test_master_is_replaced_exported_and_its_rejects_kept(spark, store):
     cut_off = response("info", None, '{"info":[{"Code":"X"')
     collection.refresh_companies(store, landed(spark, listing("007", "", None), cut_off))
     assert rows_of(store.companies.read(), "code") == [("007",)]
-    assert csv_records(store.export("companies").current().path) == (
+    assert csv_records(f"{store.export_root}/listed_companies.csv") == (
         ["Code", "CompanyName", "Sector17CodeName", "MarketCode", "ExtraFields"],
         [["007", ' "007",\n社', "", "", ""]],
     )
@@ -160,14 +160,14 @@ def test_refresh_survives_a_stop_and_adds_nothing_twice(spark, quote_store, no_h
     assert len(on_disk) == 5 and on_disk == sorted(on_disk)
 
 
-def test_later_upserts_rewrite_only_the_months_they_touch(spark, quote_store):
+def test_later_upserts_rewrite_only_the_periods_they_touch(spark, quote_store):
     first = quote_refresh.upsert_feed(quote_store, table(spark, "quote_feed", [delivered("A", "2025-04-30", None)]))
     assert rows_of(first, "merge_action") == [("kept",), ("kept",), ("updated",)]
     feed = table(spark, "quote_feed", [delivered("A", "2025-05-14", 2), delivered("C", "2025-05-01", 6)])
     merged = quote_refresh.upsert_feed(quote_store, feed).select("code", "close_price", "merge_action")
     assert_rows(merged, [("A", None, "kept"), ("A", 2.0, "kept"), ("B", 3.0, "kept"), ("C", 6.0, "inserted")])
-    rewritten = Path(quote_store.quotes.folder.current().path).glob("quote_month=*")
-    assert [folder.name for folder in rewritten] == ["quote_month=2025-05-01"]
+    rewritten = Path(quote_store.quotes.folder.current().path).glob("quote_period=*")
+    assert sorted(folder.name for folder in rewritten) == ["quote_period=2025-05-01", "quote_period=2025-05-14"]
 
 
 def test_incremental_mode_follows_a_bulk_load(spark, store, no_holidays):
@@ -192,11 +192,11 @@ def test_marks_and_export_follow_the_table_through_stops(spark, quote_store, no_
         feed = table(spark, "quote_feed", [delivered("B", f"2025-05-{day}", day), *late])
         collect(quote_store, Feeds(None, feed, no_holidays), collection.INCREMENTAL_STOCK, date(2025, 5, day))
 
-    def exported_days(folder: str) -> list[str]:
-        return [code + day[-2:] for code, day, *_ in csv_records(folder)[1]]
+    def exported_days() -> list[str]:
+        return [code + day[-2:] for code, day, *_ in csv_records(f"{quote_store.export_root}/{PLACES['quotes']}")[1]]
 
     refresh(15)
-    for day, folder in ((16, "tables/quote_marks"), (19, "exports/quotes")):
+    for day, folder in ((16, "tables/quote_marks"), (19, "stock_data.csv")):
         with stopped_before(folder):
             refresh(day)
         refresh(day)
@@ -205,17 +205,13 @@ def test_marks_and_export_follow_the_table_through_stops(spark, quote_store, no_
     assert rows_of(marks) == [("A", date(2025, 5, 14)), ("B", date(2025, 5, 19))]
     assert {Path(file).parent.parent.name for file in marks.inputFiles()} == {"quote_marks"}
 
-    _, *appended = quote_store.quotes.live_versions()
-    assert closes(quote_store.quotes.read_written(appended)) == [("B", "2025-05-16", 16), ("B", "2025-05-19", 19)]
-    parts = [exported_days(f"{path}/quote_month=2025-05-01") for path in quote_store.export("quotes").live_paths()]
-    assert parts == [["B12", "A14", "B15"], ["B16"], ["B19"]]
+    assert quote_store.quotes.changes_since(1).periods == ["2025-05-16", "2025-05-19"]
+    assert exported_days() == ["A30", "B12", "A14", "B15", "B16", "B19"]
 
-    with stopped_before("exports/quotes"):
+    with stopped_before("stock_data.csv"):
         refresh(20, delivered("A", "2025-05-19", 7))
     refresh(20)
-    april, may = quote_store.export("quotes").live_paths()
-    assert april.endswith("version=1/quote_month=2025-04-01")
-    assert exported_days(may) == ["B12", "A14", "B15", "B16", "A19", "B19", "B20"]
+    assert exported_days() == ["A30", "B12", "A14", "B15", "B16", "A19", "B19", "B20"]
     assert closes(exported_quotes(quote_store)) == closes(quote_store.quotes.read())
 
 
@@ -240,8 +236,8 @@ def test_unknown_fields_of_responses_and_files_are_kept(spark, tmp_path):
 def test_unknown_fields_reach_the_exports_and_come_back_from_them(spark, store, tmp_path):
     collect(store, Feeds(landed(spark, *collected("A"), response("info", None, [{"Code": "A", "Scale": "大型"}]))))
     screen_store(store, RUN_DATE)
-    exported = store.export("companies").current().path
-    for folder in (exported, f"{store.report_folder(RUN_DATE).current().path}/target_listed_info"):
+    exported = f"{store.export_root}/listed_companies.csv"
+    for folder in (exported, f"{store.report_folder(RUN_DATE)}/target_listed_info.csv"):
         assert csv_records(folder)[1] == [["A", "", "", "", '{"Scale":"大型"}']]
     (tmp_path / "by_hand.csv").write_text("Code,Scale,Empty\nA,大型,\n", encoding="utf-8")
     for path in (exported, str(tmp_path / "by_hand.csv")):
@@ -268,7 +264,7 @@ def test_a_store_can_be_restored_from_its_csv_exports(spark, store, awkward_mark
     collect(store, Feeds.read(spark, awkward_market))
     restored = Store(spark, str(tmp_path / "restored"))
     for name, columns in (("companies", COMPANY_FIELDS), ("quotes", QUOTE_FIELDS), ("statements", STATEMENT_FIELDS)):
-        restore_table(restored, name, store.export(name).current().path)
+        restore_table(restored, name, f"{store.export_root}/{PLACES[name]}")
         # CSV does not keep empty text apart from null.
         before, after = (getattr(side, name).read().select(*columns).replace("", None) for side in (store, restored))
         assert_rows(after, before.dropna(subset="code") if name == "companies" else before)

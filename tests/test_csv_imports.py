@@ -12,7 +12,7 @@ from growthsieve.operators.screens import annual_eps_growers
 from growthsieve.plans.imports import import_csv_files, import_report_archive
 from growthsieve.queries import ingest
 from growthsieve.schemas import AMOUNTS, QUOTE_VALUES, STATEMENT_DATES, STATEMENT_FIELDS, MissingColumnsError
-from growthsieve.sinks.csv_export import write_csv
+from growthsieve.sinks.csv_export import CsvOutput, write_csv
 from growthsieve.sources import csv_files
 from growthsieve.sources.csv_files import COMPANY_CSV, QUOTE_CSV, REPORT_CSV, STATEMENT_CSV
 from tests.builders import grower, read_rows, table
@@ -72,6 +72,14 @@ def test_a_file_cut_inside_a_quoted_cell_keeps_its_whole_records(spark, store):
     ]
 
 
+def test_blank_lines_are_quarantined_and_empty_cells_are_not(spark, store):
+    files = {"one.csv": b"Code\n1\n\n2\n", "two.csv": b'Code,Note\r\n\r\n,\r\n3,"a\n\nb"\r\n'}
+    companies = import_csv_files(store, "c", archive(spark, files), COMPANY_CSV)
+    assert rows_of(companies, "code") == [("1",), ("2",), ("3",), (None,)]
+    rejects = rows_of(store.quarantine("c").read(), "file_name", "record_number", "reason")
+    assert rejects == [("one.csv", 2, "blank_line"), ("two.csv", 1, "blank_line")]
+
+
 def test_an_archive_on_disk_is_decoded_file_by_file(spark, store, tmp_path):
     names = {"utf-8": "𠮷野", "utf-8-sig": "é", "shift_jis": "表ソ", "cp932": "髙①", "latin-1": "Café, S.A."}
     for folder in ("2024-3-7", "backup"):
@@ -86,7 +94,7 @@ def test_an_archive_on_disk_is_decoded_file_by_file(spark, store, tmp_path):
 
 
 def test_exported_statements_can_be_read_and_screened_again(spark, tmp_path):
-    write_csv(table(spark, "fin_statements", grower("010000")), str(tmp_path / "out"), STATEMENT_FIELDS)
+    write_csv(str(tmp_path), CsvOutput("out", table(spark, "fin_statements", grower("010000")), STATEMENT_FIELDS))
     statements = csv_files.read_uniform_csv(spark, str(tmp_path / "out"), STATEMENT_CSV, splittable=True)
     assert rows_of(annual_eps_growers(statements), "code", "min_growth") == [("010000", 1.0)]
     with pytest.raises(MissingColumnsError, match="Code, Date"):

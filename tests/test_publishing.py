@@ -16,7 +16,7 @@ from growthsieve.plans.screening import backfill, published_report, run_screenin
 from growthsieve.queries.changes import shift_jis_export
 from growthsieve.queries.screening import screening_run
 from growthsieve.schemas import MissingColumnsError
-from growthsieve.sinks.csv_export import SHIFT_JIS, WINDOWS_31J, japanese_encodings, write_csv
+from growthsieve.sinks.csv_export import SHIFT_JIS, WINDOWS_31J, CsvOutput, write_csv
 from growthsieve.store import Store
 from tests.builders import collected, csv_records, filing, folder, grower, member, read_rows, table
 from tests.compare import assert_rows, rows_of
@@ -43,20 +43,20 @@ def store_with_reports(spark, root: Path, members: dict[date, list[dict]]) -> St
 
 def test_published_folder(spark, store, statements, companies):
     run_screening(store, statements, companies, MONDAY, finished_at=datetime(2025, 3, 9, 2, 30))
-    published = Path(store.report_folder(MONDAY).current().path)
+    published = Path(store.report_folder(MONDAY))
 
-    header, report = csv_records(published / "consolidated_target_metrics")
+    header, report = csv_records(published / "consolidated_target_metrics.csv")
     assert header == list(REPORT_HEADERS.values()) and len(header) == 28
     assert [(row[4], row[0]) for row in report] == [("EPS条件のみ", "Z"), ("全条件", "A"), ("全条件", "B")]
     assert report[0][header.index("年次売上高_netsales")] == "112000000000"
-    assert sorted(row[0] for row in csv_records(published / "target_listed_info")[1]) == ["A", "B"]
+    assert sorted(row[0] for row in csv_records(published / "target_listed_info.csv")[1]) == ["A", "B"]
     for name in HISTORIES:
-        header, history = csv_records(published / name)
+        header, history = csv_records(published / f"{name}.csv")
         keys = [(row[header.index("LocalCode")], row[header.index("CurrentPeriodEndDate")]) for row in history]
         assert keys == sorted(keys) and len(keys) == (6 if name.endswith("annual") else 24)
-        assert csv_records(published / "windows" / name, "shift_jis") == (header, history)
+        assert csv_records(published / "windows" / f"{name}.csv", "shift_jis") == (header, history)
 
-    (copy,) = (published / "windows" / "consolidated_target_metrics").glob("*.csv")
+    (copy,) = (published / "windows" / "consolidated_target_metrics.csv").glob("*.csv")
     assert copy.read_bytes().startswith(b"LocalCode,") and copy.read_bytes().count(b"\r\n") == 4
     assert "極洋??".encode("shift_jis") in copy.read_bytes()
     assert rows_of(store.runs.read()) == [("2025-05-12", datetime(2025, 3, 9, 2, 30))]
@@ -70,7 +70,7 @@ def test_a_rerun_replaces_only_its_date_and_an_empty_run_is_recorded(store, stat
     assert [published_report(store, day).count() for day in (MONDAY, TUESDAY)] == [3, 0]
     assert rows_of(store.runs.read(), "folder_name") == [("2025-05-12",), ("2025-05-13",)]
     for name in HISTORIES:
-        header, history = csv_records(Path(store.report_folder(TUESDAY).current().path) / name)
+        header, history = csv_records(f"{store.report_folder(TUESDAY)}/{name}.csv")
         assert "LocalCode" in header and not history
     assert rows_of(check_changes(store, TUESDAY).changes, "change_type") == [("removed",)] * 3
 
@@ -140,7 +140,7 @@ def test_messages_are_cut_only_beyond_the_limit(spark, tmp_path):
 def test_daily_job_repeats_nothing_after_stops_at_each_stage(spark, tmp_path, stopped_before):
     store = store_with_reports(spark, tmp_path, {MONDAY: [member("", "A"), member("", "gone")]})
     feeds = Feeds(table(spark, "api_responses", collected("A", "new")))
-    for stage in ("reports/2025-05-13", "tables/runs"):
+    for stage in ("2025-05-13/eps_annual.csv", "tables/runs"):
         with stopped_before(stage):
             run_daily(store, feeds, TUESDAY)
         assert check_changes(store, TUESDAY).failure
@@ -172,10 +172,8 @@ def test_watchlist_export(spark, store, statements, companies):
 
 def test_shift_jis_files_keep_the_line_breaks_inside_cells(spark, tmp_path):
     rows = spark.createDataFrame([("lf\n", "cr\r"), ('表\r\n"', None), ("", " a,b ")], "a string, `名` string")
-    with japanese_encodings(spark):
-        write_csv(rows.coalesce(1), str(tmp_path / "one"), encoding=SHIFT_JIS)
-        write_csv(rows, str(tmp_path / "many"), encoding=SHIFT_JIS)
-        write_csv(rows.limit(0), str(tmp_path / "none"), encoding=SHIFT_JIS)
+    outputs = {"one": rows.coalesce(1), "many": rows, "none": rows.limit(0)}
+    write_csv(str(tmp_path), *[CsvOutput(place, part, encoding=SHIFT_JIS) for place, part in outputs.items()])
     (one,), (none,) = ([file.read_bytes() for file in tmp_path.glob(f"{name}/*.csv")] for name in ("one", "none"))
     assert one.decode("shift_jis") == 'a,名\r\n"lf\n","cr\r"\r\n"表\r\n""",\r\n""," a,b "\r\n'
     assert none.decode("shift_jis") == "a,名\r\n"
@@ -206,5 +204,5 @@ def test_windows_copies_keep_folder_names_and_can_keep_vendor_characters(spark,
     rows = [member(name, "A", company_name="髙①") for name in folders]
     copies = export_for_windows(store, table(spark, "report_rows", rows), WINDOWS_31J)
     assert_rows(copies, [(name, "A", "髙①", None, None, False) for name in folders])
-    (file,) = Path(store.export("windows_reports").current().path).glob("folder_name=007/*.csv")
+    (file,) = Path(store.export("windows_reports").current().path).glob("members/folder_name=007/*.csv")
     assert file.read_bytes().decode("cp932") == "LocalCode,CompanyName,Sector17CodeName,分類\r\nA,髙①,,\r\n"

@@ -11,10 +11,11 @@ import pytest
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.queries import changes_sql, streams_sql
 from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
+from growthsieve.sinks.tables import SlottedState
 from growthsieve.sources.tables import read_table, stream_table
 from growthsieve.store import Store
 from growthsieve.streaming import filings, quotes, reports, responses
-from tests.builders import arrow_table, delivered, folder, member, read_rows, table
+from tests.builders import arrow_table, delivered, filing, folder, member, read_rows, table
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -36,6 +37,10 @@ def thirds(rows: list[dict], whole: str | None) -> list[list[dict]]:
     return [[row for row in rows if values.index(row[whole]) * 3 // len(values) == part] for part in range(3)]
 
 
+def stored_codes(file: Path) -> list[str]:
+    return pq.ParquetFile(file).read()["code"].to_pylist()
+
+
 @pytest.fixture
 def run_in_thirds(spark, awkward_market, tmp_path, stopped_before) -> Callable:
     """Feed a table to a job in three runs. The second first dies once before each commit in ``stops``."""
@@ -74,6 +79,29 @@ def test_latest_filings(store, awkward_market, run_in_thirds):
     assert len(numbers) == len(set(numbers))
 
 
+def test_a_batch_of_filings_opens_only_its_own_slots_and_crowded_ones_are_compacted(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(SlottedState, "COMPACT_AFTER", 2)
+    history = [filing(code, year, eps=1) for code in "ABCDEFGH" for year in (2023, 2024)]
+    state = Path(store.table_path("seen_filings"))
+    for step in arrivals(tmp_path, "fin_statements", [history, *([filing("A", 2024, eps=eps)] for eps in (2, 3))]):
+        # A later start asks for other buckets, which must not move any key.
+        stream = stream_table(spark, str(tmp_path), "fin_statements")
+        filings.start_latest_filings(store, stream, buckets=4 + step).awaitTermination()
+        if step == 0:
+            files = list(state.rglob("*.parquet"))
+            (own,) = [file for file in files if "slot=2024" in str(file) and "A" in stored_codes(file)]
+            assert len(files) >= 6
+            # Any attempt to read another slot would now fail.
+            for file in set(files) - {own}:
+                file.write_bytes(b"made up for the test")
+    latest = rows_of(filings.latest_filings_table(store).read(), "code", "eps", "versions")
+    assert latest[:3] == [("A", 1.0, 1), ("A", 3.0, 3), ("B", 1.0, 1)] and len(latest) == 16
+    live = [Path(path) for path in store.table("seen_filings").folder.live_paths()]
+    assert [path.parent.name for path in live if path.name == own.parent.name] == ["version=3"]
+
+
 def test_screen_alerts(store, awkward_market, run_in_thirds):
     stops = ["screen_alerts", "screened_filings"]
     run_in_thirds(filings.start_screen_alerts, store, "fin_statements", stops, "disclosed_date")

@@ -8,6 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from growthsieve.session import CHECKPOINT_SETTING, new_work_folder, shared_folder
+from growthsieve.sinks import versions
+from growthsieve.sinks.files import Files
 from growthsieve.sinks.tables import KeyedTable, has_rows
 from tests.compare import rows_of
 
@@ -50,8 +52,8 @@ def test_replacing_dates_touches_only_them_and_can_empty_them(store, frame, writ
     table = store.table("t", SCHEMA, "day", None if written_here else start)
     if written_here:
         table.replace(start)
-    table.replace_dates(frame((TUESDAY, 7)), [TUESDAY])
-    table.replace_dates(frame((TUESDAY, 8)), [TUESDAY, WEDNESDAY])
+    table.write_partitions(frame((TUESDAY, 7)), [TUESDAY])
+    table.write_partitions(frame((TUESDAY, 8)), [TUESDAY, WEDNESDAY])
     table.append_once(frame((TUESDAY, 9)), "late")
     assert rows_of(table.read()) == [(None, 4), (MONDAY, 1), (TUESDAY, 8), (TUESDAY, 9)]
 
@@ -60,7 +62,7 @@ def test_the_newest_commit_file_names_the_live_folders(store, frame):
     table = store.table("t", SCHEMA, "day")
     table.replace(frame((MONDAY, 1), (TUESDAY, 2)))
     for value in (3, 4):
-        table.replace_dates(frame((TUESDAY, value)), [TUESDAY])
+        table.write_partitions(frame((TUESDAY, value)), [TUESDAY])
     newest = max(Path(table.path).glob("_commits/[0-9]*"), key=lambda file: int(file.name.split(".")[0]))
     assert json.loads(newest.read_text())["live"] == ["version=1/day=2025-05-12", "version=3/day=2025-05-13"]
 
@@ -74,6 +76,34 @@ def test_upserts_keep_the_newest_row_and_are_compacted_without_deleting(store, f
     assert (len(table.live_versions()), len(list(Path(table.path).glob("version=*")))) == (2, 5)
 
 
+def test_only_superseded_folders_of_this_run_are_removed(store, frame, monkeypatch, stopped_before):
+    def on_disk() -> list[str]:
+        return sorted(str(path.relative_to(table.path)) for path in Path(table.path).glob("version=*/day=*"))
+
+    table = store.table("t", SCHEMA, "day")
+    table.replace(frame((MONDAY, 1), (TUESDAY, 2)))
+    monkeypatch.setattr(versions, "_OWN_VERSIONS", set())
+    table.write_partitions(frame((TUESDAY, 3), (WEDNESDAY, 4)), [TUESDAY])
+    with stopped_before("tables/t"):
+        table.replace(frame((MONDAY, 9)))
+    table.write_partitions(frame((TUESDAY, 5)), [TUESDAY])
+
+    assert len(table.folder.superseded_paths()) == 3
+    of_the_earlier_run = [f"{table.path}/version=1/day={TUESDAY}"]
+    assert table.folder.remove_superseded() == table.folder.superseded_paths() == of_the_earlier_run
+    kept = [(1, MONDAY), (1, TUESDAY), (2, WEDNESDAY), (4, TUESDAY)]
+    assert on_disk() == [f"version={number}/day={day}" for number, day in kept]
+    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 5), (WEDNESDAY, 4)]
+
+
+def test_a_read_lists_the_commit_files_once(store, frame, monkeypatch):
+    table, listed, children = store.table("t, u", SCHEMA, initial=frame((MONDAY, 0))), [], Files.children
+    table.append(frame((TUESDAY, 1)), "a, b")
+    monkeypatch.setattr(Files, "children", lambda files, folder: listed.append(folder) or children(files, folder))
+    assert table.read().count() == 2 and listed == [f"{table.path}/_commits"]
+    assert table.folder.current().label == "a, b"
+
+
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):
     assert new_work_folder(spark).startswith(shared_folder(spark))
     assert new_work_folder(spark) != new_work_folder(spark)
