@@ -23,7 +23,7 @@ from growthsieve.execution import MAX_BROADCAST_ROWS, work_table
 from growthsieve.functions import ColumnOrName
 from growthsieve.llm.batches import map_chunks, whole_text
 from growthsieve.llm.sparse import Csr, Entries, row_products
-from growthsieve.llm.tokenizing import Encoder, Tokenizer
+from growthsieve.llm.tokenizing import Tokenizer, encode_parts
 from growthsieve.llm.words import binary_runs, bounds_of, flat_runs
 
 TokenizerPair = tuple[Tokenizer, Tokenizer]
@@ -49,14 +49,10 @@ def align_texts(docs: DataFrame, pair: TokenizerPair, keep: Sequence[ColumnOrNam
         raise ValueError("either both tokenizers must put a space before a text, or neither")
 
     def task(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoders, lengths = [Encoder(tokenizer) for tokenizer in pair], [side.byte_lengths() for side in pair]
-        spellings = [pa.array(tokenizer.spellings, pa.large_binary()) for tokenizer in pair]
-        numerals = [f"{token}{after}" for token in range(max(map(len, spellings))) for after in _SEPARATORS]
-        numerals, lead = pa.array(numerals, pa.large_binary()), " " * pair[0].leading_space
-        for part in parts:
-            encoded = [encoder.encode(part["text"]) for encoder in encoders]
-            texts = pc.binary_join_element_wise(lead, part["text"].cast(pa.string()), "").cast(pa.large_binary())
-            faithful = np.logical_and(*(_spell(*side, table, texts) for side, table in zip(encoded, spellings)))
+        lengths, numerals = [side.byte_lengths() for side in pair], _numerals(max(len(side.spellings) for side in pair))
+        for part, of_a, of_b in encode_parts(parts, *pair):
+            encoded, texts = (of_a, of_b), pair[0].as_read(part["text"])
+            faithful = _spell(*of_a, pair[0].spellings, texts) & _spell(*of_b, pair[1].spellings, texts)
             a, b = (_Side(*_only(faithful, *side), table) for side, table in zip(encoded, lengths))
             batch = _Batch(a, b)
             yield [
@@ -206,7 +202,6 @@ class _Batch:
         return np.diff(bounds_of(a_sizes * b_sizes)[self.group_bounds])
 
     def spelled_groups(self, numerals: pa.Array) -> pa.Array:
-        """``numerals`` has every id in decimal, once with each of the separators."""
         (a, b), (a_members, b_members) = (self.a, self.b), self.members
         a_after, b_after = (np.full(len(side.ids), _SAME_SIDE, np.int32) for side in (a, b))
         a_after[a_members.bounds[1:] - 1] = _OTHER_SIDE
@@ -227,6 +222,13 @@ def _batches(parts: Iterator[pa.RecordBatch], pair: TokenizerPair) -> Iterator[t
         yield part, _Batch(*(_Side(*flat_runs(part[name], id_type), lengths) for name, id_type, lengths in tables))
 
 
+def _numerals(count: int) -> pa.Array:
+    """Every id below ``count`` in decimal, once with each of the separators."""
+    tokens, separators = np.divmod(np.arange(count * len(_SEPARATORS)), len(_SEPARATORS))
+    digits = pa.array(tokens).cast(pa.string())
+    return pc.binary_join_element_wise(digits, pa.array(_SEPARATORS).take(separators), "").cast(pa.large_binary())
+
+
 def _spell(ids: np.ndarray, bounds: np.ndarray, spellings: pa.Array, texts: pa.Array) -> np.ndarray:
     """Whether each text's tokens spell it."""
     data, offsets = flat_runs(spellings.take(ids), np.uint8)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve.llm.batches import map_chunks, whole_text
-from growthsieve.llm.tokenizing import Encoder, Tokenizer
+from growthsieve.llm.tokenizing import Tokenizer, encode_parts
 
 ID_TYPE = np.dtype("<u4")
 # Bounds the tokens that a task holds in open windows, and in one batch of output.
@@ -68,9 +68,7 @@ def pack_documents(
         raise ValueError("capacity must be positive and max_padding between 0 and 1")
 
     def documents(parts: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = Encoder(tokenizer)
-        for part in parts:
-            ids, bounds = encoder.encode(part["text"])
+        for part, (ids, bounds) in encode_parts(parts, tokenizer):
             ids, bounds = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
             for doc_id, (first, end) in zip(part["doc_id"].to_pylist(), pairwise(bounds.tolist())):
                 yield Piece(doc_id, end - first, 0, ids[first:end])

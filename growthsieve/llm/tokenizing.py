@@ -1,32 +1,37 @@
-"""Token ids from the ``tokenizers`` and ``sentencepiece`` libraries, for many texts at once.
+"""The token ids that the ``tokenizers`` and ``sentencepiece`` libraries give, for many texts at once.
 
-Both take microseconds a word, and a corpus repeats its words. No token of the supported files runs from a visible
-character into a following space. So texts are cut there, and a task has each distinct *stretch* encoded once.
+Encoding takes microseconds a word, and a corpus repeats its words. No token of the supported files runs from a visible
+character into a following space. So texts are cut there, and each distinct *stretch* of some megabytes is encoded once.
 """
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from functools import cache
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from growthsieve.llm import bpe
 from growthsieve.llm.words import binary_runs, bounds_of, flat_runs
 
 DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
-# How SentencePiece spells a space.
+# How SentencePiece spells a space, and the pattern by which byte-level tokenizers split a text.
 _PIECE_SPACE = "▁"
-_CACHE_BYTES, _ENTRY_BYTES = 96 << 20, 150
-_STRETCHES_PER_CALL = 500
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PARTS_AT_ONCE = 16
+# Longer stretches would overflow the stack of tiktoken's pattern matcher.
+_MAX_QUICK_BYTES = 1 << 16
 
-# Takes distinct stretches, and gives each with its packed ids, in any order.
-_StretchEncoder = Callable[[list[str]], Iterable[tuple[str, bytes]]]
+# The ids of some texts or stretches, one after another, and their bounds.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -36,12 +41,12 @@ class Tokenizer:
     Attributes:
         spellings: The bytes that each token id stands for.
         leading_space: Whether a space is put before every text that is not empty.
-        start: Loads the library's encoder, inside a task.
+        start: Loads an encoder of stretches, inside a task.
     """
 
-    spellings: list[bytes]
+    spellings: pa.LargeBinaryArray
     leading_space: bool
-    start: Callable[["Tokenizer"], _StretchEncoder]
+    start: Callable[["Tokenizer"], Callable[[pa.Array], Encoded]]
 
     @property
     def id_type(self) -> np.dtype:
@@ -50,7 +55,21 @@ class Tokenizer:
 
     def byte_lengths(self) -> np.ndarray:
         """The length of each token's spelling."""
-        return np.array([len(spelling) for spelling in self.spellings])
+        return pc.binary_length(self.spellings).to_numpy().astype(np.int32)
+
+    def as_read(self, texts: pa.Array) -> pa.Array:
+        """The bytes that the tokens of these texts should spell."""
+        texts = texts.cast(pa.binary())
+        if self.leading_space:
+            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, b""), b"", b" "), texts, b"")
+        return texts.cast(pa.large_binary())
+
+
+def encode_parts(parts: Iterable[pa.RecordBatch], *by: Tokenizer) -> Iterator[tuple]:
+    """Each of a task's parts, followed by its column ``text``, which has no nulls, as encoded ``by`` each tokenizer."""
+    encoders = [tokenizer.start(tokenizer) for tokenizer in by]
+    for group in batched(parts, _PARTS_AT_ONCE):
+        yield from zip(group, *(_encode_group(group, *each) for each in zip(by, encoders)))
 
 
 def load_byte_level(path: str | None = None, leading_space: bool = False, specials_as_text: bool = False) -> Tokenizer:
@@ -58,32 +77,51 @@ def load_byte_level(path: str | None = None, leading_space: bool = False, specia
 
     A special token spelled out in a text becomes its id, unless ``specials_as_text``. None is added, and truncation
     and padding are never applied. Other kinds of file raise ``ValueError``.
+
+    Most of the work is done by ``tiktoken``, which is several times faster. It merges by the rank of the result
+    rather than of the pair, which is the same if every token is its own encoding; that is checked here.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_FILE)
     vocabulary = bpe.load_vocabulary(path)
+    settings = json.dumps(json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None})
+    loaded, special_ids = tokenizers.Tokenizer.from_str(settings), list(vocabulary.specials.values())
+    ordinary = {token: spelled for spelled, token in loaded.get_vocab().items() if token not in special_ids}
     if any(b" " in special for special in vocabulary.specials):
         raise ValueError("special tokens with a space are not supported")
-    settings = json.dumps(json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None})
-
-    def start(tokenizer: Tokenizer) -> _StretchEncoder:
-        library, lengths = tokenizers.Tokenizer.from_str(settings), tokenizer.byte_lengths()
-        library.encode_special_tokens = specials_as_text
-
-        def encode(stretches: list[str]) -> Iterable[tuple[str, bytes]]:
-            # Stretches from the inside of a text can stand in a row again, which saves most calls.
-            inner, outer = [], []
-            for stretch in stretches:
-                (inner if stretch[0] == " " and not stretch[-1].isspace() else outer).append(stretch)
-            calls = chain(map("".join, batched(inner, _STRETCHES_PER_CALL)), outer)
-            encodings = (library.encode_batch_fast([text], add_special_tokens=False)[0] for text in calls)
-            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), tokenizer.id_type)
-            byte_bounds = bounds_of([len(stretch.encode()) for stretch in inner + outer])
-            bounds, packed = np.searchsorted(bounds_of(lengths[ids]), byte_bounds) * ids.itemsize, ids.tobytes()
-            return zip(inner + outer, (packed[first:end] for first, end in pairwise(bounds.tolist())))
+    if any(len(loaded.model.tokenize(spelled)) != 1 for spelled in ordinary.values()):
+        raise ValueError("some tokens are not their own encoding")
+    by_rank = np.array([*sorted(ordinary, key=lambda token: (vocabulary.origins[token][0], token)), *special_ids])
+    n_ordinary = len(ordinary)
+
+    def start(tokenizer: Tokenizer) -> Callable[[pa.Array], Encoded]:
+        ranked = [(spelling, rank) for rank, spelling in enumerate(tokenizer.spellings.take(by_rank).to_pylist())]
+        specials = {} if specials_as_text else {spelling.decode(): rank for spelling, rank in ranked[n_ordinary:]}
+        ranks, lengths = dict(ranked[:n_ordinary]), tokenizer.byte_lengths()
+        quick = tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=specials)
+
+        @cache
+        def sturdy() -> tokenizers.Tokenizer:
+            library = tokenizers.Tokenizer.from_str(settings)
+            library.encode_special_tokens = specials_as_text
+            return library
+
+        def encode_text(text: bytes, longest_stretch: int) -> np.ndarray:
+            if longest_stretch > _MAX_QUICK_BYTES:
+                return np.array(sturdy().encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids)
+            return by_rank[quick.encode_to_numpy(text.decode(), allowed_special="all")]
+
+        def encode(stretches: pa.Array) -> Encoded:
+            # Where two stretches meet at a safe cut, one call can take both.
+            data, bounds = flat_runs(stretches, np.uint8)
+            calls = np.flatnonzero(~_is_safe_cut(data, bounds[:-1]))
+            texts = binary_runs(data, bounds[np.append(calls, -1)]).to_pylist()
+            found = map(encode_text, texts, np.maximum.reduceat(np.diff(bounds), calls))
+            ids = np.concatenate([by_rank[:0], *found])
+            return ids, np.searchsorted(bounds_of(lengths[ids]), bounds)
 
         return encode
 
-    return Tokenizer(vocabulary.spellings, leading_space, start)
+    return Tokenizer(pa.array(vocabulary.spellings, pa.large_binary()), leading_space, start)
 
 
 def load_sentence_piece(path: str | None = None) -> Tokenizer:
@@ -102,57 +140,50 @@ def load_sentence_piece(path: str | None = None) -> Tokenizer:
     if not keeps_spaces or any(b" " in spelling.lstrip(b" ") for spelling in spellings):
         raise ValueError("only models that keep every space and split at words are supported")
 
-    def start(tokenizer: Tokenizer) -> _StretchEncoder:
+    def start(tokenizer: Tokenizer) -> Callable[[pa.Array], Encoded]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         lone_space = [library.piece_to_id(_PIECE_SPACE)]
 
-        def encode(stretches: list[str]) -> Iterable[tuple[str, bytes]]:
-            # The model itself supplies the space that every stretch begins with.
-            lists = [ids or lone_space for ids in library.encode([text[1:] for text in stretches], num_threads=1)]
-            ids = np.fromiter(chain.from_iterable(lists), tokenizer.id_type)
-            return zip(stretches, binary_runs(ids, bounds_of([*map(len, lists)])).to_pylist())
+        def encode(stretches: pa.Array) -> Encoded:
+            ids, sizes = [np.empty(0, tokenizer.id_type)], []
+            for batch in pa.table({"stretch": stretches}).to_batches(max_chunksize=512):
+                # The model itself supplies the space that every stretch begins with.
+                words = [stretch[1:] for stretch in batch["stretch"].to_pylist()]
+                lists = [found or lone_space for found in library.encode(words, num_threads=1)]
+                ids.append(np.fromiter(chain.from_iterable(lists), tokenizer.id_type))
+                sizes += map(len, lists)
+            return np.concatenate(ids), bounds_of(sizes)
 
         return encode
 
-    return Tokenizer(spellings, True, start)
-
-
-class Encoder:
-    """Encodes the texts of one task, remembering a bounded number of bytes of stretches."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._encode_stretches = tokenizer.start(tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, one text after another, and their bounds."""
-        lead = b" " * self._tokenizer.leading_space
-        encoded = [text and lead + text for text in texts.cast(pa.large_binary()).to_pylist()]
-        data, text_bounds = np.frombuffer(b"".join(encoded), np.uint8), bounds_of([*map(len, encoded)])
-        cuts = _safe_cuts(data, text_bounds)
-        stretches = binary_runs(data, cuts).dictionary_encode()
-        packed = self._packed_ids(stretches.dictionary.view(pa.large_string()).to_pylist())
-        ids, id_bounds = flat_runs(pa.array(packed, pa.large_binary()).take(stretches.indices), self._tokenizer.id_type)
-        return ids, id_bounds[np.searchsorted(cuts, text_bounds)]
-
-    def _packed_ids(self, stretches: list[str]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        if new := [stretch for stretch in stretches if stretch not in known]:
-            known.update(self._encode_stretches(new))
-            self._known_bytes += _ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return [known[stretch] for stretch in stretches]
-
-
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space after a character that is certainly no white space."""
-    spaces = np.flatnonzero(data == ord(" "))
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+    return Tokenizer(pa.array(spellings, pa.large_binary()), True, start)
+
+
+def _encode_group(
+    group: Iterable[pa.RecordBatch], tokenizer: Tokenizer, encode: Callable[[pa.Array], Encoded]
+) -> Iterator[Encoded]:
+    stretches, text_bounds = zip(*(_stretches(tokenizer.as_read(part["text"])) for part in group))
+    numbered = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
+    distinct_ids, distinct_bounds = encode(numbered.dictionary)
+    packed, first = binary_runs(distinct_ids.astype(tokenizer.id_type), distinct_bounds), 0
+    for bounds in text_bounds:
+        ids, id_bounds = flat_runs(packed.take(numbered.indices.slice(first, bounds[-1])), tokenizer.id_type)
+        first += bounds[-1]
+        yield ids, id_bounds[bounds]
+
+
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut wherever that is safe, and the bounds that group those stretches into texts again."""
+    data, text_bounds = flat_runs(texts, np.uint8)
+    spaces, is_cut = np.flatnonzero(data == ord(" ")), np.zeros(len(data) + 1, bool)
+    is_cut[spaces[_is_safe_cut(data, spaces)]] = is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_runs(data, cuts).cast(pa.binary()), np.searchsorted(cuts, text_bounds)
+
+
+def _is_safe_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a space stands at each place, after a character that is certainly no white space."""
+    own, last, second_last, third_last = (data.take(places - back, mode="clip") for back in range(4))
     # Outside ASCII, white space begins with the byte C2, E1, E2 or E3, and so does SentencePiece's sign for it.
     doubtful = (last >= 0x80) & ((second_last == 0xC2) | (third_last >= 0xE1) & (third_last <= 0xE3))
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[spaces[(last > ord(" ")) & ~doubtful]] = cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+    return (own == ord(" ")) & (last > ord(" ")) & ~doubtful

@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +22,11 @@ FRAGMENTS += ["é", "—", "語", "あ", "😀", "▁", "\x00", "\x7f", "<|endof
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5)
 
 
+def loaded_once(tokenizer):
+    encode = tokenizer.start(tokenizer)
+    return replace(tokenizer, start=lambda _: encode)
+
+
 @pytest.fixture(scope="module")
 def encoders():
     """Each encoder with the library's own encoding of a whole text."""
@@ -29,15 +35,16 @@ def encoders():
     pieces = sentencepiece.SentencePieceProcessor(model_file=str(FOLDER / tokenizing.DEFAULT_PIECE_FILE))
     spaced = tokenizing.load_byte_level(leading_space=True, specials_as_text=True)
     return [
-        (tokenizing.Encoder(tokenizing.load_byte_level()), lambda text: plain.encode(text).ids),
-        (tokenizing.Encoder(spaced), lambda text: literal.encode(text and f" {text}").ids),
-        (tokenizing.Encoder(tokenizing.load_sentence_piece()), pieces.encode),
+        (loaded_once(tokenizing.load_byte_level()), lambda text: plain.encode(text).ids),
+        (loaded_once(spaced), lambda text: literal.encode(text and f" {text}").ids),
+        (loaded_once(tokenizing.load_sentence_piece()), pieces.encode),
     ]
 
 
 def encoded(encoder, texts):
-    ids, bounds = encoder.encode(pa.array(texts, pa.string()))
-    return [ids[first:end].tolist() for first, end in pairwise(bounds)]
+    parts = pa.table({"text": pa.array(texts, pa.string())}).to_batches(max_chunksize=2)
+    found = tokenizing.encode_parts(parts, encoder)
+    return [ids[first:end].tolist() for _, (ids, bounds) in found for first, end in pairwise(bounds)]
 
 
 @settings(max_examples=400, deadline=None)
@@ -53,16 +60,21 @@ def test_a_cut_is_safe_after_every_character(encoders):
         assert encoded(encoder, [text]) == [whole(text)]
 
 
-def test_a_full_memory_is_dropped_without_a_change(encoders, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 0)
+def test_every_character_is_split_as_in_the_library(encoders):
+    encoder, whole = encoders[0]
+    text = " ".join(f"a{chr(code)}'s" for code in [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)])
+    assert encoded(encoder, [text]) == [whole(text)]
+
+
+def test_many_parts_and_very_long_stretches(encoders):
+    texts = [*(prose(seed, 30) for seed in range(70)), " " * 1_100_000 + "a", "ab" * 40_000 + "<|endoftext|>"]
     for encoder, whole in encoders:
-        for text in (prose(1, 300), prose(2, 300)):
-            assert encoded(encoder, [text]) == [whole(text)]
+        assert encoded(encoder, texts) == [whole(text) for text in texts]
 
 
 def test_truncation_in_the_file_is_not_applied(tmp_path, encoders):
     truncation = {"direction": "Right", "max_length": 3, "strategy": "LongestFirst", "stride": 0}
     changed = json.loads((FOLDER / bpe.DEFAULT_FILE).read_bytes()) | {"truncation": truncation}
     (tmp_path / "short.json").write_text(json.dumps(changed))
-    encoder, text = tokenizing.Encoder(tokenizing.load_byte_level(str(tmp_path / "short.json"))), prose(1, 50)
+    encoder, text = tokenizing.load_byte_level(str(tmp_path / "short.json")), prose(1, 50)
     assert encoded(encoder, [text]) == [encoders[0][1](text)]
