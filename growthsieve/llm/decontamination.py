@@ -7,7 +7,10 @@ a document is covered with half-overlapping windows of twice that size, so that
 window and is similar to it, however long the document. The similarity that this guarantees sets the partition's
 number of hash functions. A document and an item whose signatures agree anywhere are compared exactly.
 
-The items are indexed in blocks of bounded size. Each block is broadcast and costs one scan; no text is shuffled.
+An item shorter than a shingle is one shingle of its own length. Each such length is a further partition, for which
+the documents are shingled again.
+
+The items are indexed in blocks of bounded size. One block at a time is broadcast, for one scan; no text is shuffled.
 """
 
 import math
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from growthsieve.execution import broadcast_if_small, work_table
 from growthsieve.llm.batches import map_chunks, row_identity, whole_row, whole_text
-from growthsieve.llm.words import ALPHANUMERIC, bounds_of, distinct_runs, expand, mix, ranges, shingles, split_words
+from growthsieve.llm.words import bounds_of, distinct_runs, expand, mix, ranges, shingles, split_any_script
 
 # What an item's signature takes in the index, beside its shingles.
 _SIGNATURE_BYTES = 1000
@@ -40,12 +43,12 @@ def find_leaks(
     """Each document row and item (``item_id``, ``text``) with a ``containment`` of at least ``threshold``.
 
     Containment is the exact share of the item's distinct ``width``-word shingles that the whole document has.
-    ASCII punctuation and the case of A to Z are ignored. An item copied in one place is missed with probability
-    ``miss_rate`` at most; one scattered over a document may be missed more often. ``text_hash`` tells apart
-    documents that share a ``doc_id``.
+    All punctuation and the case of A to Z are ignored, and in scripts without spaces each character is a word. An
+    item copied in one place is missed with probability ``miss_rate`` at most; one scattered over a document may be
+    missed more often. ``text_hash`` tells apart documents that share a ``doc_id``.
 
-    Null and wordless texts match nothing. An item of fewer than ``width`` words matches only a document of just
-    those words. A repeated item counts once. ``block_bytes`` is the size of the items that are indexed together.
+    Null and wordless texts match nothing. An item of fewer than ``width`` words matches wherever those stand in a
+    row, so leave out items such as "Yes". A repeated item counts once. ``block_bytes`` of items are indexed together.
     """
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must be in (0, 1] and miss_rate in (0, 1)")
@@ -56,7 +59,12 @@ def find_leaks(
 
     def search_block(block: int) -> DataFrame:
         members = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        return _search(docs, _index_items(members, threshold, width, miss_rate), threshold, width)
+        widths = np.minimum(np.diff(split_any_script(members["text"]).bounds), width)
+        indexes = {
+            own: _index_items(members.filter(widths == own), threshold, own, miss_rate)
+            for own in np.unique(widths[widths > 0]).tolist()
+        }
+        return _search(docs, indexes, threshold)
 
     return reduce(DataFrame.union, map(search_block, range(blocks)))
 
@@ -84,17 +92,28 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not among their ``leaks``."""
+    """The rows of ``docs`` that are not among their ``leaks``, with all their columns.
+
+    Rows are judged by id and text, so a clean row stays even if it shares its id, or a null id, with a leak. Null and
+    empty texts stay, repeated rows stay or go together, and an empty table gives no rows.
+    """
     found = work_table(leaks.select(F.struct("doc_id", "text_hash").alias("identity")).distinct())
     return docs.select(whole_row(), row_identity()).join(broadcast_if_small(found), "identity", "anti").select("row.*")
 
 
 def hashes_needed(item_size: int, window_size: int, threshold: float, miss_rate: float) -> int:
     """How long signatures must be for an item contained in a window to agree with it somewhere."""
+    if window_size == 1:
+        return 1
     least_similarity = threshold * item_size / (window_size + (1 - threshold) * item_size)
     return math.ceil(math.log(miss_rate) / math.log1p(-least_similarity))
 
 
+def _window(stride: int) -> int:
+    """A single shingle cannot straddle two windows, so its windows need not overlap."""
+    return 2 * stride if stride > 1 else 1
+
+
 def _permuted(hashes: np.ndarray, number: int) -> np.ndarray:
     """Multiplying by an odd number permutes 64-bit values; they are well mixed already."""
     return hashes * (mix(np.array([number + 1], np.uint64)) | 1).view(np.int64)
@@ -102,34 +121,39 @@ def _permuted(hashes: np.ndarray, number: int) -> np.ndarray:
 
 def _index_items(items: pa.Table, threshold: float, width: int, miss_rate: float) -> dict:
     """The items' ids and shingle sets, and for each hash function and size partition the items by their minimum."""
-    values, bounds = distinct_runs(*shingles(split_words(items["text"], ALPHANUMERIC), width))
+    values, bounds = distinct_runs(*shingles(split_any_script(items["text"]), width))
     sizes = np.diff(bounds)
     strides = np.where(sizes > 0, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64), 0)
     tables = {}
     for stride in np.unique(strides[strides > 0]).tolist():
         members = np.flatnonzero(strides == stride)
         own_values, own_starts = values[ranges(bounds[members], sizes[members])], bounds_of(sizes[members])[:-1]
-        for number in range(hashes_needed(sizes[members].min(), 2 * stride, threshold, miss_rate)):
+        for number in range(hashes_needed(sizes[members].min(), _window(stride), threshold, miss_rate)):
             bucket, minima = pd.factorize(np.minimum.reduceat(_permuted(own_values, number), own_starts))
             table = (pd.Index(minima), bounds_of(np.bincount(bucket)), members[np.argsort(bucket)])
             tables.setdefault(number, {})[stride] = table
     return {"ids": items["item_id"].combine_chunks(), "values": values, "bounds": bounds, "tables": tables}
 
 
-def _search(docs: DataFrame, index: dict, threshold: float, width: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def _search(docs: DataFrame, indexes: dict[int, dict], threshold: float) -> DataFrame:
+    """The stored leaks of one block, which has an index for each width of shingle."""
+    shared = docs.sparkSession.sparkContext.broadcast(indexes)
 
     def task(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        block = shared.value
         for part in parts:
-            values, bounds = shingles(split_words(part["text"], ALPHANUMERIC), width)
-            text, item = _candidates(values, bounds, block["tables"])
-            containment = _containments(values, bounds, text, item, block)
-            leaked = containment >= threshold
-            rows = part.select(["doc_id", "text_hash"]).take(text[leaked])
-            yield [*rows.columns, block["ids"].take(item[leaked]), containment[leaked]]
+            words = split_any_script(part["text"])
+            for width, index in shared.value.items():
+                values, bounds = shingles(words, width)
+                text, item = _candidates(values, bounds, index["tables"])
+                containment = _containments(values, bounds, text, item, index)
+                leaked = containment >= threshold
+                rows = part.select(["doc_id", "text_hash"]).take(text[leaked])
+                yield [*rows.columns, index["ids"].take(item[leaked]), containment[leaked]]
 
-    return map_chunks(docs, task, "doc_id long, text_hash long, item_id long, containment double")
+    try:
+        return work_table(map_chunks(docs, task, "doc_id long, text_hash long, item_id long, containment double"))
+    finally:
+        shared.unpersist()
 
 
 def _candidates(values: np.ndarray, bounds: np.ndarray, tables: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +162,8 @@ def _candidates(values: np.ndarray, bounds: np.ndarray, tables: dict) -> tuple[n
     for stride in tables.get(0, ()):
         text, step = expand(-(-np.diff(bounds) // stride))
         starts = bounds[text] + step * stride
-        halves[stride] = (text, starts, np.arange(len(text)) + (starts + stride < bounds[text + 1]))
+        goes_on = (starts + stride < bounds[text + 1]) & (_window(stride) > stride)
+        halves[stride] = (text, starts, np.arange(len(text)) + goes_on)
     pairs = np.empty(0, np.int64)
     for number, partitions in tables.items():
         permuted = _permuted(values, number)

@@ -4,16 +4,20 @@ A *bounds* array cuts a flat array into runs: run ``i`` is ``values[bounds[i]:bo
 Words and shingles are identified by 64-bit hashes, so two different ones are confused with probability 2^-64.
 """
 
+import unicodedata
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # Which bytes belong to a word. All bytes of characters outside ASCII do.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 ALPHABETIC = bytes(byte > 127 or bytes([byte]).isalpha() for byte in range(256))
+# How the Unicode names of characters begin in the scripts that put no spaces between words.
+_UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -44,13 +48,39 @@ class Words:
 
 def split_words(texts: pa.Array, word_bytes: bytes = NON_SPACE) -> Words:
     """The maximal runs of ``word_bytes`` in texts without nulls, with A to Z in lower case."""
+    data, text_starts = _joined(texts)
+    starts, lengths = _runs(np.frombuffer(data.translate(word_bytes), bool))
+    return Words(data, starts, lengths, np.searchsorted(starts, text_starts))
+
+
+def split_any_script(texts: pa.Array) -> Words:
+    """Runs of letters, marks and digits of any script, with A to Z in lower case.
+
+    In scripts that are written without spaces, each character is a word.
+    """
+    data, text_starts = _joined(texts)
+    codes, inside = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(ALPHANUMERIC), bool).copy()
+    leads = np.flatnonzero(codes >= 0xC0)
+    sizes = 2 + (codes[leads] >= 0xE0) + (codes[leads] >= 0xF0)
+    numbers, distinct = pd.factorize(read_bytes(data, leads, sizes))
+    characters = [int(spelling).to_bytes(4, "little").decode(errors="replace")[0] for spelling in distinct]
+    separates = np.array([unicodedata.category(each)[0] not in "LMN" for each in characters], bool)[numbers]
+    unspaced = np.array([unicodedata.name(each, "").startswith(_UNSPACED) for each in characters], bool)[numbers]
+    inside[ranges(leads[separates | unspaced], sizes[separates | unspaced])] = False
+    (starts, lengths), alone = _runs(inside), unspaced & ~separates
+    places = np.searchsorted(starts, leads[alone])
+    starts, lengths = np.insert(starts, places, leads[alone]), np.insert(lengths, places, sizes[alone])
+    return Words(data, starts, lengths, np.searchsorted(starts, text_starts))
+
+
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    data = b" ".join([b"", *encoded, b" " * 8]).lower()
-    inside = np.frombuffer(data.translate(word_bytes), bool)
+    return b" ".join([b"", *encoded, b" " * 8]).lower(), bounds_of([len(text) + 1 for text in encoded])
+
+
+def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts = edges[::2] + 1
-    text_starts = bounds_of([len(text) + 1 for text in encoded])
-    return Words(data, starts, edges[1::2] - edges[::2], np.searchsorted(starts, text_starts))
+    return edges[::2] + 1, edges[1::2] - edges[::2]
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

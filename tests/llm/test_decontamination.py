@@ -2,6 +2,8 @@
 
 import random
 
+import regex
+
 from growthsieve.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, shingle_set
@@ -34,11 +36,36 @@ def test_recall_and_containments_equal_brute_force_in_any_number_of_blocks(spark
         assert_rows(leaks.select("doc_id", "item_id", "containment"), expected)
 
 
+def plain_leaks(texts, items):
+    """Every item against every text, by ids, with words as the ``regex`` module knows them."""
+    unspaced = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}ー"
+    word = regex.compile(rf"(?V1)[{unspaced}]|[[\p{{L}}\p{{M}}\p{{N}}]--[{unspaced}]]+")
+    texts, items = ({key: word.findall(" ".join(lower_words(text))) for key, text in side} for side in (texts, items))
+    for doc_id, words in texts.items():
+        present = set().union(*(shingle_set(words, width) for width in range(1, 6)))
+        for item_id, wanted in ((key, shingle_set(item)) for key, item in items.items() if item):
+            if 5 * len(wanted & present) >= 4 * len(wanted):
+                yield doc_id, item_id, len(wanted & present) / len(wanted)
+
+
+def test_short_quoted_and_unspaced_items_are_found_inside_long_texts(spark):
+    items = ["Zebra", "blue zebra", "one two three", "who wrote Hamlet first", prose(7, 12), "l’été où ça gèle — déjà"]
+    items += ["日本で一番高い山は何ですか", "東京タワー", "ประเทศไทย"]
+    frames = ["{}", "“{}”", "«\xa0{}\xa0»", "次の問題「{}？」に答えよ", "質問は{}です。", "x—{}…😀"]
+    passages = [frame.format(item) for item in items for frame in frames]
+    passages += ["zebras", "one two, not three", "日本で二番目に高い山", "zebraé"]
+    texts = [f"{prose(seed, 100)} {passage} {prose(-seed, 4)}" for seed, passage in enumerate(passages, 100)]
+    expected = list(plain_leaks(enumerate(texts), enumerate(items)))
+    assert len(expected) == len(frames) * (len(items) + 1)
+    leaks = find_leaks(documents(spark, texts), documents(spark, items, ITEMS))
+    assert_rows(leaks.select("doc_id", "item_id", "containment"), expected)
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     item = prose(1, 20)
     items = documents(spark, [(7, item), (7, item), (3, item), (4, None), (5, "?!"), (None, "two words")], ITEMS)
-    clean = [*enumerate(ODD_TEXTS), (20, prose(2, 40)), (None, "only two words here")]
-    leaked = [(20, f"Quote: “ {item.upper().replace(' ', ', ')}!"), (21, item), (21, item), (None, "Two words.")]
+    clean = [*enumerate(ODD_TEXTS), (20, prose(2, 40)), (None, "words two and two wordsmiths")]
+    leaked = [(20, f"Quote: “{item.upper().replace(' ', ', ')}!"), (21, item), (21, item), (None, "Just two words.")]
     docs = documents(spark, clean + leaked)
     leaks = find_leaks(docs, items)
     expected = [(doc_id, False, 0, 0.0, None) for doc_id, _ in clean] + [(None, True, 1, 1.0, None)]
