@@ -1,26 +1,55 @@
 """The licence notices that a scan looks for by default."""
 
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice and its label. The parts in square brackets are its key phrases, which a match must have verbatim."""
+    """A notice and its label. The parts in square brackets are its key phrases, which a match must have verbatim.
+
+    A match gives way to one that starts at the same word and whose label goes on from its own, as ``cc-by-nc`` does
+    from ``cc-by``, unless it counts ``always``.
+    """
 
     label: str
     notice: str
+    always: bool = False
 
 
 # Phrases that count wherever their words stand together.
 BASE_TEMPLATES = (
-    Template("cc-by", "[CC BY]"),
-    Template("gpl", "[General Public License]"),
-    Template("reserved", "[All rights reserved]"),
+    Template("cc-by", "[CC BY]", always=True),
+    Template("gpl", "[General Public License]", always=True),
+    Template("reserved", "[All rights reserved]", always=True),
 )
 
+# The conditions that Creative Commons licences add to attribution, with their spellings, and how they are combined.
+_CC_CONDITIONS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_CC_VARIANTS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+# SPDX identifiers, or their beginnings where all versions share one label.
+_SPDX_NAMES = (
+    "AGPL Apache-2.0 BSD BSL-1.0 BUSL CDDL EPL EUPL GFDL GPL-2.0 GPL-3.0 ISC LGPL MIT MPL-2.0 SSPL Unlicense Zlib"
+).split()
+
+
+def _creative_commons(variant: str) -> list[Template]:
+    """A variant by its abbreviation, its address and each spelling of its name."""
+    spellings = product(["Attribution"], *(_CC_CONDITIONS[condition] for condition in variant.split("-")[1:]))
+    names = ["[Creative Commons Attribution]"]
+    if variant != "by":
+        names = [f"[CC {variant.upper()}]", *(f"Creative Commons [{'-'.join(parts)}]" for parts in spellings)]
+    return [Template(f"cc-{variant}", notice) for notice in (*names, f"[creativecommons.org/licenses/{variant}]")]
+
+
 # The wording by which common public licences are applied to a work, labelled after their SPDX identifiers.
 NOTICE_TEMPLATES = (
     Template("agpl", "under the terms of the GNU [Affero General Public License]"),
     Template("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
+    Template("apache-2.0", "[Apache License] Version [2.0]"),
     Template("apache-2.0", "www.[apache.org/licenses/LICENSE-2.0]"),
     Template(
         "bsd",
@@ -28,17 +57,10 @@ NOTICE_TEMPLATES = (
         "provided that the following conditions are met",
     ),
     Template("bsl-1.0", "Distributed under the [Boost Software License], Version 1.0"),
-    Template("cc-by", "[Creative Commons Attribution]"),
-    Template("cc-by", "[creativecommons.org/licenses/by]"),
-    Template("cc-by-nc", "[CC BY-NC]"),
-    Template("cc-by-nc", "Creative Commons [Attribution-NonCommercial]"),
-    Template("cc-by-nc-nd", "[CC BY-NC-ND]"),
-    Template("cc-by-nc-sa", "[CC BY-NC-SA]"),
-    Template("cc-by-nd", "[CC BY-ND]"),
-    Template("cc-by-nd", "Creative Commons [Attribution-NoDerivatives]"),
-    Template("cc-by-sa", "[CC BY-SA]"),
-    Template("cc-by-sa", "Creative Commons [Attribution-ShareAlike]"),
+    *(template for variant in _CC_VARIANTS for template in _creative_commons(variant)),
     Template("cc0-1.0", "[CC0 1.0]"),
+    Template("cc0-1.0", "[creativecommons.org/publicdomain/zero]"),
+    Template("epl", "[Eclipse Public License - v]"),
     Template("epl", "under the terms of the [Eclipse Public License]"),
     Template("gfdl", "under the terms of the GNU [Free Documentation License]"),
     Template("gpl-2.0", "[GNU General Public License], [version 2]"),
@@ -62,11 +84,10 @@ NOTICE_TEMPLATES = (
         "associated documentation files",
     ),
     Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
+    Template("mpl-2.0", "[Mozilla Public License] Version [2.0]"),
+    Template("mpl-2.0", "[mozilla.org/MPL/2.0]"),
     Template("unlicense", "This is free and [unencumbered software] released into the [public domain]"),
-    *(
-        Template(name.lower(), f"[SPDX-License-Identifier: {name}]")
-        for name in ("AGPL", "Apache-2.0", "BSD", "GPL-2.0", "GPL-3.0", "ISC", "LGPL", "MIT", "MPL-2.0", "Unlicense")
-    ),
+    *(Template(name.lower(), f"[SPDX-License-Identifier: {name}]") for name in _SPDX_NAMES),
 )
 
 TEMPLATES = (*BASE_TEMPLATES, *NOTICE_TEMPLATES)

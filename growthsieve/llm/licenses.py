@@ -36,6 +36,7 @@ class Posting:
     words: np.ndarray
     key_phrases: list[range]
     anchor: int
+    always: bool
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def build_index(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> L
     Of equally rare words the first is taken. A template without a key phrase raises ``ValueError``.
     """
     # Splitting at the brackets leaves the key phrases as every second part.
-    parsed = [split_words(pa.array(notice.replace("]", "[").split("[")), ALPHANUMERIC) for _, notice in templates]
+    parsed = [split_words(pa.array(each.notice.replace("]", "[").split("[")), ALPHANUMERIC) for each in templates]
     vocabulary = np.unique(np.concatenate([parts.hashes() for parts in parsed]))
     idf = _inverse_document_frequencies(docs, vocabulary)
     postings = []
@@ -63,7 +64,8 @@ def build_index(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> L
         mandatory = [position for phrase in key_phrases for position in phrase]
         if not mandatory:
             raise ValueError(f"no key phrase in {template.notice!r}")
-        postings.append(Posting(template.label, words, key_phrases, mandatory[idf[words[mandatory]].argmax()]))
+        anchor = mandatory[idf[words[mandatory]].argmax()]
+        postings.append(Posting(template.label, words, key_phrases, anchor, template.always))
     return LicenseIndex(vocabulary, idf, postings)
 
 
@@ -79,23 +81,29 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and characters outside ASCII; the case of A to Z is ignored. A notice
     has the number of its ``template``, its ``label``, the word at which it would ``start`` (from 0) and its
     ``coverage``: the IDF-weighted share of the template's words found within ``slack`` words of their place.
-    Notices may overlap. A null or empty text has no words and no notices.
+    Notices may overlap, but at one place the most specific label wins. A null or empty text has no words or notices.
     Repeated rows are repeated in the result, other columns are ignored, and an empty table gives no rows.
     """
     labels = pa.array([posting.label for posting in index.postings])
     anchor_words = [posting.words[posting.anchor] for posting in index.postings]
+    specific_first = sorted(enumerate(index.postings), key=lambda numbered: -len(numbered[1].label))
 
     def describe(texts: pa.Array) -> list:
         words, bounds = _number_words(texts, index.vocabulary)
         rare_places = np.flatnonzero(np.isin(words, anchor_words))
         found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
-        for number, posting in enumerate(index.postings):
+        starts_by_label = []
+        for number, posting in specific_first:
             places = rare_places[words[rare_places] == anchor_words[number]]
             if len(places):
                 text = np.searchsorted(bounds, places, side="right") - 1
                 hits = _Alignments(words, places - posting.anchor, bounds[text], bounds[text + 1])
                 coverage = hits.coverage(posting, index.idf, slack)
                 good = (coverage >= min_coverage) & hits.have_key_phrases(posting, slack)
+                for label, starts in [] if posting.always else starts_by_label:
+                    if label.startswith(f"{posting.label}-"):
+                        good &= ~np.isin(hits.starts, starts)
+                starts_by_label.append((posting.label, hits.starts[good]))
                 start = np.maximum(hits.starts - hits.text_starts, 0)
                 found.append((text[good], start[good], np.full(good.sum(), number), coverage[good]))
         text, start, template, coverage = map(np.concatenate, zip(*found))

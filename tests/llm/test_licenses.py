@@ -10,6 +10,14 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+VARIANTS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivs",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-sa": "Attribution Non-Commercial Share Alike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
 
 
 def scan(spark, rows, templates=TEMPLATES):
@@ -54,6 +62,33 @@ def test_a_notice_may_be_reworded_but_needs_its_key_phrases(spark):
     assert [row.notices for row in others] == [[], [], []]
 
 
+def test_the_most_specific_notice_gives_the_label(spark):
+    cases = {f"https://creativecommons.org/licenses/{each}/4.0/": {f"cc-{each}"} for each in VARIANTS}
+    cases |= {f"Creative Commons {name} 4.0": {f"cc-{each}"} for each, name in VARIANTS.items()}
+    cases |= {
+        "CC BY-NC-SA 4.0": {"cc-by", "cc-by-nc-sa"},
+        "Creative Commons Attribution, or Creative Commons Attribution-ShareAlike": {"cc-by", "cc-by-sa"},
+        "Mozilla Public License Version 2.0": {"mpl-2.0"},
+        "SPDX-License-Identifier: EPL-2.0": {"epl"},
+    }
+    assert [{notice.label for notice in row.notices} for row in by_id(scan(spark, list(cases)))] == [*cases.values()]
+
+
+def test_verbatim_notices_equal_a_search_of_every_position(spark):
+    dice, phrases = random.Random(2), [lower_words(template.notice, WORD) for template in TEMPLATES]
+    texts = [[word for phrase in dice.sample(phrases, 4) for word in phrase if dice.random() < 0.9] for _ in range(300)]
+    docs = documents(spark, [" ".join(words) for words in texts])
+    found = by_id(licenses.scan_licenses(docs, licenses.build_index(docs), min_coverage=1.0, slack=0))
+    for words, row in zip(texts, found, strict=True):
+        expected = []
+        for at in range(len(words)):
+            here = [number for number, phrase in enumerate(phrases) if words[at : at + len(phrase)] == phrase]
+            for number in here:
+                refined = any(TEMPLATES[other].label.startswith(f"{TEMPLATES[number].label}-") for other in here)
+                expected += [(at, number)] * (TEMPLATES[number].always or not refined)
+        assert [(notice.start, notice.template) for notice in row.notices] == expected
+
+
 def test_a_template_is_posted_under_the_key_word_that_is_rarest_in_the_corpus(spark):
     docs = documents(spark, ["all", "all reserved", "reserved", "rights rights rights"])
     assert licenses.build_index(docs, [Template("x", "unseen [all rights reserved]")]).postings[0].anchor == 2
