@@ -161,6 +161,8 @@ class Codec:
         is_visible = np.frombuffer(data.translate(bytes(byte not in _SPACE_LEADS for byte in range(256))), bool)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = (codes[:-1] == ord(" ")) & is_visible[1:]
+        # What follows a text's last space belongs to the next text.
+        cuts[text_bounds - 1] = False
         cuts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (codes[1:] < 0x80)
         for start, end in pairwise(text_bounds.tolist()):
             for special in self._specials.finditer(data, start, end):

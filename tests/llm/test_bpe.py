@@ -1,7 +1,9 @@
 """The backtracking encoder and the decoder agree with the tokenizers library."""
 
+import json
 import os
 import sys
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -74,6 +76,15 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, vocabu
     assert [row.text for row in decoded] == ["", "ab", library.decode(half_a_character)]
 
 
+def test_spaces_at_the_end_of_a_text_do_not_see_the_next_row(tmp_path):
+    changed = json.loads((Path(os.environ["TOKENIZER_DIR"]) / bpe.DEFAULT_FILE).read_bytes())
+    changed["model"]["vocab"]["ĠĠ"] = 50257
+    changed["model"]["merges"].append("Ġ Ġ")
+    (tmp_path / "spaces.json").write_text(json.dumps(changed))
+    codec = bpe.Codec(bpe.load_vocabulary(str(tmp_path / "spaces.json")))
+    assert codec.encode(pa.array(["a  ", "a"])).to_pylist() == [[64, 50257], [64]]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="plain byte-level"):
         bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
