@@ -24,13 +24,12 @@ from growthsieve.execution import work_table
 from growthsieve.functions import ColumnOrName
 from growthsieve.llm.batches import map_chunks, whole_text
 from growthsieve.llm.hmm import Parameters, expected_counts, log10_likelihoods
-from growthsieve.llm.words import bounds_of, split_words
+from growthsieve.llm.words import bounds_of, flat_runs, split_words
 
 # No word ends in a space, so the end token has that byte's symbol to itself.
 _END_WORD, _END_BYTE = 0, ord(" ")
 _BYTE_SYMBOLS = 256
 _PSEUDO_COUNT = 0.5
-_MIN_SYMBOL_COUNT = 3
 _SPARE_TIES = 64
 # A step of the recursions costs about the same for one sequence as for many, so chunks are large.
 _TEXT_CHUNK_BYTES = 4 << 20
@@ -58,18 +57,18 @@ def fit_language_model(
     learn_from: Column | None = None,
     states: int = 8,
     iterations: int = 5,
-    word_symbols: int = 8192,
+    word_symbols: int | None = 8192,
+    min_symbol_count: int = 3,
     head_words: int = 1 << 18,
 ) -> LanguageModel:
     """Train by Baum-Welch on the whole texts of the rows where ``learn_from`` is true, by default all.
 
-    The other rows only help choose the ``head_words`` to broadcast, which changes no score. Up to ``word_symbols``
-    words get emission probabilities of their own in each state; ties go to the smaller hash. Each iteration adds
-    up the expected counts of all partitions. A repeated row counts each time, a null text is empty, and without
-    training rows the model stays at its prior.
+    The other rows only help choose the ``head_words`` to broadcast, which changes no score. The most frequent
+    ``word_symbols`` words that occur ``min_symbol_count`` times get emission probabilities of their own in each state;
+    ties go to the smaller hash. With None and 1 every training word does, and every task then holds a number for
+    each word and state. Each iteration adds up the expected counts of all partitions. A repeated row counts each
+    time, a null text is empty, and without training rows the model stays at its prior.
     """
-    if word_symbols > (1 << 16) - _BYTE_SYMBOLS:
-        raise ValueError("symbols must fit 16 bits")
     docs = docs.select(
         whole_text(), (F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)).alias("learn")
     )
@@ -80,8 +79,8 @@ def fit_language_model(
         )
     )
     known = vocabulary.where(F.col("count") > 0)
-    eligible = vocabulary.where((F.col("count") >= _MIN_SYMBOL_COUNT) & (F.col("word") != _END_WORD))
-    own = _most(eligible, "count", word_symbols)
+    eligible = vocabulary.where((F.col("count") >= max(min_symbol_count, 1)) & (F.col("word") != _END_WORD))
+    own = _most(eligible, "count", eligible.count() if word_symbols is None else word_symbols)
     own["symbol"] = _BYTE_SYMBOLS + np.arange(len(own))
     frequent = _most(vocabulary, "seen", head_words)
     head = pd.concat([own, frequent.assign(symbol=frequent["last_byte"])]).drop_duplicates("word")
@@ -96,7 +95,7 @@ def fit_language_model(
         masses[last_byte] += tokens + _PSEUDO_COUNT * words
     masses[:_BYTE_SYMBOLS] -= np.bincount(own["last_byte"], masses[_BYTE_SYMBOLS:], _BYTE_SYMBOLS)
 
-    sequences = work_table(_symbol_sequences(docs.where("learn"), head))
+    sequences = work_table(_symbol_sequences(docs.where("learn"), head, _symbol_type(len(masses))))
     parameters = _initial_parameters(masses, states)
     for _ in range(iterations):
         parameters = _maximise(_corpus_counts(sequences, parameters), masses)
@@ -109,7 +108,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, keep: Sequence[Column
 
     ``base_score`` is that under a unigram model with half a count added to every word and to one unknown word.
     ``n_tokens`` includes the end token, ``n_known`` counts the tokens seen in training, and ``train_tokens`` is the
-    size of the training set. A null or empty text is the end token alone.
+    size of the training set. A null or empty text is the end token alone. Repeated rows are repeated in the result,
+    other columns are ignored, and an empty table gives no rows.
     """
     head, parameters, log_masses = model.head, model.parameters, np.log10(model.masses)
 
@@ -195,14 +195,18 @@ def _look_up(head: Broadcast, words: np.ndarray, last_bytes: np.ndarray) -> tupl
     return found, np.append(head_counts, 0)[places], np.where(found, np.append(head_symbols, 0)[places], last_bytes)
 
 
-def _symbol_sequences(docs: DataFrame, head: Broadcast) -> DataFrame:
-    """Each text as 16-bit symbols. Sorting brings texts of like length, which take like numbers of steps, together."""
+def _symbol_type(symbols: int) -> np.dtype:
+    return np.dtype("<u2" if symbols <= 1 << 16 else "<u4")
+
+
+def _symbol_sequences(docs: DataFrame, head: Broadcast, symbol_type: np.dtype) -> DataFrame:
+    """Each text as packed symbols. Sorting brings texts of like length, which take like numbers of steps, together."""
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for part in parts:
             words, last_bytes, bounds = _tokens(part["text"])
             *_, symbols = _look_up(head, words, last_bytes)
-            yield [[sequence.tobytes() for sequence in np.split(symbols.astype("<u2"), bounds[1:-1])]]
+            yield [[sequence.tobytes() for sequence in np.split(symbols.astype(symbol_type), bounds[1:-1])]]
 
     return map_chunks(docs.select("text"), encode, "symbols binary").sortWithinPartitions(F.length("symbols"))
 
@@ -215,15 +219,14 @@ def _initial_parameters(masses: np.ndarray, states: int) -> Parameters:
 
 def _corpus_counts(sequences: DataFrame, parameters: Parameters) -> Parameters:
     """Each task sums the expected counts of its sequences, and a shuffle sums the tasks' matrices row by row."""
-    matrix = parameters.stacked().astype(np.float32)
+    matrix, symbol_type = parameters.stacked().astype(np.float32), _symbol_type(len(parameters.emission))
     states = [f"state_{number}" for number in range(matrix.shape[1])]
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
         totals = np.zeros(matrix.shape)
         for part in parts:
-            encoded = part["symbols"].to_pylist()
-            symbols, lengths = np.frombuffer(b"".join(encoded), "<u2"), np.array([*map(len, encoded)]) // 2
-            totals += expected_counts(Parameters.unstack(matrix), symbols, lengths).stacked()
+            symbols, bounds = flat_runs(part["symbols"], symbol_type)
+            totals += expected_counts(Parameters.unstack(matrix), symbols, np.diff(bounds)).stacked()
         used = np.flatnonzero(totals.any(axis=1))
         yield [used, *totals[used].T]
 

@@ -91,6 +91,14 @@ def test_the_broadcast_words_are_the_most_frequent_with_ties_by_hash(spark, head
     assert list(model.head.value[0]) == [row.word for row in ranked[:head_words]]
 
 
+def test_every_word_can_have_emissions_of_its_own(spark):
+    texts = [" ".join(f"w{number}" for number in range(start, start + 700)) for start in range(0, 70_000, 700)]
+    options = {"word_symbols": None, "min_symbol_count": 1, "states": 1, "iterations": 1}
+    model = fit_language_model(documents(spark, texts), **options)
+    own = model.parameters.emission[256:, 0]
+    assert len(own) == 70_000 and own == pytest.approx(own[0])
+
+
 def test_the_states_learn_what_a_unigram_model_cannot(spark, model):
     texts = [prose(99, 300, lang) for lang in SYLLABLES]
     interleaved = " ".join(word for words in zip(*map(str.split, texts)) for word in words)
