@@ -6,12 +6,13 @@ With ``A`` the incidence matrix of documents by n-grams, ``A @ A.T`` holds the o
 1. A screen of about a third of the entries discards the rows that are plainly too original.
 2. Equal rows collapse into one with a weight, so that a group of copies costs no more than a single document.
 3. Columns with one entry add nothing to the product and go; so do the rows that are left with too few.
-4. Similar rows are packed into blocks of bounded size. Two blocks are multiplied only if their sizes fit and they
-   meet in a *prefix* column: linked rows must share one of their ``n - ceil(t * n) + 1`` rarest.
+4. Similar rows are packed into blocks of bounded size. Two blocks are multiplied only if they meet in a *prefix*
+   column, since linked rows share one of their ``n - ceil(t * n) + 1`` rarest, and if each has a row within the
+   other's *reach*: the largest size to which one of its rows could link if all its shared columns matched.
 5. A task accumulates the overlaps of two blocks and reports link counts and a spanning forest, never the pairs.
 
-No step can lose a link. A passage that many documents share sorts last and so joins no blocks. Hot keys, such as
-its shingles or a large group of copies, are pre-aggregated, and salted where they are joined back to their rows.
+No step can lose a link. Pages that share a template but differ too much in the rest are out of each other's reach, and
+cost no product. Hot keys, such as its shingles or a large group of copies, are pre-aggregated, and salted in joins.
 """
 
 import hashlib
@@ -32,6 +33,7 @@ from growthsieve.operators.skew import ROWS_PER_SLICE, join_null_safe, salted_lo
 
 _BLOCK_ENTRIES = 1 << 18
 _STRIP_COLUMNS = 4096
+_BLOCKS_PER_SLICE = 1000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -74,7 +76,7 @@ def _join(docs: DataFrame, percent: int, width: int, block_rows: int) -> DataFra
         suspects = sets.where(F.col("digest").isNotNull())
         # Writing the table fixes the row numbers, whatever happens to executors later.
         rows = work_table(_distinct_sets(suspects).withColumn("row", F.monotonically_increasing_id()))
-        blocks = work_table(_pack_blocks(_shared_columns(rows, percent), block_rows))
+        blocks = work_table(_pack_blocks(_shared_columns(rows, percent), percent, block_rows))
         products = work_table(_multiply(_tiles(blocks, percent), percent))
 
     grouped = _attach(suspects.drop("columns"), _groups(rows, products), "digest", "identity", rows.select("copies"))
@@ -208,7 +210,7 @@ def _shared_columns(rows: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _pack_blocks(matrix: DataFrame, block_rows: int) -> DataFrame:
+def _pack_blocks(matrix: DataFrame, percent: int, block_rows: int) -> DataFrame:
     """Sort the rows by anchor and size, and cut them into blocks of one anchor and of bounded rows and entries."""
     member = ["node", "size", "copies", "columns"]
 
@@ -218,27 +220,35 @@ def _pack_blocks(matrix: DataFrame, block_rows: int) -> DataFrame:
             bounds = np.append(np.flatnonzero(place % block_rows == 0), part.num_rows)
             prefix_bounds = bounds_of(part["prefix"].value_lengths().to_numpy())[bounds]
             prefix, prefix_bounds = distinct_runs(part["prefix"].flatten().to_numpy(), prefix_bounds)
+            reach = (100 + percent) * part["columns"].value_lengths().to_numpy().astype(np.int64) // percent
             yield [
                 part["row"].take(bounds[:-1]),
                 part["size"].take(bounds[:-1]),
-                part["size"].take(bounds[1:] - 1),
+                np.maximum.reduceat(reach - part["size"].to_numpy(), bounds[:-1]),
                 pa.ListArray.from_arrays(prefix_bounds, prefix),
                 pa.ListArray.from_arrays(bounds, part.select(member).to_struct_array()),
             ]
 
     rows_type = matrix.select(member).schema.simpleString()
-    schema = f"block long, smallest long, largest long, prefix array<long>, rows array<{rows_type}>"
+    schema = f"block long, smallest long, reach long, prefix array<long>, rows array<{rows_type}>"
     return map_chunks(matrix.orderBy("anchor", "size", "row"), pack, schema, "columns", _BLOCK_ENTRIES)
 
 
 def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks, ``left`` and ``right``, whose product can hold a link. On the diagonal, right is empty."""
-    pattern = blocks.select(F.explode("prefix").alias("column"), "block", "smallest", "largest")
-    sizes_fit = F.expr(f"100 * a.largest >= {percent} * b.smallest AND 100 * b.largest >= {percent} * a.smallest")
+    """The pairs of blocks, ``left`` and ``right``, whose product can hold a link. On the diagonal, right is empty.
+
+    Of two such blocks, the one with the smaller row must reach its own smallest size. Only those few are looked up.
+    """
+    able = blocks.where(F.col("reach") >= F.col("smallest"))
+    bounds = F.struct("smallest", "block", "reach")
+    probes = blocks.select(F.explode("prefix").alias("column"), bounds.alias("b"))
+    indexed = able.select(F.explode("prefix").alias("column"), bounds.alias("a"))
+    if probes.groupBy("column").count().where(F.col("count") > _BLOCKS_PER_SLICE).count():
+        meetings = salted_lookup(probes, indexed, ["column"], "b", rows_per_slice=_BLOCKS_PER_SLICE)
+    else:
+        meetings = probes.join(indexed, "column")
     off_diagonal = (
-        pattern.alias("a")
-        .join(pattern.alias("b"), "column")
-        .where((F.col("a.block") < F.col("b.block")) & sizes_fit)
+        meetings.where("a < b AND a.reach >= b.smallest AND b.reach >= a.smallest")
         .select(F.array("a.block", "b.block").alias("tile"))
         .distinct()
         .withColumn("block", F.explode("tile"))
@@ -247,7 +257,7 @@ def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
         .agg(F.collect_list("rows").alias("sides"))
         .select(F.col("sides")[0].alias("left"), F.col("sides")[1].alias("right"))
     )
-    return off_diagonal.union(blocks.select("rows", F.array()))
+    return off_diagonal.union(able.select("rows", F.array()))
 
 
 def _multiply(tiles: DataFrame, percent: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from growthsieve.llm import jaccard
 from growthsieve.llm.jaccard import jaccard_join, keep_one_per_group
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, plan_of, prose, shingle_set
@@ -52,13 +53,22 @@ def test_groups_and_link_counts_equal_brute_force(spark, percent, width, block_r
 
 def test_hot_shingles_and_large_groups_of_copies_are_salted_and_lose_no_link(spark, monkeypatch, capsys):
     monkeypatch.setattr("growthsieve.llm.jaccard.ROWS_PER_SLICE", 5)
+    monkeypatch.setattr("growthsieve.llm.jaccard._BLOCKS_PER_SLICE", 2)
     passage = prose(2, 70)
     rows = list(enumerate([*[passage] * 30, *(f"{prose(seed, seed % 30)} {passage}" for seed in range(100, 160))]))
-    joined = jaccard_join(documents(spark, rows))
+    joined = jaccard_join(documents(spark, rows), block_rows=4)
     assert "_slice" in plan_of(joined, capsys)
     assert_rows(joined, all_pairs(rows, 80, 5))
 
 
+def test_pages_of_one_template_that_cannot_link_cost_no_product(spark, monkeypatch):
+    tiles, multiply = [], jaccard._multiply
+    monkeypatch.setattr(jaccard, "_multiply", lambda *given: tiles.append(given[0].count()) or multiply(*given))
+    pages = [f"{prose(1, 170)} " + " ".join(f"{page}x{word}" for word in range(30)) for page in range(300)]
+    assert jaccard_join(documents(spark, pages), block_rows=10).where("n_links > 0").isEmpty()
+    assert tiles == [0]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     sizes = [(4 * unit - short, 5 * unit) for unit in range(1, 30) for short in (0, 1)]
     texts = [" ".join(f"{pair}x{word}" for word in range(size + 4)) for pair, both in enumerate(sizes) for size in both]
