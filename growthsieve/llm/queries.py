@@ -122,12 +122,14 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_corpus_table(spark, folder, "pages"), path, captured_at=datetime.now(UTC))
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
     captures = warc.read_archives(spark, path).withColumns(measures)
-    captures = work_table(captures.select("page_id", *measures, "record_type", "record_id", "refers_to_record"))
+    facts = ["page_id", *measures, "record_type", "record_id", "refers_to_record", "problem"]
+    captures = work_table(captures.select(*facts))
     return warc.resolve_revisits(captures, ["page_id", *measures]).select(
         "page_id",
         *[F.coalesce(name, f"original.{name}").alias(name) for name in measures],
         "record_type",
         F.col("original.page_id").alias("refers_to"),
+        "problem",
     )
 
 
@@ -135,7 +137,7 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
     """Write the documents as shards of nearly equal bytes and read them back. ``slot`` is the place in the shard."""
     docs = read_corpus_table(spark, folder).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     target = new_work_folder(spark)
-    loads = sharding.measure_slots(docs)
+    loads = sharding.measure_slots(docs, shards)
     slot_map = sharding.SlotMaps(spark, f"{target}/map").rebalance(loads, shards)
     sharding.write_shards(docs, slot_map, loads, f"{target}/shards")
     return sharding.read_shards(spark, f"{target}/shards").select(
@@ -147,6 +149,7 @@ def balanced_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataF
         F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        "spread",
         F.lit(slot_map.version).alias("map_version"),
     )
 

@@ -1,18 +1,22 @@
 """Shards of nearly equal size, through a fixed number of virtual slots.
 
-A record's hash puts it into one of some thousand slots for good. Only the small map from slots to shards depends
+A text's hash puts it into one of some thousand slots for good. Only the small map from slots to shards depends
 on the data: it is chosen from the bytes per slot, stored in versions, and edited rather than rebuilt when the data
 drifts or the number of shards changes. A rebalance therefore moves just the slots that it names.
+
+Equal texts share a slot, and so a shard, unless their group is too heavy for one. It is then *spread* by id.
 """
 
 import heapq
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from growthsieve.execution import work_table
 from growthsieve.llm.batches import whole_row, whole_text
 from growthsieve.sinks.versions import VersionedFolder
 
@@ -24,10 +28,11 @@ RECORD_OVERHEAD = 16
 
 @dataclass(frozen=True)
 class SlotLoads:
-    """The bytes and the rows in each virtual slot."""
+    """The bytes and the rows in each virtual slot, and the hashes of the texts that are ``spread``."""
 
     sizes: list[int]
     rows: list[int]
+    spread: Sequence[int] = ()
 
 
 @dataclass(frozen=True)
@@ -43,17 +48,29 @@ def record_size() -> Column:
     return F.octet_length(whole_text()).cast("long") + RECORD_OVERHEAD
 
 
-def virtual_slot(slots: int) -> Column:
-    """A record's slot. Both id and text are hashed, so neither copies nor null or repeated ids pile up."""
-    return F.pmod(_record_hash(), F.lit(slots)).cast("int")
+def virtual_slot(slots: int, spread: Sequence[int] = ()) -> Column:
+    """A record's slot, by its text alone unless the hash of that is among those ``spread``."""
+    hashed = F.when(_text_hash().isin(*spread), _record_hash()).otherwise(_text_hash())
+    return F.pmod(hashed, F.lit(slots)).cast("int")
+
 
+def measure_slots(docs: DataFrame, shards: int, slots: int = DEFAULT_SLOTS, task_bytes: int = 1 << 30) -> SlotLoads:
+    """Add up all documents by virtual slot. Null and empty texts are equal, and an empty table gives empty slots.
 
-def measure_slots(docs: DataFrame, slots: int = DEFAULT_SLOTS) -> SlotLoads:
-    """Add up all documents by virtual slot."""
-    if not 0 < slots <= MAX_SLOTS:
-        raise ValueError(f"slots must be between 1 and {MAX_SLOTS}")
-    loads = SlotLoads([0] * slots, [0] * slots)
-    for slot, size, rows in docs.groupBy(virtual_slot(slots)).agg(F.sum(record_size()), F.count("*")).collect():
+    A group of equal texts is spread if it outweighs the mean of that many ``shards``, or the ``task_bytes`` that one
+    task should write at most. So there are fewer such groups than shards, or than one per ``task_bytes``.
+    """
+    if not 0 < shards <= slots <= MAX_SLOTS:
+        raise ValueError(f"slots must be between the number of shards and {MAX_SLOTS}")
+    measures = F.sum(record_size()).alias("size"), F.count("*").alias("rows")
+    groups = work_table(docs.groupBy(_text_hash().alias("text_hash")).agg(*measures))
+    limit = min((groups.agg(F.sum("size")).first()[0] or 0) / shards, task_bytes)
+    too_heavy = groups.where((F.col("size") > limit) & (F.col("rows") > 1))
+    loads = SlotLoads([0] * slots, [0] * slots, sorted(group.text_hash for group in too_heavy.collect()))
+    by_slot = groups.groupBy(F.pmod("text_hash", F.lit(slots))).sum("size", "rows")
+    if loads.spread:
+        by_slot = docs.groupBy(virtual_slot(slots, loads.spread)).agg(*measures)
+    for slot, size, rows in by_slot.collect():
         loads.sizes[slot], loads.rows[slot] = size, rows
     return loads
 
@@ -118,30 +135,35 @@ class SlotMaps:
 def write_shards(docs: DataFrame, slot_map: SlotMap, loads: SlotLoads, path: str, file_bytes: int = 256 << 20) -> None:
     """Write every row as Parquet under ``path/shard=<n>``, which must not exist. ``loads`` are those of ``docs``.
 
-    Rows gain their ``virtual_slot`` and their ``position`` in the shard, gapless from 0; these and ``shard`` replace
-    columns of the same names. Identical rows get neighbouring positions. A shard is cut into files of whole slots
-    and about ``file_bytes``, each numbered by its own task from an offset known from ``loads``. The one shuffle
-    thus never gathers a large shard in a task.
+    Rows gain their ``virtual_slot``, whether their group is ``spread``, and their ``position`` in the shard, gapless
+    from 0; these and ``shard`` replace columns of the same names. Identical rows get neighbouring positions, and an
+    empty table gives a folder without files. A shard is cut into files of whole slots and about ``file_bytes``, each
+    numbered by its own task from an offset known from ``loads``. So no task gathers a large shard.
     """
-    slots = len(slot_map.shards)
+    slot = virtual_slot(len(slot_map.shards), loads.spread).alias("virtual_slot")
+    spread = _text_hash().isin(*loads.spread).alias("spread")
     layout = _file_layout(slot_map, loads, file_bytes)
     in_file = Window.partitionBy("file").orderBy("virtual_slot", "record_hash")
     position = F.col("file_start") + F.row_number().over(in_file) - 1
-    own_columns = F.col("row").dropFields("shard", "virtual_slot", "position")
+    own_columns = F.col("row").dropFields("shard", "virtual_slot", "spread", "position")
     (
-        docs.select(whole_row(), virtual_slot(slots).alias("virtual_slot"), _record_hash().alias("record_hash"))
+        docs.select(whole_row(), slot, spread, _record_hash().alias("record_hash"))
         .join(F.broadcast(docs.sparkSession.createDataFrame(layout)), "virtual_slot")
         .repartitionById(len(layout["file"].unique()), F.col("file"))
-        .select(own_columns.alias("row"), "shard", "virtual_slot", position.alias("position"))
-        .select("row.*", "virtual_slot", "position", "shard")
+        .select(own_columns.alias("row"), "shard", "virtual_slot", "spread", position.alias("position"))
+        .select("row.*", "virtual_slot", "spread", "position", "shard")
         .write.partitionBy("shard")
         .parquet(path)
     )
 
 
 def read_shards(spark: SparkSession, path: str, columns: str = "doc_id long, text string") -> DataFrame:
-    """These ``columns`` of written shards, with ``virtual_slot``, ``position`` and ``shard``."""
-    return spark.read.schema(f"{columns}, virtual_slot int, position long, shard int").parquet(path)
+    """These ``columns`` of written shards, with ``virtual_slot``, ``spread``, ``position`` and ``shard``."""
+    return spark.read.schema(f"{columns}, virtual_slot int, spread boolean, position long, shard int").parquet(path)
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text())
 
 
 def _record_hash() -> Column:

@@ -5,12 +5,13 @@ reader groups them by the origin's identifier, orders them by segment number and
 Only then can the chunked transfer framing be undone, since a segment may end anywhere in it. Segments alone are
 shuffled; all other records are decoded by the task that reads them.
 
-All files go through Spark's own readers and writers, so any file system works and a lost task is redone.
+Archives are parsed once, into a work table. They are written by tasks, and a lost task is simply redone.
 """
 
 import gzip
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
+from itertools import accumulate
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from growthsieve.execution import MAX_BROADCAST_ROWS, work_table
 from growthsieve.llm import warc_format
 from growthsieve.llm.batches import CHUNK_BYTES, map_chunks, whole_text
 from growthsieve.operators.skew import salted_lookup
+from growthsieve.sinks.task_files import FileSeries, write_files
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_SEGMENT_BYTES = 8 << 20
@@ -60,8 +62,8 @@ def write_archives(
     characters that a URI may not hold are percent-encoded. Other columns are ignored, and an empty table gives a
     folder without records.
 
-    Files hold at most about ``file_bytes`` before compression. Each record is a gzip member of its own, as is usual
-    for ``.warc.gz``, although Spark names the files ``part-*.txt``.
+    The files ``part-*.warc.gz`` hold at most about ``file_bytes`` before compression. As is usual, each record is a
+    gzip member of its own.
     """
     if not 0 < segment_bytes <= _MAX_SEGMENT_BYTES:
         raise ValueError(f"segment_bytes must be between 1 and {_MAX_SEGMENT_BYTES}")
@@ -83,12 +85,16 @@ def write_archives(
         return warc_format.format_records(fields, block, segment_bytes)
 
     def serialise(parts: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        written = 0
         for part in parts:
-            yield [[_open_gzip_member(record) for page in part.to_pylist() for record in records_of(page)]]
+            records = [record for page in part.to_pylist() for record in records_of(page)]
+            *starts, written = accumulate(map(len, records), initial=written)
+            members = [gzip.compress(record, compresslevel=3, mtime=0) for record in records]
+            yield [[{"number": start // file_bytes} for start in starts], members]
 
-    members = map_chunks(_plan_records(pages, min_revisit_bytes), serialise, "member binary", column="payload")
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", max(file_bytes // segment_bytes, 1)).text(path, "none", lineSep="\0")
+    schema = "file struct<number: long>, line binary"
+    lines = map_chunks(_plan_records(pages, min_revisit_bytes), serialise, schema, column="payload")
+    write_files(lines, path, lambda number: FileSeries("part", b""), ".warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -98,7 +104,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     :func:`resolve_revisits`), and that of any other record is its block. A damaged record is kept, with a null
     payload and a ``problem``. A folder without records gives no rows. One task holds one whole file as stored.
     """
-    return _decode_payloads(reassemble(read_records(spark, path)))
+    return _decode_payloads(reassemble(work_table(read_records(spark, path))))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -201,16 +207,6 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return marked.withColumns({"original": original, "payload": own_payload}).drop("first", "copies")
 
 
-def _open_gzip_member(record: bytes) -> bytes:
-    """The record compressed, less the last byte, which Spark's text writer supplies as its line separator.
-
-    That byte is the highest of the uncompressed size, and so zero below 16 MB. A larger record, which only an
-    enormous header can make, is followed by an empty member to end on.
-    """
-    members = gzip.compress(record, compresslevel=3, mtime=0)
-    return (members + gzip.compress(b"", mtime=0) if members[-1] else members)[:-1]
-
-
 def _decode_payloads(records: DataFrame) -> DataFrame:
     is_http = (F.col("record_type") == "response") & F.lower("content_type").startswith("application/http")
     rows = records.select(

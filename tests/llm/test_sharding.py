@@ -24,7 +24,7 @@ def test_written_shards_are_whole_balanced_and_numbered_without_gaps(spark, tmp_
     copies = [prose(0, 40)] * 700
     rows = [*enumerate([*ODD_TEXTS, *copies, *(prose(seed, seed % 90) for seed in range(1400))])]
     docs = documents(spark, [*rows, (5, "twice"), (5, "twice"), (None, None)]).withColumn("Shard", F.lit("mine"))
-    loads = sharding.measure_slots(docs, slots=1024)
+    loads = sharding.measure_slots(docs, shards=5, slots=1024)
     slot_map = sharding.SlotMaps(spark, str(tmp_path / "map")).rebalance(loads, shards=5)
     sharding.write_shards(docs, slot_map, loads, str(tmp_path / "shards"), file_bytes=30_000)
 
@@ -39,6 +39,8 @@ def test_written_shards_are_whole_balanced_and_numbered_without_gaps(spark, tmp_
     assert all(sorted(positions[shard]) == list(range(len(positions[shard]))) for shard in range(5))
     sizes = totals([size for *_, size in placed], [shard for shard, *_ in placed])
     assert len(sizes) == 5 and max(sizes) < 1.01 * min(sizes)
+    groups = written.groupBy("text", "spread").agg(F.count_distinct("shard").alias("shards"))
+    assert rows_of(groups.where("spread OR shards > 1")) == [(copies[0], True, 5)]
     assert len(list(tmp_path.glob("shards/*/*.parquet"))) > 5
 
 

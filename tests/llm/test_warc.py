@@ -39,9 +39,10 @@ def test_pages_come_back_exactly_from_segments_in_many_files(spark, tmp_path, mo
     rows = [(page_id, url if page_id else None, html) for page_id, html, *_ in responses + revisits]
     pages = documents(spark, rows, "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"), WHEN, segment_bytes=700, chunk_bytes=101, file_bytes=20_000)
-    assert len(list(tmp_path.glob("w/part-*"))) > 4
+    assert len(list(tmp_path.glob("w/part-*.warc.gz"))) > 4
 
     captures = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "w")), ["page_id", "payload"])
+    assert not any(file.endswith(".warc.gz") for file in captures.inputFiles())
     assert_rows(
         captures.selectExpr(
             "page_id", "record_type", "payload", "original.payload AS full", "original.page_id AS first"
@@ -56,7 +57,7 @@ def test_pages_come_back_exactly_from_segments_in_many_files(spark, tmp_path, mo
 def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     pages = spark.createDataFrame([(1, "http://example.com/", "a" * 250)], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "w"), WHEN, segment_bytes=200)
-    rest, members = b"".join(file.read_bytes() for file in tmp_path.glob("w/part-*")), []
+    rest, members = b"".join(file.read_bytes() for file in tmp_path.glob("w/part-*.warc.gz")), []
     while rest:
         inflater = zlib.decompressobj(wbits=31)
         members.append(inflater.decompress(rest))
