@@ -24,7 +24,7 @@ from growthsieve.llm.pii_candidates import CERTAIN, PROPOSED, features, is_valid
 from growthsieve.llm.spans import drop_covered, find_spans, replace_spans
 
 CERTAIN_KINDS = [generator.kind for generator in CERTAIN]
-KINDS = [generator.kind for generator in (*CERTAIN, *PROPOSED)]
+KINDS = list(dict.fromkeys(generator.kind for generator in (*CERTAIN, *PROPOSED)))
 _THRESHOLD_STEP = 0.05
 
 
@@ -37,7 +37,7 @@ class PiiModel:
 
 
 def fit_pii_model(
-    examples: DataFrame, max_training_rows: int = 50_000, trees: int = 12, depth: int = 6, miss_cost: float = 2.0
+    examples: DataFrame, max_training_rows: int = 50_000, trees: int = 16, depth: int = 6, miss_cost: float = 2.0
 ) -> PiiModel:
     """Learn from rows of ``text`` and ``spans``, each with the ``start`` and ``end`` of some personal data.
 

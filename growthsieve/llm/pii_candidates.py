@@ -19,6 +19,9 @@ CERTAIN = (
 
 _AT = r"(?: ?[\[(]at[\])] ?| at |@)"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+# Words for a password, and words that may stand between one and its value, in English, German, French and Spanish.
+_PASSWORD = "password|passphrase|passcode|passwd|pwd|passwort|kennwort|mot de passe|contraseña"
+_LINK = "is|was|to|ist|lautet|est|es"
 # These aim at recall. They overlap each other and match many harmless things, which the trees must sort out.
 PROPOSED = (
     Generator("account", "[0-9]", r"(?<!\w)[0-9](?:[ -]?[0-9]){11,18}(?!\w)"),
@@ -27,7 +30,12 @@ PROPOSED = (
     Generator("local_phone", "[0-9]", r"(?<!\w)\(?[0-9](?:\)?[ ./-]?[0-9]){6,13}(?!\w)"),
     Generator("ipv6", "[:=]", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,7}(?!\w)"),
     Generator("secret", "[0-9]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]{20,}+={0,2}"),
-    Generator("password", "[:=]", r"""(?<=[:=] ?["']?)[^\s"'/][^\s"']{5,63}(?![^\s"'])"""),
+    Generator("password", "[:=]", r"""(?<=[:=] ?["']?)[^\s"'/:=][^\s"']*+"""),
+    Generator(
+        "password",
+        "(?i)pass|pwd|wort|contras",
+        rf"""(?iu)(?<=[ "'=])(?<=(?:{_PASSWORD})(?: (?:{_LINK}) |=)["']?)[^\s"']++""",
+    ),
     Generator(
         "spelled_email",
         r"(?i)[\[( ](?:dot[\]) ]|at[\])])",
@@ -37,14 +45,23 @@ PROPOSED = (
 
 # Words that announce personal data, and words that announce a harmless code, in English, German, French and Spanish.
 _PERSONAL_CUES = (
-    "card|visa|mastercard|amex|account|karte|konto|carte|compte|tarjeta|cuenta|iban|ssn|social security|"
-    "call|phone|tel|mobile|fax|telefon|téléphone|teléfono|mail|contact|write|host|address"
+    "card|visa|mastercard|amex|account|karte|konto|carte|compte|tarjeta|cuenta|iban",
+    "ssn|social security",
+    "call|phone|tel|telephone|mobile|cell|fax|telefon|téléphone|teléfono",
+    "e?mail|contact|write|host|address",
 )
-_SECRET_CUES = "password|passwd|pwd|passwort|passe|contraseña|secret|token|key|bearer"
 _HARMLESS_CUES = (
     "order|invoice|tracking|serial|isbn|sku|ref|item|bestellung|rechnung|commande|facture|pedido|factura|"
     "commit|sha1|sha256|md5|checksum|uuid|version|build|total|timestamp"
 )
+# These count only right before a value: words for a password, for a credential, and two that often mean neither.
+_SECRET_CUES = (_PASSWORD, "(?:api|access|secret|private|auth|client)[ _-]?(?:key|token|secret)|bearer|_secret|_token")
+_VAGUE_CUES = ("secret|token", "key")
+# What stands in code, forms and templates where a value would, and what only code looks like.
+_PLACEHOLDER = (
+    r"(?i)^(?:[$%<{\[(]|[*x.]++$|your|(?:none|null|nil|true|false|str|string|required|optional|hidden|password)\W*+$)"
+)
+_EXPRESSION = r"^[A-Za-z_]++(?:(?:\.[A-Za-z_]++)++[,;:)]*+$|(?:\.[A-Za-z_]++)*+[(\[])"
 
 
 def is_valid(match: Column) -> Column:
@@ -63,15 +80,21 @@ def is_valid(match: Column) -> Column:
 def features(match: Column) -> Column:
     """The numbers by which a ``PROPOSED`` match is judged: its generator, its format and its context."""
     value, before, after = match["value"], match["before"], match["after"]
+    any_cue = "|".join([*_PERSONAL_CUES, _HARMLESS_CUES])
 
     def count(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern))
 
     def announced_by(cues: str) -> Column:
-        return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})(?:\P{{L}}+\p{{L}}{{1,6}})?[^\p{{L}}0-9]*$")
+        """One of the cues stands at most three short words before, in the same sentence, and no other cue between."""
+        other_word = rf"\P{{L}}++(?!(?:{any_cue})s?\b)(?<!\p{{L}}{{4}}[.!?] )\p{{L}}{{1,7}}+"
+        return before.rlike(rf"(?iu)(?<!\p{{L}})(?:{cues})s?(?:{other_word}){{0,3}}\P{{L}}*+$")
+
+    def assigned_to(cues: str) -> Column:
+        return before.rlike(rf"""(?iu)(?:{cues})["']? ?(?:[:=]|{_LINK})? ?["']?$""")
 
     numbers = [
-        *(match["span"]["kind"] == generator.kind for generator in PROPOSED),
+        *(match["span"]["kind"] == kind for kind in dict.fromkeys(generator.kind for generator in PROPOSED)),
         F.length(value),
         *map(count, ("[0-9]", "[A-Z]", "[a-z]", " ", "-", r"\.", "[:/]", r"[(\[]", "[0-9][A-Za-z]")),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
@@ -79,7 +102,10 @@ def features(match: Column) -> Column:
         value.rlike(r"^\(?0"),
         value.rlike(r"^[\p{XDigit}-]++$"),
         value.rlike(r"^(?:19|20)\d\d[ ./-]|^\d\d[./-]\d\d[./-](?:19|20)?\d\d(?: |$)"),
-        *map(announced_by, (_PERSONAL_CUES, _SECRET_CUES, _HARMLESS_CUES)),
+        value.rlike(r"^\p{L}\p{Ll}*+(?:[-_]\p{Ll}++)*+[.,;:!?)]*+$"),
+        value.rlike(_PLACEHOLDER) | value.rlike(_EXPRESSION),
+        *map(announced_by, (*_PERSONAL_CUES, _HARMLESS_CUES)),
+        *map(assigned_to, (*_SECRET_CUES, *_VAGUE_CUES)),
         before.rlike(r"""[:=] ?["']?$"""),
         before.rlike(r"[$€£#] ?$|[0-9][.,]$"),
         after.rlike(r"^[.,:][0-9]|^ ?(?:[%€]|(?:km|kg|ms|EUR|USD)\b)"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from growthsieve.llm.batches import whole_text
 from growthsieve.llm.spans import CONTEXT_CHARS
 
-_PASSAGES = 256
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 # In a format, each of these signs stands for a random character of its alphabet.
 _ALPHABETS = {
@@ -24,13 +23,22 @@ _ALPHABETS = {
 
 _LONG_NUMBERS = ("#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####", "#### ###### #####")
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "&" * 32, "&" * 40)
-_WORDS = ("~" * 6, "~" * 11, "^~~~~~~~", "~~~~~~##", "^~~~~#!~~")
+_WORDS = ("~", "~~~", "~" * 6, "~" * 11, "^~~~~~~~", "~~~~~~~,", "~~~~~~~~.", "~~~~-~~~~~", "~~~~_~~")
+_PASSWORDS = ("~~~##", "~~~~~~##", "^~~~~#!~~", "^~~~~~####!", "~#~~#~.", "*#*^" * 3, "^~~~#-" * 20, "*#*^" * 20)
+_NO_VALUES = (
+    *("~~~~~~~~.~~~~~~~~~~(#))", "~~~_~~~~()", "~~.~~~~~~~[", "~~~~.~~~~~~~~", "~~~~~(", "~~~~~~.~~~.~~~~~,"),
+    *("$^^_^^^^", "${^^^^^^}", "<~~~~~~~~>", "{{", "None", "null,", "string;", "true", "required", "xxxxxxxx"),
+)
+_PASSWORD_FIELDS = ("password: ", "pwd=", 'PASSWORD = "', "Passwort: ", "mot de passe : ", '"db_password": "')
+_PASSWORD_SENTENCES = ("my password is ", "Kennwort lautet ", "set the passphrase to ")
+_CREDENTIAL_FIELDS = ("API_KEY=", "client_secret: ", 'auth token = "')
+_VAGUE_FIELDS = ("key: ", "key=", 'key = "', "token: ", "token = ", "secret: ")
 # Whether the values are personal, their formats, and what may stand right before them.
 _FAMILIES = (
     (True, _LONG_NUMBERS, ("", "", "", "card number: ", "Visa ", "account no. ", "Karte ", "tarjeta ")),
     (True, ("^^## #### #### #### #### ##", "^^##" + "#" * 18, "^^## ^^^^ #### #### #### ##"), ("", "IBAN: ", "Konto ")),
     (True, ("###-##-####",), ("", "SSN ", "social security number: ")),
-    (True, ("#" * 9, "### ## ####"), ("SSN: ", "social security number ")),
+    (True, ("#" * 9, "### ## ####"), ("SSN: ", "social security number is ")),
     (
         True,
         ("(###) ###-####", "###-###-####", "###.###.####", "0## #######", "0# ## ## ## ##", "0#### ######"),
@@ -38,9 +46,13 @@ _FAMILIES = (
     ),
     (True, ("#" * 10, "###-####", "### ### ###", "### ### ####"), ("call ", "phone number ", "Tel: ", "teléfono ")),
     (True, (":".join(["%%%%"] * 8), "2###:%%%::%%%%:%%", "fe80::%%%%:%%%:%%%%:%%%%"), ("", "host ", "address: ")),
-    (True, (*_DIGESTS, "*" * 24, "*" * 40), ('token = "', "API_KEY=", "secret: ", "Bearer ", "access key '")),
+    (True, (*_DIGESTS, "*" * 24, "*" * 40), ('token = "', "secret: ", "Bearer ", "access key '", *_CREDENTIAL_FIELDS)),
     (True, ("~~~_" + "*" * 36, "~~-" + "*" * 48), ("", "token ", 'key = "')),
-    (True, (*_WORDS, "*" * 12), ("password: ", "pwd=", 'PASSWORD = "', "Passwort: ", "mot de passe : ")),
+    (True, (*_WORDS, *_PASSWORDS, "######"), _PASSWORD_FIELDS),
+    (True, _PASSWORDS, (*_PASSWORD_SENTENCES, *_CREDENTIAL_FIELDS)),
+    (False, _WORDS, (*_PASSWORD_SENTENCES, *_VAGUE_FIELDS)),
+    (False, _NO_VALUES, (*_PASSWORD_FIELDS, *_CREDENTIAL_FIELDS, *_VAGUE_FIELDS)),
+    (False, ("#", "####", "^", "^#", "~~~~#", "#.#)", "^^^^^"), (*_VAGUE_FIELDS, "port: ", "x=")),
     (
         True,
         ("~~~~~ [at] ~~~~~~ [dot] ~~~", "~.~~~~(at)~~~~~.~~", "~~~~## at ~~~~~ dot ~~~"),
@@ -66,21 +78,21 @@ _FAMILIES = (
         ("~~~/20##/0#/~~~~~-~~~~~~~-~~~", "~~~~~~_~~~~~~~_~~~~_20##", "~~~/~~~~~~~~/^^^^^^^-#"),
         ("", "www.", "file: "),
     ),
-    (False, (*_WORDS, "^^^^^^^", "~~~~~~~,", "~~~~~~~~."), ("Note: ", "name=", 'class="', "said: ", "Contact: ")),
+    (False, (*_WORDS, *_PASSWORDS[:-1], *_NO_VALUES), ("Note: ", "name=", 'class="', "said: ", "Contact: ")),
     (False, ("~~~~ at ~~~~~~.~~~", "~~~~~~~ at ~~~.~~~~~.~~"), ("",)),
 )
 
 
-def planted_examples(docs: DataFrame, count: int = 12_000) -> DataFrame:
+def planted_examples(docs: DataFrame, count: int = 12_000, max_passages: int = 256) -> DataFrame:
     """``count`` short texts with the ``spans`` that are personal in them, the same for the same corpus.
 
-    The surroundings come from 256 passages of ``docs`` that hold only words, so that nothing in them is unlabelled
-    personal data. Without such passages the values stand alone.
+    The surroundings come from up to ``max_passages`` passages, chosen by hash from all of ``docs``. They hold only
+    words, so that nothing in them is unlabelled personal data. Without such passages the values stand alone.
     """
     text = whole_text()
     passage = F.substr(text, F.pmod(F.xxhash64(text), F.length(text) + 1).cast("int"), F.lit(2 * CONTEXT_CHARS))
     plain = docs.select(passage.alias("passage")).where(F.col("passage").rlike(r"^[\p{L}\s.,!?]+$"))
-    passages = [row.passage for row in plain.orderBy(F.xxhash64("passage"), "passage").take(_PASSAGES)]
+    passages = [row.passage for row in plain.orderBy(F.xxhash64("passage"), "passage").take(max_passages)]
 
     families = [F.struct(*map(F.lit, (personal, list(formats), list(cues)))) for personal, formats, cues in _FAMILIES]
     families = F.array(*families).cast("array<struct<personal: boolean, formats: array<string>, cues: array<string>>>")

@@ -26,7 +26,8 @@ def find_spans(text: Column, generators: Sequence[Generator]) -> Column:
     """The leftmost non-overlapping matches of each generator in a text that is not null.
 
     Each has a ``span`` (its ``kind``; ``start`` and exclusive ``end`` in code points; ``byte_start`` and ``byte_end``
-    in UTF-8), its ``value``, and the text ``before`` and ``after`` it, at most up to the generator's next match.
+    in UTF-8), its ``value``, and the text ``before`` and ``after`` it. The former runs past two earlier matches
+    of the generator, so that a word can announce a list; the latter ends at its next match.
     """
 
     def search(generator: Generator) -> Column:
@@ -122,7 +123,9 @@ def _locate(found: Column) -> Column:
             (end[1] - F.octet_length(values[at])).alias("byte_start"),
             end[1].alias("byte_end"),
         )
-        before, after = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))
+        length, earlier = F.lit(CONTEXT_CHARS), [F.get(parts, at - back) for back in (2, 1) for parts in (gaps, values)]
+        before = F.right(F.concat_ws("", *[F.right(part, length) for part in (*earlier, gaps[at])]), length)
+        after = F.left(gaps[at + 1], length)
         return F.struct(span.alias("span"), values[at].alias("value"), before.alias("before"), after.alias("after"))
 
     ends = running(F.transform(values, advance), lambda left, right: F.array(left[0] + right[0], left[1] + right[1]))

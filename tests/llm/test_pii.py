@@ -31,6 +31,42 @@ PLAIN = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 10 <= len(digits(value)) <= 15),
 }
 
+# Personal data stands between the angle quotes. No line follows a format of the planted examples to the letter.
+HAND_WRITTEN = [
+    "The key: patience and practice",
+    "sorted(rows, key=operator.itemgetter(1))",
+    "my password is ‹hunter22›",
+    "SSN ‹123456789› and ‹987654321›",
+    f"password: ‹{'correct-Horse7' * 15}›",
+    "password: ‹ab1de›",
+    "The password was changed yesterday, and a password is required.",
+    "Her wifi passphrase is ‹Tr0ub4dor&3› according to the note",
+    "A token: something that stands for something else. The secret: butter.",
+    "token = lexer.next_token(); if token == EOF: return None",
+    "def login(user, password: str, remember=False):",
+    "password = input(prompt)",
+    "password = request.form.password",
+    "DB_PASSWORD=${DB_PASSWORD}\nDB_PORT=5432\nLOG_LEVEL=debug",
+    "database:\n  user: admin\n  password: ‹s3cr3t!pass›\n  pool: 10",
+    '{"username": "sam", "password": "‹Winter2031›", "retries": 3}',
+    "export STORAGE_ACCESS_KEY=‹QX7RT2LM9PZ4WB8KD3VN›",
+    "Authorization: Bearer ‹k9Xp2mQ7vL4nR8sT1wY5zB3cD6fG0hJ›",
+    "min_password_length: 12\nkey: value\nprimary key: customer_id",
+    "https://example.org/login?user=sam&password=‹opensesame9›",
+    "https://example.org/search?q=weather&page=2&sort=newest",
+    "Please call me at ‹555-010-7788› or on ‹(555) 010-1234› after six.",
+    "Her cell is ‹5550102345›, if you need it.",
+    "Mein Passwort ist ‹Blume1987› und meine Karte ‹5500 0000 0000 0005›.",
+    "Transfer it to ‹GB29 NWBK 6016 1331 9268 19› by Friday.",
+    "Invoice number 4471120093 covers order 2024000117.",
+    "The population grew from 3 400 000 to 8 100 000 between 1950-2020.",
+    "Meeting at 14:30, room: B204, topic: budget",
+    "Write to ‹jo.doe@example.com› or ‹jo [at] example [dot] net›.",
+    "Fixed in commit 9fceb02d0ae598e95dc970b74767f19372d61af8, see #1234.",
+    "for (int i=0; i<n; i++) total += weights[i];",
+    "The client connected from ‹192.0.2.44› and ‹2001:db8:85a3::370:7334›.",
+]
+
 
 def plain_spans(text):
     found = [
@@ -89,6 +125,17 @@ def test_values_that_the_model_never_saw_are_judged_rightly(spark, model):
     assert flagged[True] > 0.98 and flagged[False] < 0.02
 
 
+def test_hand_written_prose_code_and_settings_reach_nine_tenths_in_precision_and_recall(spark, model):
+    texts = [re.sub("[‹›]", "", line) for line in HAND_WRITTEN]
+    marked = [re.findall("‹(.*?)›", line) for line in HAND_WRITTEN]
+    found = by_id(pii.find_pii(documents(spark, texts), model))
+    values = [[text[span.start : span.end] for span in row.spans] for text, row in zip(texts, found)]
+    missed = [each for wanted, got in zip(marked, values) for each in wanted if not any(each in one for one in got)]
+    false = [one for wanted, got in zip(marked, values) for one in got if not any(each in one for each in wanted)]
+    assert len(missed) <= 0.1 * sum(map(len, marked)) and len(false) <= 0.1 * sum(map(len, values)), (missed, false)
+    assert values[:6] == marked[:6]
+
+
 def test_odd_rows_and_endless_runs_come_back_whole(spark, model):
     untouched = [*enumerate([*ODD_TEXTS, "1" * 200_000, "a" * 200_000 + "@", prose(1, 50_000)]), (None, None)]
     rows = [(1, "x@y.z"), (1, "x@y.z"), (2, "a@b" + ".c" * 100_000), (3, "é 1.2.3.4; " * 20_000)]
