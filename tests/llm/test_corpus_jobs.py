@@ -1,9 +1,11 @@
 """The queries and the pipeline, on given, hand-built and empty tables. The personal data here is made up."""
 
 import hashlib
+import math
 import os
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +17,10 @@ import corpus_pipeline
 from growthsieve.execution import work_table
 from growthsieve.llm import bpe, queries
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, lower_words, prose
+from tests.llm.test_decontamination import plain_leaks
+from tests.llm.test_jaccard import all_pairs
+from tests.llm.test_licenses import WORD
 from tests.llm.test_pii import plain_spans
 
 DOCUMENTS = "doc_id long, text string, lang string, n_chars long"
@@ -97,10 +102,79 @@ def test_held_out_documents_get_their_language(spark, folder, given):
     assert dict(found).keys() == dict(wanted).keys() and len(found & wanted) >= 0.97 * len(wanted)
 
 
-def test_archived_pages_keep_their_digests(spark, folder):
-    pages = rows_of(queries.read_corpus_table(spark, folder, "pages"), "page_id", "html")
-    expected = [(page_id, len(html.encode()), sha256(html)) for page_id, html in pages]
-    assert_rows(queries.warc_round_trip(spark, folder).drop("record_type", "refers_to"), expected)
+def test_archived_pages_keep_their_digests_and_repeats_refer_to_the_first(spark, folder):
+    first, expected = {}, []
+    for page_id, html in sorted(rows_of(queries.read_corpus_table(spark, folder, "pages"), "page_id", "html")):
+        is_revisit = first.setdefault(html, page_id) != page_id and len(html.encode()) >= 100
+        kind = ("revisit", first[html]) if is_revisit else ("response", None)
+        expected.append((page_id, len(html.encode()), sha256(html), *kind, None))
+    assert_rows(queries.warc_round_trip(spark, folder), expected)
+
+
+def test_ledger_counts_are_those_of_plain_counting_also_at_the_limits(spark, given, tmp_path):
+    own = [f"w{number}" for number in range(50)]
+    at_the_limits = [own, own[:49], [*own[:25], *["x"] * 25], [*own[:24], *["x"] * 26]]
+    texts = [*map(" ".join, at_the_limits), None, *(text for _, text, _ in given)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    expected = []
+    for doc_id, text in enumerate(text or "" for text in texts):
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [line for line in text.split("\n") if lower_words(line)]
+        windows = list(zip(words, words[1:], words[2:]))
+        counts = Counter(windows)
+        repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
+        sizes = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+        expected.append((doc_id, *sizes, repeated, len(words) < 50 or 2 * repeated > len(words)))
+    assert [row[-1] for row in expected[:4]] == [False, True, False, True]
+    ledger = queries.quality_ledger(spark, str(tmp_path))
+    assert_rows(ledger.select(ledger.columns[:7]), expected)
+
+
+def test_unigram_scores_come_from_four_folds(spark, folder, given):
+    tokens = {doc_id: [*lower_words(text), None] for doc_id, text, _ in given}
+    held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 5 == 1}
+    counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
+    total, expected = counts.total(), []
+    for doc_id, own in tokens.items():
+        score = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in own)
+        expected.append((doc_id, doc_id in held_out, len(own), sum(token in counts for token in own), total, score))
+    assert_rows(queries.hmm_scores(spark, folder).drop("score"), expected)
+
+
+def test_groups_are_those_of_comparing_all_pairs(spark, folder, given):
+    assert_rows(queries.jaccard_groups(spark, folder), all_pairs([row[:2] for row in given], 80, 5))
+
+
+def test_base_phrases_are_where_a_plain_search_finds_them(spark, folder, given):
+    phrases, expected = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}, []
+    for doc_id, text, _ in given:
+        words = lower_words(text, WORD)
+        hits = {at: phrases.get(" ".join(words[at : at + 2 + (words[at] != "cc")])) for at in range(len(words))}
+        hits = {at: label for at, label in hits.items() if label}
+        limits = min(hits, default=None), max(hits, default=None)
+        expected.append((doc_id, len(words), len(hits), *limits, ",".join(sorted(set(hits.values())))))
+    assert any(row[2] for row in expected)
+    assert_rows(queries.license_scan(spark, folder).drop("labels", "score"), expected)
+
+
+def test_contamination_is_that_of_comparing_all_items(spark, folder, given):
+    items = rows_of(queries.read_corpus_table(spark, folder, "benchmark"), "item_id", "text")
+    leaks = Counter(doc_id for doc_id, *_ in plain_leaks([row[:2] for row in given], items))
+    found = queries.benchmark_contamination(spark, folder).select("doc_id", "contaminated", "n_items")
+    assert leaks
+    assert_rows(found, [(doc_id, doc_id in leaks, leaks[doc_id]) for doc_id, *_ in given])
+
+
+def test_shards_hold_every_text_and_keep_copies_together(spark, folder, given):
+    rows, shards_of_text = queries.balanced_shards(spark, folder, shards=8).collect(), defaultdict(set)
+    expected = [(doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text, _ in given]
+    assert_rows([row[:3] for row in rows], expected)
+    for shard in range(8):
+        own = [row for row in rows if row.shard == shard]
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert sum(row.size for row in own) == pytest.approx(sum(row.size for row in rows) / 8, rel=0.01)
+        for row in own:
+            shards_of_text[row.text_crc32].add(shard)
+    assert len(shards_of_text) < len(rows) and all(len(shards) == 1 for shards in shards_of_text.values())
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library):
