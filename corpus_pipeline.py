@@ -38,9 +38,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with markers and bring ``n_chars`` up to date. All rows stay, and null stays null."""
+    """Replace personal data with markers and bring any ``n_chars`` up to date. All rows stay, and null stays null."""
     redacted = pii.redact(docs, pii.fit_pii_model(planted_examples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
