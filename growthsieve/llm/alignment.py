@@ -29,8 +29,8 @@ from growthsieve.llm.words import binary_runs, bounds_of, flat_runs
 TokenizerPair = tuple[Tokenizer, Tokenizer]
 LinkKind = Literal["overlap", "group"]
 
-# The matrices take some hundred bytes per byte of text.
-_CHUNK_ID_BYTES = 256 << 10
+# Two tokenizations and their matrices take some hundred bytes per byte of text, so chunks are small.
+_CHUNK_TEXT_BYTES, _CHUNK_ID_BYTES = 1 << 20, 256 << 10
 # What follows an id where groups are spelled out: another of its side, B's side, the next group, the text's end.
 _SEPARATORS = (",", "|", ";", "")
 _SAME_SIDE, _OTHER_SIDE, _NEXT_GROUP, _TEXT_END = range(len(_SEPARATORS))
@@ -65,7 +65,8 @@ def align_texts(docs: DataFrame, pair: TokenizerPair, keep: Sequence[ColumnOrNam
 
     rows = docs.select(F.struct(*keep).alias("kept"), whole_text())
     added = "n_a long, n_b long, n_groups long, n_group_links long, groups string, a_ids binary, b_ids binary"
-    return map_chunks(rows, task, StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(added)]))
+    schema = StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(added)])
+    return map_chunks(rows, task, schema, size=_CHUNK_TEXT_BYTES)
 
 
 def token_links(

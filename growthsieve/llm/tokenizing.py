@@ -26,7 +26,8 @@ DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 # How SentencePiece spells a space, and the pattern by which byte-level tokenizers split a text.
 _PIECE_SPACE = "▁"
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PARTS_AT_ONCE = 16
+# The parts that share their distinct stretches, and how many of those an encoder is given at once.
+_PARTS_PER_GROUP, _AT_ONCE = 16, 4096
 # Longer stretches would overflow the stack of tiktoken's pattern matcher.
 _MAX_QUICK_BYTES = 1 << 16
 
@@ -68,8 +69,9 @@ class Tokenizer:
 def encode_parts(parts: Iterable[pa.RecordBatch], *by: Tokenizer) -> Iterator[tuple]:
     """Each of a task's parts, followed by its column ``text``, which has no nulls, as encoded ``by`` each tokenizer."""
     encoders = [tokenizer.start(tokenizer) for tokenizer in by]
-    for group in batched(parts, _PARTS_AT_ONCE):
+    for group in batched(parts, _PARTS_PER_GROUP):
         yield from zip(group, *(_encode_group(group, *each) for each in zip(by, encoders)))
+    pa.default_memory_pool().release_unused()
 
 
 def load_byte_level(path: str | None = None, leading_space: bool = False, specials_as_text: bool = False) -> Tokenizer:
@@ -116,7 +118,7 @@ def load_byte_level(path: str | None = None, leading_space: bool = False, specia
             calls = np.flatnonzero(~_is_safe_cut(data, bounds[:-1]))
             texts = binary_runs(data, bounds[np.append(calls, -1)]).to_pylist()
             found = map(encode_text, texts, np.maximum.reduceat(np.diff(bounds), calls))
-            ids = np.concatenate([by_rank[:0], *found])
+            ids = np.concatenate([*found])
             return ids, np.searchsorted(bounds_of(lengths[ids]), bounds)
 
         return encode
@@ -145,14 +147,10 @@ def load_sentence_piece(path: str | None = None) -> Tokenizer:
         lone_space = [library.piece_to_id(_PIECE_SPACE)]
 
         def encode(stretches: pa.Array) -> Encoded:
-            ids, sizes = [np.empty(0, tokenizer.id_type)], []
-            for batch in pa.table({"stretch": stretches}).to_batches(max_chunksize=512):
-                # The model itself supplies the space that every stretch begins with.
-                words = [stretch[1:] for stretch in batch["stretch"].to_pylist()]
-                lists = [found or lone_space for found in library.encode(words, num_threads=1)]
-                ids.append(np.fromiter(chain.from_iterable(lists), tokenizer.id_type))
-                sizes += map(len, lists)
-            return np.concatenate(ids), bounds_of(sizes)
+            # The model itself supplies the space that every stretch begins with.
+            words = [stretch[1:] for stretch in stretches.to_pylist()]
+            lists = [ids or lone_space for ids in library.encode(words, num_threads=1)]
+            return np.fromiter(chain.from_iterable(lists), tokenizer.id_type), bounds_of([*map(len, lists)])
 
         return encode
 
@@ -162,16 +160,25 @@ def load_sentence_piece(path: str | None = None) -> Tokenizer:
 def _encode_group(
     group: Iterable[pa.RecordBatch], tokenizer: Tokenizer, encode: Callable[[pa.Array], Encoded]
 ) -> Iterator[Encoded]:
-    stretches, text_bounds = zip(*(_stretches(tokenizer.as_read(part["text"])) for part in group))
-    numbered = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
-    distinct_ids, distinct_bounds = encode(numbered.dictionary)
-    packed, first = binary_runs(distinct_ids.astype(tokenizer.id_type), distinct_bounds), 0
-    for bounds in text_bounds:
-        ids, id_bounds = flat_runs(packed.take(numbered.indices.slice(first, bounds[-1])), tokenizer.id_type)
-        first += bounds[-1]
+    numbers, text_bounds, packed = _distinct_stretches(group, tokenizer, encode)
+    # Arrow would keep the memory of its hash table, beside whatever the caller does with the ids.
+    pa.default_memory_pool().release_unused()
+    for first, bounds in zip(bounds_of([bounds[-1] for bounds in text_bounds]), text_bounds):
+        ids, id_bounds = flat_runs(packed.take(numbers.slice(first, bounds[-1])), tokenizer.id_type)
         yield ids, id_bounds[bounds]
 
 
+def _distinct_stretches(
+    group: Iterable[pa.RecordBatch], tokenizer: Tokenizer, encode: Callable[[pa.Array], Encoded]
+) -> tuple[pa.Array, tuple[np.ndarray, ...], pa.Array]:
+    """The number of every stretch in turn, each part's bounds on them, and by number the packed ids."""
+    stretches, text_bounds = zip(*(_stretches(tokenizer.as_read(part["text"])) for part in group))
+    stretches = pa.chunked_array(stretches).dictionary_encode().combine_chunks()
+    slices = (stretches.dictionary.slice(first, _AT_ONCE) for first in range(0, len(stretches.dictionary), _AT_ONCE))
+    packed = [binary_runs(ids.astype(tokenizer.id_type), bounds) for ids, bounds in map(encode, slices)]
+    return stretches.indices, text_bounds, pa.chunked_array(packed, pa.large_binary()).combine_chunks()
+
+
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut wherever that is safe, and the bounds that group those stretches into texts again."""
     data, text_bounds = flat_runs(texts, np.uint8)
