@@ -109,7 +109,10 @@ def identify_languages(
 def keep_languages(
     docs: DataFrame, profiles: LanguageProfiles, wanted: Collection[str] | None = None, min_score: float = 0.3
 ) -> DataFrame:
-    """The rows whose main language is ``wanted``, by default any learned one, with at least ``min_score``."""
+    """The rows whose main language is ``wanted``, by default any learned one, with at least ``min_score``.
+
+    Null, empty and letterless texts go. Repeated rows stay or go together, and an empty table gives no rows.
+    """
     is_wanted = F.col("lang_pred").isin(list(profiles.languages if wanted is None else wanted))
     identified = identify_languages(docs, profiles, keep=[whole_row()])
     return identified.where(is_wanted & (F.col("score") >= min_score)).select("row.*")

@@ -85,7 +85,8 @@ def test_sizes_that_fit_no_gap_are_cut_and_windows_do_not_pile_up():
 
 
 def test_odd_rows_are_read_back_from_their_sequences(spark, tokenizer, ids_of, capsys):
-    rows = [*enumerate([*ODD_TEXTS, prose(1, 9000), "a<|endoftext|>!"]), (3, "same id"), (3, "same id"), (None, "no id")]
+    rows = [*enumerate([*ODD_TEXTS, prose(1, 9000), "a<|endoftext|>!"])]
+    rows += [(3, "same id"), (3, "same id"), (None, "no id")]
     sequences = packing.pack_documents(documents(spark, rows), tokenizer, capacity=96, pad_id=7)
     assert "Exchange" not in plan_of(sequences, capsys)
     found = [
@@ -105,7 +106,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, tokenizer, ids_of,
 
 def test_the_order_within_a_partition_does_not_matter(spark, tokenizer):
     rows = [(number % 40, prose(number, number % 23)) for number in range(60)]
-    one, other = (packing.pack_documents(documents(spark, each).coalesce(1), tokenizer, 64) for each in (rows, rows[::-1]))
+    orders = (documents(spark, each).coalesce(1) for each in (rows, rows[::-1]))
+    one, other = (packing.pack_documents(docs, tokenizer, 64) for docs in orders)
     assert_rows(packing.unpack_pieces(one), packing.unpack_pieces(other))
 
 
