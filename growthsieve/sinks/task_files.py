@@ -29,6 +29,8 @@ from growthsieve.execution import materialize, spread_by
 from growthsieve.sinks.files import Files
 
 _DRAFT = "stem string, first long, order long, draft string"
+# Elsewhere a move copies the file, which is worth spreading over all tasks.
+_RENAMING_SYSTEMS = ("file:", "hdfs:", "viewfs:")
 
 
 class FileSeries(NamedTuple):
@@ -73,7 +75,9 @@ def write_files(lines: DataFrame, root: str, describe: Callable[..., FileSeries]
         drafted = lines.select("file", "line").mapInArrow(write_drafts, _DRAFT)
         number = F.col("first") + F.row_number().over(Window.partitionBy("stem").orderBy("order")) - 1
         named = drafted.select(F.format_string("%s-%06d%s", "stem", number, F.lit(ending)).alias("path"), "draft")
-        return materialize(spread_by(named, "path").mapInArrow(publish, "path string"))
+        if not uri.startswith(_RENAMING_SYSTEMS):
+            named = spread_by(named, "path")
+        return materialize(named.mapInArrow(publish, "path string"))
     finally:
         files.remove(f"{root}/{drafts}")
 
