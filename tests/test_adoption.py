@@ -37,7 +37,7 @@ def store(spark, tmp_path) -> Store:
 @pytest.fixture
 def files(spark):
     rows = [
-        {"file_id": number, "file_name": "a.csv.gz" if number == 3 else "a.csv", "file_kind": kind, "file_bytes": content}
+        {"file_id": number, "file_name": "a.csv" + ".gz" * (number == 3), "file_kind": kind, "file_bytes": content}
         for number, (kind, content) in FILES.items()
     ]
     return table(spark, "csv_files", rows)
@@ -70,7 +70,8 @@ def test_outcomes_tables_and_quarantines_through_a_stop_and_a_rerun(store, files
 
 
 def test_a_table_that_does_not_read_back_as_counted_is_reported(store, files, monkeypatch):
-    monkeypatch.setattr(store.statements, "_write", lambda rows, path: Table._write(store.statements, rows.limit(1), path))
+    lossy = store.statements
+    monkeypatch.setattr(lossy, "_write", lambda rows, path: Table._write(lossy, rows.limit(1), path))
     with pytest.raises(RuntimeError, match="1 statements were added, but the table has grown by 0"):
         adopt_archive(store, files.where("file_kind = 'statements'"))
 

@@ -22,11 +22,12 @@ def codes(spark, *limits: int):
     return spark.range(*limits).select(F.col("id").cast("string").alias("code"), "id")
 
 
-def test_beyond_the_broadcast_limit_the_large_side_is_filtered_before_its_shuffle(spark, no_automatic_broadcast, capsys):
+def test_beyond_a_million_keys_the_large_side_is_filtered_before_its_shuffle(spark, no_automatic_broadcast, capsys):
     n_members = execution.MAX_BROADCAST_ROWS + 1
     kept = of_codes(codes(spark, 900_000, 1_500_000), codes(spark, n_members))
     kept.explain()
-    steps = re.findall(r"SortMergeJoin|Exchange hashpartitioning|BroadcastHashJoin|Range \(\d+", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    steps = re.findall(r"SortMergeJoin|Exchange hashpartitioning|BroadcastHashJoin|Range \(\d+", plan)
     assert steps[:4] == ["SortMergeJoin", "Exchange hashpartitioning", "BroadcastHashJoin", "Range (900000"]
     assert tuple(kept.agg(F.count("*"), F.max("id")).first()) == (n_members - 900_000, n_members - 1)
 

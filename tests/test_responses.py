@@ -47,7 +47,8 @@ def test_other_keys_and_repeated_keys_do_not_spoil_a_response(spark):
 
 def test_numbers_keep_every_digit_wherever_they_stand(spark):
     numbers = ["1234567890123456.78", "1e400", "-1E-400", "0." + "1234567890" * 5, "9007199254740993.0", "2e23"]
-    texts = [r'"1234567890123456.78"', r'"a\" 1e400 \\"', r'"1e5\\\" :0.12345678901234567890"', '"' + "x" * 100_000 + '"']
+    texts = [r'"1234567890123456.78"', r'"a\" 1e400 \\"', r'"1e5\\\" :0.12345678901234567890"']
+    texts.append('"' + "x" * 100_000 + '"')
     fields = {f"n{place}": text for place, text in enumerate([*numbers, *texts, "12.5", "-7", "true", "1" * 30])}
     fields |= {"1e5": '{"deep":[' + ",".join(numbers) + ',"1e400",false]}', "CompanyName": numbers[0]}
     record = '{"Code":"A","n0":1e999,' + ",".join(f'"{name}" : {text}' for name, text in fields.items()) + "}"
