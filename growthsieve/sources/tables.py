@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or directory named ``<table>.parquet`` each, in one folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,11 +35,19 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
     The quote feed also has the further columns of the files that are there now, so a restart picks up new ones.
     """
-    path, schema = f"{folder}/{name}.parquet", INPUT_TABLES[name]
-    if name == "quote_feed" and spark.read.schema(FEED).parquet(path).inputFiles():
-        schema = StructType([*StructType.fromDDL(FEED), *read_feed(spark, folder).drop(*column_names(FEED)).schema])
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(_feed_schema(spark, folder) if name == "quote_feed" else INPUT_TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def _feed_schema(spark: SparkSession, folder: str) -> StructType | str:
+    """Before the first file has landed, the feed is taken to have its usual further columns."""
+    try:
+        further = read_feed(spark, folder).drop(*column_names(FEED))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return INPUT_TABLES["quote_feed"]
+    return StructType([*StructType.fromDDL(FEED), *further.schema])
