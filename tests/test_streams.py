@@ -148,3 +148,8 @@ def test_a_running_stream_keeps_a_mark_per_code(spark, store, tmp_path):
         running.stop()
     store.quotes.compact()
     assert rows_of(store.quotes.read(), "code", "delivery_date", "close_price") == [("A", first, 1), ("B", second, 2)]
+
+
+def test_the_quote_stream_can_be_declared_before_its_first_file(spark, tmp_path):
+    (tmp_path / "quote_feed.parquet").mkdir()
+    assert stream_table(spark, str(tmp_path), "quote_feed").dtypes == table(spark, "quote_feed").dtypes
