@@ -22,6 +22,8 @@ _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 # Words for a password, and words that may stand between one and its value, in English, German, French and Spanish.
 _PASSWORD = "password|passphrase|passcode|passwd|pwd|passwort|kennwort|mot de passe|contraseña"
 _LINK = "is|was|to|ist|lautet|est|es"
+# This is tried at every character of every text, so it starts with one character class and not with alternatives.
+_PASSWORD_AND_LINK = rf"[PpWwCc](?i:ass|wd|ort|ontras)\p{{L}}{{0,6}}+(?:=| (?iu:{_LINK}) )"
 # These aim at recall. They overlap each other and match many harmless things, which the trees must sort out.
 PROPOSED = (
     Generator("account", "[0-9]", r"(?<!\w)[0-9](?:[ -]?[0-9]){11,18}(?!\w)"),
@@ -33,7 +35,7 @@ PROPOSED = (
     Generator("password", "[:=]", r"""(?<=[:=] ?["']?)[^\s"'/:=][^\s"']*+"""),
     Generator(
         "password",
-        "(?i)pass|pwd|wort|contras",
+        _PASSWORD_AND_LINK,
         rf"""(?iu)(?<=[ "'=])(?<=(?:{_PASSWORD})(?: (?:{_LINK}) |=)["']?)[^\s"']++""",
     ),
     Generator(

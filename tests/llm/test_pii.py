@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthsieve.llm import pii
+from growthsieve.llm.pii_candidates import _LINK, _PASSWORD, CERTAIN, PROPOSED
 from growthsieve.llm.pii_examples import planted_examples
+from growthsieve.llm.spans import find_spans
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 
@@ -93,6 +95,19 @@ def test_certain_spans_equal_the_plain_patterns(spark, model):
     assert all([span.start for span in row.spans] == sorted(span.start for span in row.spans) for row in found)
 
 
+def test_triggers_hide_no_match(spark):
+    links = ["=", '="', *(f" {link} " for link in _LINK.split("|"))]
+    sentences = [f"my {word}{link}hunter22" for word in _PASSWORD.split("|") for link in links]
+    texts = [spell(text) for text in sentences + HAND_WRITTEN for spell in (str, str.upper, str.title)]
+    generators = [*CERTAIN, *PROPOSED]
+    triggered, everywhere = (
+        F.sort_array(find_spans(F.col("text"), chosen)["span"])
+        for chosen in (generators, [generator._replace(trigger="") for generator in generators])
+    )
+    found, expected = zip(*documents(spark, texts).select(triggered, everywhere).collect())
+    assert found == expected and sum(map(bool, found)) > 3 * len(sentences)
+
+
 def test_context_and_format_decide_what_is_redacted(spark, model):
     cases = {
         "Grüße 😀 an ab@example.org, oder +49 30 1234 5678.": "Grüße 😀 an [EMAIL], oder [PHONE].",
