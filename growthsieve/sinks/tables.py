@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from growthsieve.execution import shuffle_width
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.sinks.versions import APPEND, PARTITIONS, REPLACE, VERSION_COLUMN, Manifest, Version, VersionedFolder
 
@@ -18,6 +19,8 @@ Acceptance = Callable[[DataFrame], bool]
 
 # The property that names, in DDL, the columns that a table has beyond its declared schema.
 GAINED_COLUMNS = "gained_columns"
+# The partition column of a slotted table, and the property that holds its number of hash buckets.
+_SLOT, _BUCKETS = "slot", "buckets"
 
 
 def has_rows(rows: DataFrame) -> bool:
@@ -157,55 +160,101 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.keys = keys
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        manifest = self.folder.manifest()
-        rows = self._read(manifest, manifest.live)
-        if len(manifest.versions) > 1:
-            rows = latest_per_key(rows, self.keys, VERSION_COLUMN)
-        return rows.drop(VERSION_COLUMN)
-
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key. Repeating an upsert changes nothing."""
         self.append(rows)
         if len(self.live_versions()) > self.COMPACT_AFTER:
             self.compact()
 
+    def _read(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        rows, versions = super()._read(manifest, folders), {folder.partition("/")[0] for folder in folders}
+        return latest_per_key(rows, self.keys, VERSION_COLUMN) if len(versions) > 1 else rows
+
+
+class SlottedTable(KeyedTable):
+    """A keyed table that grows with the market, split so that a batch opens and compacts only the *slots* it touches.
 
-class SlottedState:
-    """The state of a stream, whose key is a code and a date, split so that a batch opens only the *slots* it touches.
+    A slot is one hash bucket of the first key, which keeps slots even.
 
-    A slot is one hash bucket of the codes within one year. The hash keeps slots even, and the year keeps a large
-    batch, which would touch every bucket, away from the history. The number of ``buckets`` is fixed by the first
-    write and read from the table from then on.
+    Args:
+        year_of: A date among the keys. Each year gets slots of its own, which keeps a large batch, one that touches
+            every bucket, away from the history.
+        buckets: How many a new table gets, by default the session's shuffle width. A written table keeps its own
+            number until :meth:`rebucket` changes it.
     """
 
     # A slot that has gathered this many folders is rewritten as one, the next time it gains rows.
     COMPACT_AFTER = 8
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, str], buckets: int) -> None:
-        self.table = Table(spark, path, f"{schema.toNullable().toDDL()}, slot string", "slot")
-        self.key = key
-        self.buckets = self.table.folder.manifest().properties.get("buckets", buckets)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str],
+        year_of: str | None = None,
+        buckets: int | None = None,
+    ) -> None:
+        if year_of is not None and year_of not in keys:
+            raise ValueError(f"{year_of} is no key, so an update could move a row to another slot")
+        super().__init__(spark, path, schema, keys)
+        self.schema, self.partition_by = f"{self.schema}, {_SLOT} string", _SLOT
+        self.year_of = year_of
+        self._first_buckets = buckets or shuffle_width(spark)
+
+    def buckets(self) -> int:
+        """The number of hash buckets now."""
+        return self.folder.manifest().properties.get(_BUCKETS, self._first_buckets)
 
     def slots_of(self, rows: DataFrame) -> set[str]:
         """The slots in which these rows belong: at most the buckets times the years."""
-        return {slot for (slot,) in rows.select(self._slot()).distinct().collect()}
-
-    def read(self, slots: Collection[str]) -> DataFrame:
-        """The stored rows of some slots."""
-        return self.table.read_partitions(slots.__contains__).drop("slot")
-
-    def add(self, rows: DataFrame, slots: Collection[str]) -> None:
-        """Store new rows of these ``slots``. Crowded ones are compacted in the same step."""
-        folders = self.table.partition_values()
-        crowded = {slot for slot in slots if folders[slot] >= self.COMPACT_AFTER}
-        slotted = rows.unionByName(self.read(crowded)).withColumn("slot", self._slot())
-        self.table.write_partitions(slotted.hint("rebalance", "slot"), crowded, properties={"buckets": self.buckets})
-
-    def _slot(self) -> Column:
-        code, day = self.key
-        return F.concat_ws("_", F.year(day), F.pmod(F.xxhash64(code), F.lit(self.buckets)))
+        return {slot for (slot,) in rows.select(self._slot(self.buckets())).distinct().collect()}
+
+    def read_slots(self, slots: Collection[str]) -> DataFrame:
+        """The newest row of every key in some slots. No other slot is listed or opened."""
+        if self._is_unsplit():
+            return self.read().where(self._slot(self.buckets()).isin([*slots]))
+        return self.read_partitions(slots.__contains__)
+
+    def upsert(self, rows: DataFrame, slots: Collection[str] | None = None) -> None:
+        """Insert or replace ``rows``, one per key, and compact their crowded slots in the same commit.
+
+        Give the :meth:`slots_of` the rows if they are known, and the rows are computed only once. A table that was
+        written as a plain :class:`KeyedTable` is split into slots first.
+        """
+        if self._is_unsplit():
+            self.compact()
+        slots, folders = self.slots_of(rows) if slots is None else slots, self.partition_values()
+        if crowded := {slot for slot in slots if folders[slot] >= self.COMPACT_AFTER}:
+            stored = self.read_slots(crowded).withColumn(VERSION_COLUMN, F.lit(0))
+            both = stored.unionByName(rows.withColumn(VERSION_COLUMN, F.lit(1)), allowMissingColumns=True)
+            rows = latest_per_key(both, self.keys, VERSION_COLUMN).drop(VERSION_COLUMN)
+        buckets = self.buckets()
+        self.write_partitions(self._in_slots(rows, buckets), crowded, properties={_BUCKETS: buckets})
+
+    def compact(self) -> None:
+        """Rewrite every slot as one folder."""
+        self.rebucket(self.buckets())
+
+    def rebucket(self, buckets: int) -> None:
+        """Deal the rows anew into that many buckets, in one commit. No row changes; stop the table's stream first."""
+        if buckets < 1:
+            raise ValueError("a table needs at least one bucket")
+        self.replace(self._in_slots(self.read(), buckets), properties={_BUCKETS: buckets})
+
+    def _is_unsplit(self) -> bool:
+        manifest = self.folder.manifest()
+        return bool(manifest.versions) and _BUCKETS not in manifest.properties
+
+    def _read(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
+        return super()._read(manifest, folders).drop(_SLOT)
+
+    def _in_slots(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn(_SLOT, self._slot(buckets)).hint("rebalance", _SLOT)
+
+    def _slot(self, buckets: int) -> Column:
+        year = [F.year(self.year_of)] if self.year_of else []
+        return F.concat_ws("_", *year, F.pmod(F.xxhash64(self.keys[0]), F.lit(buckets)))
 
 
 def _value(partition: str) -> str:

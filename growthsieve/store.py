@@ -18,7 +18,7 @@ from growthsieve.operators.digests import DIGEST_SCHEMA
 from growthsieve.operators.reports import REPORT_SCHEMA
 from growthsieve.session import new_work_folder
 from growthsieve.sinks.quote_table import QuoteTable
-from growthsieve.sinks.tables import KeyedTable, Schema, Table
+from growthsieve.sinks.tables import KeyedTable, Schema, SlottedTable, Table
 from growthsieve.sinks.versions import VersionedFolder
 
 
@@ -82,6 +82,12 @@ class Store:
         """The table of that name, for upserts."""
         return KeyedTable(self.spark, self.table_path(name), schema, keys)
 
+    def slotted_table(
+        self, name: str, schema: Schema, keys: Sequence[str], year_of: str | None = None, buckets: int | None = None
+    ) -> SlottedTable:
+        """The table of that name, for upserts that must not read all of it."""
+        return SlottedTable(self.spark, self.table_path(name), schema, keys, year_of, buckets)
+
     def quarantine(self, name: str, schema: Schema | None = None) -> Table:
         """The table of rejected input of that name."""
         return Table(self.spark, f"{self.root}/quarantine/{name}", schema)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthsieve.execution import materialize, run_together, shuffle_width
+from growthsieve.execution import materialize, run_together
 from growthsieve.operators.filings import FILING_KEY, QUARTERLY, filing_versions
-from growthsieve.operators.keyed import latest_per_key, of_keys
+from growthsieve.operators.keyed import latest_per_key, of_codes, of_keys
 from growthsieve.operators.point_in_time import category_moves, verdict_timeline
 from growthsieve.operators.screens import Criteria
 from growthsieve.schemas import AMOUNTS, columns_of_type
-from growthsieve.sinks.tables import KeyedTable, SlottedState, Table
+from growthsieve.sinks.tables import SlottedTable, Table
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream
 
@@ -18,13 +18,13 @@ _CURRENT_FILING = ("disclosure_number", "disclosed_date", "period_type", *AMOUNT
 _SCREEN_INPUTS = (*FILING_KEY, "disclosure_number", "opens_year", "net_sales", "profit", "eps", "equity")
 
 
-def latest_filings_table(store: Store) -> KeyedTable:
+def latest_filings_table(store: Store, buckets: int | None = None) -> SlottedTable:
     """The current consolidated statement per code and period end, with its number of ``versions``."""
     schema = (
         "code string, period_end date, disclosure_number bigint, disclosed_date date, period_type string, "
         f"{columns_of_type(AMOUNTS, 'double')}, versions bigint"
     )
-    return store.keyed_table("latest_filings", schema, ["code", "period_end"])
+    return store.slotted_table("latest_filings", schema, ["code", "period_end"], "period_end", buckets)
 
 
 def start_latest_filings(
@@ -35,22 +35,24 @@ def start_latest_filings(
     The state is a table that holds each version once, so nothing grows in the executors' memory. It is split by year
     into hash ``buckets`` of codes, at first as many as the session's shuffle width. A batch opens only the slots of
     its own keys, adds the versions not seen before, and works its periods out from those alone, which makes a replay
-    harmless.
+    harmless. The result is split likewise, so it is never rewritten whole.
     """
-    table = latest_filings_table(store)
+    table = latest_filings_table(store, buckets)
     versions = filing_versions(statements, QUARTERLY).select(*table.keys, *_CURRENT_FILING)
-    buckets = buckets or shuffle_width(store.spark)
-    seen = SlottedState(store.spark, store.table_path("seen_filings"), versions.schema, tuple(table.keys), buckets)
+    version_key = [*table.keys, "disclosure_number"]
+    seen = store.slotted_table("seen_filings", versions.schema, version_key, "period_end", buckets)
     winner = [F.max_by(name, "disclosure_number").alias(name) for name in _CURRENT_FILING]
 
     def update_periods(batch: DataFrame, _label: str) -> None:
         arrived = materialize(batch.distinct())
         if not (slots := seen.slots_of(arrived)):
             return
-        known = materialize(of_keys(seen.read(slots), arrived.select(*table.keys)))
+        known = materialize(of_keys(seen.read_slots(slots), arrived.select(*table.keys)))
         new = arrived.join(known, "disclosure_number", "left_anti")
         periods = known.unionByName(new).groupBy(*table.keys).agg(*winner, F.count("*").alias("versions"))
-        run_together(store.spark, lambda: seen.add(new, slots), lambda: table.upsert(periods))
+        run_together(
+            store.spark, lambda: seen.upsert(new, slots), lambda: table.upsert(periods, table.slots_of(arrived))
+        )
 
     return start_stream(store, "latest_filings", versions, update_periods, every)
 
@@ -62,24 +64,31 @@ def screen_alerts_table(store: Store) -> Table:
 
 
 def start_screen_alerts(
-    store: Store, statements: DataFrame, criteria: Criteria = Criteria(), every: str | None = None
+    store: Store,
+    statements: DataFrame,
+    criteria: Criteria = Criteria(),
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Screen a company anew for each day on which it files, appending to :func:`screen_alerts_table`.
 
     Days must arrive whole and in order; a batch may hold any number of them. The state is a table of the
-    current filings. A batch's timeline starts from them, which gives each company's old category.
+    current filings, split into hash ``buckets`` of codes. A batch opens only those of its own companies. Its timeline
+    starts from their filings, which gives each company's old category.
     """
     versions = filing_versions(statements).select(*_SCREEN_INPUTS, F.col("disclosed_date").alias("known_on"))
-    state = store.keyed_table("screened_filings", versions.drop("known_on").schema, FILING_KEY)
+    state = store.slotted_table("screened_filings", versions.drop("known_on").schema, FILING_KEY, buckets=buckets)
     alerts = screen_alerts_table(store)
     before_the_batch = F.lit("0001-01-01").cast("date")
 
     def rescreen(batch: DataFrame, label: str) -> None:
-        earlier = state.read().join(batch.select("code").distinct(), "code", "left_semi")
-        known = earlier.withColumn("known_on", before_the_batch).unionByName(batch)
+        codes = materialize(batch.select("code").distinct())
+        if not (slots := state.slots_of(codes)):
+            return
+        known = of_codes(state.read_slots(slots), codes).withColumn("known_on", before_the_batch).unionByName(batch)
         moves = category_moves(verdict_timeline(known, criteria)).where(F.col("as_of") > before_the_batch)
         # Alerts first: a replay must find either the old state, or its alerts already written.
         alerts.append_once(moves.withColumnRenamed("as_of", "disclosed_date"), label)
-        state.upsert(latest_per_key(known.drop("known_on"), FILING_KEY, "disclosure_number"))
+        state.upsert(latest_per_key(known.drop("known_on"), FILING_KEY, "disclosure_number"), slots)
 
     return start_stream(store, "screen_alerts", versions, rescreen, every)

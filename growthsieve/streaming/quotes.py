@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthsieve.execution import spread_by
+from growthsieve.execution import materialize, spread_by
 from growthsieve.operators.indicators import INDICATORS, LONGEST_SPAN, with_indicators
-from growthsieve.operators.keyed import latest_per_key
+from growthsieve.operators.keyed import latest_per_key, of_codes
 from growthsieve.plans.quote_refresh import apply_deliveries
 from growthsieve.schemas import QUOTE_KEY, columns_of_type
-from growthsieve.sinks.tables import KeyedTable
+from growthsieve.sinks.tables import SlottedTable
 from growthsieve.store import Store
 from growthsieve.streaming.runner import start_stream
 
@@ -26,26 +26,32 @@ def start_quote_refresh(store: Store, deliveries: DataFrame, every: str | None =
     return start_stream(store, "quote_refresh", deliveries, partial(apply_deliveries, store), every)
 
 
-def latest_indicators_table(store: Store) -> KeyedTable:
+def latest_indicators_table(store: Store, buckets: int | None = None) -> SlottedTable:
     """One row per code: its newest quote's indicators, and in ``recent`` the quotes they rest on."""
     schema = (
         f"code string, quote_date date, adj_close double, {columns_of_type(INDICATORS, 'double')}, "
         "recent array<struct<quote_date: date, load_seq: bigint, adj_close: double>>"
     )
-    return store.keyed_table("latest_indicators", schema, ["code"])
+    return store.slotted_table("latest_indicators", schema, ["code"], buckets=buckets)
 
 
-def start_latest_indicators(store: Store, daily_quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_latest_indicators(
+    store: Store, daily_quotes: DataFrame, every: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep :func:`latest_indicators_table` current from quotes that may be late, corrected or repeated.
 
     A code's state is its newest 75 quotes. Days are never withdrawn, so an older one can never matter
-    again. Only the codes in a batch are recomputed.
+    again. The table is split into hash ``buckets`` of codes. A batch opens only those of its own codes, and
+    recomputes only these codes.
     """
-    table = latest_indicators_table(store)
+    table = latest_indicators_table(store, buckets)
     quote = ("quote_date", "load_seq", "adj_close")
 
     def update_codes(batch: DataFrame, _label: str) -> None:
-        touched = table.read().join(batch.select("code").distinct(), "code", "left_semi")
+        codes = materialize(batch.select("code").distinct())
+        if not (slots := table.slots_of(codes)):
+            return
+        touched = of_codes(table.read_slots(slots), codes)
         known = touched.select("code", F.inline("recent")).unionByName(batch.select("code", *quote))
         recent = (
             spread_by(latest_per_key(known, QUOTE_KEY, "load_seq"), "code")
@@ -54,6 +60,6 @@ def start_latest_indicators(store: Store, daily_quotes: DataFrame, every: str |
         )
         newest = [F.max_by(name, "quote_date").alias(name) for name in ("quote_date", "adj_close", *INDICATORS)]
         state = F.collect_list(F.struct(*quote)).alias("recent")
-        table.upsert(with_indicators(recent).groupBy("code").agg(*newest, state))
+        table.upsert(with_indicators(recent).groupBy("code").agg(*newest, state), slots)
 
     return start_stream(store, "latest_indicators", daily_quotes, update_codes, every)

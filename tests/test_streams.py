@@ -11,7 +11,7 @@ import pytest
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.queries import changes_sql, streams_sql
 from growthsieve.schemas import QUOTE_KEY, QUOTE_VALUES
-from growthsieve.sinks.tables import SlottedState
+from growthsieve.sinks.tables import SlottedTable
 from growthsieve.sources.tables import read_table, stream_table
 from growthsieve.store import Store
 from growthsieve.streaming import filings, quotes, reports, responses
@@ -82,7 +82,7 @@ def test_latest_filings(store, awkward_market, run_in_thirds):
 def test_a_batch_of_filings_opens_only_its_own_slots_and_crowded_ones_are_compacted(
     spark, store, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(SlottedState, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(SlottedTable, "COMPACT_AFTER", 2)
     history = [filing(code, year, eps=1) for code in "ABCDEFGH" for year in (2023, 2024)]
     state = Path(store.table_path("seen_filings"))
     for step in arrivals(tmp_path, "fin_statements", [history, *([filing("A", 2024, eps=eps)] for eps in (2, 3))]):
@@ -108,6 +108,29 @@ def test_screen_alerts(store, awkward_market, run_in_thirds):
     assert_matches_sql(filings.screen_alerts_table(store).read(), streams_sql.STREAM_SCREEN_ALERTS, awkward_market)
 
 
+@pytest.mark.parametrize(
+    ("start", "source", "state"),
+    [
+        (filings.start_screen_alerts, "fin_statements", "screened_filings"),
+        (quotes.start_latest_indicators, "daily_quotes", "latest_indicators"),
+    ],
+)
+def test_a_batch_of_one_code_opens_only_its_bucket(spark, store, awkward_market, tmp_path, start, source, state):
+    history, later, place = read_rows(awkward_market, source), [], Path(store.table_path(state))
+    for step in arrivals(tmp_path, source, [history, later]):
+        start(store, stream_table(spark, str(tmp_path), source), buckets=3).awaitTermination()
+        if step == 0:
+            own, *others = sorted(place.rglob("*.parquet"))
+            code = stored_codes(own)[0]
+            later += [row for row in history if row["code"] == code]
+            assert len(others) == 2
+            # Any attempt to read another bucket would now fail.
+            for file in others:
+                file.write_bytes(b"made up for the test")
+    (written,) = (place / "version=2").rglob("*.parquet")
+    assert written.parent.name == own.parent.name and set(stored_codes(written)) == {code}
+
+
 def test_response_health(store, awkward_market, run_in_thirds):
     run_in_thirds(responses.start_response_health, store, "api_responses", ["response_health"])
     counts = responses.response_health_table(store).read()
