@@ -1,5 +1,6 @@
 """Running array code over the texts of a table, a bounded number of bytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -59,6 +60,7 @@ def map_chunks(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(chunks(batches, column, size)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -78,3 +80,14 @@ def map_texts(
             yield [*part["kept"].flatten(), *describe(part["text"])]
 
     return map_chunks(rows, task, StructType([*rows.schema["kept"].dataType, *StructType.fromDDL(schema)]), size=size)
+
+
+def _release_memory() -> None:
+    """Give what a task has freed back to the system.
+
+    Spark reuses Python workers, and their allocators keep freed pages. Those of one operator would otherwise count
+    against the executor's limit during all later ones. The system pool stands for the heap that NumPy uses too.
+    """
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
