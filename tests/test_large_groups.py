@@ -3,10 +3,12 @@
 import itertools
 import random
 import statistics
+import tracemalloc
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +148,30 @@ def test_copies_of_one_series_get_the_smallest_other_copies_as_peers(spark):
         peers.nearest_peers(as_vectors(spark, copies), 20, bucket_size=16, task_size=2), "code", "peer_code"
     )
     assert found == [(f"{i:04}", f"{j:04}") for i in range(300) for j in [j for j in range(6) if j != i][:5]]
+
+
+def crowded_block(codes: int) -> tuple[np.ndarray, pa.Table]:
+    """Vectors with a common part, and the block that holds them."""
+    generator = np.random.default_rng(7)
+    matrix = generator.normal(size=120) + generator.normal(0, 0.8, (codes, 120))
+    vectors = pa.ListArray.from_arrays(np.arange(codes + 1) * 120, matrix.ravel())
+    return matrix, pa.table({"code": [f"{index:05}" for index in range(codes)], "vector": vectors})
+
+
+def test_searching_a_block_takes_little_more_memory_than_its_vectors():
+    matrix, block = crowded_block(20_000)
+    tracemalloc.start()
+    try:
+        peers._best_per_row(block, block, np.random.default_rng(0).normal(size=(1, 120, 8)), 5, 0.8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * matrix.nbytes
+
+
+def test_a_bucket_that_is_searched_in_pieces_loses_no_peer():
+    matrix, block = crowded_block(2500)
+    exact = np.corrcoef(matrix) - 2 * np.eye(2500)
+    wanted = [(i, j) for i in range(2500) for j in np.argsort(-exact[i])[:5] if exact[i, j] >= 0.65]
+    found = peers._best_per_row(block, block, np.zeros((1, 120, 1)), 5, 0.65).to_pylist()
+    assert wanted and [(int(row["code"]), int(row["peer_code"])) for row in found] == wanted
