@@ -7,7 +7,7 @@ any number of windows, aggregates and joins by code run without an exchange.
 
 from pyspark.sql import DataFrame
 
-from growthsieve.execution import shuffle_width
+from growthsieve.execution import shuffle_width, tasks_for
 from growthsieve.operators.indicators import with_indicators
 from growthsieve.schemas import QUOTE_KEY, QUOTES
 from growthsieve.sinks.bucketed import BucketedTable
@@ -22,14 +22,16 @@ def quotes_by_code(store: Store, buckets: int | None = None) -> DataFrame:
     """Bring the copy up to date with the stored quotes, and return it: one row per code and day.
 
     If the table has only gained quotes since, those are appended; otherwise the copy is rebuilt. So it is for another
-    number of ``buckets``, which at first defaults to the session's shuffle width. One task reads one bucket.
+    number of ``buckets``, which at first defaults to the session's shuffle width. One task reads one bucket, so unless
+    their number is given, each rebuild raises it to what the size of the quotes needs.
     """
     copy = BucketedTable(store.spark, store.table_path("quotes_by_code"), QUOTES, QUOTE_KEY)
     versions, newest = copy.folder.manifest().versions, str(store.quotes.version_number())
-    buckets = buckets or copy.buckets() or shuffle_width(store.spark)
-    changes = store.quotes.changes_since(int(versions[-1].label)) if buckets == copy.buckets() else None
+    wanted = buckets or copy.buckets() or shuffle_width(store.spark)
+    changes = store.quotes.changes_since(int(versions[-1].label)) if wanted == copy.buckets() else None
     if changes is None or not changes.only_added or len(versions) > REBUILD_AFTER:
-        copy.replace(store.quotes.read_current(), buckets, newest)
+        quotes = store.quotes.read_current()
+        copy.replace(quotes, buckets or max(wanted, tasks_for(quotes)), newest)
     elif changes.periods:
         copied = copy.read().where(in_periods(changes.periods))
         offered = store.quotes.read_current(changes.periods)
