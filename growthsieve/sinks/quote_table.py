@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from growthsieve.execution import in_order
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.operators.quotes import has_quote_key
 from growthsieve.schemas import FETCH_ORDER, QUOTE_KEY, QUOTE_PERIOD, QUOTE_VALUES, STORED_QUOTES
@@ -140,7 +141,7 @@ class QuoteTable(Table):
         declared = StructType.fromDDL(self.schema).names
         gained = StructType([column for column in rows.schema if column.name not in declared])
         properties = {GAINED_COLUMNS: gained.toNullable().toDDL()}
-        ordered = rows.withColumn(QUOTE_PERIOD, period).orderBy(QUOTE_PERIOD, "quote_date", "code")
+        ordered = in_order(rows.withColumn(QUOTE_PERIOD, period), QUOTE_PERIOD, "quote_date", "code")
         if replacing is None:
             self.replace(ordered, label, properties=properties)
         else:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from growthsieve import execution
 from growthsieve.operators.quotes import current_quotes
+from growthsieve.plans import quote_refresh
 from growthsieve.plans.price_series import quotes_by_code
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
@@ -54,3 +55,10 @@ def test_current_quotes_are_chosen_whole_in_small_parts(daily_quotes):
 
 def test_the_copy_by_code_gets_buckets_for_its_size(store):
     assert_in_small_files(quotes_by_code(store), CURRENT)
+
+
+def test_fetched_days_are_merged_in_small_ranges(spark, store):
+    call = builders.response("daily_quotes", "0007", [{"Code": "0007", "Date": "2025-05-14", "Close": 2.0}])
+    responses, holidays = builders.table(spark, "api_responses", [call]), builders.table(spark, "market_holidays")
+    quote_refresh.refresh_from_responses(store, responses, holidays, date(2025, 5, 15))
+    assert_in_small_files(store.quotes.read(), [*CURRENT, ("0007", date(2025, 5, 14), 2.0)])
