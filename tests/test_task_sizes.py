@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from growthsieve import execution
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.plans import quote_refresh
+from growthsieve.plans.adoption import adopt_archive
 from growthsieve.plans.price_series import quotes_by_code
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
@@ -62,3 +63,10 @@ def test_fetched_days_are_merged_in_small_ranges(spark, store):
     responses, holidays = builders.table(spark, "api_responses", [call]), builders.table(spark, "market_holidays")
     quote_refresh.refresh_from_responses(store, responses, holidays, date(2025, 5, 15))
     assert_in_small_files(store.quotes.read(), [*CURRENT, ("0007", date(2025, 5, 14), 2.0)])
+
+
+def test_an_archive_is_adopted_in_small_ranges(spark, store):
+    content = b"Date,Code,Close\n2025-04-30,0007,9\n2025-04-01,0007,2\n"
+    file = {"file_id": 1, "file_name": "a.csv", "file_kind": "quotes", "file_bytes": content}
+    assert_rows(adopt_archive(store, builders.table(spark, "csv_files", [file])), [(1, "quotes", 0, 1, 0, 1)])
+    assert_in_small_files(store.quotes.read(), [*CURRENT, ("0007", date(2025, 4, 1), 2.0)])
