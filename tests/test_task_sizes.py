@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from growthsieve.operators.quotes import current_quotes
 from growthsieve.plans import quote_refresh
 from growthsieve.plans.adoption import adopt_archive
 from growthsieve.plans.price_series import quotes_by_code
+from growthsieve.plans.table_exports import PLACES, export_table
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 from tests import builders
@@ -70,3 +72,13 @@ def test_an_archive_is_adopted_in_small_ranges(spark, store):
     file = {"file_id": 1, "file_name": "a.csv", "file_kind": "quotes", "file_bytes": content}
     assert_rows(adopt_archive(store, builders.table(spark, "csv_files", [file])), [(1, "quotes", 0, 1, 0, 1)])
     assert_in_small_files(store.quotes.read(), [*CURRENT, ("0007", date(2025, 4, 1), 2.0)])
+
+
+def exported_keys(store: Store) -> list[tuple[str, str]]:
+    return [(day, code) for code, day, *_ in builders.csv_records(Path(store.export_root) / PLACES["quotes"])[1]]
+
+
+def test_the_export_is_sorted_in_small_ranges(store):
+    export_table(store, "quotes")
+    assert exported_keys(store) == [(str(day), code) for day in DAYS for code in CODES]
+    assert max(file.read_text().count("\n") for file in Path(store.export_root).rglob("20*.csv")) < MOST_ROWS
