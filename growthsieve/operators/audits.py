@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthsieve.execution import broadcast_if_small, materialize
+from growthsieve.execution import broadcast_if_small, materialize, spread_by_size, tasks_for
 from growthsieve.operators.filings import PERIOD_TYPES, QUARTERLY, disclosed_by, filing_versions, in_series
 from growthsieve.operators.keyed import side_by_side
 from growthsieve.operators.ordering import with_predecessor
@@ -18,17 +18,23 @@ from growthsieve.schemas import AMOUNTS, COMPANY_FIELDS, EXTRA_FIELDS, QUOTE_KEY
 def quote_quality(daily_quotes: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per code: repeated and superseded rows, and the days that are empty, impossible or closed.
 
-    Rows are counted by version, then by day, then by code, so a hot code shrinks at each step.
+    Rows are counted by version, then by day, then by code, so a hot code shrinks at each step. The first two steps keep
+    an entry for nearly every row, so a table too large for one task is first dealt into parts of bounded size.
     """
     impossible = (
         (F.least("open_price", "high_price", "low_price", "close_price") <= 0)
         | (F.col("high_price") < F.col("low_price"))
         | (F.col("volume") < 0)
     )
-    versions = daily_quotes.groupBy(*QUOTE_KEY, "load_seq").agg(
+    flags = daily_quotes.select(
+        *QUOTE_KEY, "load_seq", F.col("close_price").isNull().alias("no_trade"), impossible.alias("impossible")
+    )
+    if tasks_for(flags) > 1:
+        flags = spread_by_size(flags, *QUOTE_KEY)
+    versions = flags.groupBy(*QUOTE_KEY, "load_seq").agg(
         F.count("*").alias("rows"),
-        F.bool_or(F.col("close_price").isNull()).alias("no_trade"),
-        F.bool_or(impossible).alias("impossible"),
+        F.bool_or("no_trade").alias("no_trade"),
+        F.bool_or("impossible").alias("impossible"),
     )
     days = versions.groupBy(*QUOTE_KEY).agg(
         F.sum("rows").alias("rows"),

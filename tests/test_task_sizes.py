@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthsieve import execution
+from growthsieve.operators.audits import quote_quality
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.plans import quote_refresh
 from growthsieve.plans.adoption import adopt_archive
@@ -82,3 +83,11 @@ def test_the_export_is_sorted_in_small_ranges(store):
     export_table(store, "quotes")
     assert exported_keys(store) == [(str(day), code) for day in DAYS for code in CODES]
     assert max(file.read_text().count("\n") for file in Path(store.export_root).rglob("20*.csv")) < MOST_ROWS
+
+
+def test_the_audit_counts_versions_only_within_small_parts(spark, daily_quotes, capsys):
+    audit = quote_quality(daily_quotes, builders.table(spark, "market_holidays"))
+    audit.explain()
+    _, dealing, reading = capsys.readouterr().out.partition(f", {TASKS}), REPARTITION_BY_NUM")
+    assert dealing and "Aggregate" not in reading.partition("FileScan")[0]
+    assert_rows(audit, [(CODES[0], 103, 2, 1, 100, 0, 0, 0), *((code, 2, 2, 0, 0, 0, 0, 0) for code in CODES[1:])])
