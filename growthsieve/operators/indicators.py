@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.execution import materialize, spread_by
+from growthsieve.execution import materialize, spread_by_size
 from growthsieve.functions.arithmetic import exceeds, ieee_divide
 from growthsieve.functions.rolling import rolling_mean, rolling_stddev
 from growthsieve.operators.keyed import latest_per_key, of_codes
@@ -31,7 +31,7 @@ LONGEST_SPAN = max(AVERAGE_SPANS)
 
 def closing_prices(daily_quotes: DataFrame) -> DataFrame:
     """``code``, ``quote_date`` and ``adj_close`` of the current quotes, laid out for sliding windows."""
-    return spread_by(current_quotes(daily_quotes).select(*QUOTE_KEY, "adj_close"), "code")
+    return spread_by_size(current_quotes(daily_quotes).select(*QUOTE_KEY, "adj_close"), "code")
 
 
 def with_moving_averages(

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from growthsieve.execution import spread_by
+from growthsieve.execution import spread_by_size
 from growthsieve.operators.indicators import AVERAGE_SPANS
 from growthsieve.operators.quotes import priced
 from growthsieve.schemas import QUOTE_KEY, columns_of_type
@@ -34,7 +34,7 @@ def smooth_prices(quotes: DataFrame, spans: Sequence[int] = AVERAGE_SPANS, rsi_s
             yield batch.append_column("wilder_rsi", rsi)
 
     added = columns_of_type([*(f"ema{span}" for span in spans), "wilder_rsi"], "double")
-    prices = spread_by(priced(quotes).select(*QUOTE_KEY, "adj_close"), "code")
+    prices = spread_by_size(priced(quotes).select(*QUOTE_KEY, "adj_close"), "code")
     return prices.sortWithinPartitions(*QUOTE_KEY).mapInArrow(
         smooth, f"code string, quote_date date, adj_close double, {added}"
     )

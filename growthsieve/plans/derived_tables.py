@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from growthsieve.execution import materialize, spread_by
+from growthsieve.execution import materialize, spread_by_size
 from growthsieve.operators.indicators import with_indicators
 from growthsieve.operators.narrowing import integer_widths, narrow_integers
 from growthsieve.operators.quotes import current_quotes
@@ -12,7 +12,7 @@ from growthsieve.store import Store
 
 def build_indicator_table(store: Store, daily_quotes: DataFrame) -> DataFrame:
     """Replace the table ``indicators`` with the current quotes and their indicators, and return it."""
-    rows = with_indicators(spread_by(current_quotes(daily_quotes), "code"))
+    rows = with_indicators(spread_by_size(current_quotes(daily_quotes), "code"))
     table = store.table("indicators", rows.schema)
     table.replace(rows)
     return table.read()

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from growthsieve import execution
 from growthsieve.operators.audits import quote_quality
+from growthsieve.operators.indicators import closing_prices
 from growthsieve.operators.quotes import current_quotes
 from growthsieve.plans import quote_refresh
 from growthsieve.plans.adoption import adopt_archive
+from growthsieve.plans.derived_tables import build_indicator_table
 from growthsieve.plans.price_series import quotes_by_code
 from growthsieve.plans.table_exports import PLACES, export_table
 from growthsieve.sources.tables import read_table
@@ -91,3 +93,10 @@ def test_the_audit_counts_versions_only_within_small_parts(spark, daily_quotes,
     _, dealing, reading = capsys.readouterr().out.partition(f", {TASKS}), REPARTITION_BY_NUM")
     assert dealing and "Aggregate" not in reading.partition("FileScan")[0]
     assert_rows(audit, [(CODES[0], 103, 2, 1, 100, 0, 0, 0), *((code, 2, 2, 0, 0, 0, 0, 0) for code in CODES[1:])])
+
+
+def test_indicators_are_computed_in_small_parts(store, daily_quotes):
+    indicators = build_indicator_table(store, daily_quotes)
+    assert_in_small_files(indicators, CURRENT)
+    assert_rows(indicators.select("code", "price_change_1d").dropna(), [(code, 13 / 30 - 1) for code in CODES])
+    assert closing_prices(daily_quotes).rdd.getNumPartitions() == TASKS
