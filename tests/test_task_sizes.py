@@ -100,3 +100,12 @@ def test_indicators_are_computed_in_small_parts(store, daily_quotes):
     assert_in_small_files(indicators, CURRENT)
     assert_rows(indicators.select("code", "price_change_1d").dropna(), [(code, 13 / 30 - 1) for code in CODES])
     assert closing_prices(daily_quotes).rdd.getNumPartitions() == TASKS
+
+
+def test_a_refresh_in_small_ranges_leaves_the_table_in_order(spark, store):
+    feed = builders.table(spark, "quote_feed", [builders.delivered("0007", "2025-05-14", 2.0)])
+    quote_refresh.refresh_from_feed(store, feed, builders.table(spark, "market_holidays"), date(2025, 6, 1))
+    assert_in_small_files(store.quotes.read(), [*CURRENT, ("0007", date(2025, 5, 14), 2.0)])
+    files = [file for path in store.quotes.folder.live_paths() for file in sorted(Path(path).rglob("*.parquet"))]
+    keys = [(row["quote_date"], row["code"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    assert keys == sorted(keys)
