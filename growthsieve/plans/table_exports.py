@@ -39,12 +39,16 @@ def export_table(store: Store, name: str) -> None:
     def output(rows: DataFrame) -> CsvOutput:
         return CsvOutput(PLACES[name], rows.select(*map(quoted, columns)), headers)
 
+    def write_days(periods: list[str] | None = None) -> None:
+        unordered, ordered = table.read_by_order(periods)
+        write_daily_csv(store.export_root, output(unordered), _QUOTE_ORDER, periods, presorted=ordered)
+
     if name != "quotes":
         write_csv(store.export_root, output(table.read()))
     elif shown_columns != columns or (changes := table.changes_since(shown_version)) is None:
-        write_daily_csv(store.export_root, output(table.read()), _QUOTE_ORDER)
+        write_days()
     elif changes.periods:
-        write_daily_csv(store.export_root, output(table.read_periods(changes.periods)), _QUOTE_ORDER, changes.periods)
+        write_days(changes.periods)
     table.folder.files.write(note, json.dumps([version, columns]).encode())
 
 

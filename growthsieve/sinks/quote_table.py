@@ -88,6 +88,21 @@ class QuoteTable(Table):
         rows = self.read_partitions(lambda held: held in wanted or held in months or _month_of(held) in wanted)
         return rows.where(in_periods(periods))
 
+    def read_by_order(self, periods: Collection[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The quotes of some ``periods``, by default of all: those that lie in no order, and those that lie sorted.
+
+        After the first merge only a late day, which has a folder beside that of its month, is out of order. Every
+        other day is in files that are sorted by date and code and do not overlap.
+        """
+        if self.shape() != MERGED:
+            return self.read() if periods is None else self.read_periods(periods), None
+        held = set(self.partition_values())
+        wanted = held if periods is None else set(periods)
+        late = {day for day in held if day != _month_of(day) and _month_of(day) in held}
+        rest = self.read() if periods is None else self.read_periods(wanted - late)
+        unordered = self.read_periods({day for day in late if wanted & {day, _month_of(day)}})
+        return unordered, rest.where(~in_periods(late))
+
     def read_since(self, day: date) -> DataFrame:
         """The quotes from ``day`` on, without opening the folders of earlier periods."""
         rows = self.read_partitions(lambda held: held >= day.isoformat()[: len(held)])

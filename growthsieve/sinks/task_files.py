@@ -24,6 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from growthsieve.execution import materialize, spread_by
 from growthsieve.sinks.files import Files
@@ -46,22 +47,26 @@ def write_files(lines: DataFrame, root: str, describe: Callable[..., FileSeries]
 
     ``lines`` has a struct ``file`` without nulls, and the bytes of a ``line``. Each run of one ``file`` within a
     partition becomes a file. ``describe`` takes the struct's fields and gives the series that it belongs to. A series
-    is numbered without gaps, in the order of its lines.
+    is numbered without gaps, in the order of its lines. If there is a column ``rank``, the value at each file's first
+    line comes before that.
     """
+    lines = lines.select("file", "line", "rank" if "rank" in lines.columns else F.lit(0).alias("rank"))
     files, drafts = Files(lines.sparkSession, root), f"_drafts-{uuid.uuid4().hex}"
     # Hadoop and Arrow have different names for the same object store.
     uri = re.sub("^s3[an]:", "s3:", files.uri(root))
 
     def write_drafts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (system, base), task, written = FileSystem.from_uri(uri), TaskContext.get().partitionId(), []
+        (system, base), task, written, ranks = FileSystem.from_uri(uri), TaskContext.get().partitionId(), [], []
         for file, runs in groupby(_runs(batches), itemgetter(0)):
             (stem, header, first), draft = describe(**file), f"{base}/{drafts}/{uuid.uuid4().hex}"
+            _, opening, rank = next(runs)
+            ranks.append(rank)
             with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(header)
+                stream.writelines([header, opening])
                 stream.writelines(map(itemgetter(1), runs))
             written.append({"stem": stem, "first": first, "order": task << 32 | len(written), "draft": draft})
         if written:
-            yield pa.RecordBatch.from_pylist(written)
+            yield pa.RecordBatch.from_pylist(written).append_column("rank", pa.concat_arrays(ranks))
 
     def publish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
@@ -72,8 +77,8 @@ def write_files(lines: DataFrame, root: str, describe: Callable[..., FileSeries]
 
     files.make_folder(f"{root}/{drafts}")
     try:
-        drafted = lines.select("file", "line").mapInArrow(write_drafts, _DRAFT)
-        number = F.col("first") + F.row_number().over(Window.partitionBy("stem").orderBy("order")) - 1
+        drafted = lines.mapInArrow(write_drafts, StructType.fromDDL(_DRAFT).add(lines.schema.toNullable()["rank"]))
+        number = F.col("first") + F.row_number().over(Window.partitionBy("stem").orderBy("rank", "order")) - 1
         named = drafted.select(F.format_string("%s-%06d%s", "stem", number, F.lit(ending)).alias("path"), "draft")
         if not uri.startswith(_RENAMING_SYSTEMS):
             named = spread_by(named, "path")
@@ -82,15 +87,15 @@ def write_files(lines: DataFrame, root: str, describe: Callable[..., FileSeries]
         files.remove(f"{root}/{drafts}")
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer]]:
-    """Each run of lines of one file. Arrow holds them end to end already, so they are not copied."""
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer, pa.Array]]:
+    """Each run of lines of one file, and its first rank. Arrow holds the lines end to end, so they are not copied."""
     for batch in filter(len, batches):
         files, lines = batch["file"], batch["line"].cast(pa.large_binary())
         differs = [pc.not_equal(part[1:], part[:-1]).to_numpy(zero_copy_only=False) for part in files.flatten()]
         _, offsets, data = lines.buffers()
         offsets = np.frombuffer(offsets, np.int64)[lines.offset :]
         for first, end in pairwise([0, *np.flatnonzero(np.any(differs, axis=0)) + 1, len(batch)]):
-            yield files[first].as_py(), data[offsets[first] : offsets[end]]
+            yield files[first].as_py(), data[offsets[first] : offsets[end]], batch["rank"].take([first])
 
 
 def _move(system: FileSystem, draft: str, path: str) -> None:

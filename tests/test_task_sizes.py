@@ -18,6 +18,7 @@ from growthsieve.plans.adoption import adopt_archive
 from growthsieve.plans.derived_tables import build_indicator_table
 from growthsieve.plans.price_series import quotes_by_code
 from growthsieve.plans.table_exports import PLACES, export_table
+from growthsieve.sinks import csv_export
 from growthsieve.sources.tables import read_table
 from growthsieve.store import Store
 from tests import builders
@@ -109,3 +110,22 @@ def test_a_refresh_in_small_ranges_leaves_the_table_in_order(spark, store):
     files = [file for path in store.quotes.folder.live_paths() for file in sorted(Path(path).rglob("*.parquet"))]
     keys = [(row["quote_date"], row["code"]) for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert keys == sorted(keys)
+
+
+def test_the_export_of_a_merged_table_sorts_only_late_days(spark, store, monkeypatch):
+    sorted_rows = []
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        sorted_rows.append(rows.count())
+        return execution.in_order(rows, *keys)
+
+    monkeypatch.setattr(csv_export, "in_order", counted)
+    keys = [(str(day), code) for day in DAYS for code in CODES]
+    new = [(day, "0500A") for day in ("2025-04-30", "2025-05-13", "2025-05-14")]
+    feed = builders.table(spark, "quote_feed", [builders.delivered(code, day, 2.0) for day, code in new])
+    quote_refresh.settle_quotes(store, feed)
+    export_table(store, "quotes")
+    assert exported_keys(store) == keys
+    quote_refresh.apply_deliveries(store, feed, "late")
+    assert exported_keys(store) == sorted(keys + new)
+    assert sorted_rows == [0, len(CODES) + 1]
