@@ -168,3 +168,18 @@ def test_without_examples_only_certain_spans_are_found(spark):
 
 def test_redaction_takes_neither_python_nor_a_shuffle(spark, model, capsys):
     assert not re.search("Python|Arrow|UDF|Exchange", plan_of(pii.redact(documents(spark, ["x"]), model), capsys))
+
+
+def test_fitting_broadcasts_in_small_blocks_and_leaves_the_session_as_it_was(spark, monkeypatch):
+    fit, seen = pii.GBTClassifier.fit, []
+
+    def block_size() -> str:
+        return spark.sparkContext._jsc.getConf().get("spark.broadcast.blockSize", "4m")
+
+    def watched_fit(booster, rows):
+        seen.append(block_size())
+        return fit(booster, rows)
+
+    monkeypatch.setattr(pii.GBTClassifier, "fit", watched_fit)
+    fitted = pii.fit_pii_model(planted_examples(documents(spark, [prose(1, 60)]), count=300), trees=1, depth=2)
+    assert fitted.thresholds and seen == ["128k"] and block_size() == "4m"
