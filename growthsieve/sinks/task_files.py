@@ -88,7 +88,7 @@ def write_files(lines: DataFrame, root: str, describe: Callable[..., FileSeries]
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.Buffer, pa.Array]]:
-    """Each run of lines of one file, and its first rank. Arrow holds the lines end to end, so they are not copied."""
+    """Each run of lines of one file, and its first rank. Arrow holds the lines end to end, so none is copied."""
     for batch in filter(len, batches):
         files, lines = batch["file"], batch["line"].cast(pa.large_binary())
         differs = [pc.not_equal(part[1:], part[:-1]).to_numpy(zero_copy_only=False) for part in files.flatten()]
