@@ -16,9 +16,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.execution import materialize, run_together, work_table
+from growthsieve.execution import materialize, run_together, spread_if_large, work_table
 from growthsieve.functions.parsing import readable_number
-from growthsieve.operators.keyed import latest_per_key, of_keys
+from growthsieve.operators.keyed import latest_in_parts, of_keys
 from growthsieve.plans.quote_refresh import merge_quotes
 from growthsieve.plans.table_exports import update_export
 from growthsieve.schemas import AMOUNTS, EXTRA_FIELDS, QUOTE_KEY
@@ -96,7 +96,8 @@ def _adopt(store: Store, files: DataFrame, name: str) -> DataFrame:
         lambda: store.quarantine(f"adopted_{name}").replace(rejected_records(records)),
         lambda: store.quarantine(f"invalid_{name}").replace(invalid),
     )
-    added = materialize(latest_per_key(offers.where(~F.col("is_stored")), kind.key, "file_id"))
+    # Kept as files, the added rows count towards the number of tasks that sort them into the table.
+    added = work_table(latest_in_parts(offers.where(~F.col("is_stored")), kind.key, "file_id"))
     if n_added := added.count():
         kind.add(store, added.select("last.*"))
     if (growth := kind.read(store).count() - size_before) != n_added:
@@ -108,12 +109,15 @@ def _adopt(store: Store, files: DataFrame, name: str) -> DataFrame:
 def _offers(valid: DataFrame, stored: DataFrame, kind: _Kind) -> DataFrame:
     """For each key and file: its number of ``records``, the ``last`` of them, and whether the key ``is_stored``.
 
-    The repeats of a key collapse where they are read, and the stored keys are thinned before they are shuffled.
+    A large archive is grouped and joined in parts of bounded size, in which a hot key has one offer per file at most.
+    The stored keys are thinned before they are shuffled.
     """
     last = F.max_by(F.struct(*kind.layout.headers, EXTRA_FIELDS), "record_number").alias("last")
-    offers = work_table(valid.groupBy(*kind.key, "file_id").agg(F.count("*").alias("records"), last))
+    by_offer = spread_if_large(valid, *kind.key, "file_id").groupBy(*kind.key, "file_id")
+    offers = work_table(by_offer.agg(F.count("*").alias("records"), last))
     known = of_keys(stored.select(*kind.key), offers.select(*kind.key)).distinct()
-    marked = offers.join(materialize(known.withColumn("is_stored", F.lit(True))), kind.key, "left")
+    known = materialize(known.withColumn("is_stored", F.lit(True)))
+    marked = spread_if_large(offers, *kind.key).join(known, kind.key, "left")
     return work_table(marked.fillna({"is_stored": False}))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from growthsieve.execution import materialize, run_together
 from growthsieve.functions import quoted
 from growthsieve.operators.indicators import INDICATORS
+from growthsieve.operators.keyed import distinct_in_parts
 from growthsieve.operators.quotes import corrections, current_quotes, feed_quotes
 from growthsieve.operators.reports import REPORT_HEADERS
 from growthsieve.plans.adoption import adopt_archive
@@ -83,5 +84,5 @@ def _stored_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _filled_store(spark: SparkSession, sf_dir: str, **more: DataFrame) -> Store:
-    statements = read_table(spark, sf_dir, "fin_statements").distinct()
+    statements = distinct_in_parts(read_table(spark, sf_dir, "fin_statements"))
     return Store.fresh(spark, quotes=_stored_quotes(spark, sf_dir), statements=statements, **more)
