@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthsieve.execution import materialize, run_together
+from growthsieve.execution import materialize, run_together, work_table
 from growthsieve.operators.keyed import KEPT, merge_rows
 from growthsieve.operators.quotes import (
     dated_feed,
@@ -164,7 +164,8 @@ def _add_nothing(store: Store) -> DataFrame:
 
 
 def _add_days(store: Store, marks: DataFrame, new: DataFrame) -> DataFrame:
-    added = materialize(new)
+    # Kept as files, the new days count towards the number of tasks that sort them into the table.
+    added = work_table(new)
     if store.quotes.shape() == MERGED:
         store.quotes.add(added)
         _follow_table(store, marks, added)
