@@ -132,7 +132,8 @@ def merge_quotes(
 def settle_quotes(store: Store, feed: DataFrame) -> None:
     """Do the first merge now, if there has been none, adding the feed's further columns but none of its rows."""
     if store.quotes.shape() != MERGED:
-        merge_quotes(store, feed_quotes(feed.limit(0)))
+        with store.quotes.caching_initial():
+            merge_quotes(store, feed_quotes(feed.limit(0)))
 
 
 def compact_quotes(store: Store, before: date | None = None) -> None:

@@ -156,7 +156,8 @@ class QuoteTable(Table):
         declared = StructType.fromDDL(self.schema).names
         gained = StructType([column for column in rows.schema if column.name not in declared])
         properties = {GAINED_COLUMNS: gained.toNullable().toDDL()}
-        ordered = in_order(rows.withColumn(QUOTE_PERIOD, period), QUOTE_PERIOD, "quote_date", "code")
+        rows = rows.withColumn(QUOTE_PERIOD, period)
+        ordered = in_order(rows, QUOTE_PERIOD, "quote_date", "code", cached_tasks=self._cached_tasks)
         if replacing is None:
             self.replace(ordered, label, properties=properties)
         else:

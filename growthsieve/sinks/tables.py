@@ -1,15 +1,17 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half-written."""
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthsieve.execution import shuffle_width
+from growthsieve.execution import shuffle_width, tasks_for
 from growthsieve.operators.keyed import latest_per_key
 from growthsieve.sinks.versions import APPEND, PARTITIONS, REPLACE, VERSION_COLUMN, Manifest, Version, VersionedFolder
 
@@ -51,6 +53,7 @@ class Table:
         self.schema = schema.toNullable().toDDL() if isinstance(schema, StructType) else schema
         self.partition_by = partition_by
         self.initial = initial
+        self._cached_tasks = 0
 
     @cached_property
     def folder(self) -> VersionedFolder:
@@ -86,6 +89,24 @@ class Table:
         chosen = [f"{VERSION_COLUMN}={number}/{name}" for name, number in folders if wanted(_value(name))]
         return self._read(manifest, chosen).drop(VERSION_COLUMN)
 
+    @contextmanager
+    def caching_initial(self) -> Iterator[None]:
+        """Compute the rows that the table starts from only once, however often the block reads the table.
+
+        The first read leaves all their columns on the executors' disks until the block ends, so this suits a job that
+        goes on to rewrite the table. It does nothing once the table has been replaced, or if they are cached already.
+        """
+        if self.initial is None or self.folder.manifest().base or self.initial.storageLevel != StorageLevel.NONE:
+            yield
+            return
+        self._cached_tasks = tasks_for(self.initial)
+        self.initial.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield
+        finally:
+            self._cached_tasks = 0
+            self.initial.unpersist()
+
     def replace(
         self, rows: DataFrame, label: str = "", accept: Acceptance | None = None, properties: Mapping | None = None
     ) -> bool:

@@ -64,6 +64,11 @@ def test_the_copy_by_code_gets_buckets_for_its_size(store):
     assert_in_small_files(quotes_by_code(store), CURRENT)
 
 
+def test_the_table_is_settled_in_small_ranges(spark, store):
+    quote_refresh.settle_quotes(store, builders.table(spark, "quote_feed"))
+    assert_in_small_files(store.quotes.read(), CURRENT)
+
+
 def test_fetched_days_are_merged_in_small_ranges(spark, store):
     call = builders.response("daily_quotes", "0007", [{"Code": "0007", "Date": "2025-05-14", "Close": 2.0}])
     responses, holidays = builders.table(spark, "api_responses", [call]), builders.table(spark, "market_holidays")
