adopt_csv_archive: shuffle the starting rows once

Symptom: The count, the key lookup, the marks and the write each shuffled the stored rows anew: the quotes four times, the statements three.
Evidence: For 0.09 GB of input the job wrote 556 MB of shuffle, read 712 MB of it and read 25,145,532 rows.
Fix: Keep both tables' starting rows in a disk-only cache during the adoption. The count fills it while the archive is being split.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1590 -> 1342 s, shuffle 6.37 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 10.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6706 -> 5158 s, shuffle 40.19 -> 26.35 GB, spill 0.00 -> 0.00 GB, read 11.00 -> 60.12 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1598 -> 1375 s, shuffle 6.06 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 8.89 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -77,22 +77,30 @@ def adopt_archive(store: Store, files: DataFrame) -> DataFrame:
     files and records go to the quarantine ``adopted_<kind>``, and invalid records to ``invalid_<kind>``. A table that
     does not read back larger by exactly its added records raises ``RuntimeError``. Adopting again changes no table.
     """
-    accounts = run_together(store.spark, *[partial(_adopt, store, files, name) for name in KINDS])
+
+    def adopt(name: str) -> DataFrame:
+        with getattr(store, name).caching_initial():
+            return _adopt(store, files, name)
+
+    accounts = run_together(store.spark, *[partial(adopt, name) for name in KINDS])
     return reduce(DataFrame.union, accounts)
 
 
 def _adopt(store: Store, files: DataFrame, name: str) -> DataFrame:
     kind, files = KINDS[name], files.where(F.col("file_kind") == name)
-    records = work_table(split_records(files, kind.layout))
+    stored = kind.read(store)
+    # The count fills the table's cache, so it ends before the stored keys are looked up.
+    records, size_before = run_together(
+        store.spark, lambda: work_table(split_records(files, kind.layout)), stored.count
+    )
     rows = accepted_rows(records, kind.layout, "record_number")
     is_valid = reduce(operator.and_, (F.col(column).isNotNull() for column in kind.filled))
     lack = F.coalesce(*[F.when(F.col(column).isNull(), f"no_{column}") for column in kind.filled])
-    invalid, stored = rows.where(~is_valid).withColumn("reason", lack), kind.read(store)
+    invalid = rows.where(~is_valid).withColumn("reason", lack)
 
-    offers, size_before, *_ = run_together(
+    offers, *_ = run_together(
         store.spark,
         lambda: _offers(rows.where(is_valid), stored, kind),
-        stored.count,
         lambda: store.quarantine(f"adopted_{name}").replace(rejected_records(records)),
         lambda: store.quarantine(f"invalid_{name}").replace(invalid),
     )

@@ -7,10 +7,12 @@ from pyspark import Accumulator, StorageLevel
 from pyspark.sql import DataFrame
 
 from growthsieve.plans import quote_refresh
+from growthsieve.plans.adoption import adopt_archive
 from growthsieve.plans.maintenance import maintain_quotes
 from growthsieve.store import Store
-from tests.builders import delivered, quote, table
+from tests.builders import delivered, filing, quote, table
 from tests.compare import assert_rows
+from tests.test_large_archives import archived
 
 APRIL_30, MAY_13, MAY_14 = date(2025, 4, 30), date(2025, 5, 13), date(2025, 5, 14)
 # Code, day and close, with a null in each and a row that comes twice.
@@ -46,6 +48,26 @@ def test_maintenance_computes_the_initial_quotes_once(spark, tmp_path, stored):
     assert computed.value == len(stored) and quotes.storageLevel == StorageLevel.NONE
 
 
+@pytest.mark.parametrize("stored, numbers", [(STORED, [7, 7, None]), ([], [])], ids=["odd", "empty"])
+def test_adoption_computes_the_initial_quotes_and_statements_once(spark, tmp_path, stored, numbers):
+    quotes, computed_quotes = counted(stored_quotes(spark, stored))
+    filings = [filing("A", 2024, disclosure_number=number) for number in numbers]
+    statements, computed_statements = counted(table(spark, "fin_statements", filings))
+    store = Store(spark, str(tmp_path), quotes=quotes, statements=statements)
+    # The archive, with one invalid record in each file, is made up for the test.
+    files = [
+        archived(1, "quotes", "Code,Date,Close", f"A,{APRIL_30},9", f"A,{MAY_14},9", f"A,{MAY_14},5", f",{MAY_13},9"),
+        archived(2, "statements", "DisclosureNumber,LocalCode,DisclosedDate", *(f"{n},A,{MAY_13}" for n in (7, 8, ""))),
+    ]
+
+    outcomes, known = adopt_archive(store, table(spark, "csv_files", files)), 1 if stored else 0
+    assert_rows(outcomes, [(1, "quotes", 1, known, 1, 2 - known), (2, "statements", 1, known, 0, 2 - known)])
+    assert_closes(store, [*(stored or [("A", APRIL_30, 9.0)]), ("A", MAY_14, 5.0)])
+    assert_rows(store.statements.read().select("disclosure_number"), [(n,) for n in [*(numbers or [7]), 8]])
+    assert (computed_quotes.value, computed_statements.value) == (len(stored), len(numbers))
+    assert quotes.storageLevel == statements.storageLevel == StorageLevel.NONE
+
+
 def test_a_stop_frees_the_cache_and_leaves_the_table_readable(spark, tmp_path, stopped_before):
     store = Store(spark, str(tmp_path), quotes=stored_quotes(spark))
     with stopped_before("tables/quotes"):
