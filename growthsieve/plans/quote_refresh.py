@@ -75,14 +75,8 @@ def refresh_from_responses(store: Store, responses: DataFrame, holidays: DataFra
     """
     if is_current(store, holidays, run_date):
         return _add_nothing(store)
-    marks, calls = run_together(store.spark, partial(quote_marks, store), partial(sift_calls, store, responses, QUOTES))
-    fetched = materialize(fetched_quotes(calls, marks).replace("", None, "code"))
-    store.quarantine("quote_records").replace(unkeyed_quotes(fetched))
-    new = materialize(last_fetched(past_marks(fetched, marks, by="requested_code")))
-    first_stray = new.where(F.col("code") != F.col("requested_code")).agg(F.min("quote_date")).first()[0]
-    if first_stray is not None:
-        new = new.join(store.quotes.read_since(first_stray), list(QUOTE_KEY), "left_anti")
-    return _add_days(store, marks, new.drop("requested_code").withColumn("delivery_date", F.lit(run_date)))
+    with store.quotes.caching_initial():
+        return _add_fetched(store, responses, run_date)
 
 
 def apply_deliveries(store: Store, deliveries: DataFrame, label: str) -> None:
@@ -164,6 +158,17 @@ def _add_nothing(store: Store) -> DataFrame:
     return _no_quotes(store)
 
 
+def _add_fetched(store: Store, responses: DataFrame, run_date: date) -> DataFrame:
+    marks, calls = run_together(store.spark, partial(quote_marks, store), partial(sift_calls, store, responses, QUOTES))
+    fetched = materialize(fetched_quotes(calls, marks).replace("", None, "code"))
+    store.quarantine("quote_records").replace(unkeyed_quotes(fetched))
+    new = materialize(last_fetched(past_marks(fetched, marks, by="requested_code")))
+    first_stray = new.where(F.col("code") != F.col("requested_code")).agg(F.min("quote_date")).first()[0]
+    if first_stray is not None:
+        new = new.join(store.quotes.read_since(first_stray), list(QUOTE_KEY), "left_anti")
+    return _add_days(store, marks, new.drop("requested_code").withColumn("delivery_date", F.lit(run_date)))
+
+
 def _add_days(store: Store, marks: DataFrame, new: DataFrame) -> DataFrame:
     # Kept as files, the new days count towards the number of tasks that sort them into the table.
     added = work_table(new)

@@ -10,7 +10,7 @@ from growthsieve.plans import quote_refresh
 from growthsieve.plans.adoption import adopt_archive
 from growthsieve.plans.maintenance import maintain_quotes
 from growthsieve.store import Store
-from tests.builders import delivered, filing, quote, table
+from tests.builders import delivered, filing, quote, response, table
 from tests.compare import assert_rows
 from tests.test_large_archives import archived
 
@@ -68,6 +68,18 @@ def test_adoption_computes_the_initial_quotes_and_statements_once(spark, tmp_pat
     assert quotes.storageLevel == statements.storageLevel == StorageLevel.NONE
 
 
+@pytest.mark.parametrize("stored", [STORED, []], ids=["odd", "empty"])
+def test_a_refresh_from_responses_computes_the_initial_quotes_once_if_they_are_behind(spark, tmp_path, stored):
+    quotes, computed = counted(stored_quotes(spark, stored))
+    store, holidays = Store(spark, str(tmp_path), quotes=quotes), table(spark, "market_holidays")
+    records = [{"Code": code, "Date": str(MAY_14), "Close": 5} for code in ("A", "A", "other", "", None)]
+    responses = table(spark, "api_responses", [response("daily_quotes", "A", records)])
+    quote_refresh.refresh_from_responses(store, responses, holidays, date(2025, 5, 15))
+    assert_closes(store, stored and [*stored, ("A", MAY_14, 5.0), ("other", MAY_14, 5.0)])
+    # The other pass is the freshness check, whose filter cannot reach below the counting.
+    assert computed.value == 2 * len(stored) and quotes.storageLevel == StorageLevel.NONE
+
+
 def test_a_stop_frees_the_cache_and_leaves_the_table_readable(spark, tmp_path, stopped_before):
     store = Store(spark, str(tmp_path), quotes=stored_quotes(spark))
     with stopped_before("tables/quotes"):
