@@ -5,9 +5,11 @@ if the place is current, and catches up after a stop.
 """
 
 import json
+from collections.abc import Sequence
 from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from growthsieve.functions import quoted
 from growthsieve.schemas import COMPANY_FIELDS, EXTRA_HEADER, QUOTE_FIELDS, QUOTE_VALUES, STATEMENT_FIELDS
@@ -65,6 +67,11 @@ def exported_quotes(store: Store) -> DataFrame:
     return cells.select(*[cells[header].cast(types[name]).alias(name) for name, header in QUOTE_FIELDS.items()])
 
 
+def in_files_of(days: Sequence[str]) -> Column:
+    """Whether one of the :func:`exported_quotes` is dated on these days, in a form that Spark can skip files by."""
+    return F.regexp_replace("_metadata.file_name", r"-[0-9]+\.csv$", "").isin(*days)
+
+
 def _note_path(store: Store, name: str) -> str:
     return f"{store.export_root}/_shown/{name}.json"
 

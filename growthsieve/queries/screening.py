@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthsieve.execution import materialize
 from growthsieve.operators import reports, screens
 from growthsieve.operators.audits import overdue_results
 from growthsieve.operators.growth import stacked_histories
@@ -12,7 +13,7 @@ from growthsieve.plans.collection import ALL, INCREMENTAL_STOCK, Feeds
 from growthsieve.plans.daily import collect_and_screen
 from growthsieve.plans.exports import export_watchlists
 from growthsieve.plans.screening import ScreeningRun, backfill, publish_histories, run_screening
-from growthsieve.plans.table_exports import exported_quotes
+from growthsieve.plans.table_exports import exported_quotes, in_files_of
 from growthsieve.schemas import COMPANY_FIELDS, QUOTE_KEY
 from growthsieve.sources.tables import read_checked_table, read_table
 from growthsieve.store import Store
@@ -128,9 +129,8 @@ def increment_and_screen(
     store = Store.fresh(spark, companies=companies, statements=statements, quotes=quotes)
     feeds = Feeds.read(spark, sf_dir, INCREMENTAL_STOCK)
     shortlist = collect_and_screen(store, feeds, run_date, INCREMENTAL_STOCK, top)
-    added = store.quotes.read().where("delivery_date IS NOT NULL").selectExpr(*QUOTE_KEY, "true AS is_new")
-    marked = exported_quotes(store).join(added, list(QUOTE_KEY), "left").fillna({"is_new": False})
-    return marked.join(shortlist.select("code", "list_position"), "code", "left")
+    # The shortlist has at most `top` codes, however large the market is.
+    return _marked_export(store).join(shortlist.select("code", "list_position").hint("broadcast"), "code", "left")
 
 
 def watchlist_export(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -139,6 +139,15 @@ def watchlist_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return export_watchlists(Store.fresh(spark), *tables)
 
 
+def _marked_export(store: Store) -> DataFrame:
+    """The exported quotes with ``is_new``. Each file is read once, and only the days that gained quotes are joined."""
+    added = store.quotes.read().where("delivery_date IS NOT NULL").selectExpr(*QUOTE_KEY, "true AS is_new")
+    added, exported = materialize(added), exported_quotes(store)
+    gained = in_files_of([day for (day,) in added.selectExpr("string(quote_date)").distinct().collect()])
+    joined = exported.where(gained).join(added, list(QUOTE_KEY), "left")
+    return joined.unionByName(exported.where(~gained), allowMissingColumns=True).fillna({"is_new": False})
+
+
 def _screened(spark: SparkSession, sf_dir: str) -> DataFrame:
     return screens.screen_companies(read_table(spark, sf_dir, "fin_statements"))
 
